@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from filmloom.functions.numbers import first_integer, to_double, to_long, withou
 from filmloom.functions.text import trimmed
 from filmloom.schema import CREDIT_FIELDS, FILM_FIELDS, UNKNOWN
 
-CLEANERS: dict[str, Callable[[Column], Column]] = {
+_CLEANERS: dict[str, Callable[[Column], Column]] = {
     "series_title": trimmed,
     "released_year": lambda text: to_long(text).try_cast("int"),
     "certificate": lambda text: F.coalesce(trimmed(text), F.lit(UNKNOWN)),
@@ -26,9 +27,15 @@ CLEANERS: dict[str, Callable[[Column], Column]] = {
 }
 
 
+@cache
+def cleaned(field: str) -> Column:
+    """The typed value of the raw text column ``field``."""
+    return _CLEANERS[field](F.col(field))
+
+
 def clean_fields(records: DataFrame, fields: Iterable[str] = FILM_FIELDS) -> DataFrame:
     """Clean the named text columns in place. Unreadable numbers become null; no row is dropped."""
-    return records.withColumns({name: CLEANERS[name](F.col(name)) for name in fields})
+    return records.withColumns({name: cleaned(name) for name in fields})
 
 
 def distinct_films(raw: DataFrame) -> DataFrame:

@@ -13,9 +13,9 @@ from filmloom.concurrency import run_together
 from filmloom.functions.text import fingerprint
 from filmloom.operators.ranking import number_rows
 from filmloom.operators.reshape import computed_once
-from filmloom.schema import FILM_FIELDS, TABLE_SCHEMAS
+from filmloom.schema import FILM_FIELDS
 from filmloom.sources.film_files import malformed_records, read_csv_folder
-from filmloom.sources.tables import open_table
+from filmloom.sources.tables import open_known_table
 from filmloom.sources.versions import VersionedTable
 from filmloom.sources.workspace import stage
 
@@ -58,8 +58,7 @@ def read_raw_films(
     split, do not depend on how the records are divided into files. Malformed records are left out.
     """
     if file_format == "parquet":
-        columns = TABLE_SCHEMAS["raw_films"].names
-        return open_table(spark, path, columns).select(*columns)
+        return open_known_table(spark, path, "raw_films")
     if file_format != "csv":
         raise ValueError(f"Unknown format {file_format!r}; expected 'parquet' or 'csv'.")
     records = _well_formed(read_csv_folder(spark, path, renames))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.catalogue.cleaning import CLEANERS
+from filmloom.catalogue.cleaning import cleaned
 from filmloom.functions.numbers import finite
 from filmloom.functions.text import is_blank
 from filmloom.operators.reshape import melt
@@ -20,7 +20,7 @@ def field_quality(raw: DataFrame) -> DataFrame:
     def tally(name: str) -> Column:
         text = F.col(name)
         written = F.count_if(~is_blank(text))
-        usable = F.count(CLEANERS[name](text)) if name in NUMERIC_FIELDS else written
+        usable = F.count(cleaned(name)) if name in NUMERIC_FIELDS else written
         return F.struct(F.count(text).alias("given"), written.alias("written"), usable.alias("usable")).alias(name)
 
     totals = raw.agg(F.count("*").alias("records"), *map(tally, FILM_FIELDS))

@@ -13,7 +13,7 @@ from filmloom.functions.text import fingerprint
 from filmloom.operators.lookup import Lookup
 from filmloom.operators.ranking import number_rows
 from filmloom.schema import DOUBLE, FILM_TYPES, LONG, TABLE_SCHEMAS, struct_of
-from filmloom.sources.tables import conform, open_table
+from filmloom.sources.tables import conform, open_known_table
 from filmloom.sources.versions import VersionedTable
 from filmloom.sources.workspace import pin
 
@@ -74,8 +74,9 @@ class Catalogue:
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
     """The films of a stored catalogue, or of any Parquet table with the same columns."""
     catalogue = Catalogue(spark, path)
-    movies = open_table(spark, path, MOVIE_COLUMNS)
-    return (catalogue.read() if catalogue.table.exists() else movies).select(*MOVIE_COLUMNS)
+    if catalogue.table.exists():
+        return catalogue.read().select(*MOVIE_COLUMNS)
+    return open_known_table(spark, path, "movies")
 
 
 def last_movie_id(movies: DataFrame) -> int:

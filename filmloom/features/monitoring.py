@@ -69,7 +69,7 @@ def unseen_values(training: DataFrame, requests: DataFrame) -> DataFrame:
 def _bin_edges(training: DataFrame, bins: int) -> dict[str, list[float]]:
     """Per field, the values at the one-based positions ceil(k * n / bins)."""
     values = melt(training, {name: F.col(name).cast("double") for name in MEASURE_FIELDS}, "field_name", "value")
-    ranks = {f"edge{k}": F.expr(f"({k} * count - 1) div {bins}") for k in range(1, bins)}
+    ranks = {f"edge{k}": f"({k} * count - 1) div {bins}" for k in range(1, bins)}
     return dict(values_at_ranks(values, "value", ranks, ["field_name"]).select("field_name", F.array(*ranks)).collect())
 
 

@@ -41,7 +41,8 @@ class TrainingSet:
         starts = _fold_starts(test_share, folds)
         names = [f"cut{index}" for index in range(folds)]
         found = values_at_ranks(films.select(draw.alias("draw")), "draw", dict(zip(names, starts, strict=True)))
-        cuts, edges = found.select(F.array(*names), F.array(*starts, "count")).first() or ([], [0] * (folds + 1))
+        rows = found.select(F.array(*names), F.array(*map(F.expr, starts), "count")).collect()
+        cuts, edges = rows[0] if rows else ([], [0] * (folds + 1))
         cuts_passed = sum(((draw >= cut).cast("int") for cut in cuts if cut is not None), F.lit(0))
         sizes = tuple(end - start for start, end in pairwise(edges))
         return cls(films.withColumn("fold", F.nullifzero(cuts_passed)), edges[0], sizes)
@@ -76,8 +77,8 @@ def subset() -> Column:
     return F.when(F.col("fold").isNull(), "test").otherwise("train").alias("subset")
 
 
-def _fold_starts(test_share: float, folds: int) -> list[Column]:
+def _fold_starts(test_share: float, folds: int) -> list[str]:
     """The rank at which each fold begins; the first folds take one film more if they do not come out even."""
-    test = F.ceil(F.col("count") * F.lit(Decimal(str(test_share)))).cast("long")
-    train = F.col("count") - test
-    return [test + index * F.floor(train / folds) + F.least(F.lit(index), train % folds) for index in range(folds)]
+    test = f"bigint(ceil(count * {test_share}BD))"
+    train = f"(count - {test})"
+    return [f"{test} + {index} * ({train} div {folds}) + least({index}, {train} % {folds})" for index in range(folds)]

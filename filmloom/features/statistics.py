@@ -30,11 +30,13 @@ class FeatureStatistics:
     """Medians, the vote threshold, genre slots and name counts, as a ``table`` of (statistic, subject, figure).
 
     Genres and names grow with the data, so they stay in the table and are joined. ``quantiles`` repeats the
-    four scalar figures by field, and ``digest`` is equal for statistics with equal content.
+    four scalar figures by field, ``films`` is the number of films fitted on, ``size`` bounds the table's bytes,
+    and ``digest`` is equal for statistics with equal content.
     """
 
     table: DataFrame
     quantiles: dict[str, float | None]
+    films: int
     genre_slots: int
     size: int
     digest: int
@@ -60,15 +62,18 @@ class FeatureStatistics:
     @classmethod
     def from_table(cls, table: DataFrame) -> FeatureStatistics:
         """Take up a stored table of statistics."""
-        statistic = F.col("statistic")
-        scalars = [
-            F.max(F.when((statistic == kind) & (F.col("subject") == name), F.col("figure")))
-            for name, (kind, _) in _QUANTILES.items()
-        ]
-        slots, size, digest, *quantiles = table.agg(
-            F.count_if(statistic == "genre_slot"), F.sum(row_bytes(table)), F.bit_xor(F.xxhash64(*table.columns)), *scalars
+        summary = table.selectExpr(
+            "bigint(coalesce(sum(figure) FILTER (WHERE statistic = 'director_freq'), 0)) AS films",
+            "count_if(statistic = 'genre_slot') AS genre_slots",
+            f"sum({row_bytes(table)}) AS size",
+            "bit_xor(xxhash64(statistic, subject, figure)) AS digest",
+            *[
+                f"max(figure) FILTER (WHERE statistic = '{kind}' AND subject = '{name}') AS {name}"
+                for name, (kind, _) in _QUANTILES.items()
+            ],
         ).first()
-        return cls(table, dict(zip(_QUANTILES, quantiles, strict=True)), slots, size, digest)
+        quantiles = {name: summary[name] for name in _QUANTILES}
+        return cls(table, quantiles, summary.films, summary.genre_slots, summary.size, summary.digest)
 
     @property
     def codes(self) -> Lookup:

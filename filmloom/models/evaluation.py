@@ -87,7 +87,7 @@ def baselines(movies: DataFrame, groupings: Sequence[str] = ("genre", "director"
         with_peers = joined.withColumn(name, F.coalesce(others, overall)).drop("total", "size")
         predictors[name] = F.col(name)
     metrics = (
-        melt(with_peers, predictors, "predictor", "prediction", keep=["rating"])
+        melt(with_peers.where(overall.isNotNull()), predictors, "predictor", "prediction", keep=["rating"])
         .groupBy("predictor")
         .agg(*regression_metrics(rating, F.col("prediction")))
     )

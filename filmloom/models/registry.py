@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.concurrency import run_together
+from filmloom.errors import FilmloomError
 from filmloom.features.engineering import AS_OF_YEAR
 from filmloom.features.splits import TrainingSet
 from filmloom.models.rating_model import CARD_FILE, ModelCard, RatingModel
@@ -24,7 +25,7 @@ log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class TrainingPlan:
+class Recipe:
     """The settings of all three models."""
 
     forest: ForestSettings = ForestSettings()
@@ -33,28 +34,23 @@ class TrainingPlan:
     as_of_year: int = AS_OF_YEAR
 
 
-def model_folders(root: str, names: Iterable[str] = MODEL_NAMES) -> dict[str, str]:
-    """The usual layout: one folder per model, under its name."""
-    return {name: f"{root}/{name}" for name in names}
-
-
 def train_models(
-    training: TrainingSet, folders: Mapping[str, str], plan: TrainingPlan = TrainingPlan()
+    training: TrainingSet, folders: Mapping[str, str], recipe: Recipe = Recipe()
 ) -> dict[str, RatingModel]:
     """Fit the named models on the train films, save each in its folder, and return them as reloaded."""
     unknown = sorted(set(folders) - set(MODEL_NAMES))
     if unknown:
-        raise ValueError(f"Unknown models {unknown}; expected some of {list(MODEL_NAMES)}.")
-    design = DesignMatrix.of(training.train, plan.as_of_year)
+        raise FilmloomError(f"Unknown models {unknown}; expected some of {list(MODEL_NAMES)}.")
+    design = DesignMatrix.of(training.train, recipe.as_of_year)
 
     def train(name: str) -> RatingModel:
         if name == TUNED:
-            winner = best_trial(search(training, plan.search, plan.as_of_year), phase=2)
+            winner = best_trial(search(training, recipe.search, recipe.as_of_year), phase=2)
             model = design.fit(winner.settings, winner.cv_rmse)
         else:
-            model = design.fit({FOREST: plan.forest, BOOSTED: plan.boosted}[name])
+            model = design.fit({FOREST: recipe.forest, BOOSTED: recipe.boosted}[name])
         saved = model.save(folders[name])
-        log.info("Saved %s, fitted on %d films, in %s", name, design.size, saved.path)
+        log.info("Saved %s, fitted on %d films, in %s", name, saved.card.fit_films, saved.path)
         return saved
 
     models = run_together(training.films.sparkSession, [partial(train, name) for name in folders])

@@ -18,7 +18,8 @@ from filmloom.errors import NoTrainingFilmsError
 from filmloom.features.engineering import AS_OF_YEAR
 from filmloom.features.splits import SEED, TrainingSet
 from filmloom.models.settings import BoostingSettings
-from filmloom.models.validation import Fold, usable_folds
+from filmloom.models.training import DesignMatrix
+from filmloom.models.validation import fold_designs, fold_error
 from filmloom.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
@@ -71,15 +72,15 @@ class Trial:
     cv_rmse: float | None
 
 
-def search(training: TrainingSet, plan: SearchSettings = SearchSettings(), as_of_year: int = AS_OF_YEAR) -> list[Trial]:
+def search(training: TrainingSet, budget: SearchSettings = SearchSettings(), as_of_year: int = AS_OF_YEAR) -> list[Trial]:
     """Run both phases on the same folds of the train films and return every trial."""
-    folds = usable_folds(training, as_of_year)
+    folds = list(fold_designs(training, as_of_year).values())
     if not folds:
         raise NoTrainingFilmsError("No film is left to train on: a search needs at least two train films.")
-    draws = random.Random(plan.seed)
-    broad = _run_phase(1, _draw(broad_space(plan.rounds_scale), plan.broad_trials, draws), folds, plan.wave)
-    around_best = narrow_space(best_trial(broad, 1).settings, plan.rounds_scale)
-    return broad + _run_phase(2, _draw(around_best, plan.narrow_trials, draws), folds, plan.wave)
+    draws = random.Random(budget.seed)
+    broad = _run_phase(1, _draw(broad_space(budget.rounds_scale), budget.broad_trials, draws), folds, budget.wave)
+    around_best = narrow_space(best_trial(broad, 1).settings, budget.rounds_scale)
+    return broad + _run_phase(2, _draw(around_best, budget.narrow_trials, draws), folds, budget.wave)
 
 
 def best_trial(trials: Sequence[Trial], phase: int) -> Trial:
@@ -134,7 +135,7 @@ def _draw(space: dict[str, Range], trials: int, draws: random.Random) -> list[Bo
     return [BoostingSettings(**dict(zip(space, row, strict=True))) for row in zip(*columns, strict=True)]
 
 
-def _run_phase(phase: int, candidates: list[BoostingSettings], folds: list[Fold], wave_size: int) -> list[Trial]:
+def _run_phase(phase: int, candidates: list[BoostingSettings], folds: list[DesignMatrix], wave_size: int) -> list[Trial]:
     """Judge candidates in waves. One that trails the finished trials' median on the first fold stops there."""
     finished: dict[BoostingSettings, list[float]] = _fold_errors(candidates[:wave_size], folds)
     for start in range(wave_size, len(candidates), wave_size):
@@ -151,7 +152,7 @@ def _run_phase(phase: int, candidates: list[BoostingSettings], folds: list[Fold]
     return trials
 
 
-def _fold_errors(candidates: list[BoostingSettings], folds: list[Fold]) -> dict[BoostingSettings, list[float]]:
-    fits = [partial(fold.error, settings) for settings, fold in product(candidates, folds)]
-    errors = iter(run_together(folds[0].valid.sparkSession, fits))
+def _fold_errors(candidates: list[BoostingSettings], folds: list[DesignMatrix]) -> dict[BoostingSettings, list[float]]:
+    fits = [partial(fold_error, fold, settings) for settings, fold in product(candidates, folds)]
+    errors = iter(run_together(folds[0].rows.sparkSession, fits))
     return {settings: [next(errors) for _ in folds] for settings in candidates}

@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from filmloom.errors import NoTrainingFilmsError
 from filmloom.features.engineering import AS_OF_YEAR, SCALAR_FEATURES, feature_vectors
@@ -23,36 +24,42 @@ _USUAL_CORES = 8
 
 @dataclass(frozen=True)
 class DesignMatrix:
-    """Labelled feature vectors and the statistics behind them, ready for any number of fits."""
+    """Labelled feature vectors and the statistics behind them, ready for any number of fits.
+
+    Models are fitted on ``rows``. The vectors in ``held_out`` influence nothing and serve to judge a fit.
+    """
 
     rows: DataFrame
+    held_out: DataFrame
     statistics: FeatureStatistics
     as_of_year: int
-    size: int
 
     @classmethod
-    def of(cls, films: DataFrame, as_of_year: int = AS_OF_YEAR, key: tuple[str, ...] = ("row_id",)) -> DesignMatrix:
-        """Fit statistics on ``films`` alone and build their vectors. ``key`` identifies a film.
+    def of(
+        cls,
+        films: DataFrame,
+        as_of_year: int = AS_OF_YEAR,
+        hold_out: Column | None = None,
+        key: tuple[str, ...] = ("row_id",),
+    ) -> DesignMatrix:
+        """Build the vectors of ``films`` from the statistics of those not held out. ``key`` identifies a film.
 
         Spark ML draws its samples partition by partition. The rows are therefore laid out by their key and
         their number alone, which makes a fit independent of input order, file layout and cluster size.
         """
-        size = films.count()
-        if size == 0:
+        marked = films.withColumn("held_out", F.lit(False) if hold_out is None else hold_out)
+        statistics = FeatureStatistics.fit(marked.where("NOT held_out"))
+        if statistics.films == 0:
             raise NoTrainingFilmsError("No film is left to train on: at least two complete, rated records are needed.")
-        statistics = FeatureStatistics.fit(films)
-        vectors = feature_vectors(films, statistics, [*key, "rating"], as_of_year).select(*key, "rating", "features")
-        partitions = _partitions(size * (len(SCALAR_FEATURES) + statistics.genre_slots))
-        rows = pin(vectors.repartition(partitions, *key).sortWithinPartitions(*key).drop(*key))
-        return cls(rows, statistics, as_of_year, size)
-
-    def vectors_of(self, films: DataFrame) -> DataFrame:
-        """The labelled vectors of other films, built from this matrix's statistics."""
-        return feature_vectors(films, self.statistics, ["rating"], self.as_of_year).select("rating", "features")
+        keep = [*key, "held_out", "rating"]
+        vectors = feature_vectors(marked, statistics, keep, as_of_year).select(*keep, "features")
+        partitions = _partitions(statistics.films * (len(SCALAR_FEATURES) + statistics.genre_slots))
+        laid_out = pin(vectors.repartition(partitions, *key).sortWithinPartitions(*key))
+        return cls(laid_out.where("NOT held_out"), laid_out.where("held_out"), statistics, as_of_year)
 
     def fit(self, settings: Settings, cv_rmse: float | None = None) -> RatingModel:
         """Grow the trees."""
-        card = ModelCard(settings, self.as_of_year, self.size, cv_rmse)
+        card = ModelCard(settings, self.as_of_year, self.statistics.films, cv_rmse)
         return RatingModel(settings.estimator().fit(self.rows), self.statistics, card)
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 from functools import partial
 from statistics import fmean
 
@@ -17,46 +16,34 @@ from filmloom.functions.aggregates import rmse
 from filmloom.models.settings import BoostingSettings, Settings
 from filmloom.models.training import DesignMatrix
 from filmloom.sources.tables import literal_table
-from filmloom.sources.workspace import pin
 
 
-@dataclass(frozen=True)
-class Fold:
-    """One fold's films as ``valid`` vectors, and the ``design`` matrix of the other folds."""
+def fold_design(training: TrainingSet, fold: int, as_of_year: int = AS_OF_YEAR) -> DesignMatrix:
+    """The train films with one fold held out. All settings that are tried on that fold reuse it."""
+    return DesignMatrix.of(training.train, as_of_year, hold_out=F.col("fold") == fold)
 
-    number: int
-    design: DesignMatrix
-    valid: DataFrame
 
-    @classmethod
-    def prepare(cls, training: TrainingSet, number: int, as_of_year: int = AS_OF_YEAR) -> Fold:
-        """Build both sides once; all settings that are tried reuse them."""
-        design = DesignMatrix.of(training.films.where(F.col("fold") != number), as_of_year)
-        return cls(number, design, pin(design.vectors_of(training.films.where(F.col("fold") == number))))
+def fold_designs(training: TrainingSet, as_of_year: int = AS_OF_YEAR) -> dict[int, DesignMatrix]:
+    """The design of every fold that has films to judge and leaves films to fit on."""
+    folds = [fold for fold, size in enumerate(training.fold_sizes, 1) if 0 < size < training.train_size]
+    jobs = [partial(fold_design, training, fold, as_of_year) for fold in folds]
+    return dict(zip(folds, run_together(training.films.sparkSession, jobs), strict=True))
 
-    def error(self, settings: Settings) -> float:
-        """The RMSE on this fold of a model fitted on the others."""
-        return _rmse(self.design.fit(settings).ensemble.transform(self.valid), F.col("prediction"))
 
-    def mean_rating(self) -> Column:
-        """The mean rating of the other folds: the prediction to beat."""
-        return F.lit(self.design.rows.agg(F.avg("rating")).first()[0])
-
-
-def usable_folds(training: TrainingSet, as_of_year: int = AS_OF_YEAR) -> list[Fold]:
-    """The folds that have films to judge and leave films to fit on."""
-    numbers = [number for number, size in enumerate(training.fold_sizes, 1) if 0 < size < training.train_size]
-    return run_together(training.films.sparkSession, [partial(Fold.prepare, training, n, as_of_year) for n in numbers])
+def fold_error(design: DesignMatrix, settings: Settings) -> float:
+    """The RMSE on the held-out fold of a model fitted on the others."""
+    return _rmse(design.fit(settings).ensemble.transform(design.held_out), F.col("prediction"))
 
 
 def cross_validate(training: TrainingSet, settings: Settings, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Each fold's RMSE beside that of predicting the mean, and the mean RMSE over the folds."""
     spark = training.films.sparkSession
 
-    def judge(fold: Fold) -> tuple[int, tuple[float, float]]:
-        return fold.number, (fold.error(settings), _rmse(fold.valid, fold.mean_rating()))
+    def judge(design: DesignMatrix) -> tuple[float, float]:
+        return fold_error(design, settings), _rmse(design.held_out, _mean_rating(design))
 
-    errors = dict(run_together(spark, [partial(judge, fold) for fold in usable_folds(training, as_of_year)]))
+    designs = fold_designs(training, as_of_year)
+    errors = dict(zip(designs, run_together(spark, [partial(judge, design) for design in designs.values()])))
     mean = fmean(error for error, _ in errors.values()) if errors else None
     rows = [
         (number, training.train_size - size, size, *errors.get(number, (None, None)), mean)
@@ -71,16 +58,20 @@ def error_curve(training: TrainingSet, settings: BoostingSettings, as_of_year: i
 
     With no tree yet, the prediction is the mean rating. Each side is read once for the whole curve.
     """
-    fold = Fold.prepare(training, 1, as_of_year)
-    ensemble, mean = fold.design.fit(settings).ensemble, fold.mean_rating()
+    design = fold_design(training, 1, as_of_year)
+    ensemble, mean = design.fit(settings).ensemble, _mean_rating(design)
     fitted, valid = (
         [_rmse(vectors, mean), *map(math.sqrt, ensemble.evaluateEachIteration(vectors, "squared"))]
-        for vectors in (fold.design.rows, fold.valid)
+        for vectors in (design.rows, design.held_out)
     )
     best = valid.index(min(valid))
     rows = [(trees, *errors, trees == best) for trees, errors in enumerate(zip(fitted, valid, strict=True))]
     return literal_table(training.films.sparkSession, rows, "round_no int, fit_rmse double, valid_rmse double, is_best boolean")
 
 
+def _mean_rating(design: DesignMatrix) -> Column:
+    return F.lit(design.rows.agg(F.avg("rating")).first()[0])
+
+
 def _rmse(labelled: DataFrame, prediction: Column) -> float:
     return labelled.agg(rmse(F.col("rating"), prediction)).first()[0]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
@@ -34,7 +34,7 @@ class Lookup:
     @classmethod
     def of_stored(cls, table: DataFrame) -> Lookup:
         """Measure a table that is cheap to read again."""
-        return cls(table, table.agg(F.sum(row_bytes(table))).first()[0] or 0)
+        return cls(table, table.selectExpr(f"sum({row_bytes(table)})").first()[0] or 0)
 
     @property
     def is_small(self) -> bool:
@@ -51,14 +51,16 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def row_bytes(frame: DataFrame) -> Column:
-    """The memory that a row of scalar columns takes at most."""
-    lengths = [
-        F.coalesce(F.octet_length(field.name), F.lit(0))
-        for field in frame.schema
-        if isinstance(field.dataType, (StringType, BinaryType))
-    ]
-    return sum(lengths, F.lit(_FIELD_BYTES * len(frame.schema)).cast("long"))
+def row_bytes(frame: DataFrame) -> str:
+    """An SQL expression for the memory that a row of scalar columns takes at most."""
+    variable = [field.name for field in frame.schema if isinstance(field.dataType, (StringType, BinaryType))]
+    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name in variable]
+    return " + ".join([f"{_FIELD_BYTES * len(frame.schema)}L", *lengths])
+
+
+def has_at_most(frame: DataFrame, rows: int) -> bool:
+    """Whether ``frame`` is no longer than ``rows``. Reading stops as soon as it turns out to be."""
+    return not frame.select().offset(rows).take(1)
 
 
 def hot_keys(frame: DataFrame, *keys: Sequence[str]) -> list[list[int]]:

@@ -9,23 +9,22 @@ last, small cells are ever sorted. Most inputs take two scans; each further scan
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmloom.functions.numbers import finite
-from filmloom.operators.lookup import Lookup, look_up, row_bytes
+from filmloom.operators.lookup import Lookup, has_at_most, look_up, row_bytes
 from filmloom.operators.reshape import melt
 from filmloom.sources.workspace import pin
 
-MAX_CELL_ROWS = 200_000
-_CELLS_PER_LOG_UNIT = 32
-_PARTS_PER_SPLIT = 4096
-# Makes the logarithm of the smallest positive double positive.
-_LOG_OFFSET = 746
+MAX_CELL_ROWS = 100_000
+
+# Never falls as the value rises, and puts all doubles in under 100,000 cells: the logarithm of the smallest
+# is about -745.
+_LOGARITHMIC_CELL = "coalesce(floor(32 * signum(_value) * (ln(abs(double(_value))) + 746)), 0)"
+_PART_OF_CELL = "floor(4096 * try_divide(_value - _low, _high - _low))"
+_EXTENT = ("count(*) AS _rows", "min(_value) AS _low", "max(_value) AS _high")
 
 
 def exact_quantiles(
@@ -43,17 +42,15 @@ def exact_quantiles(
     per name in ``probabilities``, and the totals of ``sums``, which ride along with the first scan. Group
     keys must not be null. ``frame`` is read several times, so stage it first if it is costly to compute.
     """
-    positions = {name: (F.col("count") - 1) * F.lit(Decimal(str(p))) for name, p in probabilities.items()}
-    ranks = {}
-    for name, position in positions.items():
-        ranks[f"_below_{name}"], ranks[f"_above_{name}"] = F.floor(position), F.ceil(position)
+    ranks, quantiles = {}, []
+    for name, p in probabilities.items():
+        # In decimal arithmetic, so that a position that should be whole is whole.
+        position = f"((count - 1) * {p}BD)"
+        ranks |= {f"_below_{name}": f"floor{position}", f"_above_{name}": f"ceil{position}"}
+        below, above = f"double(_below_{name})", f"double(_above_{name})"
+        quantiles.append(f"{below} + double({position} % 1) * ({above} - {below}) AS {name}")
     neighbours = values_at_ranks(frame, value, ranks, by, sums, min_count, max_cell_rows)
-
-    def interpolated(name: str) -> Column:
-        below, above = F.col(f"_below_{name}").cast("double"), F.col(f"_above_{name}").cast("double")
-        return (below + (positions[name] % 1).cast("double") * (above - below)).alias(name)
-
-    return neighbours.select(*by, "count", *map(interpolated, probabilities), *(sums or {}))
+    return neighbours.selectExpr(*by, "count", *quantiles, *(sums or {}))
 
 
 def column_quantiles(frame: DataFrame, probabilities: Mapping[str, float]) -> dict[str, float | None]:
@@ -68,7 +65,7 @@ def column_quantiles(frame: DataFrame, probabilities: Mapping[str, float]) -> di
 def values_at_ranks(
     frame: DataFrame,
     value: str,
-    ranks: Mapping[str, Column],
+    ranks: Mapping[str, str],
     by: Sequence[str] = (),
     sums: Mapping[str, Column] | None = None,
     min_count: int = 1,
@@ -76,49 +73,33 @@ def values_at_ranks(
 ) -> DataFrame:
     """The values at zero-based ``ranks`` of each group's sorted finite values, null beyond the ends.
 
-    A rank is an expression over ``count``, the group's number of values. See :func:`exact_quantiles`.
+    A rank is an SQL expression over ``count``, the group's number of values. See :func:`exact_quantiles`.
     """
-    sums = sums or {}
-    number = F.col("_value")
-    values = (
-        frame.select(*by, finite(F.col(value)).alias("_value"), *[term.alias(name) for name, term in sums.items()])
-        .where(number.isNotNull())
-        .withColumn("_cell", _logarithmic_cell(number))
-    )
-    holds = {name: (rank >= F.col("_before")) & (rank < F.col("_before") + F.col("_rows")) for name, rank in ranks.items()}
-    wanted = reduce(or_, holds.values())
-
-    cells = _first_cells(values, by, list(sums)).where(F.col("count") >= min_count)
-    while True:
-        kept = pin(cells.where(wanted))
-        is_crowded = (F.col("_rows") > max_cell_rows) & (F.col("_low") < F.col("_high"))
-        size, crowded = kept.agg(F.sum(row_bytes(kept)), F.bool_or(is_crowded)).first()
-        inside = look_up(values.drop(*sums), Lookup(kept, size or 0), [*by, "_cell"], "inner").where(
-            number.between(F.col("_low"), F.col("_high"))
-        )
-        share = F.try_divide(number - F.col("_low"), F.col("_high") - F.col("_low"))
-        cells = _split_cells(inside, by, list(sums), F.floor(share * _PARTS_PER_SPLIT) if crowded else number)
-        if not crowded:
-            picks = [F.max(F.when(here, F.col("_low"))).alias(name) for name, here in holds.items()]
-            return cells.groupBy(*by, "count", *sums).agg(*picks)
-
-
-def _logarithmic_cell(number: Column) -> Column:
-    """A cell number that never falls as ``number`` rises; all doubles fit in under 100,000 cells."""
-    real = number.cast("double")
-    scale = F.signum(real) * (F.log(F.abs(real)) + _LOG_OFFSET)
-    return F.coalesce(F.floor(scale * _CELLS_PER_LOG_UNIT), F.lit(0))
-
-
-def _extent() -> list[Column]:
-    return [F.count("*").alias("_rows"), F.min("_value").alias("_low"), F.max("_value").alias("_high")]
+    terms = [term.alias(name) for name, term in (sums or {}).items()]
+    totals = ["count", *(sums or {})]
+    values = frame.select(*by, finite(value).alias("_value"), *terms).where("_value IS NOT NULL")
+    holds = {name: f"({rank}) BETWEEN _before AND _before + _rows - 1" for name, rank in ranks.items()}
+
+    # An input that is no larger than one small cell needs no narrowing: each value is its own cell at once.
+    resolved = has_at_most(values, max_cell_rows)
+    values = values.withColumn("_cell", F.expr("_value" if resolved else _LOGARITHMIC_CELL))
+    cells = _first_cells(values, by, totals[1:]).where(f"count >= {min_count}")
+    while not resolved:
+        wanted = pin(cells.where(" OR ".join(holds.values())))
+        any_crowded = f"bool_or(_rows > {max_cell_rows} AND _low < _high)"
+        size, crowded = wanted.selectExpr(f"sum({row_bytes(wanted)})", any_crowded).first()
+        matched = look_up(values.select(*by, "_cell", "_value"), Lookup(wanted, size or 0), [*by, "_cell"], "inner")
+        inside = matched.where("_value BETWEEN _low AND _high")
+        cells, resolved = _split_cells(inside, by, totals, _PART_OF_CELL if crowded else "_value"), not crowded
+    picks = [F.expr(f"max(_low) FILTER (WHERE {here}) AS {name}") for name, here in holds.items()]
+    return cells.groupBy(*by, *totals).agg(*picks)
 
 
 def _first_cells(values: DataFrame, by: Sequence[str], sums: Sequence[str]) -> DataFrame:
     """Every occupied cell with its extent, the number of values before it, and its group's totals."""
     group = Window.partitionBy(*by).orderBy("_cell")
     whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    cells = values.groupBy(*by, "_cell").agg(*_extent(), *[F.sum(name).alias(name) for name in sums])
+    cells = values.groupBy(*by, "_cell").agg(*map(F.expr, _EXTENT), *[F.sum(name).alias(name) for name in sums])
     return cells.withColumns(
         {
             "_before": F.sum("_rows").over(group) - F.col("_rows"),
@@ -128,8 +109,8 @@ def _first_cells(values: DataFrame, by: Sequence[str], sums: Sequence[str]) -> D
     )
 
 
-def _split_cells(inside: DataFrame, by: Sequence[str], sums: Sequence[str], part: Column) -> DataFrame:
+def _split_cells(inside: DataFrame, by: Sequence[str], totals: Sequence[str], part: str) -> DataFrame:
     """Replace each cell by its parts, given its values and a part number that rises with them."""
-    parts = inside.groupBy(*by, "_cell", "_before", "count", *sums, part.alias("_part")).agg(*_extent())
-    earlier = F.sum("_rows").over(Window.partitionBy(*by, "_before").orderBy("_part")) - F.col("_rows")
-    return parts.withColumn("_before", F.col("_before") + earlier).drop("_part")
+    parts = inside.groupBy(*by, "_cell", "_before", *totals, F.expr(f"{part} AS _part")).agg(*map(F.expr, _EXTENT))
+    through = F.sum("_rows").over(Window.partitionBy(*by, "_before").orderBy("_part"))
+    return parts.withColumn("_before", through + F.expr("_before - _rows")).drop("_part")

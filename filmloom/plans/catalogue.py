@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.catalogue import cleaning, loading, quality
-from filmloom.catalogue.store import MOVIE_COLUMNS, Catalogue, last_movie_id
+from filmloom.catalogue.store import MOVIE_COLUMNS, last_movie_id
+from filmloom.plans.inputs import copy_catalogue, read_raw
 from filmloom.sources import film_files
 from filmloom.sources.tables import read_table
 from filmloom.sources.workspace import new_folder
@@ -34,12 +35,12 @@ def load_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records as typed films, with repeats merged and counted."""
-    return cleaning.distinct_films(read_table(spark, data_dir, "raw_films", spread=True))
+    return cleaning.distinct_films(read_raw(spark, data_dir))
 
 
 def raw_field_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per field, how many raw values are null, blank, unreadable or usable."""
-    return quality.field_quality(read_table(spark, data_dir, "raw_films", spread=True))
+    return quality.field_quality(read_raw(spark, data_dir))
 
 
 def conflicting_films(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,12 +63,5 @@ def upsert_film_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.read().drop("changed_at")
 
 
-def copy_catalogue(spark: SparkSession, data_dir: str) -> Catalogue:
-    """A written copy of the data folder's catalogue, which jobs may change."""
-    catalogue = Catalogue(spark, new_folder(spark, "catalogue"))
-    catalogue.replace(read_table(spark, data_dir, "movies", spread=True))
-    return catalogue
-
-
 def _parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return film_files.parse_files(read_table(spark, data_dir, "film_files", spread=True))

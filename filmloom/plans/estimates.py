@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.analysis import estimates, overviews, revenue
-from filmloom.plans.overviews import read_described, read_stop_words
+from filmloom.plans.inputs import read_described, read_stop_words
 from filmloom.sources.tables import read_table
 
 

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.features import encoding, engineering, monitoring, screening, selection
-from filmloom.features.splits import TrainingSet
 from filmloom.features.statistics import FeatureStatistics
-from filmloom.scoring.requests import requested_films
+from filmloom.plans.inputs import read_raw, read_requested_films, read_training_set
 from filmloom.sources.tables import read_table
 from filmloom.sources.versions import VersionedTable
 from filmloom.sources.workspace import new_folder
@@ -15,18 +14,18 @@ from filmloom.sources.workspace import new_folder
 
 def select_training_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw record is kept for training, or why not."""
-    return selection.selection_outcomes(_raw(spark, data_dir))
+    return selection.selection_outcomes(read_raw(spark, data_dir))
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the features and rating of every kept film, and read them back."""
-    features, _ = engineering.feature_table(_raw(spark, data_dir))
+    features, _ = engineering.feature_table(read_raw(spark, data_dir))
     return VersionedTable(spark, new_folder(spark, "features")).replace(features)
 
 
 def feature_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the medians, vote threshold, genre slots and name counts of the raw records, and read them back."""
-    fitted = FeatureStatistics.fit(selection.fitted_films(_raw(spark, data_dir)))
+    fitted = FeatureStatistics.fit(selection.fitted_films(read_raw(spark, data_dir)))
     return VersionedTable(spark, new_folder(spark, "statistics")).replace(fitted.table)
 
 
@@ -48,18 +47,18 @@ def cross_validation_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_rating_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature's mean and its correlation with the rating."""
-    return screening.rating_correlations(*engineering.feature_table(_raw(spark, data_dir)))
+    return screening.rating_correlations(*engineering.feature_table(read_raw(spark, data_dir)))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population stability index of each numeric field between kept films and requests."""
-    kept = selection.rated(selection.fitted_films(_raw(spark, data_dir)))
+    kept = selection.rated(selection.fitted_films(read_raw(spark, data_dir)))
     return monitoring.population_stability(kept, read_requested_films(spark, data_dir))
 
 
 def unseen_value_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often requests name a genre or person that training never saw."""
-    fitted = selection.fitted_films(_raw(spark, data_dir))
+    fitted = selection.fitted_films(read_raw(spark, data_dir))
     return monitoring.unseen_values(fitted, read_requested_films(spark, data_dir))
 
 
@@ -76,17 +75,3 @@ def person_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalogue film's genre combination as a one-hot position."""
     return encoding.one_hot_genres(read_table(spark, data_dir, "movies"))
-
-
-def read_training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
-    """The data folder's kept films, divided into test films and folds."""
-    return TrainingSet.from_raw(_raw(spark, data_dir))
-
-
-def read_requested_films(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The films in the data folder's readable requests."""
-    return requested_films(read_table(spark, data_dir, "score_requests", spread=True))
-
-
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_films", spread=True)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.analysis import overviews, phrases
-from filmloom.analysis.stop_words import StopWords
-from filmloom.sources.tables import read_table
+from filmloom.plans.inputs import read_described, read_stop_words
 
 
 def overview_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,15 +56,5 @@ def keyword_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return overviews.keyword_success(read_described(spark, data_dir), read_stop_words(spark, data_dir))
 
 
-def read_described(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
-    """The data folder's films that have a usable overview."""
-    return overviews.described_films(read_table(spark, data_dir, "movies", spread))
-
-
-def read_stop_words(spark: SparkSession, data_dir: str) -> StopWords:
-    """The data folder's stop words."""
-    return StopWords(read_table(spark, data_dir, "stop_words"))
-
-
 def _in_largest_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     return overviews.in_genres(read_described(spark, data_dir), genre_overview_stats(spark, data_dir))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmloom.models.registry import TrainingPlan
-from filmloom.plans.models import QUICK_PLAN, saved_models
+from filmloom.models.registry import Recipe
+from filmloom.plans.inputs import QUICK_RECIPE, saved_models
 from filmloom.scoring import answers, forms, requests
 from filmloom.sources.tables import read_table
 from filmloom.sources.versions import VersionedTable
@@ -22,22 +22,22 @@ def validate_form_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return forms.violations(read_table(spark, data_dir, "form_entries"))
 
 
-def score_json_requests(spark: SparkSession, data_dir: str, plan: TrainingPlan = QUICK_PLAN) -> DataFrame:
+def score_json_requests(spark: SparkSession, data_dir: str, recipe: Recipe = QUICK_RECIPE) -> DataFrame:
     """Write a prediction and verdict, or an error status, for every JSON request, and read them back."""
     received = read_table(spark, data_dir, "score_requests", spread=True)
-    return _written(answers.answer_requests(received, saved_models(spark, data_dir, plan)))
+    return _written(answers.answer_requests(received, saved_models(spark, data_dir, recipe)))
 
 
-def score_form_entries(spark: SparkSession, data_dir: str, plan: TrainingPlan = QUICK_PLAN) -> DataFrame:
+def score_form_entries(spark: SparkSession, data_dir: str, recipe: Recipe = QUICK_RECIPE) -> DataFrame:
     """Write a prediction and verdict, or an error status, for every form entry, and read them back."""
     entries = read_table(spark, data_dir, "form_entries", spread=True)
-    return _written(answers.answer_form_entries(entries, saved_models(spark, data_dir, plan)))
+    return _written(answers.answer_form_entries(entries, saved_models(spark, data_dir, recipe)))
 
 
-def score_catalogue(spark: SparkSession, data_dir: str, plan: TrainingPlan = QUICK_PLAN) -> DataFrame:
+def score_catalogue(spark: SparkSession, data_dir: str, recipe: Recipe = QUICK_RECIPE) -> DataFrame:
     """Write all three models' predictions for every catalogue film, and read them back."""
     movies = read_table(spark, data_dir, "movies", spread=True)
-    return _written(answers.catalogue_predictions(movies, saved_models(spark, data_dir, plan)))
+    return _written(answers.catalogue_predictions(movies, saved_models(spark, data_dir, recipe)))
 
 
 def _written(results: DataFrame) -> DataFrame:

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.catalogue.loading import MOVIES_TABLE
 from filmloom.catalogue.store import read_catalogue
-from filmloom.models.registry import TrainingPlan
-from filmloom.plans.catalogue import copy_catalogue
-from filmloom.plans.models import QUICK_PLAN, saved_models
-from filmloom.plans.overviews import read_stop_words
+from filmloom.models.registry import Recipe
+from filmloom.plans.inputs import QUICK_RECIPE, copy_catalogue, read_stop_words, saved_models
 from filmloom.sources.tables import open_table, read_table
 from filmloom.streaming import catalogue, feedback, revenue, serving
 from filmloom.streaming.replay import Replay
@@ -43,9 +41,9 @@ def stream_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.keyword_totals(spark, replay.output).read()
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str, plan: TrainingPlan = QUICK_PLAN) -> DataFrame:
+def stream_score_requests(spark: SparkSession, data_dir: str, recipe: Recipe = QUICK_RECIPE) -> DataFrame:
     """One answer per request, given as the requests arrive."""
-    replay, models = Replay.of(spark, data_dir, "score_requests"), saved_models(spark, data_dir, plan)
+    replay, models = Replay.of(spark, data_dir, "score_requests"), saved_models(spark, data_dir, recipe)
     serving.start_scoring(*replay.feeds, models, replay.output, replay.options).awaitTermination()
     return open_table(spark, replay.output)
 
@@ -71,8 +69,8 @@ def stream_label_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_table(spark, replay.output)
 
 
-def stream_model_errors(spark: SparkSession, data_dir: str, plan: TrainingPlan = QUICK_PLAN) -> DataFrame:
+def stream_model_errors(spark: SparkSession, data_dir: str, recipe: Recipe = QUICK_RECIPE) -> DataFrame:
     """Each model's errors against those ratings, per day of request."""
-    replay, models = Replay.of(spark, data_dir, "score_requests", "rating_reports"), saved_models(spark, data_dir, plan)
+    replay, models = Replay.of(spark, data_dir, "score_requests", "rating_reports"), saved_models(spark, data_dir, recipe)
     feedback.start_error_tracking(*replay.feeds, models, replay.output, replay.options).awaitTermination()
     return open_table(spark, f"{replay.output}/{feedback.ERRORS_TABLE}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,17 +46,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     return table
 
 
-def open_table(spark: SparkSession, path: str, required: Sequence[str] = ()) -> DataFrame:
-    """Read a table written by this library, or any Parquet file or folder, and check its columns."""
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table written by this library, or any Parquet file or folder."""
     versioned = VersionedTable(spark, path)
     try:
-        table = versioned.read() if versioned.exists() else spark.read.parquet(str(path))
-    except AnalysisException as error:
+        return versioned.read() if versioned.exists() else spark.read.parquet(str(path))
+    except (AnalysisException, Py4JJavaError) as error:
         raise TableError(f"Cannot read the table at {path}: {error}") from error
-    absent = [name for name in required if name not in table.columns]
+
+
+def open_known_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Like :func:`open_table`, for a table that must have the columns of the table ``name``."""
+    table, columns = open_table(spark, path), TABLE_SCHEMAS[name].names
+    absent = [column for column in columns if column not in table.columns]
     if absent:
         raise TableError(f"The table at {path} lacks the columns {', '.join(absent)}.")
-    return table
+    return table.select(*columns)
 
 
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,7 +23,11 @@ from filmloom.streaming.totals import RunningTotals
 
 
 def start_loading(
-    files: DataFrame, output: str, options: StreamOptions = StreamOptions(), key: str = "file_id"
+    files: DataFrame,
+    output: str,
+    options: StreamOptions = StreamOptions(),
+    key: str = "file_id",
+    renames: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Add each distinct film in the arriving CSV ``files`` to ``output``/movies, and quarantine malformed records.
 
@@ -32,7 +38,7 @@ def start_loading(
     catalogue = Catalogue(spark, f"{output}/{MOVIES_TABLE}")
     quarantine = VersionedTable(spark, f"{output}/{QUARANTINE_TABLE}")
     is_film = F.col("problem").isNull()
-    records = clean_parsed_records(parse_files(files, key)).withColumns(
+    records = clean_parsed_records(parse_files(files, key, renames)).withColumns(
         {
             "digest": F.when(is_film, film_fingerprint()).otherwise(fingerprint(key, "record_no")),
             "record": F.when(~is_film, F.col("record")),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -21,6 +22,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -71,7 +73,7 @@ def start_stream(
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     partitions = {"spark.sql.shuffle.partitions": str(options.state_partitions)} if options.state_partitions else {}
-    with _session_settings(spark, _STATE_SETTINGS | partitions):
+    with _STARTING, _session_settings(spark, _STATE_SETTINGS | partitions):
         return stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
