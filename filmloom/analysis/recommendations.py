@@ -28,8 +28,7 @@ def vote_threshold(movies: DataFrame, min_rating: float = MIN_RATING, quantile:
 
 def with_enough_votes(films: DataFrame, threshold: float | None) -> DataFrame:
     """The films that reach ``threshold``, which is added as ``vote_threshold``."""
-    limit = F.lit(threshold).cast("double")
-    return films.where(F.col("no_of_votes") >= limit).withColumn("vote_threshold", limit)
+    return films.where(_reaches(threshold)).withColumn("vote_threshold", F.lit(threshold).cast("double"))
 
 
 def popular(movies: DataFrame, min_rating: float = MIN_RATING, quantile: float = VOTE_QUANTILE) -> DataFrame:
@@ -73,7 +72,7 @@ def rating_votes_grid(movies: DataFrame, min_rating: float = MIN_RATING, quantil
     This stands in for a scatter plot, which could not be drawn for a large catalogue.
     """
     rating, votes = F.col("rating"), F.col("no_of_votes")
-    is_popular = (rating >= min_rating) & (votes >= F.lit(vote_threshold(movies, min_rating, quantile)))
+    is_popular = (rating >= min_rating) & _reaches(vote_threshold(movies, min_rating, quantile))
     # From 2**52 on, doubles are whole already, and ``floor`` could overflow.
     half_points = F.when(F.abs(rating) < 2**52, F.floor(rating * 2) / 2).otherwise(rating)
     highest_bit = F.expr("shiftleft(1L, length(bin(no_of_votes)) - 1)")
@@ -99,5 +98,10 @@ def track_records(movies: DataFrame) -> DataFrame:
     )
 
 
+def _reaches(threshold: float | None) -> Column:
+    """Compared as whole numbers, which lets the Parquet reader apply the filter."""
+    return F.col("no_of_votes") >= F.ceil(F.lit(threshold).cast("double"))
+
+
 def _best_first() -> list[Column]:
     return [F.desc("rating"), F.desc("no_of_votes"), F.asc("movie_id")]

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
@@ -14,8 +15,10 @@ from filmloom.sources.workspace import pin
 BROADCAST_SETTING = "spark.filmloom.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-# A key is hot from this share of the rows, so there are at most a thousand hot keys.
-HOT_SHARE = 0.001
+MAX_HOT_KEYS = 2_000
+# A hot key is cut into slices of at most this share of a partition, so that partitions come out even.
+_SLICE_OF_PARTITION = 1 / 128
+_MIN_SLICE_ROWS = 10
 _FIELD_BYTES = 16
 
 
@@ -63,10 +66,18 @@ def has_at_most(frame: DataFrame, rows: int) -> bool:
     return not frame.select().offset(rows).take(1)
 
 
-def hot_keys(frame: DataFrame, *keys: Sequence[str]) -> list[list[int]]:
-    """For each key, the hashes of its values that may be hot, found in one pass with bounded memory."""
-    hashes = frame.select(*[F.xxhash64(*key).alias(f"key{index}") for index, key in enumerate(keys)])
-    return list(one_part_per_core(hashes).freqItems(hashes.columns, HOT_SHARE).first())
+def hot_keys(frame: DataFrame, *keys: Sequence[str]) -> list[dict[int, int]]:
+    """For each key, the hashes of its most frequent values, each with the number of slices to cut it into.
+
+    All keys are sketched in one pass with bounded memory.
+    """
+    sketches = [
+        f"approx_top_k(xxhash64({', '.join(key)}), {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS}) AS key{index}"
+        for index, key in enumerate(keys)
+    ]
+    rows, *found = one_part_per_core(frame).selectExpr("count(*)", *sketches).first()
+    slice_rows = max(_MIN_SLICE_ROWS, rows / _shuffle_partitions(frame.sparkSession) * _SLICE_OF_PARTITION)
+    return [{item: math.ceil(count / slice_rows) for item, count in items if count > slice_rows} for items in found]
 
 
 def one_part_per_core(frame: DataFrame) -> DataFrame:
@@ -76,26 +87,32 @@ def one_part_per_core(frame: DataFrame) -> DataFrame:
 
 
 def look_up(
-    frame: DataFrame, lookup: Lookup, on: Sequence[str], how: str = "left", hot: Sequence[int] | None = None
+    frame: DataFrame, lookup: Lookup, on: Sequence[str], how: str = "left", hot: Mapping[int, int] | None = None
 ) -> DataFrame:
     """Join ``frame`` with ``lookup`` (inner, left, left_semi or left_anti) on equally typed columns.
 
     A small lookup is broadcast. A large one is joined by a shuffle in which the rows of each hot key are
-    salted over all partitions and only those keys' lookup rows are repeated. Finding the hot keys takes a
-    pass over ``frame``, unless ``hot`` already gives them as :func:`hot_keys` does.
+    salted in proportion to their number, and only those keys' lookup rows are repeated. Finding the hot keys
+    takes a pass over ``frame``, unless ``hot`` already gives them as :func:`hot_keys` does.
     """
     if lookup.is_small:
         return frame.join(F.broadcast(lookup.rows), list(on), how)
-    if hot is None:
-        [hot] = hot_keys(frame, on)
-    is_hot = F.expr(f"xxhash64({', '.join(on)}) IN ({', '.join(f'{key}L' for key in hot)})") if hot else F.lit(False)
-    salts = _shuffle_partitions(frame.sparkSession)
+    slices = _slices(on, hot_keys(frame, on)[0] if hot is None else hot)
     # Row content and partition number are both the same when a lost task is run again; a random salt is not.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *frame.columns), F.lit(salts))
-    salted = frame.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    repeated = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    salted = frame.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *frame.columns), slices))
+    repeated = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def _slices(key: Sequence[str], hot: Mapping[int, int]) -> Column:
+    """The number of slices of a row's key. The set test spares ordinary rows the search through the map."""
+    if not hot:
+        return F.lit(1)
+    hashed = f"xxhash64({', '.join(key)})"
+    members = ", ".join(f"{item}L" for item in hot)
+    entries = ", ".join(f"{item}L, {slices}" for item, slices in hot.items())
+    return F.expr(f"CASE WHEN {hashed} IN ({members}) THEN map({entries})[{hashed}] ELSE 1 END")
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -34,12 +34,10 @@ def start_revenue_tracking(
     A narrow ledger records each film's year and gross. A batch adds the versions that it puts in force to the
     totals and takes out those that they replace.
     """
-    spark = updates.sparkSession
-    ledger = VersionedTable(spark, f"{output}/ledger")
-    totals = RunningTotals(spark, f"{output}/totals", ["decade", "exponent"])
-    summary = VersionedTable(spark, f"{output}/{SUMMARY_TABLE}")
-    if not totals.table.exists():
-        totals.add(_amounts(ledger.replace(conform(movies, _LEDGER_SCHEMA), _OPENING)), _OPENING)
+    ledger, totals = open_ledger(movies, output)
+    summary = VersionedTable(updates.sparkSession, f"{output}/{SUMMARY_TABLE}")
+    if not summary.exists():
+        summary.replace(_summarise(totals.read()))
 
     def handle(batch: DataFrame, tag: str) -> None:
         entries = superseding(latest_per_film(batch), ledger.read().drop("replaced"))
@@ -52,6 +50,15 @@ def start_revenue_tracking(
     return start_stream(versions.select(*_ENTRY_TYPES), "revenue", output, handle, options)
 
 
+def open_ledger(movies: DataFrame, output: str) -> tuple[VersionedTable, RunningTotals]:
+    """The ledger and totals kept in ``output``. They are filled from ``movies`` the first time only."""
+    ledger = VersionedTable(movies.sparkSession, f"{output}/ledger")
+    totals = RunningTotals(movies.sparkSession, f"{output}/totals", ["decade", "exponent"])
+    if not totals.table.exists():
+        totals.add(_amounts(ledger.replace(conform(movies, _LEDGER_SCHEMA), _OPENING)), _OPENING)
+    return ledger, totals
+
+
 def _amounts(entries: DataFrame) -> DataFrame:
     """What ledger entries add to and take from the totals.
 

@@ -1,6 +1,8 @@
 """Helpers for comparing results."""
 
 import math
+import statistics
+from collections.abc import Iterable
 
 import duckdb
 import pyarrow as pa
@@ -48,6 +50,27 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def plain_verdict(rating: float) -> str:
+    """The verdict that a rating earns."""
+    return ["low", "good", "very_good", "excellent"][sum(rating >= edge for edge in (6, 7, 8))]
+
+
+def error_figures(pairs: list[tuple[float, float]]) -> dict:
+    """The error figures of (rating, prediction) pairs."""
+    errors = [prediction - rating for rating, prediction in pairs]
+    return {
+        "mean_rating": statistics.fmean(rating for rating, _ in pairs),
+        "bias": statistics.fmean(errors),
+        "mae": statistics.fmean(map(abs, errors)),
+        "rmse": math.sqrt(statistics.fmean(error**2 for error in errors)),
+    }
+
+
+def correlation(pairs: Iterable[tuple]) -> float:
+    """Pearson's r over the pairs that have both values."""
+    return statistics.correlation(*zip(*(pair for pair in pairs if None not in pair)))
+
+
 def _order(row: dict) -> tuple:
     values = [row[name] for name in sorted(row)]
     exact = ["double" if isinstance(value, float) else repr(value) for value in values]
