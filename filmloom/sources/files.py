@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -11,7 +13,8 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
-        self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._path.getFileSystem(self._settings)
 
     @property
     def name(self) -> str:
@@ -36,18 +39,18 @@ class Location:
         """When this path last changed, in milliseconds since the epoch."""
         return self._system.getFileStatus(self._path).getModificationTime()
 
+    def row_groups(self) -> int:
+        """The number of row groups in a Parquet file, from its footer."""
+        file = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._path, self._settings)
+        with closing(getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+            return len(reader.getRowGroups())
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._system.open(self._path)
-        try:
+        with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
-        finally:
-            stream.close()
 
     def create(self, text: str = "") -> None:
         """Write a small new file, and its folder if that is absent. Fails if the file exists."""
-        stream = self._system.create(self._path, False)
-        try:
+        with closing(self._system.create(self._path, False)) as stream:
             stream.write(text.encode("utf-8"))
-        finally:
-            stream.close()

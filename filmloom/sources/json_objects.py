@@ -45,22 +45,14 @@ def read_json_objects(frame: DataFrame, payload: str, keys: Mapping[str, str]) -
             *others, status.alias("status"), F.when(is_one_object, F.get(objects, 0)).alias("_object")
         )
     )
-    if not keys:
-        return parsed.drop("_object")
-
-    def value_of(key: Column) -> Column:
-        return F.get("_values", F.array_position("_keys", key).cast("int") - 1)
-
-    return (
-        parsed.withColumns(
-            {
-                "_keys": F.reverse(F.transform(F.map_keys("_object"), lambda key: trimmed(_unmarked(key)))),
-                "_values": F.reverse(F.transform(F.map_values("_object"), _unmarked)),
-            }
-        )
-        .withColumn("_picked", F.transform(F.lit(list(keys.values())), value_of))
-        .select(*others, "status", *[F.get("_picked", index).alias(name) for index, name in enumerate(keys)])
+    members = parsed.withColumns(
+        {
+            "_keys": F.reverse(F.transform(F.map_keys("_object"), lambda key: trimmed(_unmarked(key)))),
+            "_values": F.reverse(F.transform(F.map_values("_object"), _unmarked)),
+        }
     )
+    positions = {name: F.array_position("_keys", key).cast("int") - 1 for name, key in keys.items()}
+    return members.select(*others, "status", *[F.get("_values", index).alias(name) for name, index in positions.items()])
 
 
 def _unmarked(text: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -17,8 +18,6 @@ from filmloom.schema import TABLE_SCHEMAS
 from filmloom.sources.files import Location
 from filmloom.sources.versions import VersionedTable
 
-# The usual size of a Parquet row group, which is the least that one task reads.
-_ROW_GROUP_BYTES = 128 * 2**20
 _MIN_TASK_BYTES = 256 * 2**10
 
 
@@ -30,8 +29,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Read one of a data folder's tables with its declared schema.
 
-    ``spread`` is for jobs that do much work per row: a table with fewer row groups than there are cores is
-    dealt out by its id first. A larger table already occupies every core and is never shuffled for this.
+    ``spread`` is for jobs that do much work per row: a table whose few row groups would leave most cores idle
+    is dealt out by its id first. A larger table already occupies them and is never shuffled for this.
     """
     path = table_path(data_dir, name)
     schema = TABLE_SCHEMAS[name]
@@ -39,11 +38,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
         table = spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         raise TableError(f"Cannot read the table at {path}: {error}") from error
-    if spread:
-        size, cores = Location(spark, path).size(), spark.sparkContext.defaultParallelism
-        if 2 * _MIN_TASK_BYTES <= size < cores * _ROW_GROUP_BYTES // 2:
-            return table.repartition(min(cores, size // _MIN_TASK_BYTES), schema[0].name)
-    return table
+    return _spread(table, path) if spread else table
+
+
+def _spread(table: DataFrame, path: str) -> DataFrame:
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * len(files) > cores:
+        return table
+    tasks = min(cores, Location(spark, path).size() // _MIN_TASK_BYTES)
+    if tasks < 2 or tasks < 2 * sum(Location(spark, unquote(file)).row_groups() for file in files):
+        return table
+    return table.repartition(tasks, table.columns[0])
 
 
 def open_table(spark: SparkSession, path: str) -> DataFrame:
