@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.analysis.numeric import numeric_values
@@ -59,16 +59,16 @@ def gross_quartiles(films: DataFrame, by: Sequence[str] = ("main_genre", "decade
 
 def distinct_values(frame: DataFrame, columns: Sequence[str] = CATEGORY_FIELDS) -> DataFrame:
     """An ``estimate`` of the number of distinct non-null values of each text column."""
-    # The sketch skips empty text, so it is fed hashes, for which empty text is a value like any other.
-    hashes = {name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in columns}
-    tallies = [
-        F.struct(
-            F.count(name).alias("present"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(hashed, DISTINCT_PRECISION)).alias("estimate"),
-        ).alias(name)
-        for name, hashed in hashes.items()
-    ]
-    return melt(one_part_per_core(frame).agg(*tallies), columns, "field_name", "tally").select("field_name", "tally.*")
+
+    def tally(name: str) -> Column:
+        # The sketch skips empty text, so it is fed hashes, for which empty text is a value like any other.
+        sketch = F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), DISTINCT_PRECISION)
+        # After a union the estimate rests on the registers alone, not on the order in which values came.
+        estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+        return F.struct(F.count(name).alias("present"), estimate.alias("estimate")).alias(name)
+
+    totals = one_part_per_core(frame).agg(*map(tally, columns))
+    return melt(totals, columns, "field_name", "tally").select("field_name", "tally.*")
 
 
 def frequent_keywords(occurrences: DataFrame, k: int = 20) -> DataFrame:
@@ -92,7 +92,8 @@ def prolific_people(movies: DataFrame, min_share: float = 0.001) -> DataFrame:
     cut = 0.75 * min_share
     credits = melt(movies, CREDIT_FIELDS, "field_name", "person").where(F.col("person").isNotNull())
     found = _heavy_hitters(credits, "person", min(TRACKED_ITEMS, round(2 / cut)), ["field_name"])
-    return found.where(F.col("estimate") >= cut * F.col("present")).select("field_name", "person", "present", "estimate")
+    prolific = found.where(F.col("estimate") >= cut * F.col("present"))
+    return prolific.select("field_name", "person", "present", "estimate")
 
 
 def _heavy_hitters(frame: DataFrame, column: str, k: int, by: Sequence[str] = ()) -> DataFrame:

@@ -97,7 +97,8 @@ def frequent_keywords_per_genre(counts: DataFrame, k: int = 10) -> DataFrame:
 def cloud_weights(counts: DataFrame, k: int = CLOUD_TERMS, term: str = "word") -> DataFrame:
     """Each main genre's ``k`` most frequent terms, weighted against its most frequent one."""
     ranked = top_per_group(counts, ["main_genre"], k, [F.desc("occurrences"), term]).drop("place")
-    return ranked.withColumn("weight", F.col("occurrences") / F.max("occurrences").over(Window.partitionBy("main_genre")))
+    most = F.max("occurrences").over(Window.partitionBy("main_genre"))
+    return ranked.withColumn("weight", F.col("occurrences") / most)
 
 
 def keyword_usage(films: DataFrame, stop_words: StopWords) -> DataFrame:

@@ -65,7 +65,8 @@ def _fold_plurals(terms: DataFrame) -> DataFrame:
 
 def _score_pairs(pairs: DataFrame, singles: DataFrame) -> DataFrame:
     """Add each pair's ``first`` and ``second`` word as they were folded, and its ``score``."""
-    vocabulary = Lookup.of_stored(singles.select("main_genre", _singular(F.col("term")).alias("key"), "term", "occurrences"))
+    by_singular = singles.select("main_genre", _singular(F.col("term")).alias("key"), "term", "occurrences")
+    vocabulary = Lookup.of_stored(by_singular)
     sizes = Lookup.of(singles.groupBy("main_genre").agg(F.sum("occurrences").alias("words")))
     for word, side in (("first", 1), ("second", -1)):
         entries = Lookup(vocabulary.rows.toDF("main_genre", "key", word, f"{word}_count"), vocabulary.size)

@@ -18,7 +18,8 @@ VOTE_QUANTILE = 0.7
 
 def highly_rated(movies: DataFrame, min_rating: float = MIN_RATING) -> DataFrame:
     """The films with known votes and a finite rating of at least ``min_rating``."""
-    return movies.where((F.col("rating") >= min_rating) & finite("rating").isNotNull() & F.col("no_of_votes").isNotNull())
+    is_high = (F.col("rating") >= min_rating) & finite("rating").isNotNull()
+    return movies.where(is_high & F.col("no_of_votes").isNotNull())
 
 
 def vote_threshold(movies: DataFrame, min_rating: float = MIN_RATING, quantile: float = VOTE_QUANTILE) -> float | None:
@@ -62,7 +63,8 @@ def best_per_genre(
     )
     thresholds = exact_quantiles(films, "no_of_votes", {"vote_threshold": quantile}, ["main_genre"]).drop("count")
     judged = look_up(films, Lookup.of(thresholds), ["main_genre"], "inner")
-    best = top_per_group(judged.where(F.col("no_of_votes") >= F.col("vote_threshold")), ["main_genre"], k, _best_first())
+    candidates = judged.where(F.col("no_of_votes") >= F.col("vote_threshold"))
+    best = top_per_group(candidates, ["main_genre"], k, _best_first())
     return best.select("main_genre", "place", "movie_id", "series_title", "rating", "no_of_votes", "vote_threshold")
 
 

@@ -36,7 +36,7 @@ def write_report(spark: SparkSession, catalogue: str, stop_words: str, output: s
         "overviews": (overviews.described_films(movies), partial(_overview_tables, stop_words=ignored)),
     }
     with VersionedFolder(spark, output).new_version() as version:
-        jobs = [partial(_write_section, name, films, tables, version.path) for name, (films, tables) in sections.items()]
+        jobs = [partial(_write_section, name, *section, version.path) for name, section in sections.items()]
         written = [entry for section in run_together(spark, jobs) for entry in section]
     return literal_table(spark, written, "table_name string, section string, films bigint, table_rows bigint")
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,7 +58,8 @@ def by_decade(films: DataFrame) -> DataFrame:
 def richest_genres(films: DataFrame, k: int = 10, min_films: int = 5) -> DataFrame:
     """The ``k`` main genres with the highest mean gross. Those with too few films are hidden, not replaced."""
     ranked = top(gross_statistics(films, ["main_genre"]), k, [F.desc("mean_gross"), "main_genre"])
-    return ranked.where(F.col("films") >= min_films).select("main_genre", "place", "films", "mean_gross", "median_gross")
+    shown = ranked.where(F.col("films") >= min_films)
+    return shown.select("main_genre", "place", "films", "mean_gross", "median_gross")
 
 
 def breakdown(films: DataFrame) -> DataFrame:
@@ -70,10 +70,11 @@ def breakdown(films: DataFrame) -> DataFrame:
     """
     placeholders = {"main_genre": "", "decade": 0, "rating_band": ""}
     is_used = {name: F.getbit("grouping", F.lit(bit)) == 1 for bit, name in enumerate(placeholders)}
+    keys = {name: F.when(is_used[name], F.col(name)).otherwise(blank) for name, blank in placeholders.items()}
     repeated = (
         films.select("gross", *placeholders)
         .withColumn("grouping", F.explode(F.lit(list(range(2 ** len(placeholders))))))
-        .withColumns({name: F.when(is_used[name], F.col(name)).otherwise(blank) for name, blank in placeholders.items()})
+        .withColumns(keys)
     )
     groups = gross_statistics(repeated, ["grouping", *placeholders])
     return groups.withColumns({name: F.when(used, F.col(name)) for name, used in is_used.items()}).drop("grouping")

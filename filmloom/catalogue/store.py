@@ -15,17 +15,18 @@ from filmloom.operators.ranking import number_rows
 from filmloom.schema import DOUBLE, FILM_TYPES, LONG, TABLE_SCHEMAS, struct_of
 from filmloom.sources.tables import conform, open_known_table
 from filmloom.sources.versions import VersionedTable
-from filmloom.sources.workspace import pin
+from filmloom.sources.workspace import stage
 
-STORED_SCHEMA = struct_of({"movie_id": LONG, **FILM_TYPES, **REVISION_TYPES})
 MOVIE_COLUMNS = TABLE_SCHEMAS["movies"].names
+_CATALOGUE_SCHEMA = struct_of({"movie_id": LONG, **FILM_TYPES, **REVISION_TYPES})
 
 
 class Catalogue:
     """A film table to which changes are added instead of rewriting it.
 
     New films and new versions of films are written as small additions; reading picks the version in force.
-    :meth:`compact` folds the additions into one table again.
+    :meth:`compact` folds the additions into one table again. Every row is stored with a digest of its fields,
+    so that finding out which films are new reads that column instead of the whole catalogue.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -33,42 +34,57 @@ class Catalogue:
 
     def read(self) -> DataFrame:
         """One row per ``movie_id``, with the time and id of the update in force, if any."""
-        versions = self.table.current()
-        additions = [version for version in versions if not version.full]
-        if not additions:
-            return self.table.read(versions)
-        added, is_update = self.table.read(additions), F.col("last_update_id").isNotNull()
-        updated_ids = Lookup.of_stored(added.where(is_update).select("movie_id"))
-        if not updated_ids.size:
-            return self.table.read(versions)
-        originals = added.where(~is_update)
-        if versions[0].full:
-            originals = self.table.read(versions[:1]).unionByName(originals)
-        untouched = originals.join(updated_ids.hinted(), "movie_id", "left_anti")
-        return untouched.unionByName(latest_per_film(added.where(is_update)))
+        return self._in_force().drop("digest")
+
+    def lacking(self, films: DataFrame) -> DataFrame:
+        """Those distinct, cleaned ``films`` that no film in the catalogue equals.
+
+        Only the catalogue's digests are shuffled, and for a small batch only those that occur in it.
+        """
+        batch = stage(films.withColumn("digest", film_fingerprint()))
+        wanted, known = Lookup.of_stored(batch.select("digest")), self._in_force().select("digest")
+        if wanted.is_small:
+            known = F.broadcast(known.join(wanted.hinted(), "digest", "left_semi").distinct())
+        else:
+            known = known.distinct()
+        return batch.join(known, "digest", "left_anti").drop("digest")
 
     def replace(self, movies: DataFrame) -> None:
         """Make ``movies``, which already have ids, the whole catalogue."""
-        self.table.replace(conform(movies, STORED_SCHEMA))
+        self.table.replace(_as_stored(movies))
 
     def append(self, films: DataFrame, last_id: int, order: Sequence[str] = (), tag: str | None = None) -> None:
         """Add cleaned ``films`` under the consecutive ids after ``last_id``."""
-        self.table.append(conform(number_rows(films, "movie_id", last_id + 1, order), STORED_SCHEMA), tag)
+        self.table.append(_as_stored(number_rows(films, "movie_id", last_id + 1, order)), tag)
 
     def append_new(self, films: DataFrame, order: Sequence[str] = ()) -> None:
         """Add those distinct, cleaned ``films`` that the catalogue lacks. Doing it again adds nothing."""
-        stored = self.read()
-        self.append(absent_from(films, stored), last_movie_id(stored), order)
+        self.append(self.lacking(films), last_movie_id(self.table.read()), order)
 
     def apply_updates(self, updates: DataFrame, tag: str | None = None) -> None:
         """Merge raw film updates. Late and repeated ones change nothing, so their order does not matter."""
         candidates = clean_fields(latest_per_film(updates.withColumnRenamed("update_id", "last_update_id")))
         applied = self.table.read().where(F.col("last_update_id").isNotNull()).select("movie_id", *REVISION_TYPES)
-        self.table.append(conform(superseding(candidates, applied), STORED_SCHEMA), tag)
+        self.table.append(_as_stored(superseding(candidates, applied)), tag)
 
     def compact(self) -> None:
         """Rewrite the catalogue as one version with the same content."""
-        self.replace(self.read())
+        self.table.replace(self._in_force())
+
+    def _in_force(self) -> DataFrame:
+        versions = self.table.current()
+        additions = [version for version in versions if not version.full]
+        if not additions:
+            return self.table.read(versions)
+        added, is_update = self.table.read(additions), F.col("last_update_id").isNotNull()
+        updated_ids = Lookup.of_stored(added.where(is_update).select("movie_id"))
+        if not updated_ids.size:
+            return self.table.read(versions)
+        originals = added.where(~is_update)
+        if versions[0].full:
+            originals = self.table.read(versions[:1]).unionByName(originals)
+        untouched = originals.join(updated_ids.hinted(), "movie_id", "left_anti")
+        return untouched.unionByName(latest_per_film(added.where(is_update)))
 
 
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
@@ -88,20 +104,11 @@ def film_fingerprint() -> Column:
     """A digest that two films share exactly if all fifteen fields are equal, NaN counting as null."""
     return fingerprint(
         *[
-            F.when(~F.isnan(name), F.col(name) + 0.0).alias(name) if kind == DOUBLE else name
+            F.expr(f"nanvl({name}, NULL) + 0 AS {name}") if kind == DOUBLE else name
             for name, kind in FILM_TYPES.items()
         ]
     )
 
 
-def absent_from(films: DataFrame, movies: DataFrame) -> DataFrame:
-    """Those distinct ``films`` that no row of ``movies`` equals.
-
-    Only digests of ``movies`` are shuffled, and for a small batch only those that occur in it.
-    """
-    batch = pin(films.withColumn("_digest", film_fingerprint()))
-    wanted = Lookup.of_stored(batch.select("_digest"))
-    known = movies.select(film_fingerprint().alias("_digest"))
-    if wanted.is_small:
-        known = known.join(wanted.hinted(), "_digest", "left_semi")
-    return batch.join(known.distinct(), "_digest", "left_anti").drop("_digest")
+def _as_stored(movies: DataFrame) -> DataFrame:
+    return conform(movies, _CATALOGUE_SCHEMA).withColumn("digest", film_fingerprint())

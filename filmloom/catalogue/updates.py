@@ -20,7 +20,8 @@ def revision(prefix: str = "") -> Column:
 
 def latest_per_film(versions: DataFrame) -> DataFrame:
     """The newest row of each ``movie_id``. Each task keeps one candidate per film before the shuffle."""
-    return versions.groupBy("movie_id").agg(F.max_by(F.struct(*versions.columns), revision()).alias("row")).select("row.*")
+    newest = F.max_by(F.struct(*versions.columns), revision())
+    return versions.groupBy("movie_id").agg(newest.alias("row")).select("row.*")
 
 
 def superseding(candidates: DataFrame, stored: DataFrame) -> DataFrame:

@@ -28,7 +28,8 @@ def rating_correlations(features: DataFrame, statistics: FeatureStatistics) -> D
 def _indicator_correlations(features: DataFrame) -> DataFrame:
     """An indicator's correlation follows from its share and mean rating, so no indicator column is built."""
     rating = F.col("rating")
-    films, mean, deviation = features.agg(F.count("*"), F.avg(rating), F.when(varies(rating), F.stddev_pop(rating))).first()
+    spread = F.when(varies(rating), F.stddev_pop(rating))
+    films, mean, deviation = features.agg(F.count("*"), F.avg(rating), spread).first()
     members = F.count("*")
     odds = F.try_divide(members, films - members)
     r = F.try_divide(F.avg(rating - F.lit(mean)), F.lit(deviation)) * F.sqrt(odds)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from decimal import Decimal
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -31,7 +30,9 @@ class TrainingSet:
         return cls.divide(rated(fitted_films(raw)))
 
     @classmethod
-    def divide(cls, films: DataFrame, test_share: float = TEST_SHARE, folds: int = FOLDS, seed: int = SEED) -> TrainingSet:
+    def divide(
+        cls, films: DataFrame, test_share: float = TEST_SHARE, folds: int = FOLDS, seed: int = SEED
+    ) -> TrainingSet:
         """Shuffle ``films`` by a hash of their unique ``row_id`` and cut that order into test films and folds.
 
         The hash is one-to-one on 64-bit ids, so there are no ties. Only the hashes at the cuts are searched
@@ -65,11 +66,13 @@ class TrainingSet:
     def holdout_table(self) -> DataFrame:
         """Each film's subset, with the sizes of both subsets."""
         sizes = {"train_films": self.train_size, "test_films": self.test_size}
-        return self.films.select("row_id", subset(), *[F.lit(size).cast("long").alias(name) for name, size in sizes.items()])
+        totals = [F.lit(size).cast("long").alias(name) for name, size in sizes.items()]
+        return self.films.select("row_id", subset(), *totals)
 
     def fold_table(self) -> DataFrame:
         """Each film's fold, with the sizes of all folds."""
-        return self.films.select("row_id", "fold", F.lit(list(self.fold_sizes)).cast("array<bigint>").alias("fold_sizes"))
+        sizes = F.lit(list(self.fold_sizes)).cast("array<bigint>")
+        return self.films.select("row_id", "fold", sizes.alias("fold_sizes"))
 
 
 def subset() -> Column:

@@ -52,8 +52,9 @@ class FeatureStatistics:
                 lambda: genre_vocabulary(films),
             ],
         )
+        scalars = [(kind, name, quantiles[name]) for name, (kind, _) in _QUANTILES.items()]
         parts = [
-            literal_table(spark, [(kind, name, quantiles[name]) for name, (kind, _) in _QUANTILES.items()], STATISTICS_SCHEMA),
+            literal_table(spark, scalars, STATISTICS_SCHEMA),
             slots.select(F.lit("genre_slot"), "genre", "genre_slot"),
             value_counts(films, CREDIT_FIELDS).select(F.concat("field_name", F.lit("_freq")), "subject", "figure"),
         ]
@@ -79,7 +80,8 @@ class FeatureStatistics:
     def codes(self) -> Lookup:
         """The genre slots and name counts, as :func:`filmloom.operators.counting.encode` takes them."""
         coded = self.table.where(F.col("statistic").isin(*ENCODED_AS.values()))
-        return Lookup(coded.select(F.substring_index("statistic", "_", 1).alias("field_name"), "subject", "figure"), self.size)
+        field_name = F.substring_index("statistic", "_", 1).alias("field_name")
+        return Lookup(coded.select(field_name, "subject", "figure"), self.size)
 
 
 def genre_vocabulary(films: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def all_importances(models: Mapping[str, RatingModel]) -> DataFrame:
 
 def compare_models(test: DataFrame, models: Mapping[str, RatingModel], top_features: int = 5) -> DataFrame:
     """Hold-out metrics with each model's most important features, largest first."""
-    leading = top_per_group(all_importances(models), ["model_name"], top_features, [F.desc("importance"), "feature_name"])
+    order = [F.desc("importance"), "feature_name"]
+    leading = top_per_group(all_importances(models), ["model_name"], top_features, order)
     ranked = F.sort_array(F.collect_list(F.struct("place", "feature_name", "importance")))
     lists = leading.groupBy("model_name").agg(
         ranked["feature_name"].alias("top_features"), ranked["importance"].alias("top_importances")

@@ -55,7 +55,7 @@ def model_leaves(model: RatingModel) -> list[Leaf]:
     """The leaves of a saved model. Their number is bounded by its trees and depth, not by the data."""
     if model.path is None:
         raise ValueError("Only a saved model can be explained; save it first.")
-    stored = model.statistics.table.sparkSession.read.parquet(f"{model.path}/{ENSEMBLE_FOLDER}/data")
+    stored = model.spark.read.parquet(f"{model.path}/{ENSEMBLE_FOLDER}/data")
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in stored.collect()}
 
     def descend(tree: int, weight: float, node: Row, conditions: dict[int, Condition]) -> Iterator[Leaf]:

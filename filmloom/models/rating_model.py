@@ -56,9 +56,14 @@ class RatingModel:
     card: ModelCard
     path: str | None = None
 
+    @property
+    def spark(self) -> SparkSession:
+        """The session that the model was fitted or loaded in."""
+        return self.statistics.table.sparkSession
+
     def save(self, folder: str) -> RatingModel:
         """Save the model as the next version in ``folder``, keeping earlier ones, and return it as reloaded."""
-        spark = self.statistics.table.sparkSession
+        spark = self.spark
         with VersionedFolder(spark, folder).new_version() as version:
             Location(spark, f"{version.path}/{CARD_FILE}").create(self.card.to_json())
             run_together(
@@ -94,10 +99,14 @@ class RatingModel:
 
     def importances(self) -> DataFrame:
         """Every ``feature_name`` with its ``importance``, its share of the error that the splits remove."""
-        spark, shares = self.statistics.table.sparkSession, self.ensemble.featureImportances.toArray().tolist()
-        scalars = literal_table(spark, zip(SCALAR_FEATURES, shares), "feature_name string, importance double")
-        slots = literal_table(spark, enumerate(shares[len(SCALAR_FEATURES) :]), "genre_slot int, importance double")
-        return scalars.unionByName(genre_feature_names(self.statistics).join(slots, "genre_slot").drop("genre_slot"))
+        spark, shares, first_slot = self.spark, self.ensemble.featureImportances, len(SCALAR_FEATURES)
+        scalars = [(name, shares[index]) for index, name in enumerate(SCALAR_FEATURES)]
+        used = [(index - first_slot, shares[index]) for index in shares.indices.tolist() if index >= first_slot]
+        genres = genre_feature_names(self.statistics).join(
+            literal_table(spark, used, "genre_slot int, importance double"), "genre_slot", "left"
+        )
+        named = literal_table(spark, scalars, "feature_name string, importance double")
+        return named.unionByName(genres.drop("genre_slot").fillna(0.0))
 
 
 def load_models(spark: SparkSession, folders: Mapping[str, str]) -> dict[str, RatingModel]:

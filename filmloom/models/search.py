@@ -72,7 +72,9 @@ class Trial:
     cv_rmse: float | None
 
 
-def search(training: TrainingSet, budget: SearchSettings = SearchSettings(), as_of_year: int = AS_OF_YEAR) -> list[Trial]:
+def search(
+    training: TrainingSet, budget: SearchSettings = SearchSettings(), as_of_year: int = AS_OF_YEAR
+) -> list[Trial]:
     """Run both phases on the same folds of the train films and return every trial."""
     folds = list(fold_designs(training, as_of_year).values())
     if not folds:
@@ -93,7 +95,8 @@ def trial_log(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     rows = []
     for trial in trials:
         drawn = [getattr(trial.settings, name) for name in broad_space()]
-        rows.append((trial.phase, trial.number, *drawn, None, None, trial.cv_rmse, trial is best_trial(trials, trial.phase)))
+        is_best = trial is best_trial(trials, trial.phase)
+        rows.append((trial.phase, trial.number, *drawn, None, None, trial.cv_rmse, is_best))
     return literal_table(spark, rows, _LOG_SCHEMA)
 
 
@@ -135,14 +138,17 @@ def _draw(space: dict[str, Range], trials: int, draws: random.Random) -> list[Bo
     return [BoostingSettings(**dict(zip(space, row, strict=True))) for row in zip(*columns, strict=True)]
 
 
-def _run_phase(phase: int, candidates: list[BoostingSettings], folds: list[DesignMatrix], wave_size: int) -> list[Trial]:
+def _run_phase(
+    phase: int, candidates: list[BoostingSettings], folds: list[DesignMatrix], wave_size: int
+) -> list[Trial]:
     """Judge candidates in waves. One that trails the finished trials' median on the first fold stops there."""
     finished: dict[BoostingSettings, list[float]] = _fold_errors(candidates[:wave_size], folds)
     for start in range(wave_size, len(candidates), wave_size):
         bar = median(errors[0] for errors in finished.values())
         opening = _fold_errors(candidates[start : start + wave_size], folds[:1])
         promising = [settings for settings, [error] in opening.items() if error <= bar]
-        finished |= {settings: opening[settings] + rest for settings, rest in _fold_errors(promising, folds[1:]).items()}
+        for settings, rest in _fold_errors(promising, folds[1:]).items():
+            finished[settings] = opening[settings] + rest
     trials = [
         Trial(phase, number, settings, fmean(finished[settings]) if settings in finished else None)
         for number, settings in enumerate(candidates, 1)

@@ -13,6 +13,8 @@ FOREST, BOOSTED, TUNED = MODEL_NAMES = ("forest", "boosted", "tuned")
 
 # Candidate thresholds per numeric feature.
 _BINS = 64
+# Spark samples each row on its own, so a tree could draw none of fewer films, and would then predict 0.
+_MIN_FILMS_TO_SAMPLE = 20
 
 
 @dataclass(frozen=True)
@@ -27,13 +29,14 @@ class ForestSettings:
     learner: ClassVar[str] = "random_forest"
     model_type: ClassVar[type] = RandomForestRegressionModel
 
-    def estimator(self) -> RandomForestRegressor:
-        """The Spark ML estimator with these settings."""
+    def estimator(self, films: int) -> RandomForestRegressor:
+        """The Spark ML estimator for fitting this many ``films``."""
         return RandomForestRegressor(
             labelCol="rating",
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf,
+            bootstrap=films >= _MIN_FILMS_TO_SAMPLE,
             featureSubsetStrategy="all",
             maxBins=_BINS,
             seed=self.seed,
@@ -64,8 +67,8 @@ class BoostingSettings:
     learner: ClassVar[str] = "gradient_boosting"
     model_type: ClassVar[type] = GBTRegressionModel
 
-    def estimator(self) -> GBTRegressor:
-        """The Spark ML estimator with these settings."""
+    def estimator(self, films: int) -> GBTRegressor:
+        """The Spark ML estimator for fitting this many ``films``."""
         return GBTRegressor(
             labelCol="rating",
             lossType="squared",
@@ -74,7 +77,7 @@ class BoostingSettings:
             stepSize=self.learning_rate / 2,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf,
-            subsamplingRate=self.row_share,
+            subsamplingRate=self.row_share if films >= _MIN_FILMS_TO_SAMPLE else 1.0,
             featureSubsetStrategy="all" if self.feature_share >= 1 else str(self.feature_share),
             maxBins=_BINS,
             seed=self.seed,

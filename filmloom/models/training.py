@@ -60,7 +60,9 @@ class DesignMatrix:
     def fit(self, settings: Settings, cv_rmse: float | None = None) -> RatingModel:
         """Grow the trees."""
         card = ModelCard(settings, self.as_of_year, self.statistics.films, cv_rmse)
-        return RatingModel(settings.estimator().fit(self.rows), self.statistics, card)
+        # Spark's learners refuse a single row; the same row twice gives the same trees.
+        rows = self.rows if card.fit_films > 1 else self.rows.union(self.rows)
+        return RatingModel(settings.estimator(card.fit_films).fit(rows), self.statistics, card)
 
 
 def training_predictions(training: TrainingSet, model: RatingModel) -> DataFrame:

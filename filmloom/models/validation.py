@@ -66,7 +66,8 @@ def error_curve(training: TrainingSet, settings: BoostingSettings, as_of_year: i
     )
     best = valid.index(min(valid))
     rows = [(trees, *errors, trees == best) for trees, errors in enumerate(zip(fitted, valid, strict=True))]
-    return literal_table(training.films.sparkSession, rows, "round_no int, fit_rmse double, valid_rmse double, is_best boolean")
+    schema = "round_no int, fit_rmse double, valid_rmse double, is_best boolean"
+    return literal_table(training.films.sparkSession, rows, schema)
 
 
 def _mean_rating(design: DesignMatrix) -> Column:

@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.operators.lookup import Lookup, hot_keys, look_up
+from filmloom.operators.lookup import Lookup, hot_keys, look_up, row_bytes
 from filmloom.operators.reshape import melt
 from filmloom.sources.tables import literal_table
 from filmloom.sources.workspace import pin, stage
@@ -59,8 +59,24 @@ def encode(frame: DataFrame, codes: Lookup, targets: Mapping[str, str]) -> DataF
         used = Lookup.of_stored(melt(frame, list(targets), "field_name", "subject"))
         if used.is_small:
             codes = Lookup.of(codes.rows.join(used.hinted(), ["field_name", "subject"], "left_semi"))
-    hot = [None] * len(targets) if codes.is_small else hot_keys(frame, *[[column] for column in targets])
-    for (column, target), hot_values in zip(targets.items(), hot, strict=True):
-        figures = codes.rows.where(F.col("field_name") == column).select("subject", "figure").toDF(column, target)
-        frame = look_up(frame, Lookup(figures, codes.size), [column], "left", hot_values).drop(column)
+    lookups = _by_field(codes, targets)
+    large = [column for column, lookup in lookups.items() if not lookup.is_small]
+    hot = dict(zip(large, hot_keys(frame, *[[column] for column in large]), strict=True)) if large else {}
+    for column, lookup in lookups.items():
+        frame = look_up(frame, lookup, [column], "left", hot.get(column)).drop(column)
     return frame
+
+
+def _by_field(codes: Lookup, targets: Mapping[str, str]) -> dict[str, Lookup]:
+    """One lookup per column. Parts of a large table are measured again, since some may be small."""
+    if codes.is_small:
+        sizes = dict.fromkeys(targets, codes.size)
+    else:
+        sizes = dict(codes.rows.groupBy("field_name").agg(F.expr(f"sum({row_bytes(codes.rows)})")).collect())
+    return {
+        column: Lookup(
+            codes.rows.where(F.col("field_name") == column).select("subject", "figure").toDF(column, target),
+            sizes.get(column, 0),
+        )
+        for column, target in targets.items()
+    }

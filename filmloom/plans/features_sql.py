@@ -141,6 +141,7 @@ FROM (SELECT movie_id, {_KNOWN_NAMES} FROM movies)
 
 GENRE_ONE_HOT = f"""
 SELECT movie_id, {MAIN_GENRE} AS main_genre, 'genre_' || genre AS feature_name,
-       (dense_rank() OVER (ORDER BY genre) - 1)::INTEGER AS genre_slot, (count(DISTINCT genre) OVER ())::INTEGER AS slots
+       (dense_rank() OVER (ORDER BY genre) - 1)::INTEGER AS genre_slot,
+       (count(DISTINCT genre) OVER ())::INTEGER AS slots
 FROM (SELECT movie_id, coalesce(genre, 'Unknown') AS genre FROM movies)
 """

@@ -14,7 +14,8 @@ from filmloom.sources.workspace import new_folder
 
 def parse_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct request as a typed, cleaned film, or with the reason why its payload is unreadable."""
-    return requests.parse_requests(read_table(spark, data_dir, "score_requests", spread=True).select("request_id", "payload"))
+    received = read_table(spark, data_dir, "score_requests", spread=True)
+    return requests.parse_requests(received.select("request_id", "payload"))
 
 
 def validate_form_entries(spark: SparkSession, data_dir: str) -> DataFrame:

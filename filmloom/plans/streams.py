@@ -71,6 +71,7 @@ def stream_label_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_errors(spark: SparkSession, data_dir: str, recipe: Recipe = QUICK_RECIPE) -> DataFrame:
     """Each model's errors against those ratings, per day of request."""
-    replay, models = Replay.of(spark, data_dir, "score_requests", "rating_reports"), saved_models(spark, data_dir, recipe)
+    replay = Replay.of(spark, data_dir, "score_requests", "rating_reports")
+    models = saved_models(spark, data_dir, recipe)
     feedback.start_error_tracking(*replay.feeds, models, replay.output, replay.options).awaitTermination()
     return open_table(spark, f"{replay.output}/{feedback.ERRORS_TABLE}")

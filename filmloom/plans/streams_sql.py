@@ -19,7 +19,8 @@ FROM ({UPSERT_FILM_UPDATES}) WHERE isfinite(gross) AND released_year IS NOT NULL
 STREAM_REQUEST_COUNTS = f"""
 SELECT date_trunc('hour', sent_at) AS hour_start,
        if(model_name IN ('forest', 'boosted', 'tuned'), model_name, 'unknown') AS model_name, count(*) AS requests,
-       count(*) FILTER (status = 'empty') AS empty_payloads, count(*) FILTER (status = 'invalid_json') AS invalid_payloads
+       count(*) FILTER (status = 'empty') AS empty_payloads,
+       count(*) FILTER (status = 'invalid_json') AS invalid_payloads
 FROM ({REQUEST_STATUSES}) GROUP BY 1, 2
 """
 

@@ -31,15 +31,14 @@ def answer_requests(requests: DataFrame, models: Mapping[str, RatingModel]) -> D
 def answer_form_entries(entries: DataFrame, models: Mapping[str, RatingModel]) -> DataFrame:
     """One answer per form entry; an entry that breaks a limit of the form is 'invalid'."""
     status = F.when(F.coalesce(*form_problems().values()).isNull(), OK).otherwise(INVALID)
-    checked = entries.select("entry_id", "model_name", status.alias("status"), *MODEL_FIELDS).dropDuplicates(["entry_id"])
+    checked = entries.select("entry_id", "model_name", status.alias("status"), *MODEL_FIELDS).distinct()
     return answer(clean_fields(checked, [*CATEGORY_FIELDS, "gross"]), "entry_id", models)
 
 
 def answer_one(model: RatingModel, film: str | Mapping[str, object]) -> Row:
     """The ``status``, ``prediction``, ``delta`` and ``verdict`` for one film, given as JSON text or as a dict."""
     payload = film if isinstance(film, str) else json.dumps(dict(film))
-    spark = model.statistics.table.sparkSession
-    request = literal_table(spark, [(1, "model", payload)], "request_id bigint, model_name string, payload string")
+    request = literal_table(model.spark, [(1, "model", payload)], "request_id int, model_name string, payload string")
     return answer_requests(request, {"model": model}).drop("request_id", "model_name").first()
 
 

@@ -33,7 +33,9 @@ def form_problems() -> dict[str, Column]:
 
 def broken_rules() -> Column:
     """An entry's broken rules as a list of (``field_name``, ``problem``); empty for a valid entry."""
-    checks = [F.struct(F.lit(name).alias("field_name"), found.alias("problem")) for name, found in form_problems().items()]
+    checks = [
+        F.struct(F.lit(name).alias("field_name"), problem.alias("problem")) for name, problem in form_problems().items()
+    ]
     return F.filter(F.array(*checks), lambda check: check["problem"].isNotNull())
 
 

@@ -82,7 +82,7 @@ def _pieces_within_blocks(lines: DataFrame) -> DataFrame:
     )
     return (
         look_up(lines, Lookup.of(entries), ["file", "block"], "inner", hot={})
-        .withColumn("unfinished", F.when(F.col("starts_open"), F.col("open_if_open")).otherwise(F.col("open_if_closed")))
+        .withColumn("unfinished", F.expr("if(starts_open, open_if_open, open_if_closed)"))
         .withColumn("continued", F.coalesce(F.lag("unfinished").over(along_block), "starts_open"))
         .withColumn("piece", F.count_if(~F.col("continued")).over(along_block))
         .groupBy("file", "block", "piece")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import closing
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -12,10 +13,15 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = self._java("org.apache.hadoop.fs.Path")(str(path))
         self._system = self._path.getFileSystem(self._settings)
 
+    def __truediv__(self, name: str) -> Location:
+        child = copy(self)
+        child._path = self._java("org.apache.hadoop.fs.Path")(self._path, name)
+        return child
+
     @property
     def name(self) -> str:
         """The last part of the path."""
@@ -41,8 +47,8 @@ class Location:
 
     def row_groups(self) -> int:
         """The number of row groups in a Parquet file, from its footer."""
-        file = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._path, self._settings)
-        with closing(getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+        file = self._java("org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(self._path, self._settings)
+        with closing(self._java("org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
             return len(reader.getRowGroups())
 
     def read_text(self) -> str:
@@ -54,3 +60,6 @@ class Location:
         """Write a small new file, and its folder if that is absent. Fails if the file exists."""
         with closing(self._system.create(self._path, False)) as stream:
             stream.write(text.encode("utf-8"))
+
+    def _java(self, class_name: str):
+        return getattr(self._jvm, class_name)

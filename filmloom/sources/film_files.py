@@ -48,19 +48,20 @@ INDEX_COLUMNS = ("", "id", "unnamed: 0")
 WHOLE_FILE_BYTES = 32 * 2**20
 
 
-def parse_files(files: DataFrame, key: str = "file_id", renames: Mapping[str, str] | None = None) -> DataFrame:
-    """Parse a table or stream with one whole file per row in ``content``, without a shuffle.
+def parse_files(
+    files: DataFrame,
+    key: str = "file_id",
+    renames: Mapping[str, str] | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> DataFrame:
+    """Parse a table or stream with one whole file per row in ``content``.
 
-    ``renames`` maps other header names to film fields.
+    ``renames`` maps other header names to film fields. Files are parsed where they are read, except that the
+    records of one above ``whole_file_bytes`` are first dealt out to many tasks.
     """
-    records = F.col("records")
-    return _parse_records(
-        _split_files(files, key, renames)
-        .select(key, *_layout(F.col("header")), "records")
-        .select(key, "width", "positions", F.posexplode(F.slice(records, 2, F.size(records))).alias("index", "record"))
-        .withColumn("record_no", F.col("index") + 1),
-        key,
-    )
+    is_large = F.octet_length("content") > whole_file_bytes
+    ordinary, large = (_numbered_records(files.where(side), key, renames) for side in (~is_large, is_large))
+    return _parse_records(ordinary.unionByName(large.repartition(key, "record_no")), key)
 
 
 def read_csv_folder(
@@ -79,7 +80,8 @@ def read_csv_folder(
     except AnalysisException as error:
         raise TableError(f"Cannot read CSV files at {path}: {error}") from error
     file, is_large = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size") > whole_file_bytes
-    parsed = parse_files(whole.where(~is_large).select(file, F.col("value").alias("content")), "file", renames)
+    files = whole.where(~is_large).select(file, F.col("value").alias("content"))
+    parsed = _parse_records(_numbered_records(files, "file", renames), "file")
     if by_line.where(is_large).isEmpty():
         return parsed
     lines = by_line.where(is_large).select(
@@ -120,6 +122,17 @@ def _split_files(files: DataFrame, key: str, renames: Mapping[str, str] | None)
     return split.withColumn("header", _header_names(F.coalesce(F.get("records", 0), F.lit("")), renames))
 
 
+def _numbered_records(files: DataFrame, key: str, renames: Mapping[str, str] | None) -> DataFrame:
+    """One row per record after the header, with its file's layout."""
+    body = F.slice("records", 2, F.size("records"))
+    return (
+        _split_files(files, key, renames)
+        .select(key, *_layout(F.col("header")), "records")
+        .select(key, "width", "positions", F.posexplode(body).alias("record_no", "record"))
+        .withColumn("record_no", F.col("record_no") + 1)
+    )
+
+
 def _parse_large_files(records: DataFrame, renames: Mapping[str, str] | None) -> DataFrame:
     place = F.struct("block", "line_no")
     layouts = (

@@ -52,7 +52,8 @@ def read_json_objects(frame: DataFrame, payload: str, keys: Mapping[str, str]) -
         }
     )
     positions = {name: F.array_position("_keys", key).cast("int") - 1 for name, key in keys.items()}
-    return members.select(*others, "status", *[F.get("_values", index).alias(name) for name, index in positions.items()])
+    values = [F.get("_values", index).alias(name) for name, index in positions.items()]
+    return members.select(*others, "status", *values)
 
 
 def _unmarked(text: Column) -> Column:

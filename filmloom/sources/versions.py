@@ -28,11 +28,17 @@ _SCHEMA = "_schema.json"
 class Version:
     """One write: a ``full`` one replaces all earlier versions, any other adds to them."""
 
-    path: str
+    folder: str
+    name: str
     number: int
     full: bool
     tag: str | None
 
+    @property
+    def path(self) -> str:
+        """The version's own subfolder."""
+        return f"{self.folder}/{self.name}"
+
 
 class VersionedFolder:
     """A folder of numbered versions."""
@@ -40,6 +46,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._location = Location(spark, self.path)
 
     def current(self) -> list[Version]:
         """The versions in force, oldest first: the last full one and all that were added since."""
@@ -73,21 +80,21 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, full: bool = True, tag: str | None = None) -> Iterator[Version]:
         """Hand out the next subfolder, and put it in force if the block ends without an error."""
-        for name in Location(self.spark, self.path).names():
+        for name in self._location.names():
             if not name.startswith(("_", ".")) and not _VERSION_NAME.fullmatch(name):
                 raise TableError(f"Cannot write to {self.path}: it holds {name!r}, which was not written here.")
         number = max((version.number for version in self._attempts()), default=0) + 1
         name = "-".join(filter(None, [f"{number:09d}", "full" if full else "added", tag]))
-        version = Version(f"{self.path}/{name}", number, full, tag)
+        version = Version(self.path, name, number, full, tag)
         yield version
-        Location(self.spark, f"{version.path}/{_MARKER}").create()
+        (self._location / version.name / _MARKER).create()
 
     def _attempts(self) -> list[Version]:
-        matches = filter(None, map(_VERSION_NAME.fullmatch, Location(self.spark, self.path).names()))
-        return [Version(f"{self.path}/{m[0]}", int(m["number"]), m["kind"] == "full", m["tag"]) for m in matches]
+        matches = filter(None, map(_VERSION_NAME.fullmatch, self._location.names()))
+        return [Version(self.path, m[0], int(m["number"]), m["kind"] == "full", m["tag"]) for m in matches]
 
     def _is_complete(self, version: Version) -> bool:
-        return Location(self.spark, f"{version.path}/{_MARKER}").exists()
+        return (self._location / version.name / _MARKER).exists()
 
 
 class VersionedTable(VersionedFolder):
@@ -106,7 +113,7 @@ class VersionedTable(VersionedFolder):
         versions = self.current() if versions is None else versions
         if not versions:
             raise TableError(f"No complete table at {self.path}.")
-        schema = StructType.fromJson(json.loads(Location(self.spark, f"{versions[-1].path}/{_SCHEMA}").read_text()))
+        schema = StructType.fromJson(json.loads((self._location / versions[-1].name / _SCHEMA).read_text()))
         return self.spark.read.schema(schema).parquet(*[version.path for version in versions])
 
     def is_fragmented(self, every: int = 32, share: float = 0.25) -> bool:
@@ -125,5 +132,5 @@ class VersionedTable(VersionedFolder):
         if version is None:
             with self.new_version(full, tag) as version:
                 rows.write.parquet(version.path)
-                Location(self.spark, f"{version.path}/{_SCHEMA}").create(rows.schema.json())
+                (self._location / version.name / _SCHEMA).create(rows.schema.json())
         return self.spark.read.schema(rows.schema).parquet(version.path)

@@ -12,7 +12,7 @@ from filmloom.analysis.overviews import described_films, keyword_usage
 from filmloom.analysis.stop_words import StopWords
 from filmloom.catalogue.cleaning import clean_parsed_records
 from filmloom.catalogue.loading import MOVIES_TABLE, QUARANTINE_TABLE
-from filmloom.catalogue.store import Catalogue, absent_from, film_fingerprint, last_movie_id
+from filmloom.catalogue.store import Catalogue, film_fingerprint, last_movie_id
 from filmloom.concurrency import run_together
 from filmloom.functions.text import fingerprint
 from filmloom.schema import FILM_FIELDS
@@ -31,8 +31,8 @@ def start_loading(
 ) -> StreamingQuery:
     """Add each distinct film in the arriving CSV ``files`` to ``output``/movies, and quarantine malformed records.
 
-    The stream remembers a digest of every film that it has added, so its own part of the catalogue is never
-    read again; only what other jobs have stored there is.
+    The stream remembers a digest of every film that it has seen. Only if other jobs have written to the
+    catalogue as well does a batch have to be checked against the stored digests.
     """
     spark = files.sparkSession
     catalogue = Catalogue(spark, f"{output}/{MOVIES_TABLE}")
@@ -65,7 +65,7 @@ def _add_films(catalogue: Catalogue, films: DataFrame, tag: str) -> None:
     own = [version for version in versions if same_stream(version.tag, tag)]
     others = [version for version in versions if not same_stream(version.tag, tag)]
     if others:
-        films = absent_from(films, catalogue.read())
+        films = catalogue.lacking(films)
         if films.isEmpty():
             return
     last_id = last_movie_id(catalogue.table.read(others + own[-1:])) if versions else 0

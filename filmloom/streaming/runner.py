@@ -21,6 +21,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STARTING = threading.Lock()
 
@@ -60,7 +61,7 @@ def start_stream(
     checkpoint = f"{output}/_streams/{name}"
     identity = Location(spark, f"{checkpoint}/identity")
     if not identity.names():
-        Location(spark, f"{checkpoint}/identity/{uuid.uuid4().hex}").create()
+        (identity / uuid.uuid4().hex).create()
     prefix = identity.names()[0]
 
     def run_batch(batch: DataFrame, number: int) -> None:
@@ -74,7 +75,7 @@ def start_stream(
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     partitions = {"spark.sql.shuffle.partitions": str(options.state_partitions)} if options.state_partitions else {}
     with _STARTING, _session_settings(spark, _STATE_SETTINGS | partitions):
-        return stream.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        return stream.writeStream.foreachBatch(run_batch).trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 def same_stream(tag: str | None, other: str) -> bool:

@@ -37,7 +37,9 @@ def start_scoring(
     return start_stream(parse_requests(requests.drop("sent_at"), MODEL_FIELDS), "scoring", output, handle, options)
 
 
-def start_request_counting(requests: DataFrame, output: str, options: StreamOptions = StreamOptions()) -> StreamingQuery:
+def start_request_counting(
+    requests: DataFrame, output: str, options: StreamOptions = StreamOptions()
+) -> StreamingQuery:
     """Keep the requests and the empty and invalid payloads per hour and model in the table ``output``."""
     totals = RunningTotals(requests.sparkSession, output, ["hour_start", "model_name"])
     # ``date_trunc`` would pass through the session's time zone, where some hours do not exist.
@@ -59,7 +61,11 @@ def start_form_checking(entries: DataFrame, output: str, options: StreamOptions
     valid, rejected = (VersionedTable(spark, f"{output}/{name}") for name in (VALID_TABLE, REJECTED_TABLE))
     totals = RunningTotals(spark, f"{output}/{VIOLATIONS_TABLE}", ["entry_day", "field_name"])
     is_rejected = F.size("broken_rules") > 0
-    per_entry = {"entry_day": F.to_date("submitted_at"), "entries": F.lit(1), "rejected_entries": is_rejected.cast("int")}
+    per_entry = {
+        "entry_day": F.to_date("submitted_at"),
+        "entries": F.lit(1),
+        "rejected_entries": is_rejected.cast("int"),
+    }
     per_rule = {name: problem.isNotNull().cast("int") for name, problem in form_problems().items()}
 
     def handle(batch: DataFrame, tag: str) -> None:

@@ -36,4 +36,5 @@ class RunningTotals:
         return self._summed(self.table.read()) if self.large else self.table.read()
 
     def _summed(self, amounts: DataFrame) -> DataFrame:
-        return amounts.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in amounts.columns if name not in self.keys])
+        sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self.keys]
+        return amounts.groupBy(*self.keys).agg(*sums)

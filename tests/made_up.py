@@ -62,9 +62,10 @@ FORM = {
     "gross": RAW["gross"],
 }
 MODEL_NAMES = ["forest", "boosted", "tuned", "tuned", "Tuned", "", None]
-BAD_PAYLOADS = [None, "", " \n", "null", "7.5", "[{}]", "{'Genre': 'War'}", '{"Genre": "War",}', '{"Genre": "Wa', "{} ok"]
+BAD_PAYLOADS = [None, "", " \n", "null", "7.5", "[{}]", "{'Genre': 'War'}", '{"Genre": "War",}', '{"Gen', "{} ok"]
 CSV_FILES = [
-    ',Series_Title,Certificate,Rating,Overview\n0,Tide,,7.5,"two\nlines, ""quoted"""\n1, Tide ,NA,7.50,"two lines, ""quoted"""',
+    ",Series_Title,Certificate,Rating,Overview\n"
+    '0,Tide,,7.5,"two\nlines, ""quoted"""\n1, Tide ,NA,7.50,"two lines, ""quoted"""',
     "\N{BYTE ORDER MARK}Rating, series_title ,Poster\r\n7.5,Tide,x\r\n\r\n8,Ember\r\n1,2,3,4\r\n1,2,3,4\r\n",
     'id,Series_Title,Series_Title,Gross\n5,Ember,Other,"1,000"\n6,"cut off, here',
     "Series_Title,Rating\nTide,7.5\n",
@@ -107,8 +108,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
 
     def payload() -> str | None:
         fields = film(RAW) | {"released_year": draw.choice([1999, "1999", True, [1]]), "meta_score": 71.5}
-        members = {draw.choice(["", " "]) + key: fields[name] for name, key in PAYLOAD_KEYS.items() if draw.random() < 0.9}
-        members |= draw.choice([{}, {"Director": "Never Seen"}, {"Genre": "Unheard"}, {"genre": "x", "More": {"Gross": 1}}])
+        given = [name for name in PAYLOAD_KEYS if draw.random() < 0.9]
+        members = {draw.choice(["", " "]) + PAYLOAD_KEYS[name]: fields[name] for name in given}
+        members |= draw.choice([{}, {"Director": "Never Seen"}, {"Genre": "Unheard"}, {"genre": {"Gross": 1}}])
         return json.dumps(members) if draw.random() < 0.75 else draw.choice([*BAD_PAYLOADS, "{}"])
 
     def delivered(rows: list[dict]) -> list[dict]:
@@ -134,16 +136,19 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         for key, request in enumerate(draw.choices(requests, k=100) + requests[:1] * 50)
     ]
     updates = [
-        film(RAW) | {"update_id": key, "movie_id": draw.choice([3, draw.randrange(40), 5000 + key]), "changed_at": moment()}
+        film(RAW) | {"update_id": key, "movie_id": draw.choice([3, key % 40, 5000 + key]), "changed_at": moment()}
         for key in range(90)
     ]
     entries = [
-        film(FORM) | {"entry_id": key, "submitted_at": moment(), "model_name": draw.choice(MODEL_NAMES)} for key in range(150)
+        film(FORM) | {"entry_id": key, "submitted_at": moment(), "model_name": draw.choice(MODEL_NAMES)}
+        for key in range(150)
     ]
     return {
         "movies": [row | {"movie_id": 3 * key} for key, row in enumerate(movies + movies[:10])],
         "raw_films": [row | {"row_id": key} for key, row in zip(draw.sample(range(-50, 950), len(raw)), raw)],
-        "film_files": [{"file_id": key, "exported_at": moment(), "content": text} for key, text in enumerate(CSV_FILES * 2)],
+        "film_files": [
+            {"file_id": key, "exported_at": moment(), "content": text} for key, text in enumerate(CSV_FILES * 2)
+        ],
         "film_updates": delivered(updates),
         "score_requests": delivered(requests),
         "form_entries": delivered(entries),

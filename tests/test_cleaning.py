@@ -33,7 +33,8 @@ CASES = {
         "-9.223372036854775808e18": -(2**63),
         "0" * 50 + "7": 7,
         "7." + "0" * 50: 7,
-        **dict.fromkeys(["9223372036854775808", "1e19", "1.5", "0.9", "9.99", "1e-400", "1." + "0" * 40 + "1", "1e-999999999"]),
+        **dict.fromkeys(["9223372036854775808", "1e19", "1.5", "0.9", "9.99", "1e-400", "1e-999999999"]),
+        "1." + "0" * 40 + "1": None,
     },
     "released_year": {"1994": 1994, "2e3": 2000, "2147483648": None, "1,994": None, "1998.5": None, "PG": None},
     "runtime": {"142 min": 142.0, "2h 10min": 2.0, "1,020 min": 1.0, "n/a": None, "9" * 400: None, None: None},
@@ -61,7 +62,8 @@ def test_white_space_is_complete():
 
 
 def test_words_and_word_counts(spark):
-    assert evaluate(spark, words("text"), "text", "string", ["É déjà-vu ¿x_1"]).popitem()[1] == ["é", "déjà", "vu", "x_1"]
+    split = {"É déjà-vu ¿x_1": ["é", "déjà", "vu", "x_1"], "🎬": []}
+    assert evaluate(spark, words("text"), "text", "string", split) == split
     counts = {"": 0, "  a  b ": 2, "a\xa0b-c": 2}
     assert evaluate(spark, word_count("text"), "text", "string", counts) == counts
 

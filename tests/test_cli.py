@@ -40,7 +40,8 @@ def test_loading_and_appending(spark, csv_folder, tmp_path):
     assert filmloom(f"load --csv {csv_folder} --output {tmp_path}/store") == 0
     append = f"append --raw {csv_folder} --raw-format csv --catalogue {tmp_path}/store/movies"
     assert filmloom(append) == 0 and filmloom(f"{append} --rename Site_Rating=rating") == 0
-    assert read_catalogue(spark, tmp_path / "store" / "movies").selectExpr("count(*)", "max(movie_id)").first() == (80, 80)
+    movies = read_catalogue(spark, tmp_path / "store" / "movies")
+    assert movies.selectExpr("count(*)", "max(movie_id)").first() == (80, 80)
 
 
 def test_running_a_plan(spark, odd_dir, tmp_path):
@@ -50,11 +51,12 @@ def test_running_a_plan(spark, odd_dir, tmp_path):
 
 def test_mistakes_end_with_a_message(spark, odd_dir, tmp_path, capsys):
     requests, updates = table_path(odd_dir, "score_requests"), table_path(odd_dir, "film_updates")
+    absent = tmp_path / "absent"
     mistakes = {
-        f"score-requests --requests {requests} --models forest={tmp_path}/none --output {tmp_path}/out": "No saved model",
-        f"report --catalogue {tmp_path}/none --stop-words {tmp_path}/none --output {tmp_path}/out": "Cannot read the table",
-        f"load --csv {tmp_path}/none --output {tmp_path}/out": "Cannot read CSV files",
-        f"upsert --updates {updates} --catalogue {tmp_path}/none": "No complete table",
+        f"score-requests --requests {requests} --models forest={absent} --output {absent}": "No saved model",
+        f"report --catalogue {absent} --stop-words {absent} --output {absent}": "Cannot read the table",
+        f"load --csv {absent} --output {absent}": "Cannot read CSV files",
+        f"upsert --updates {updates} --catalogue {absent}": "No complete table",
         f"run --plan nonsense --data {odd_dir}": "There is no plan",
     }
     for command, message in mistakes.items():

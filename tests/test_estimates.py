@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from filmloom.analysis.estimates import TRACKED_ITEMS, frequent_keywords, prolific_people
+from filmloom.analysis.estimates import TRACKED_ITEMS, distinct_values, frequent_keywords, prolific_people
 from filmloom.plans import estimates, exploration_sql, overviews_sql
 from filmloom.schema import CATEGORY_FIELDS, CREDIT_FIELDS
 from tests.support import by_key, records, run_sql
@@ -64,7 +64,8 @@ def test_gross_quartiles(spark, folder):
     groups = defaultdict(list)
     for film in records(run_sql(folder, exploration_sql.REVENUE_BANDS)):
         groups[film["main_genre"], film["decade"]].append(film["gross"])
-    found = {(row["main_genre"], row["decade"]): row for row in records(estimates.approx_gross_quartiles(spark, folder))}
+    rows = records(estimates.approx_gross_quartiles(spark, folder))
+    found = {(row["main_genre"], row["decade"]): row for row in rows}
     assert set(found) == {key for key in groups if None not in key}
     for key, row in found.items():
         assert row["films"] == len(groups[key]) and row["q1"] <= row["median_gross"] <= row["q3"]
@@ -73,7 +74,8 @@ def test_gross_quartiles(spark, folder):
 
 
 def test_top_keywords(spark, folder):
-    counts = Counter(word for film in records(run_sql(folder, overviews_sql.OVERVIEW_KEYWORDS)) for word in film["keywords"])
+    films = records(run_sql(folder, overviews_sql.OVERVIEW_KEYWORDS))
+    counts = Counter(word for film in films for word in film["keywords"])
     found = by_key(estimates.approx_top_keywords(spark, folder), "keyword")
     ranking = sorted(found, key=lambda word: (-found[word]["estimate"], word))
     assert [found[word]["place"] for word in ranking] == list(range(1, min(20, len(counts)) + 1))
@@ -92,6 +94,14 @@ def test_distinct_values(spark, folder, movies):
         assert row["estimate"] == pytest.approx(len(set(values)), rel=0.05)
 
 
+def test_distinct_estimates_ignore_repeats_and_order(spark):
+    def estimate(rows, partitions, value):
+        names = spark.range(rows, numPartitions=partitions).selectExpr(f"string({value}) AS name")
+        return distinct_values(names, ["name"]).first().estimate
+
+    assert estimate(50_000, 1, "id") == estimate(150_000, 4, "id * 7 % 50000") == pytest.approx(50_000, rel=0.03)
+
+
 def test_prolific_people(spark, folder, movies):
     found = records(estimates.approx_prolific_people(spark, folder))
     for name in CREDIT_FIELDS:
@@ -101,7 +111,8 @@ def test_prolific_people(spark, folder, movies):
 
 def test_prolific_people_among_more_names_than_the_sketch_holds(spark):
     person = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 3 = 1 THEN 'known' || int(sqrt(id) * 2) ELSE string(id) END"
-    movies = spark.range(8 * TRACKED_ITEMS, numPartitions=2).selectExpr(*[f"{person} AS {name}" for name in CREDIT_FIELDS])
+    credits = [f"{person} AS {name}" for name in CREDIT_FIELDS]
+    movies = spark.range(8 * TRACKED_ITEMS, numPartitions=2).selectExpr(*credits)
     names = Counter(movies.select("director").toArrow()[0].to_pylist())
     assert_prolific(records(prolific_people(movies).where("field_name = 'director'")), names)
 

@@ -42,9 +42,11 @@ def test_contributions_equal_the_sum_over_all_coalitions():
     draw = np.random.default_rng(0)
 
     def condition():
-        return Condition(draw.integers(-1, 2), draw.integers(3, 6), tuple(draw.integers(0, 9, 1)), draw.uniform(0.01, 0.99))
+        above, at_most, excluded = draw.integers([-1, 3, 0], [2, 6, 9])
+        return Condition(above, at_most, (excluded,), share=draw.uniform(0.01, 0.99))
 
-    leaves = [Leaf(draw.normal(), {f: condition() for f in draw.permutation(6)[:depth]}) for depth in (0, 1, 2, 3, 5, 6, 6)]
+    paths = [draw.permutation(6)[:depth] for depth in (0, 1, 2, 3, 5, 6, 6)]
+    leaves = [Leaf(draw.normal(), {feature: condition() for feature in path}) for path in paths]
     features = draw.integers(0, 6, (6, 8)).astype(float)
     expected = np.array([by_definition(leaves, row) for row in features.T]).T
     assert contributions(leaves, features) == pytest.approx(expected, abs=1e-12)

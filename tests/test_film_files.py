@@ -35,7 +35,8 @@ def read_plainly(content: str | None) -> tuple[list[str], list[dict]]:
 
 def random_file(draw: random.Random, pieces: int) -> str:
     parts = ['"', '"', '""', ",", ",", ',"', '",', "\n", "\n", "\r\n", "a", "é🎬", " ", "\\", "NA"]
-    return draw.choice(["", BYTE_ORDER_MARK, "\r\n"]) + 'Overview,"Genre", Star1 ,x\n' + "".join(draw.choices(parts, k=pieces))
+    header = draw.choice(["", BYTE_ORDER_MARK, "\r\n"]) + 'Overview,"Genre", Star1 ,x\n'
+    return header + "".join(draw.choices(parts, k=pieces))
 
 
 def stored_files(folder: str) -> list[dict]:
@@ -76,7 +77,8 @@ def test_malformed_records_are_kept_as_written(spark, odd_dir):
 def test_random_text_is_cut_like_the_csv_module_cuts_it(spark):
     draw = random.Random(3)
     files = [{"file_id": key, "content": random_file(draw, draw.randrange(40))} for key in range(600)]
-    assert_same_rows(film_text(parse_files(made_up.frame(spark, "film_files", files))), expected_records(files))
+    parsed = parse_files(made_up.frame(spark, "film_files", files), whole_file_bytes=60)
+    assert_same_rows(film_text(parsed), expected_records(files))
 
 
 def test_long_fields_are_read_whole(spark):
@@ -95,7 +97,8 @@ def test_large_files_are_read_in_blocks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
     parsed = read_csv_folder(session, tmp_path, whole_file_bytes=80)
-    assert_same_rows(film_text(parsed).drop("file"), [film for content in contents for film in read_plainly(content)[1]])
+    expected = [film for content in contents for film in read_plainly(content)[1]]
+    assert_same_rows(film_text(parsed).drop("file"), expected)
 
 
 def test_other_header_names(spark):

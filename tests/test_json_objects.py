@@ -55,7 +55,8 @@ def damaged(draw: random.Random) -> str:
     text = draw.choice(PAYLOADS[:6])
     for _ in range(draw.randint(1, 2)):
         position = draw.randrange(len(text))
-        text = text[:position] + draw.choice(['"', "\\", ",", ":", "{", "}", "]", "1", "-", ".", "e", " ", ""]) + text[position + draw.randrange(2) :]
+        inserted = draw.choice([*'"\\,:{}]1-.e ', ""])
+        text = text[:position] + inserted + text[position + draw.randrange(2) :]
     return text
 
 
@@ -64,6 +65,7 @@ def test_payloads_are_read_like_the_json_module_reads_them(spark):
     payloads = [*PAYLOADS, *(damaged(draw) for _ in range(3000))]
     expected = [{"copy": payload, **read_plainly(payload)} for payload in payloads]
     # Half a surrogate pair cannot be stored as UTF-8; Spark writes a question mark for it.
-    expected = [{name: text and text.encode(errors="replace").decode() for name, text in row.items()} for row in expected]
+    for row in expected:
+        row.update({name: text.encode(errors="replace").decode() for name, text in row.items() if text})
     frame = literal_table(spark, zip(payloads, payloads), "copy string, payload string").repartition(2)
     assert_same_rows(read_json_objects(frame, "payload", KEYS), expected)

@@ -75,8 +75,10 @@ def test_evaluation_agrees_with_the_training_jobs(spark, data_dir, trained):
         errors = test.prediction - test.rating
         expected = [len(test), rmse(errors), errors.abs().mean(), 1 - rmse(errors) ** 2 / test.rating.var(ddof=0)]
         assert [row[column] for column in ("test_films", "rmse", "mae", "r2")] == pytest.approx(expected)
-        own = importances[importances.model_name == name].sort_values(["importance", "feature_name"], ascending=[False, True])
-        assert own.importance.sum() == pytest.approx(1) and own.feature_name.is_unique and "genre_Drama" in set(own.feature_name)
+        own = importances[importances.model_name == name]
+        own = own.sort_values(["importance", "feature_name"], ascending=[False, True])
+        assert own.importance.sum() == pytest.approx(1)
+        assert own.feature_name.is_unique and "genre_Drama" in set(own.feature_name)
         assert (row["top_features"], row["top_importances"]) == (list(own.feature_name[:5]), list(own.importance[:5]))
 
 
@@ -175,7 +177,8 @@ def test_neither_test_films_nor_row_order_influence_a_model(spark):
     rows = small_raw_table()
     training, trees = fitted_trees(rows, 1)
     test_ids = set(by_key(training.test, "row_id"))
-    changed = [row | {"rating": "1", "genre": "A", "meta_score": "9"} if row["row_id"] in test_ids else row for row in rows]
+    other_values = {"rating": "1", "genre": "A", "meta_score": "9"}
+    changed = [row | other_values if row["row_id"] in test_ids else row for row in rows]
     assert fitted_trees(random.Random(1).sample(changed, len(changed)), 5)[1] == trees
 
 
@@ -195,7 +198,8 @@ def test_each_tree_corrects_the_learning_rate_of_the_residual(spark):
 def test_saved_versions_keep_their_own_statistics(spark, tmp_path):
     varied = TrainingSet.from_raw(made_up.frame(spark, "raw_films", small_raw_table()))
     unreadable = dict.fromkeys(("released_year", "runtime", "meta_score", "no_of_votes", "gross"), "?")
-    constant = TrainingSet.from_raw(made_up.frame(spark, "raw_films", [made_up.raw_film(n, **unreadable) for n in range(9)]))
+    alike = [made_up.raw_film(key, **unreadable) for key in range(9)]
+    constant = TrainingSet.from_raw(made_up.frame(spark, "raw_films", alike))
     fitted = DesignMatrix.of(varied.train, as_of_year=2030).fit(BoostingSettings(rounds=2, depth=2))
     first = fitted.save(tmp_path / "model")
     DesignMatrix.of(constant.train).fit(ForestSettings(trees=2)).save(tmp_path / "model")
@@ -207,7 +211,15 @@ def test_saved_versions_keep_their_own_statistics(spark, tmp_path):
     assert (judged["rmse"], judged["r2"], judged["top_importances"]) == (0, None, [0] * 5)
     assert judged["top_features"] == ["decade", "director_freq", "genre_Drama", "gross", "has_gross"]
     listed = records(list_models(spark, {"here": tmp_path / "model", "absent": tmp_path / "other"}))
-    assert [(row["available"], row["version"], row["fit_films"]) for row in listed] == [(True, 2, 7), (False, None, None)]
+    states = [(row["available"], row["version"], row["fit_films"]) for row in listed]
+    assert states == [(True, 2, 7), (False, None, None)]
+
+
+def test_a_single_train_film_is_enough(spark):
+    design = DesignMatrix.of(TrainingSet.from_raw(made_up.frame(spark, "raw_films", small_raw_table(2))).train)
+    for settings in (ForestSettings(trees=20), BoostingSettings(rounds=3, row_share=0.01)):
+        [film] = design.fit(settings).ensemble.transform(design.rows).collect()
+        assert film.prediction == pytest.approx(film.rating)
 
 
 def test_clear_errors(spark, empty_dir, tmp_path):

@@ -50,7 +50,8 @@ def test_quantiles_equal_those_of_sorted_values(request, session, max_cell_rows)
 def test_ranks_tell_apart_whole_numbers_that_doubles_cannot(spark):
     values = [2**62 + offset for offset in range(300)] + [-(2**63), 2**63 - 1]
     ranks = {"first": "0", "inner": "101", "last": "count - 1", "beyond": "count"}
-    [row] = values_at_ranks(literal_table(spark, zip(values), "value bigint"), "value", ranks, max_cell_rows=10).collect()
+    frame = literal_table(spark, zip(values), "value bigint")
+    [row] = values_at_ranks(frame, "value", ranks, max_cell_rows=10).collect()
     assert tuple(row) == (302, -(2**63), 2**62 + 100, 2**63 - 1, None)
 
 
@@ -91,7 +92,8 @@ def test_a_small_batch_is_encoded_without_shuffling_large_codes(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_SETTING, "10000")
     codes = Lookup.of(value_counts(session.range(3000).selectExpr("string(id % 1000) AS name"), ["name"]))
-    encoded = encode(literal_table(session, [(1, "7"), (2, "new"), (3, None)], "id int, name string"), codes, {"name": "n"})
+    batch = literal_table(session, [(1, "7"), (2, "new"), (3, None)], "id int, name string")
+    encoded = encode(batch, codes, {"name": "frequency"})
     assert not codes.is_small and "hashpartitioning" not in physical_plan(encoded)
     assert dict(encoded.collect()) == {1: 3, 2: None, 3: None}
 
@@ -109,4 +111,5 @@ def test_numbers_are_consecutive_across_partitions(spark):
 
 def test_equal_values_fall_in_the_first_bin(spark):
     bins = by_key(integer_histogram(spark.range(4).selectExpr("12 AS n"), F.col("n"), 3, "rows"), "bin_no")
-    assert [(bins[n]["bin_from"], bins[n]["bin_to"], bins[n]["rows"]) for n in range(3)] == [(12, 12, n) for n in (4, 0, 0)]
+    assert [bins[number]["rows"] for number in range(3)] == [4, 0, 0]
+    assert {(row["bin_from"], row["bin_to"]) for row in bins.values()} == {(12, 12)}

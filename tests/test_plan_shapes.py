@@ -5,11 +5,12 @@ import re
 import pytest
 
 from filmloom.plans.index import find_plan
+from filmloom.sources.film_files import WHOLE_FILE_BYTES
 from tests.support import physical_plan
 
 # For each plan, the most shuffles that it may take and the columns that it may read.
 SHAPES = {
-    "read_film_files": (0, "file_id content"),
+    "read_film_files": (1, "file_id content"),
     "file_header_audit": (0, "file_id content"),
     "revenue_bands": (0, "movie_id released_year genre rating gross"),
     "overview_keywords": (0, "movie_id overview"),
@@ -41,6 +42,11 @@ def test_shuffles_and_columns(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
 
 
+def test_only_oversized_files_are_shuffled(plan_of):
+    ordinary, shuffled = plan_of("read_film_files").split("Exchange ")
+    assert f"<= {WHOLE_FILE_BYTES}" in ordinary and f"> {WHOLE_FILE_BYTES}" in shuffled
+
+
 def test_thresholds_reach_the_scan(plan_of):
     [pushed] = re.findall(r"PushedFilters: \[(.*?)\]", plan_of("popular_films"))
     assert "GreaterThanOrEqual(rating,8.0)" in pushed and "GreaterThanOrEqual(no_of_votes" in pushed

@@ -28,6 +28,10 @@ def answers(spark, data_dir):
     return by_key(scoring.score_json_requests(spark, data_dir), "request_id")
 
 
+def payload_of(entry: dict) -> dict:
+    return {key: entry[name] for name, key in PAYLOAD_KEYS.items()}
+
+
 def assert_answered(answer: dict, model_name: str | None, status: str):
     assert answer["model_name"] == model_name
     assert answer["status"] == (status if model_name in MODEL_NAMES else "unknown_model")
@@ -46,7 +50,8 @@ def test_every_odd_request_is_answered_once_and_on_its_own(spark, odd_dir, model
         assert_answered(found[key], request["model_name"], request["status"])
     served = {answer["model_name"]: answer for answer in found.values() if answer["status"] == "ok"}
     for name, model in models.items():
-        assert answer_one(model, requests[served[name]["request_id"]]["payload"]).prediction == served[name]["prediction"]
+        payload = requests[served[name]["request_id"]]["payload"]
+        assert answer_one(model, payload).prediction == served[name]["prediction"]
 
 
 def test_a_form_entry_is_answered_like_the_same_film_in_json(spark, odd_dir, models):
@@ -55,7 +60,7 @@ def test_a_form_entry_is_answered_like_the_same_film_in_json(spark, odd_dir, mod
     found = by_key(answer_form_entries(read_table(spark, odd_dir, "form_entries"), models), "entry_id")
     retitled = {"Series_Title": "Other", "Certificate": "X", "Overview": "None of these matters."}
     requests = [
-        entry | {"request_id": key, "payload": json.dumps({k: entry[name] for name, k in PAYLOAD_KEYS.items()} | retitled)}
+        entry | {"request_id": key, "payload": json.dumps(payload_of(entry) | retitled)}
         for key, entry in entries.items()
         if found[key]["status"] == "ok"
     ]
@@ -90,7 +95,8 @@ def test_streamed_errors_follow_from_answers_and_matches(spark, data_dir, answer
     for match in records(run_sql(data_dir, STREAM_LABEL_REQUESTS)):
         key = match["request_id"]
         if answers[key]["status"] == "ok":
-            groups[requests[key]["sent_at"].date(), match["model_name"]].append((match["rating"], answers[key]["prediction"]))
+            day = requests[key]["sent_at"].date()
+            groups[day, match["model_name"]].append((match["rating"], answers[key]["prediction"]))
     expected = [
         {"request_day": day, "model_name": name, "reports": len(pairs), **error_figures(pairs)}
         for (day, name), pairs in groups.items()

@@ -41,7 +41,8 @@ def test_split_and_folds_cover_the_kept_films_evenly(spark, data_dir):
     assert set(split) == set(folds) == set(kept)
     for key in kept:
         assert (split[key]["subset"] == "test") == (folds[key]["fold"] is None)
-        assert (split[key]["test_films"], split[key]["train_films"], folds[key]["fold_sizes"]) == (test, sum(sizes), sizes)
+        assert (split[key]["test_films"], split[key]["train_films"]) == (test, sum(sizes))
+        assert folds[key]["fold_sizes"] == sizes
     for ordered in (sorted(kept), sorted(kept, key=lambda key: (kept[key]["rating"], key))):
         for quarter in np.array_split(ordered, 4):
             assert 0.1 < np.mean([split[key]["subset"] == "test" for key in quarter]) < 0.3

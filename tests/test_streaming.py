@@ -67,7 +67,7 @@ def test_loading(spark, odd_dir, with_stops):
 
 def test_streamed_and_batch_loads_hold_the_same_films(spark, data_dir):
     streamed, loaded = streams.stream_load_catalogue(spark, data_dir), load_catalogue(spark, data_dir)
-    assert sorted(by_key(streamed, "movie_id")) == sorted(by_key(loaded, "movie_id")) == list(range(1, loaded.count() + 1))
+    assert set(by_key(streamed, "movie_id")) == set(by_key(loaded, "movie_id")) == set(range(1, loaded.count() + 1))
     assert_same_rows(streamed.drop("movie_id"), loaded.drop("movie_id"))
 
 
@@ -78,7 +78,8 @@ def test_loading_continues_a_catalogue_that_a_batch_job_made(spark, tmp_path):
     load_csv_folder(spark, folder, output)
     for number, titles in enumerate(["Ember\nTide", "Ember\nAsh"], 2):
         (folder / f"{number}.csv").write_text(f"Series_Title\n{titles}\n")
-        catalogue.start_loading(read_csv_feed(spark, folder), output, StreamOptions(state_partitions=1), "file").awaitTermination()
+        files = read_csv_feed(spark, folder)
+        catalogue.start_loading(files, output, StreamOptions(state_partitions=1), "file").awaitTermination()
     stored = read_catalogue(spark, output / "movies").select("movie_id", "series_title")
     assert sorted(map(tuple, stored.collect())) == [(1, "Tide"), (2, "Ember"), (3, "Ash")]
 
@@ -93,18 +94,20 @@ def test_revenue(spark, odd_dir, with_stops, eager_compaction):
     replay, movies = Replay.of(spark, odd_dir, "film_updates"), read_table(spark, odd_dir, "movies")
     revenue.open_ledger(movies, replay.output)
     with_stops(lambda: revenue.start_revenue_tracking(*replay.feeds, movies, replay.output, replay.options))
-    assert_same_rows(open_table(spark, f"{replay.output}/summary"), run_sql(odd_dir, streams_sql.STREAM_GROSS_BY_DECADE))
+    summary = open_table(spark, f"{replay.output}/summary")
+    assert_same_rows(summary, run_sql(odd_dir, streams_sql.STREAM_GROSS_BY_DECADE))
 
 
 def test_a_replaced_gross_leaves_no_trace(spark, tmp_path):
-    movies = [{"movie_id": 1, "released_year": 1990, "gross": 0.1}, {"movie_id": 2, "released_year": 1950, "gross": 5.0}]
+    films = [{"movie_id": 1, "released_year": 1990, "gross": 0.1}, {"movie_id": 2, "released_year": 1950, "gross": 5.0}]
+    movies = made_up.frame(spark, "movies", films)
     (tmp_path / "feed").mkdir()
     for number, gross in enumerate(["1e300", "0.2"]):
         update = made_up.raw_film(0, released_year="1995", gross=gross)
         update |= {"update_id": number, "movie_id": 2, "changed_at": made_up.START + timedelta(hours=number)}
         pq.write_table(made_up.arrow_table("film_updates", [update]), tmp_path / "feed" / f"{number}.parquet")
         feed = read_feed(spark, tmp_path / "feed", "film_updates")
-        revenue.start_revenue_tracking(feed, made_up.frame(spark, "movies", movies), tmp_path / "out").awaitTermination()
+        revenue.start_revenue_tracking(feed, movies, tmp_path / "out").awaitTermination()
     [row] = open_table(spark, tmp_path / "out" / "summary").collect()
     assert (row.decade, row.films, row.total_gross) == (1990, 2, 0.1 + 0.2)
 
@@ -112,7 +115,8 @@ def test_a_replaced_gross_leaves_no_trace(spark, tmp_path):
 def test_keyword_counts(spark, odd_dir, with_stops, eager_compaction):
     replay, stop_words = Replay.of(spark, odd_dir, "movies", batches=5), read_stop_words(spark, odd_dir)
     with_stops(lambda: catalogue.start_keyword_counting(*replay.feeds, stop_words, replay.output, replay.options))
-    assert_same_rows(catalogue.keyword_totals(spark, replay.output).read(), run_sql(odd_dir, streams_sql.STREAM_KEYWORD_COUNTS))
+    counts = catalogue.keyword_totals(spark, replay.output).read()
+    assert_same_rows(counts, run_sql(odd_dir, streams_sql.STREAM_KEYWORD_COUNTS))
 
 
 def test_request_counts(spark, odd_dir, with_stops):
@@ -125,11 +129,14 @@ def test_request_counts(spark, odd_dir, with_stops):
 def test_form_checking(spark, odd_dir, with_stops):
     replay = Replay.of(spark, odd_dir, "form_entries")
     with_stops(lambda: serving.start_form_checking(*replay.feeds, replay.output, replay.options))
-    valid, rejected = (by_key(open_table(spark, f"{replay.output}/{name}"), "entry_id") for name in ("valid", "rejected"))
+    valid = by_key(open_table(spark, f"{replay.output}/valid"), "entry_id")
+    rejected = by_key(open_table(spark, f"{replay.output}/rejected"), "entry_id")
     broken = [{"entry_id": key, **rule} for key, entry in rejected.items() for rule in entry["broken_rules"]]
     assert_same_rows(broken, run_sql(odd_dir, scoring_sql.VALIDATE_FORM_ENTRIES))
-    assert Counter([*valid, *rejected]) == Counter({row["entry_id"] for row in records(run_sql(odd_dir, "FROM form_entries"))})
-    assert_same_rows(open_table(spark, f"{replay.output}/violations"), run_sql(odd_dir, streams_sql.STREAM_FORM_VIOLATIONS))
+    entries = records(run_sql(odd_dir, "FROM form_entries"))
+    assert Counter([*valid, *rejected]) == Counter({entry["entry_id"] for entry in entries})
+    violations = open_table(spark, f"{replay.output}/violations")
+    assert_same_rows(violations, run_sql(odd_dir, streams_sql.STREAM_FORM_VIOLATIONS))
 
 
 def test_labelling(spark, odd_dir, with_stops):
@@ -140,4 +147,5 @@ def test_labelling(spark, odd_dir, with_stops):
 
 def test_a_table_of_many_files_is_replayed_in_place(spark, odd_dir, tmp_path):
     read_table(spark, odd_dir, "score_requests").repartition(7).write.parquet(table_path(tmp_path, "score_requests"))
-    assert_same_rows(streams.stream_request_counts(spark, tmp_path), run_sql(odd_dir, streams_sql.STREAM_REQUEST_COUNTS))
+    counts = streams.stream_request_counts(spark, tmp_path)
+    assert_same_rows(counts, run_sql(odd_dir, streams_sql.STREAM_REQUEST_COUNTS))

@@ -66,17 +66,18 @@ def test_phrases_equal_a_plain_count(request, session, tables):
     for row in records(run_sql(folder, "FROM movies WHERE length(overview) > 10 AND genre IS NOT NULL")):
         texts[row["genre"].split(",")[0]].append(row["overview"])
     expected = [
-        {"main_genre": genre, "term": term, "is_phrase": " " in term, "occurrences": count, "weight": count / cloud[0][1]}
+        {"main_genre": genre, "term": term, "is_phrase": " " in term, "occurrences": uses, "weight": uses / cloud[0][1]}
         for genre in run_sql(folder, overviews_sql.GENRE_OVERVIEW_STATS)["main_genre"].to_pylist()
         for cloud in [plain_cloud(texts[genre], ignored)]
-        for term, count in cloud
+        for term, uses in cloud
     ]
     assert any(row["is_phrase"] for row in expected)
     assert_same_rows(word_cloud_phrases(request.getfixturevalue(session), folder), expected)
 
 
 def test_pairs_do_not_reach_across_stop_words_or_films(spark):
-    texts = ["night porter"] * 20 + ["night porters", "night", "cat of dog 1999", "cats", "boss", "bos"] + ["red of sea"] * 30
+    texts = ["night porter"] * 20 + ["night porters", "night", "cat of dog 1999", "cats", "boss", "bos"]
+    texts += ["red of sea"] * 30
     films = literal_table(spark, [("Drama", text) for text in texts], "main_genre string, overview string")
     terms = cloud_terms(films, StopWords(literal_table(spark, [("of",)], "word string")))
     expected = {"night porter": 21, "night": 1, "cat": 2, "dog": 1, "boss": 1, "bos": 1, "red": 30, "sea": 30}
@@ -84,6 +85,7 @@ def test_pairs_do_not_reach_across_stop_words_or_films(spark):
 
 
 def test_a_long_list_of_stop_words_is_joined(spark, odd_dir):
-    films, joined = read_described(spark, odd_dir), StopWords(read_table(spark, odd_dir, "stop_words"), max_inline_words=2)
+    films = read_described(spark, odd_dir)
+    joined = StopWords(read_table(spark, odd_dir, "stop_words"), max_inline_words=2)
     assert_same_rows(overviews.keywords_per_film(films, joined), run_sql(odd_dir, overviews_sql.OVERVIEW_KEYWORDS))
     assert_same_rows(overviews.keyword_usage(films, joined), run_sql(odd_dir, overviews_sql.KEYWORD_USAGE))
