@@ -76,10 +76,12 @@ def keyword_occurrences(films: DataFrame, stop_words: StopWords) -> DataFrame:
 def word_counts(films: DataFrame, stop_words: StopWords, by: tuple[str, ...] = ("main_genre",)) -> DataFrame:
     """The ``occurrences`` of every ``word`` other than stop words, short ones included.
 
-    The three rankings below take this table, so a report splits the texts only once.
+    The three rankings below take this table, so a report reads the texts only once. Texts are first cut at
+    spaces, which is cheap, and only the distinct pieces are lower-cased and searched for words.
     """
-    found = films.select(*by, F.explode(words("overview")).alias("word"))
-    return stop_words.drop_rows(found, "word").groupBy(*by, "word").agg(F.count("*").alias("occurrences"))
+    pieces = films.select(*by, F.explode(F.split("overview", " ")).alias("piece")).groupBy(*by, "piece").count()
+    found = pieces.select(*by, "count", F.explode(words("piece")).alias("word"))
+    return stop_words.drop_rows(found, "word").groupBy(*by, "word").agg(F.sum("count").alias("occurrences"))
 
 
 def frequent_keywords(counts: DataFrame, k: int = 20) -> DataFrame:

@@ -12,7 +12,7 @@ from filmloom.analysis import numeric, overviews, recommendations, revenue
 from filmloom.analysis.stop_words import StopWords
 from filmloom.catalogue.store import read_catalogue
 from filmloom.concurrency import run_together
-from filmloom.sources.tables import literal_table, open_known_table, open_table
+from filmloom.sources.tables import literal_table, open_table
 from filmloom.sources.versions import VersionedFolder
 from filmloom.sources.workspace import pin
 
@@ -21,14 +21,14 @@ log = logging.getLogger(__name__)
 Tables = dict[str, Callable[[], DataFrame]]
 
 
-def write_report(spark: SparkSession, catalogue: str, stop_words: str, output: str) -> DataFrame:
+def write_report(spark: SparkSession, catalogue: str, output: str, stop_words: str | None = None) -> DataFrame:
     """Write all sixteen tables as the new version of the report in ``output``, and list them.
 
     The list gives each table's section, the number of films that the section looked at, and the table's rows.
     The earlier report stays in force until the last table is written.
     """
     movies = read_catalogue(spark, catalogue)
-    ignored = StopWords(open_known_table(spark, stop_words, "stop_words"))
+    ignored = StopWords.load(spark, stop_words)
     sections = {
         "correlations": (movies, _correlation_tables),
         "recommendations": (movies, _recommendation_tables),

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmloom.operators.lookup import Lookup, look_up
+from filmloom.sources.tables import literal_table, open_known_table
 
 MAX_INLINE_WORDS = 2_000
 
@@ -18,6 +20,13 @@ class StopWords:
         self._inline = [row.word for row in words.take(max_inline_words + 1)]
         self._lookup = Lookup.of(words.distinct()) if len(self._inline) > max_inline_words else None
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str | None) -> StopWords:
+        """The words in the table at ``path``; without one, Spark's list of English stop words."""
+        if path is not None:
+            return cls(open_known_table(spark, path, "stop_words"))
+        return cls(literal_table(spark, zip(StopWordsRemover.loadDefaultStopWords("english")), "word string"))
+
     def drop_rows(self, frame: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` is not a stop word."""
         if self._lookup is None:

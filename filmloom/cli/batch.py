@@ -55,9 +55,9 @@ def compact(spark: SparkSession, catalogue: str) -> None:
     print(*stored.table.superseded(), sep="\n")
 
 
-def report(spark: SparkSession, catalogue: str, stop_words: str, output: str) -> DataFrame:
+def report(spark: SparkSession, catalogue: str, output: str, stop_words: str | None = None) -> DataFrame:
     """Write the sixteen tables of the exploration report."""
-    return write_report(spark, catalogue, stop_words, output)
+    return write_report(spark, catalogue, output, stop_words)
 
 
 def features(

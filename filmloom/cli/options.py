@@ -35,7 +35,7 @@ OPTIONS: dict[str, dict] = {
     "requests": {"help": "Parquet table or feed of JSON scoring requests"},
     "entries": {"help": "Parquet table or feed of form entries"},
     "reports": {"help": "Parquet table or feed of reported ratings"},
-    "stop_words": {"help": "Parquet table with the column 'word'"},
+    "stop_words": {"help": "Parquet table with the column 'word' (default: Spark's English stop words)"},
     "output": {"help": "folder to write to; created if absent"},
     "data": {"help": "data folder with the tables as <name>.parquet"},
     "plan": {"help": "name of a function in filmloom.plans, such as top_recommendations"},
@@ -55,5 +55,6 @@ OPTIONS: dict[str, dict] = {
     "narrow_trials": _count("trials of the search's second phase"),
     "rounds_scale": {"type": float, "help": "factor on the numbers of trees searched (default: %(default)s)"},
     "interval": {"help": "keep running with this trigger, such as '30 seconds'; by default stop when caught up"},
+    "salts": _count("state partitions that share one request's reports; keep it the same when resuming"),
     "files_per_batch": _count("most files in one batch"),
 }

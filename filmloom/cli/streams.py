@@ -8,9 +8,8 @@ from filmloom.analysis.stop_words import StopWords
 from filmloom.catalogue.store import read_catalogue
 from filmloom.cli.batch import Pairs
 from filmloom.models.rating_model import load_models
-from filmloom.sources.tables import open_known_table
 from filmloom.streaming.catalogue import start_keyword_counting, start_loading, start_updating
-from filmloom.streaming.feedback import start_error_tracking, start_labelling
+from filmloom.streaming.feedback import SALTS, start_error_tracking, start_labelling
 from filmloom.streaming.revenue import start_revenue_tracking
 from filmloom.streaming.runner import StreamOptions, read_csv_feed, read_feed
 from filmloom.streaming.serving import start_form_checking, start_request_counting, start_scoring
@@ -59,15 +58,14 @@ def stream_revenue(
 def stream_keywords(
     spark: SparkSession,
     movies: str,
-    stop_words: str,
     output: str,
+    stop_words: str | None = None,
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Count keywords per main genre in arriving films."""
     feed = read_feed(spark, movies, "movies", files_per_batch)
-    ignored = StopWords(open_known_table(spark, stop_words, "stop_words"))
-    start_keyword_counting(feed, ignored, output, StreamOptions(interval)).awaitTermination()
+    start_keyword_counting(feed, StopWords.load(spark, stop_words), output, StreamOptions(interval)).awaitTermination()
 
 
 def stream_scores(
@@ -106,10 +104,11 @@ def stream_labels(
     output: str,
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    salts: int = SALTS,
 ) -> None:
     """Match arriving rating reports with their requests."""
     feeds = _requests_and_reports(spark, requests, reports, files_per_batch)
-    start_labelling(*feeds, output, StreamOptions(interval)).awaitTermination()
+    start_labelling(*feeds, output, StreamOptions(interval), salts).awaitTermination()
 
 
 def stream_errors(
@@ -120,10 +119,11 @@ def stream_errors(
     output: str,
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    salts: int = SALTS,
 ) -> None:
     """Keep each model's daily errors against reported ratings current in OUTPUT/errors."""
-    feeds = _requests_and_reports(spark, requests, reports, files_per_batch)
-    start_error_tracking(*feeds, load_models(spark, dict(models)), output, StreamOptions(interval)).awaitTermination()
+    feeds, loaded = _requests_and_reports(spark, requests, reports, files_per_batch), load_models(spark, dict(models))
+    start_error_tracking(*feeds, loaded, output, StreamOptions(interval), salts).awaitTermination()
 
 
 def _requests_and_reports(spark: SparkSession, requests: str, reports: str, files: int) -> tuple[DataFrame, DataFrame]:

@@ -16,14 +16,13 @@ from filmloom.operators.counting import cross_count
 from filmloom.operators.lookup import Lookup, look_up
 from filmloom.operators.ranking import top_per_group
 from filmloom.operators.reshape import melt, union_all
-from filmloom.schema import MODEL_FIELDS
 from filmloom.sources.tables import literal_table
 
 
 def predictions_by_model(films: DataFrame, models: Mapping[str, RatingModel], keep: Sequence[str]) -> DataFrame:
     """One row per film and model: the ``keep`` columns, ``model_name`` and ``prediction``."""
     columns = {name: f"_model{index}" for index, name in enumerate(models)}
-    scored = predict(films.select(*keep, *MODEL_FIELDS), {columns[name]: model for name, model in models.items()})
+    scored = predict(films, {columns[name]: model for name, model in models.items()}, keep)
     return melt(scored, {name: F.col(column) for name, column in columns.items()}, "model_name", "prediction", keep)
 
 
@@ -54,7 +53,7 @@ def segment_errors(movies: DataFrame, model: RatingModel) -> DataFrame:
     rating, prediction = F.col("rating"), F.col("prediction")
     errors = [metric(rating, prediction).alias(metric.__name__) for metric in (bias, mae, rmse)]
     return (
-        _rated_predictions(movies, model)
+        _rated_predictions(movies, model, "genre", "released_year")
         .groupBy(main_genre().alias("main_genre"), decade(F.col("released_year")).alias("decade"))
         .agg(F.count("*").alias("films"), F.avg(rating).alias("mean_rating"), *errors)
     )
@@ -96,5 +95,5 @@ def baselines(movies: DataFrame, groupings: Sequence[str] = ("genre", "director"
     return names.join(metrics, "predictor", "left")
 
 
-def _rated_predictions(movies: DataFrame, model: RatingModel) -> DataFrame:
-    return predict(movies.where(finite("rating").isNotNull()).select("rating", *MODEL_FIELDS), {"prediction": model})
+def _rated_predictions(movies: DataFrame, model: RatingModel, *keep: str) -> DataFrame:
+    return predict(movies.where(finite("rating").isNotNull()), {"prediction": model}, ["rating", *keep])

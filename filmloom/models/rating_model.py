@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -115,18 +116,25 @@ def load_models(spark: SparkSession, folders: Mapping[str, str]) -> dict[str, Ra
     return dict(zip(folders, models, strict=True))
 
 
-def predict(films: DataFrame, models: Mapping[str, RatingModel]) -> DataFrame:
-    """Add one column of predicted ratings per model, named by its key, to cleaned ``films``.
+def predict(films: DataFrame, models: Mapping[str, RatingModel], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns of cleaned ``films``, and one column of predicted ratings per model, named by its key.
 
     Models that were fitted on the same films share one computation of the features.
     """
     groups: dict[tuple[int, int], dict[str, RatingModel]] = {}
     for column, model in models.items():
         groups.setdefault((model.statistics.digest, model.card.as_of_year), {})[column] = model
-    for (_, as_of_year), group in groups.items():
-        statistics = next(iter(group.values())).statistics
-        scored = feature_vectors(films.withColumn("_film", F.struct(*films.columns)), statistics, ["_film"], as_of_year)
-        for column, model in group.items():
-            scored = model.ensemble.transform(scored).withColumnRenamed("prediction", f"_{column}")
-        films = scored.select("_film.*", *[F.col(f"_{column}").alias(column) for column in group])
-    return films
+    *earlier, last = groups.values()
+    for group in earlier:
+        films = _predict_together(films, group, films.columns)
+    return _predict_together(films, last, [*keep, *chain(*earlier)]).select(*keep, *models)
+
+
+def _predict_together(films: DataFrame, models: Mapping[str, RatingModel], keep: Sequence[str]) -> DataFrame:
+    """The kept columns travel as one struct, because some features bear the name of the field they come from."""
+    first = next(iter(models.values()))
+    packed = films.withColumn("_kept", F.struct(*keep))
+    scored = feature_vectors(packed, first.statistics, ["_kept"], first.card.as_of_year)
+    for column, model in models.items():
+        scored = model.ensemble.transform(scored).withColumnRenamed("prediction", f"_{column}")
+    return scored.select("_kept.*", *[F.col(f"_{column}").alias(column) for column in models])

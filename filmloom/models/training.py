@@ -67,7 +67,7 @@ class DesignMatrix:
 
 def training_predictions(training: TrainingSet, model: RatingModel) -> DataFrame:
     """Every film of the training set with its subset, its rating and the model's prediction."""
-    return predict(training.films, {"prediction": model}).select("row_id", subset(), "rating", "prediction")
+    return predict(training.films.select("*", subset()), {"prediction": model}, keep=["row_id", "subset", "rating"])
 
 
 def _partitions(cells: int) -> int:

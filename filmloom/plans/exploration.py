@@ -12,7 +12,7 @@ from filmloom.sources.workspace import new_folder
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sixteen tables of the exploration report and list them with their sizes."""
     movies, stop_words = table_path(data_dir, "movies"), table_path(data_dir, "stop_words")
-    return report.write_report(spark, movies, stop_words, new_folder(spark, "report"))
+    return report.write_report(spark, movies, new_folder(spark, "report"), stop_words)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -44,7 +44,7 @@ def answer_one(model: RatingModel, film: str | Mapping[str, object]) -> Row:
 
 def answer(films: DataFrame, key: str, models: Mapping[str, RatingModel]) -> DataFrame:
     """Answer cleaned ``films`` that have a ``model_name`` and a ``status``."""
-    scored = predict_as_asked(films.select(key, "model_name", "status", *MODEL_FIELDS), models)
+    scored = predict_as_asked(films, models, keep=[key, "status"])
     prediction = F.col("prediction")
     return scored.select(
         key,
@@ -54,16 +54,18 @@ def answer(films: DataFrame, key: str, models: Mapping[str, RatingModel]) -> Dat
     ).withColumns({"delta": prediction - NEUTRAL_RATING, "verdict": verdict(prediction)})
 
 
-def predict_as_asked(films: DataFrame, models: Mapping[str, RatingModel]) -> DataFrame:
-    """Add the ``prediction`` of the model in ``model_name``, null if there is none. Only that model is evaluated."""
+def predict_as_asked(films: DataFrame, models: Mapping[str, RatingModel], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns, ``model_name`` and that model's ``prediction``, null if there is no such model.
+
+    Only the named model is evaluated for a row.
+    """
     columns = {name: f"_model{index}" for index, name in enumerate(models)}
-    scored = predict(films, {columns[name]: model for name, model in models.items()})
+    scored = predict(films, {columns[name]: model for name, model in models.items()}, [*keep, "model_name"])
     chosen = F.coalesce(*[F.when(F.col("model_name") == name, F.col(column)) for name, column in columns.items()])
-    return scored.select(*films.columns, chosen.alias("prediction"))
+    return scored.select(*keep, "model_name", chosen.alias("prediction"))
 
 
 def catalogue_predictions(movies: DataFrame, models: Mapping[str, RatingModel]) -> DataFrame:
     """Every catalogue film's stored rating beside a column ``<name>_prediction`` for each model."""
     columns = {f"{name}_prediction": model for name, model in models.items()}
-    films = movies.select("movie_id", finite("rating").alias("rating"), *MODEL_FIELDS)
-    return predict(films, columns).drop(*MODEL_FIELDS)
+    return predict(movies.withColumn("rating", finite("rating")), columns, keep=["movie_id", "rating"])

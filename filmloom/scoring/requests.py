@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.catalogue.cleaning import clean_fields
+from filmloom.operators.repeats import once_per_key
 from filmloom.schema import MODEL_FIELDS, REQUEST_FIELDS
 from filmloom.sources.json_objects import OK, read_json_objects
 
@@ -38,7 +39,7 @@ def parse_requests(requests: DataFrame, fields: Sequence[str] = REQUEST_FIELDS)
     parsed = clean_fields(read_json_objects(requests, "payload", {name: PAYLOAD_KEYS[name] for name in fields}), fields)
     if "certificate" in fields:
         parsed = parsed.withColumn("certificate", F.when(F.col("status") == OK, F.col("certificate")))
-    return parsed.dropDuplicates(["request_id"])
+    return once_per_key(parsed, "request_id")
 
 
 def requested_films(requests: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from filmloom.catalogue.loading import MOVIES_TABLE, QUARANTINE_TABLE
 from filmloom.catalogue.store import Catalogue, film_fingerprint, last_movie_id
 from filmloom.concurrency import run_together
 from filmloom.functions.text import fingerprint
+from filmloom.operators.repeats import once_per_key
 from filmloom.schema import FILM_FIELDS
 from filmloom.sources.film_files import malformed_records, parse_files
 from filmloom.sources.versions import VersionedTable
@@ -54,7 +55,7 @@ def start_loading(
             ],
         )
 
-    return start_stream(records.dropDuplicates(["digest"]), "loading", output, handle, options)
+    return start_stream(once_per_key(records, "digest"), "loading", output, handle, options)
 
 
 def _add_films(catalogue: Catalogue, films: DataFrame, tag: str) -> None:

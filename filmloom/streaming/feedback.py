@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filmloom.functions.numbers import finite
 from filmloom.models.rating_model import RatingModel
+from filmloom.operators.repeats import once_per_key
 from filmloom.scoring.answers import predict_as_asked
 from filmloom.scoring.requests import requested_films
 from filmloom.sources.versions import VersionedTable
@@ -29,7 +30,7 @@ def match_reports(
     Works on tables and streams; either side may arrive first. One request may draw a large share of all
     reports, so its reports are dealt to ``salts`` state partitions, each of which keeps a copy of the request.
     """
-    ratings = reports.where(finite("rating").isNotNull()).dropDuplicates(["report_id"])
+    ratings = once_per_key(reports.where(finite("rating").isNotNull()), "report_id")
     salted = ratings.withColumn("salt", F.pmod(F.hash("report_id"), F.lit(salts)))
     copies = requests.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     delay = F.col("reported_at") - F.col("sent_at")
@@ -46,7 +47,7 @@ def start_labelling(
 ) -> StreamingQuery:
     """Append every report that matches a request to the table ``output``, once."""
     labels = VersionedTable(requests.sparkSession, output)
-    matches = match_reports(requests.drop("payload").dropDuplicates(["request_id"]), reports, salts=salts)
+    matches = match_reports(once_per_key(requests.drop("payload"), "request_id"), reports, salts=salts)
     columns = ["report_id", "request_id", "model_name", "rating", "delay_seconds"]
     return start_stream(matches.select(*columns), "labels", output, labels.append, options)
 
@@ -68,7 +69,7 @@ def start_error_tracking(
     errors = VersionedTable(spark, f"{output}/{ERRORS_TABLE}")
 
     def handle(batch: DataFrame, tag: str) -> None:
-        totals.add(_error_amounts(predict_as_asked(batch, models)), tag)
+        totals.add(_error_amounts(predict_as_asked(batch, models, keep=["sent_at", "rating"])), tag)
         errors.replace(_mean_errors(totals.read()), tag)
 
     served = requested_films(requests.where(F.col("model_name").isin(*models)))

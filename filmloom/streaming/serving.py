@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from filmloom.concurrency import run_together
 from filmloom.models.rating_model import RatingModel
 from filmloom.models.settings import MODEL_NAMES
+from filmloom.operators.repeats import once_per_key
 from filmloom.operators.reshape import melt
 from filmloom.schema import MODEL_FIELDS
 from filmloom.scoring.answers import answer
@@ -79,5 +80,5 @@ def start_form_checking(entries: DataFrame, output: str, options: StreamOptions
             ],
         )
 
-    checked = entries.dropDuplicates(["entry_id"]).withColumn("broken_rules", broken_rules())
+    checked = once_per_key(entries, "entry_id").withColumn("broken_rules", broken_rules())
     return start_stream(checked, "forms", output, handle, options)

@@ -91,7 +91,7 @@ def test_an_unreadable_catalogue_is_a_clear_error(spark, odd_dir, tmp_path):
 
 
 def test_every_report_table_agrees_with_sql(spark, odd_dir, tmp_path):
-    listed = write_report(spark, table_path(odd_dir, "movies"), table_path(odd_dir, "stop_words"), tmp_path)
+    listed = write_report(spark, table_path(odd_dir, "movies"), tmp_path, table_path(odd_dir, "stop_words"))
     [films] = run_sql(
         odd_dir,
         """SELECT count(*) AS correlations, count(*) AS recommendations, count(*) FILTER (isfinite(gross)) AS revenue,

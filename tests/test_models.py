@@ -205,7 +205,7 @@ def test_saved_versions_keep_their_own_statistics(spark, tmp_path):
     DesignMatrix.of(constant.train).fit(ForestSettings(trees=2)).save(tmp_path / "model")
     second = RatingModel.load(spark, tmp_path / "model")
     assert RatingModel.load_version(spark, first.path).card == fitted.card != second.card
-    for row in records(predict(varied.films, {"fitted": fitted, "first": first, "second": second})):
+    for row in records(predict(varied.films, {"fitted": fitted, "first": first, "second": second}, ["row_id"])):
         assert row["fitted"] == row["first"] and row["second"] == 7
     [judged] = records(compare_models(constant.test, {"second": second}))
     assert (judged["rmse"], judged["r2"], judged["top_importances"]) == (0, None, [0] * 5)

@@ -88,6 +88,10 @@ def test_salted_join_spreads_hot_keys(spark):
     assert max(sizes.values()) < 1.2 * 12_000 / 8
 
 
+def test_salted_join_of_no_rows(shuffling_spark):
+    assert look_up(skewed(shuffling_spark).where("id < 0"), Lookup.of(shuffling_spark.range(5)), ["id"]).count() == 0
+
+
 def test_a_small_batch_is_encoded_without_shuffling_large_codes(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_SETTING, "10000")

@@ -145,6 +145,17 @@ def test_labelling(spark, odd_dir, with_stops):
     assert_same_rows(open_table(spark, replay.output), run_sql(odd_dir, streams_sql.STREAM_LABEL_REQUESTS))
 
 
+def test_copies_are_thinned_out_before_they_reach_the_state(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    requests = [{"request_id": min(key, 10), "sent_at": made_up.START} for key in range(5000)]
+    pq.write_table(made_up.arrow_table("score_requests", requests), tmp_path / "feed" / "1.parquet")
+    feed = read_feed(spark, tmp_path / "feed", "score_requests")
+    stream = serving.start_request_counting(feed, tmp_path / "out", StreamOptions(state_partitions=1))
+    stream.awaitTermination()
+    [state] = stream.recentProgress[0].stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (11, 0)
+
+
 def test_a_table_of_many_files_is_replayed_in_place(spark, odd_dir, tmp_path):
     read_table(spark, odd_dir, "score_requests").repartition(7).write.parquet(table_path(tmp_path, "score_requests"))
     counts = streams.stream_request_counts(spark, tmp_path)
