@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from filmloom.sources.workspace import pin
 
@@ -55,10 +55,14 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def row_bytes(frame: DataFrame) -> str:
-    """An SQL expression for the memory that a row of scalar columns takes at most."""
-    variable = [field.name for field in frame.schema if isinstance(field.dataType, (StringType, BinaryType))]
-    lengths = [f"coalesce(octet_length(`{name}`), 0)" for name in variable]
-    return " + ".join([f"{_FIELD_BYTES * len(frame.schema)}L", *lengths])
+    """An SQL expression for the memory that a row of ``frame`` takes at most."""
+    terms = [f"{_FIELD_BYTES * len(frame.schema)}L"]
+    for field in frame.schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif not isinstance(field.dataType, AtomicType):
+            terms.append(f"coalesce({_FIELD_BYTES}L * octet_length(to_json(`{field.name}`)), 0)")
+    return " + ".join(terms)
 
 
 def has_at_most(frame: DataFrame, rows: int) -> bool:

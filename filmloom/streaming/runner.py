@@ -23,6 +23,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# Keeps a small batch from being written as one tiny file per state partition.
+_MIN_TASK_ROWS = 5_000
 _STARTING = threading.Lock()
 
 
@@ -66,9 +68,9 @@ def start_stream(
 
     def run_batch(batch: DataFrame, number: int) -> None:
         # Spark commits a batch's state only when all of it is read, which a handler with nothing left to do skips.
-        batch.persist().count()
+        rows = batch.persist().count()
         try:
-            handle(batch, f"{prefix}-{number}")
+            handle(batch.coalesce(1 + rows // _MIN_TASK_ROWS), f"{prefix}-{number}")
         finally:
             batch.unpersist()
 

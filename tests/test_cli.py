@@ -2,11 +2,13 @@
 
 import csv
 import json
+import shutil
 
 import pytest
 
 from filmloom.catalogue.store import read_catalogue
 from filmloom.cli import main
+from filmloom.schema import TABLE_SCHEMAS
 from filmloom.sources.tables import open_table, table_path
 from tests import made_up
 
@@ -44,6 +46,62 @@ def test_loading_and_appending(spark, csv_folder, tmp_path):
     assert movies.selectExpr("count(*)", "max(movie_id)").first() == (80, 80)
 
 
+@pytest.fixture(scope="module")
+def paths(spark, odd_dir, tmp_path_factory):
+    """Each odd table as a feed folder, and a small saved forest."""
+    folders = {name: tmp_path_factory.mktemp(name) for name in (*TABLE_SCHEMAS, "model")}
+    for name in TABLE_SCHEMAS:
+        shutil.copy(table_path(odd_dir, name), folders[name])
+    assert filmloom("train --raw {raw_films} --models forest={model} --trees 2 --depth 2".format(**folders)) == 0
+    return folders
+
+
+FEEDBACK = "--requests {score_requests} --reports {rating_reports}"
+
+# Commands that show a result, each with a column of it.
+SHOWING = {
+    "evaluate --raw {raw_films} --models mine={model}": "top_features",
+    "describe --models forest={model}": "available",
+    "experiment --raw {raw_films} --trees 1 --rounds 1 " + FEEDBACK: "abs_error",
+    "retrain --raw {raw_films} --model {model} --output {out} " + FEEDBACK: "is_better",
+}
+
+# Commands that write, each with a table below its output folder.
+WRITING = {
+    "score-requests --requests {score_requests} --models forest={model}": "",
+    "score-forms --entries {form_entries} --models forest={model}": "",
+    "score-catalogue --catalogue {movies} --models forest={model}": "",
+    "explain --catalogue {movies} --model {model}": "",
+    "stream-revenue --updates {film_updates} --catalogue {movies}": "summary",
+    "stream-keywords --movies {movies}": "",
+    "stream-scores --requests {score_requests} --models forest={model}": "",
+    "stream-traffic --requests {score_requests}": "",
+    "stream-forms --entries {form_entries}": "rejected",
+    "stream-labels --salts 2 " + FEEDBACK: "",
+    "stream-errors --models forest={model} " + FEEDBACK: "errors",
+}
+
+
+@pytest.mark.parametrize("command", SHOWING, ids=lambda command: command.split()[0])
+def test_commands_that_show_a_result(paths, tmp_path, capsys, command):
+    assert filmloom(command.format(out=tmp_path, **paths)) == 0
+    assert SHOWING[command] in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("command", WRITING, ids=lambda command: command.split()[0])
+def test_commands_that_write_a_table(spark, paths, tmp_path, command):
+    assert filmloom(command.format(**paths), "--output", str(tmp_path)) == 0
+    assert open_table(spark, tmp_path / WRITING[command]).count() > 0
+
+
+def test_adopting_updating_and_compacting(spark, paths, tmp_path, capsys):
+    steps = ["adopt --movies {movies}", "upsert --updates {film_updates}", "stream-upsert --updates {film_updates}"]
+    for command in (*steps, "compact"):
+        assert filmloom(command.format(**paths), "--catalogue", str(tmp_path)) == 0
+    assert len(capsys.readouterr().out.split()) == len(steps)
+    assert read_catalogue(spark, tmp_path).count() > read_catalogue(spark, paths["movies"]).count()
+
+
 def test_running_a_plan(spark, odd_dir, tmp_path):
     assert filmloom(f"run --plan gross_band_mix --data {odd_dir} --output {tmp_path}") == 0
     assert open_table(spark, tmp_path).count() == 12
