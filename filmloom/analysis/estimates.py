@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from filmloom.analysis.numeric import numeric_values
 from filmloom.analysis.recommendations import MIN_RATING, VOTE_QUANTILE, highly_rated, with_enough_votes
-from filmloom.operators.lookup import one_part_per_core
 from filmloom.operators.ranking import top
 from filmloom.operators.reshape import melt
+from filmloom.operators.sizing import for_sketching
 from filmloom.schema import CATEGORY_FIELDS, CREDIT_FIELDS, NUMERIC_FIELDS
 from filmloom.sources.tables import literal_table
 from filmloom.sources.workspace import pin
@@ -29,7 +29,7 @@ def column_percentiles(
 ) -> DataFrame:
     """An ``estimate`` of each percentile of each column, with the exact number of values ``present``."""
     sketches = (
-        one_part_per_core(numeric_values(frame, columns))
+        for_sketching(numeric_values(frame, columns))
         .groupBy("column_name")
         .agg(
             F.count("value").alias("present"),
@@ -46,7 +46,7 @@ def column_percentiles(
 def popular(movies: DataFrame, min_rating: float = MIN_RATING, quantile: float = VOTE_QUANTILE) -> DataFrame:
     """The highly rated films that reach an estimated vote threshold."""
     films = highly_rated(movies, min_rating).select("movie_id", "series_title", "rating", "no_of_votes")
-    [threshold] = one_part_per_core(films).agg(F.percentile_approx("no_of_votes", quantile, QUANTILE_ACCURACY)).first()
+    [threshold] = for_sketching(films).agg(F.percentile_approx("no_of_votes", quantile, QUANTILE_ACCURACY)).first()
     return with_enough_votes(films, threshold)
 
 
@@ -54,7 +54,7 @@ def gross_quartiles(films: DataFrame, by: Sequence[str] = ("main_genre", "decade
     """Estimated quartiles of gross per group of :func:`filmloom.analysis.revenue.earning_films`."""
     quartiles = F.percentile_approx("gross", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     named = [quartiles[index].alias(name) for index, name in enumerate(("q1", "median_gross", "q3"))]
-    return one_part_per_core(films.dropna(subset=list(by))).groupBy(*by).agg(F.count("*").alias("films"), *named)
+    return for_sketching(films.dropna(subset=list(by))).groupBy(*by).agg(F.count("*").alias("films"), *named)
 
 
 def distinct_values(frame: DataFrame, columns: Sequence[str] = CATEGORY_FIELDS) -> DataFrame:
@@ -67,7 +67,7 @@ def distinct_values(frame: DataFrame, columns: Sequence[str] = CATEGORY_FIELDS)
         estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
         return F.struct(F.count(name).alias("present"), estimate.alias("estimate")).alias(name)
 
-    totals = one_part_per_core(frame).agg(*map(tally, columns))
+    totals = for_sketching(frame).agg(*map(tally, columns))
     return melt(totals, columns, "field_name", "tally").select("field_name", "tally.*")
 
 
@@ -99,5 +99,5 @@ def prolific_people(movies: DataFrame, min_share: float = 0.001) -> DataFrame:
 def _heavy_hitters(frame: DataFrame, column: str, k: int, by: Sequence[str] = ()) -> DataFrame:
     """Up to ``k`` frequent values per group with their ``estimate``, and the group's rows as ``present``."""
     items = F.expr(f"approx_top_k({column}, {k}, {TRACKED_ITEMS})")
-    sketches = one_part_per_core(frame).groupBy(*by).agg(F.count("*").alias("present"), items.alias("items"))
+    sketches = for_sketching(frame).groupBy(*by).agg(F.count("*").alias("present"), items.alias("items"))
     return sketches.select(*by, "present", F.inline_outer("items").alias(column, "estimate"))

@@ -54,15 +54,15 @@ def read_raw_films(
 ) -> DataFrame:
     """Raw records (``row_id`` and the fifteen fields as text) from a Parquet table or from CSV files.
 
-    CSV records are numbered in an order given by their content, so their ids, and with them the hold-out
-    split, do not depend on how the records are divided into files. Malformed records are left out.
+    The distinct, well-formed CSV records are numbered in an order given by their content. Their ids, and with
+    them the hold-out split, thus do not depend on how the records are divided into files or how often they recur.
     """
     if file_format == "parquet":
         return open_known_table(spark, path, "raw_films")
     if file_format != "csv":
         raise ValueError(f"Unknown format {file_format!r}; expected 'parquet' or 'csv'.")
-    records = _well_formed(read_csv_folder(spark, path, renames))
-    digests = stage(records.select(*FILM_FIELDS, fingerprint(*FILM_FIELDS).alias("_digest")))
+    records = _well_formed(read_csv_folder(spark, path, renames)).select(*FILM_FIELDS).distinct()
+    digests = stage(records.withColumn("_digest", fingerprint(*FILM_FIELDS)))
     return number_rows(digests, "row_id", order=["_digest"]).drop("_digest")
 
 

@@ -67,9 +67,9 @@ class Catalogue:
         applied = self.table.read().where(F.col("last_update_id").isNotNull()).select("movie_id", *REVISION_TYPES)
         self.table.append(_as_stored(superseding(candidates, applied)), tag)
 
-    def compact(self) -> None:
+    def compact(self, tag: str | None = None) -> None:
         """Rewrite the catalogue as one version with the same content."""
-        self.table.replace(self._in_force())
+        self.table.replace(self._in_force(), tag)
 
     def _in_force(self) -> DataFrame:
         versions = self.table.current()

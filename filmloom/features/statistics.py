@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from filmloom.concurrency import run_together
 from filmloom.operators.counting import value_counts
-from filmloom.operators.lookup import Lookup, row_bytes
+from filmloom.operators.lookup import Lookup
 from filmloom.operators.quantiles import column_quantiles
 from filmloom.operators.ranking import number_rows
 from filmloom.operators.reshape import union_all
+from filmloom.operators.sizing import row_bytes
 from filmloom.schema import CREDIT_FIELDS
 from filmloom.sources.tables import literal_table
 from filmloom.sources.workspace import pin

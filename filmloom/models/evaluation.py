@@ -84,8 +84,8 @@ def baselines(movies: DataFrame, groupings: Sequence[str] = ("genre", "director"
         groups = films.dropna(subset=[name]).groupBy(name).agg(F.sum(rating).alias("total"), F.count("*").alias("size"))
         others = (F.col("total") - rating) / (F.col("size") - 1)
         joined = look_up(with_peers, Lookup.of(groups.where(F.col("size") > 1)), [name])
-        with_peers = joined.withColumn(name, F.coalesce(others, overall)).drop("total", "size")
-        predictors[name] = F.col(name)
+        with_peers = joined.withColumn(f"by_{name}", others).drop(name, "total", "size")
+        predictors[name] = F.coalesce(f"by_{name}", overall)
     metrics = (
         melt(with_peers.where(overall.isNotNull()), predictors, "predictor", "prediction", keep=["rating"])
         .groupBy("predictor")

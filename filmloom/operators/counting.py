@@ -8,8 +8,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.operators.lookup import Lookup, hot_keys, look_up, row_bytes
+from filmloom.operators.lookup import Lookup, hot_keys, look_up
 from filmloom.operators.reshape import melt
+from filmloom.operators.sizing import row_bytes
 from filmloom.sources.tables import literal_table
 from filmloom.sources.workspace import pin, stage
 

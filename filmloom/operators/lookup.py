@@ -8,8 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
 
+from filmloom.operators.sizing import for_sketching, row_bytes
 from filmloom.sources.workspace import pin
 
 BROADCAST_SETTING = "spark.filmloom.broadcastBytes"
@@ -19,7 +19,6 @@ MAX_HOT_KEYS = 2_000
 # A hot key is cut into slices of at most this share of a partition, so that partitions come out even.
 _SLICE_OF_PARTITION = 1 / 128
 _MIN_SLICE_ROWS = 10
-_FIELD_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -54,22 +53,6 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def row_bytes(frame: DataFrame) -> str:
-    """An SQL expression for the memory that a row of ``frame`` takes at most."""
-    terms = [f"{_FIELD_BYTES * len(frame.schema)}L"]
-    for field in frame.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif not isinstance(field.dataType, AtomicType):
-            terms.append(f"coalesce({_FIELD_BYTES}L * octet_length(to_json(`{field.name}`)), 0)")
-    return " + ".join(terms)
-
-
-def has_at_most(frame: DataFrame, rows: int) -> bool:
-    """Whether ``frame`` is no longer than ``rows``. Reading stops as soon as it turns out to be."""
-    return not frame.select().offset(rows).take(1)
-
-
 def hot_keys(frame: DataFrame, *keys: Sequence[str]) -> list[dict[int, int]]:
     """For each key, the hashes of its most frequent values, each with the number of slices to cut it into.
 
@@ -79,17 +62,11 @@ def hot_keys(frame: DataFrame, *keys: Sequence[str]) -> list[dict[int, int]]:
         f"approx_top_k(xxhash64({', '.join(key)}), {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS}) AS key{index}"
         for index, key in enumerate(keys)
     ]
-    rows, *found = one_part_per_core(frame).selectExpr("count(*)", *sketches).first()
+    rows, *found = for_sketching(frame).selectExpr("count(*)", *sketches).first()
     slice_rows = max(_MIN_SLICE_ROWS, rows / _shuffle_partitions(frame.sparkSession) * _SLICE_OF_PARTITION)
     return [{item: math.ceil(count / slice_rows) for item, count in items if count > slice_rows} for items in found]
 
 
-def one_part_per_core(frame: DataFrame) -> DataFrame:
-    """Merge partitions without a shuffle, so that the partial sketches to merge do not grow with the data."""
-    spark = frame.sparkSession
-    return frame.coalesce(max(spark.sparkContext.defaultParallelism, _shuffle_partitions(spark)))
-
-
 def look_up(
     frame: DataFrame, lookup: Lookup, on: Sequence[str], how: str = "left", hot: Mapping[int, int] | None = None
 ) -> DataFrame:

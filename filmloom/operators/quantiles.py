@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmloom.functions.numbers import finite
-from filmloom.operators.lookup import Lookup, has_at_most, look_up, row_bytes
+from filmloom.operators.lookup import Lookup, look_up
 from filmloom.operators.reshape import melt
+from filmloom.operators.sizing import has_at_most, row_bytes
 from filmloom.sources.workspace import pin
 
 MAX_CELL_ROWS = 100_000

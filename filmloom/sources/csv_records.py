@@ -51,14 +51,7 @@ def records_from_lines(lines: DataFrame) -> DataFrame:
     """
     pieces = stage(_pieces_within_blocks(lines))
     is_whole = ~F.col("continued") & ~F.col("unfinished")
-    along_file = Window.partitionBy("file").orderBy("block", "line_no")
-    across_blocks = (
-        pieces.where(~is_whole)
-        .withColumn("record_no", F.count_if(~F.col("continued")).over(along_file))
-        .groupBy("file", "record_no")
-        .agg(F.min("block").alias("block"), F.min_by("line_no", "block").alias("line_no"), _joined("block", "text"))
-    )
-    records = pieces.where(is_whole).unionByName(across_blocks, allowMissingColumns=True)
+    records = pieces.where(is_whole).unionByName(_join_across_blocks(pieces.where(~is_whole)), allowMissingColumns=True)
     record = F.regexp_replace("text", r"\r\z", "")
     return records.select("file", "block", "line_no", record.alias("record")).where(F.col("record") != "")
 
@@ -95,6 +88,27 @@ def _pieces_within_blocks(lines: DataFrame) -> DataFrame:
     )
 
 
+def _join_across_blocks(pieces: DataFrame) -> DataFrame:
+    """Put together the records that cross the end of a block.
+
+    A quote that is never closed makes one malformed record of all the rest of its file, which may be too much
+    for one value. Such a record is represented by the piece in which it starts.
+    """
+    place = ["file", "block", "line_no"]
+    along_file = Window.partitionBy("file").orderBy("block", "line_no")
+    members = (
+        pieces.drop("text")
+        .withColumn("record_no", F.count_if(~F.col("continued")).over(along_file))
+        .withColumn("never_closed", F.bool_and("unfinished").over(Window.partitionBy("file", "record_no")))
+        .where("NOT (never_closed AND continued)")
+    )
+    return (
+        members.join(pieces.select(*place, "text"), place)
+        .groupBy("file", "record_no")
+        .agg(F.min("block").alias("block"), F.min_by("line_no", "block").alias("line_no"), _joined("block", "text"))
+    )
+
+
 def _chain_effects(steps: DataFrame, along: WindowSpec) -> DataFrame:
     """Replace each step's effect on the quote state by that of all steps up to it.
 

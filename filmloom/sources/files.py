@@ -35,7 +35,11 @@ class Location:
         """The sorted names of a folder's entries; none if the folder is absent."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
+        # One text of the form {path,path}, because a call into the JVM per entry is slow for a long-lived stream.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        separator = f",{listing.partition(':')[0]}:/"
+        return sorted(path.rpartition("/")[2] for path in listing.split(separator) if path)
 
     def size(self) -> int:
         """The bytes stored at or below this path."""

@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """Read one of a data folder's tables with its declared schema.
 
     ``spread`` is for jobs that do much work per row: a table whose few row groups would leave most cores idle
-    is dealt out by its id first. A larger table already occupies them and is never shuffled for this.
+    is dealt out row by row first. A larger table already occupies them and is never shuffled for this.
     """
     path = table_path(data_dir, name)
     schema = TABLE_SCHEMAS[name]
@@ -49,7 +49,7 @@ def _spread(table: DataFrame, path: str) -> DataFrame:
     tasks = min(cores, Location(spark, path).size() // _MIN_TASK_BYTES)
     if tasks < 2 or tasks < 2 * sum(Location(spark, unquote(file)).row_groups() for file in files):
         return table
-    return table.repartition(tasks, table.columns[0])
+    return table.repartition(tasks, "_metadata.row_index").select(*table.columns)
 
 
 def open_table(spark: SparkSession, path: str) -> DataFrame:

@@ -72,6 +72,10 @@ class VersionedFolder:
         matching = (version for version in self._attempts() if tag and version.tag == tag)
         return next(filter(self._is_complete, matching), None)
 
+    def size(self, version: Version) -> int:
+        """The bytes that a version takes."""
+        return (self._location / version.name).size()
+
     def superseded(self) -> list[str]:
         """The subfolders before the last full version, which a retention policy may expire."""
         current = self.current()
@@ -124,7 +128,7 @@ class VersionedTable(VersionedFolder):
         versions = self.current()
         if len(versions) < 2 or len(versions) % every:
             return False
-        first, *added = (Location(self.spark, version.path).size() for version in versions)
+        first, *added = map(self.size, versions)
         return sum(added) >= share * first
 
     def _write(self, rows: DataFrame, full: bool, tag: str | None) -> DataFrame:

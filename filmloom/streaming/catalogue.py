@@ -71,6 +71,8 @@ def _add_films(catalogue: Catalogue, films: DataFrame, tag: str) -> None:
             return
     last_id = last_movie_id(catalogue.table.read(others + own[-1:])) if versions else 0
     catalogue.append(films, last_id, tag=tag)
+    if catalogue.table.is_fragmented():
+        catalogue.compact(None if others else f"{tag}-compacted")
 
 
 def start_updating(updates: DataFrame, catalogue_path: str, options: StreamOptions = StreamOptions()) -> StreamingQuery:
@@ -87,7 +89,7 @@ def start_updating(updates: DataFrame, catalogue_path: str, options: StreamOptio
 
 def keyword_totals(spark: SparkSession, output: str) -> RunningTotals:
     """The counts that :func:`start_keyword_counting` keeps in ``output``."""
-    return RunningTotals(spark, output, ["main_genre", "keyword"], large=True)
+    return RunningTotals(spark, output, ["main_genre", "keyword"])
 
 
 def start_keyword_counting(

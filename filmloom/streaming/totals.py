@@ -9,31 +9,35 @@ from pyspark.sql import functions as F
 
 from filmloom.sources.versions import VersionedTable
 
+MAX_REWRITE_BYTES = 16 * 2**20
+
 
 class RunningTotals:
     """A table of sums per key; every column other than the ``keys`` is summed.
 
-    A table with few keys is rewritten with each batch. For a ``large`` one, a batch's sums are appended and
-    folded in only now and then, so that a batch costs what it brings, not what has piled up.
+    While the table is small, each batch rewrites it. Once it is large, a batch's sums are appended and folded in
+    only now and then, so that a batch costs what it brings, not what has piled up.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], large: bool = False):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
         self.table = VersionedTable(spark, path)
         self.keys = list(keys)
-        self.large = large
 
     def add(self, amounts: DataFrame, tag: str) -> None:
         """Add ``amounts`` to the totals, unless the batch with this tag is already in them."""
-        if not self.table.exists():
+        versions = self.table.current()
+        if not versions:
             self.table.replace(self._summed(amounts), tag)
-        elif self.large and not self.table.is_fragmented():
-            self.table.append(self._summed(amounts), tag)
+        elif self.table.size(versions[0]) <= MAX_REWRITE_BYTES or self.table.is_fragmented():
+            self.table.replace(self._summed(self.table.read(versions).unionByName(amounts)), tag)
         else:
-            self.table.replace(self._summed(self.table.read().unionByName(amounts)), tag)
+            self.table.append(self._summed(amounts), tag)
 
     def read(self) -> DataFrame:
         """The totals so far, one row per key."""
-        return self._summed(self.table.read()) if self.large else self.table.read()
+        versions = self.table.current()
+        rows = self.table.read(versions)
+        return rows if len(versions) == 1 else self._summed(rows)
 
     def _summed(self, amounts: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self.keys]

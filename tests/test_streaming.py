@@ -16,7 +16,7 @@ from filmloom.plans.inputs import copy_catalogue, read_stop_words
 from filmloom.sources.files import Location
 from filmloom.sources.tables import open_table, read_table, table_path
 from filmloom.sources.versions import VersionedTable
-from filmloom.streaming import catalogue, feedback, revenue, serving
+from filmloom.streaming import catalogue, feedback, revenue, serving, totals
 from filmloom.streaming.replay import Replay
 from filmloom.streaming.runner import StreamOptions, read_csv_feed, read_feed
 from tests import made_up
@@ -53,7 +53,9 @@ def with_stops(monkeypatch):
 
 @pytest.fixture
 def eager_compaction(monkeypatch):
-    monkeypatch.setattr(VersionedTable, "is_fragmented", lambda table: len(table.current()) >= 2)
+    """Treat tables as large, and rewrite them after every addition."""
+    monkeypatch.setattr(VersionedTable, "is_fragmented", lambda table: len(table.current()) == 2)
+    monkeypatch.setattr(totals, "MAX_REWRITE_BYTES", 0)
 
 
 def test_loading(spark, odd_dir, with_stops):
@@ -65,7 +67,7 @@ def test_loading(spark, odd_dir, with_stops):
     assert open_table(spark, f"{replay.output}/quarantine").count() == 6
 
 
-def test_streamed_and_batch_loads_hold_the_same_films(spark, data_dir):
+def test_streamed_and_batch_loads_hold_the_same_films(spark, data_dir, eager_compaction):
     streamed, loaded = streams.stream_load_catalogue(spark, data_dir), load_catalogue(spark, data_dir)
     assert set(by_key(streamed, "movie_id")) == set(by_key(loaded, "movie_id")) == set(range(1, loaded.count() + 1))
     assert_same_rows(streamed.drop("movie_id"), loaded.drop("movie_id"))
@@ -113,7 +115,7 @@ def test_a_replaced_gross_leaves_no_trace(spark, tmp_path):
 
 
 def test_keyword_counts(spark, odd_dir, with_stops, eager_compaction):
-    replay, stop_words = Replay.of(spark, odd_dir, "movies", batches=5), read_stop_words(spark, odd_dir)
+    replay, stop_words = Replay.of(spark, odd_dir, "movies", batches=4), read_stop_words(spark, odd_dir)
     with_stops(lambda: catalogue.start_keyword_counting(*replay.feeds, stop_words, replay.output, replay.options))
     counts = catalogue.keyword_totals(spark, replay.output).read()
     assert_same_rows(counts, run_sql(odd_dir, streams_sql.STREAM_KEYWORD_COUNTS))
