@@ -29,16 +29,19 @@ def to_double(text: Column) -> Column:
 def to_long(text: Column) -> Column:
     """Read a decimal number that is exactly whole and fits 64 bits ('12.0' and '1e5' do), else null."""
     written = trimmed(text)
-    magnitude = F.abs(written.try_cast("double"))
-    nearest = F.when(magnitude < 1, 0).when(magnitude < 1e19, written.try_cast("decimal(20,0)").try_cast("long"))
-    nothing_rounded = _significant_digits(written) == _significant_digits(nearest.cast("string"))
-    return F.when(written.rlike(_PLAIN_INTEGER), written.try_cast("long")).when(
-        written.rlike(_DECIMAL_NUMBER) & nothing_rounded, nearest
-    )
+    return F.when(written.rlike(_PLAIN_INTEGER), written).otherwise(_as_plain_integer(written)).try_cast("long")
 
 
-def _significant_digits(number: Column) -> Column:
-    return F.btrim(F.regexp_replace(number, r"[eE].*|[^0-9]", ""), F.lit("0"))
+def _as_plain_integer(written: Column) -> Column:
+    """Respell a whole number as its significant digits followed by zeros; null for any other text.
+
+    A double would round long numbers, so it serves only to tell how many zeros there are.
+    """
+    value = to_double(written)
+    digits = F.btrim(F.regexp_replace(written, r"[eE].*|[^0-9]", ""), F.lit("0"))
+    zeros = F.round(F.log10(F.abs(value) / digits.try_cast("double"))).cast("int")
+    respelled = F.concat_ws("", F.when(value < 0, "-"), digits, F.repeat(F.lit("0"), zeros))
+    return F.when(value.isNotNull() & (digits == ""), "0").when(zeros >= 0, respelled)
 
 
 def without_commas(text: Column) -> Column:

@@ -99,7 +99,7 @@ class RatingModel:
         return cls(ensemble, statistics, card, path)
 
     def importances(self) -> DataFrame:
-        """Every ``feature_name`` with its ``importance``, its share of the error that the splits remove."""
+        """Every ``feature_name`` with its ``importance``, its share of the gain of all splits."""
         spark, shares, first_slot = self.spark, self.ensemble.featureImportances, len(SCALAR_FEATURES)
         scalars = [(name, shares[index]) for index, name in enumerate(SCALAR_FEATURES)]
         used = [(index - first_slot, shares[index]) for index in shares.indices.tolist() if index >= first_slot]

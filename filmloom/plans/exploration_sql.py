@@ -116,7 +116,7 @@ WHERE person <> '' GROUP BY person
 REVENUE_BANDS = f"""
 SELECT movie_id, gross,
        CASE WHEN gross > 200e6 THEN 'high' WHEN gross > 50e6 THEN 'medium' WHEN gross > 0 THEN 'low' END AS gross_band,
-       CASE WHEN rating > 10 THEN NULL WHEN rating > 8.5 THEN 'excellent' WHEN rating > 7.5 THEN 'high'
+       CASE WHEN isnan(rating) OR rating > 10 THEN NULL WHEN rating > 8.5 THEN 'excellent' WHEN rating > 7.5 THEN 'high'
             WHEN rating > 6.5 THEN 'medium' WHEN rating > 0 THEN 'low' END AS rating_band,
        {MAIN_GENRE} AS main_genre, {DECADE} AS decade
 FROM movies WHERE isfinite(gross)

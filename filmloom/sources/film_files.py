@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from filmloom.errors import TableError
 from filmloom.functions.text import trimmed
 from filmloom.operators.lookup import Lookup, look_up
+from filmloom.operators.reshape import computed_once
 from filmloom.schema import FILM_FIELDS
 from filmloom.sources.csv_records import ends_inside_quotes, records_from_lines, split_fields, split_records, unquoted
 
@@ -100,7 +101,8 @@ def film_text(parsed: DataFrame) -> DataFrame:
 
 def malformed_records(parsed: DataFrame) -> DataFrame:
     """The records that cannot be loaded, as written, with their file and what is wrong with them."""
-    return parsed.where(F.col("problem").isNotNull()).select(parsed.columns[0], "record_no", "problem", "record")
+    checked = computed_once(parsed.select(parsed.columns[0], "record_no", "problem", "record"))
+    return checked.where(F.col("problem").isNotNull())
 
 
 def audit_headers(files: DataFrame, key: str = "file_id", renames: Mapping[str, str] | None = None) -> DataFrame:

@@ -19,7 +19,8 @@ OK, EMPTY, INVALID_JSON = "ok", "empty", "invalid_json"
 
 _MARK = "="
 _STRING = r'"((?:[^"\\]++|\\.)*+)"?'
-_NUMBER_VALUE = r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?![ \t\r\n]*+:)"
+# A number before a colon stays unquoted, and so invalid. Never starting inside a number keeps matching linear.
+_NUMBER_VALUE = r"(?<![0-9])(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?![ \t\r\n]*+:)"
 _SCHEMA = "objects array<map<string,string>>, unreadable string"
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unreadable"}
 

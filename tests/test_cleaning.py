@@ -1,7 +1,9 @@
 """The conversion of raw text. The damaged values are made up for the test."""
 
+import random
 import sys
 import unicodedata
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,7 +34,9 @@ CASES = {
         "9223372036854775807": 2**63 - 1,
         "-9.223372036854775808e18": -(2**63),
         "0" * 50 + "7": 7,
-        "7." + "0" * 50: 7,
+        "7." + "0" * 2_000_000: 7,
+        "-999999999999999999.0": 1 - 10**18,
+        "0.0012e4": 12,
         **dict.fromkeys(["9223372036854775808", "1e19", "1.5", "0.9", "9.99", "1e-400", "1e-999999999"]),
         "1." + "0" * 40 + "1": None,
     },
@@ -56,6 +60,16 @@ def test_cleaning(spark, field):
     assert evaluate(spark, cleaned(field), field, "string", CASES[field]) == CASES[field]
 
 
+def test_whole_numbers_equal_exact_arithmetic(spark):
+    draw, expected = random.Random(2), {}
+    for _ in range(3000):
+        whole, fraction = ("".join(draw.choices("0000199", k=draw.randint(1, size))) for size in (20, 3))
+        text = f"{draw.choice('+-')}{whole}.{fraction}e{draw.randint(-4, 4)}"
+        value = Fraction(text)
+        expected[text] = int(value) if value.denominator == 1 and -(2**63) <= value < 2**63 else None
+    assert evaluate(spark, cleaned("no_of_votes"), "no_of_votes", "string", expected) == expected
+
+
 def test_white_space_is_complete():
     separators = {chr(point) for point in range(sys.maxunicode) if unicodedata.category(chr(point)).startswith("Z")}
     assert set(WHITE_SPACE) == separators | set("\t\n\v\f\r\x85")

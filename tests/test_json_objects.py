@@ -2,6 +2,7 @@
 
 import json
 import random
+import time
 
 from filmloom.sources.json_objects import read_json_objects
 from filmloom.sources.tables import literal_table
@@ -69,3 +70,12 @@ def test_payloads_are_read_like_the_json_module_reads_them(spark):
         row.update({name: text.encode(errors="replace").decode() for name, text in row.items() if text})
     frame = literal_table(spark, zip(payloads, payloads), "copy string, payload string").repartition(2)
     assert_same_rows(read_json_objects(frame, "payload", KEYS), expected)
+
+
+def test_hostile_payloads_are_turned_away_quickly(spark):
+    size = 500_000
+    payloads = ['{"A":' + "1" * size + ":", "[" * size, '{"A":"' + '\\"' * size, '{"A":1' + " " * size + ":"]
+    started = time.monotonic()
+    answers = read_json_objects(literal_table(spark, zip(payloads), "payload string"), "payload", KEYS).collect()
+    assert [answer.status for answer in answers] == ["invalid_json"] * len(payloads)
+    assert time.monotonic() - started < 120
