@@ -19,7 +19,10 @@ from filmloom.operators.reshape import melt
 from filmloom.operators.sizing import has_at_most, row_bytes
 from filmloom.sources.workspace import pin
 
+# A cell with more values than this is split again instead of sorted.
 MAX_CELL_ROWS = 100_000
+# Cells would hardly shrink an input this short, so each of its values is a cell of its own at once.
+SHORT_INPUT_ROWS = 10_000
 
 # Never falls as the value rises, and puts all doubles in under 100,000 cells: the logarithm of the smallest
 # is about -745.
@@ -81,8 +84,7 @@ def values_at_ranks(
     values = frame.select(*by, finite(value).alias("_value"), *terms).where("_value IS NOT NULL")
     holds = {name: f"({rank}) BETWEEN _before AND _before + _rows - 1" for name, rank in ranks.items()}
 
-    # An input that is no larger than one small cell needs no narrowing: each value is its own cell at once.
-    resolved = has_at_most(values, max_cell_rows)
+    resolved = has_at_most(values, min(SHORT_INPUT_ROWS, max_cell_rows))
     values = values.withColumn("_cell", F.expr("_value" if resolved else _LOGARITHMIC_CELL))
     cells = _first_cells(values, by, totals[1:]).where(f"count >= {min_count}")
     while not resolved:
@@ -113,5 +115,8 @@ def _first_cells(values: DataFrame, by: Sequence[str], sums: Sequence[str]) -> D
 def _split_cells(inside: DataFrame, by: Sequence[str], totals: Sequence[str], part: str) -> DataFrame:
     """Replace each cell by its parts, given its values and a part number that rises with them."""
     parts = inside.groupBy(*by, "_cell", "_before", *totals, F.expr(f"{part} AS _part")).agg(*map(F.expr, _EXTENT))
+    if by:
+        # A group has only its few wanted cells left, and one shuffle by group serves all that follows.
+        parts = parts.repartition(*by)
     through = F.sum("_rows").over(Window.partitionBy(*by, "_before").orderBy("_part"))
     return parts.withColumn("_before", through + F.expr("_before - _rows")).drop("_part")

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmloom.operators.counting import encode, integer_histogram, value_counts
-from filmloom.operators.lookup import BROADCAST_SETTING, Lookup, has_at_most, look_up
+from filmloom.operators.lookup import BROADCAST_SETTING, Lookup, look_up
 from filmloom.operators.quantiles import column_quantiles, exact_quantiles, values_at_ranks
 from filmloom.operators.ranking import number_rows
+from filmloom.operators.sizing import has_at_most
 from filmloom.sources.tables import literal_table
 from tests.support import assert_same_rows, by_key, physical_plan
 
@@ -21,7 +22,7 @@ PROBABILITIES = {"least": 0.0, "q25": 0.25, "q50": 0.5, "q70": 0.7, "most": 1.0}
 def awkward_groups() -> dict[str, list]:
     draw = random.Random(1)
     return {
-        "heavy tail": [draw.lognormvariate(15, 3) for _ in range(3000)],
+        "heavy tail": [draw.lognormvariate(15, 3) for _ in range(2000)],
         "one narrow range": [1e9 + draw.random() / 1000 for _ in range(3000)] + [1e9 + 1000],
         "one hot value": [5.0] * 2000 + [draw.uniform(4.999, 5.001) for _ in range(2000)],
         "both signs": [draw.gauss(0, 1) * 10 ** draw.randint(-300, 300) for _ in range(500)] + [0.0, -0.0, 5e-324],
@@ -33,6 +34,7 @@ def awkward_groups() -> dict[str, list]:
 
 @pytest.mark.parametrize(("session", "max_cell_rows"), [("spark", 10**6), ("spark", 20), ("shuffling_spark", 5000)])
 def test_quantiles_equal_those_of_sorted_values(request, session, max_cell_rows):
+    """The three cases take no narrowing, repeated narrowing, and one narrowing by a shuffle join."""
     groups = awkward_groups()
     rows = [(name, value) for name, values in groups.items() for value in values]
     frame = literal_table(request.getfixturevalue(session), rows, "name string, value double").repartition(3)

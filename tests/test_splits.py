@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filmloom.features.splits import TrainingSet
-from filmloom.operators.quantiles import MAX_CELL_ROWS
+from filmloom.operators.quantiles import SHORT_INPUT_ROWS
 from filmloom.plans import features, features_sql
 from tests.support import by_key, run_sql
 
@@ -18,7 +18,7 @@ def expected_sizes(films: int) -> tuple[int, list[int]]:
     return test, [len(fold) for fold in np.array_split(np.arange(films - test), 5)]
 
 
-@pytest.mark.parametrize("films", [0, 1, 3, 15, 104, MAX_CELL_ROWS + 7])
+@pytest.mark.parametrize("films", [0, 1, 3, 15, 104, 5 * SHORT_INPUT_ROWS + 7])
 def test_sizes_are_exact(spark, films):
     training = TrainingSet.divide(spark.range(-5, films - 5, numPartitions=2).toDF("row_id"))
     test, folds = expected_sizes(films)
