@@ -44,7 +44,7 @@ class Lookup:
         return self.size <= broadcast_limit(self.rows.sparkSession)
 
     def hinted(self) -> DataFrame:
-        """The rows, marked for broadcast if small; enough for joins on keys that are unique on both sides."""
+        """The rows, marked for broadcast if small; enough for joins on keys that cannot be hot, such as ids."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
 
