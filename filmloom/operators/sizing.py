@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 MAX_PARTIAL_SKETCHES = 2_000
 _FIELD_BYTES = 16
@@ -15,6 +15,8 @@ def row_bytes(frame: DataFrame) -> str:
     for field in frame.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
+        elif isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+            terms.append(f"coalesce({_FIELD_BYTES}L * array_size(`{field.name}`), 0)")
         elif not isinstance(field.dataType, AtomicType):
             terms.append(f"coalesce({_FIELD_BYTES}L * octet_length(to_json(`{field.name}`)), 0)")
     return " + ".join(terms)

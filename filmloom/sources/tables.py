@@ -38,10 +38,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
         table = spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         raise TableError(f"Cannot read the table at {path}: {error}") from error
-    return _spread(table, path) if spread else table
+    return spread_out(table, path) if spread else table
 
 
-def _spread(table: DataFrame, path: str) -> DataFrame:
+def spread_out(table: DataFrame, path: str) -> DataFrame:
+    """Deal out the Parquet ``table`` just read from ``path`` if it has too few row groups to occupy the cores."""
     spark, files = table.sparkSession, table.inputFiles()
     cores = spark.sparkContext.defaultParallelism
     if 2 * len(files) > cores:

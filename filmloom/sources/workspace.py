@@ -5,12 +5,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.errors import FilmloomError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Stage = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +49,28 @@ def pin(frame: DataFrame) -> DataFrame:
 
 def stage(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now into Parquet, for wide results that later passes read a few columns at a time."""
-    folder = new_folder(frame.sparkSession, "staged")
+    return _written(frame, new_folder(frame.sparkSession, "staged"))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
+    """Give a function like :func:`stage` whose tables last only until the block ends.
+
+    They lie in a new folder, which is then removed, so a result that outlives the block must be pinned. Within
+    the block, Spark also frees each query's shuffle files as soon as the query has finished: a job of many steps
+    then needs the disk of its largest step rather than of all.
+    """
+    folder = new_folder(spark, "scratch")
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+def _written(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
