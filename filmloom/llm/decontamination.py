@@ -74,7 +74,8 @@ def decontaminate(
 ) -> DataFrame:
     """The rows that are not contaminated, with all their columns and with any hit spans cut from ``text``."""
     whole = documents.select(F.struct("*").alias("original"), "text")
-    clean = find_contamination(whole.withColumn("original", F.col("original").withField("text", F.lit(""))), benchmark, rule)
+    whole = whole.withColumn("original", F.col("original").withField("text", F.lit("")))
+    clean = find_contamination(whole, benchmark, rule)
     restored = F.col("original").withField("text", F.col("clean_text"))
     return clean.where(~F.col("contaminated")).select(restored.alias("row")).select("row.*")
 

@@ -52,8 +52,8 @@ def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
     density = np.minimum(ratios, smoothed)
     threshold = two_means_threshold(density)
     regions = {_region(line) for line, value in zip(lines, density) if value >= threshold}
-    inside = np.array([_region(line) in regions for line in lines])
-    first, last = np.flatnonzero(inside & (ratios > 0))[[0, -1]]
+    inside = _covered_by(regions, lines)
+    first, last = np.flatnonzero(inside)[[0, -1]]
     inside[first:last] |= smoothed[first:last] >= threshold
     return "\n".join(line.text for line, kept in zip(lines, inside) if kept and line.text and not _is_menu(line))
 
@@ -83,6 +83,18 @@ def _eligible(lines: list[Line]) -> list[Line]:
     return lines
 
 
+def _covered_by(regions: set[int], lines: list[Line]) -> np.ndarray:
+    """Whether each line lies between the first and last text of one of the regions, as nested tables and lists do."""
+    extents = {}
+    for number, line in enumerate(lines):
+        if line.text and _region(line) in regions:
+            extents.setdefault(_region(line), [number, number])[1] = number
+    inside = np.zeros(len(lines), bool)
+    for first, last in extents.values():
+        inside[first : last + 1] = True
+    return inside
+
+
 def _region(line: Line) -> int:
     return line.article or (-1 if line.in_main else line.container)
 

@@ -10,10 +10,10 @@ from typing import NamedTuple
 
 # Elements that have no end tag, that hold a page's regions, and that otherwise begin and end a line.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_CONTAINERS = frozenset("article body center div main section table".split())
+_CONTAINERS = frozenset("article body center div main section td".split())
 _BLOCKS = _CONTAINERS | frozenset(
     "address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer form "
-    "h1 h2 h3 h4 h5 h6 header hgroup hr html li menu nav ol p pre summary tbody td tfoot th thead tr ul".split()
+    "h1 h2 h3 h4 h5 h6 header hgroup hr html li menu nav ol p pre summary table tbody tfoot th thead tr ul".split()
 )
 # The open elements that a start tag ends.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -149,8 +149,9 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if self._has_text:
-            text, at = " ".join("".join(self._pieces).split()), self._block
-            self.lines.append(Line(text, self._tags, self._link_chars, at.container, at.article, at.in_main, at.tag == "li"))
+            text, block = " ".join("".join(self._pieces).split()), self._block
+            place = (block.container, block.article, block.in_main, block.tag == "li")
+            self.lines.append(Line(text, self._tags, self._link_chars, *place))
             self._tags = 0
         self._pieces, self._link_chars, self._has_text = [], 0, False
 

@@ -124,8 +124,8 @@ def _document() -> Column:
 
 
 def _texts(documents: DataFrame) -> DataFrame:
-    text = or_empty("text")
-    return documents.select("doc_id", _document().alias("document"), fingerprint(text).alias("node"), text.alias("text"))
+    texts = documents.select("doc_id", _document().alias("document"), or_empty("text").alias("text"))
+    return texts.withColumn("node", fingerprint("text"))
 
 
 def _placed(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -207,7 +207,8 @@ class _PrefixIndex:
         with_itself = self._close_groups().selectExpr("group AS node", "group AS other")
         group_pairs = pin(group_pairs.unionByName(with_itself))
 
-        cell_pairs = graph.with_both(group_pairs, Lookup.of_stored(cells.withColumnRenamed("group", "node")), "component")
+        by_group = Lookup.of_stored(cells.withColumnRenamed("group", "node"))
+        cell_pairs = graph.with_both(group_pairs, by_group, "component")
         cell_pairs = cell_pairs.where("component < other_component OR (component > other_component AND node != other)")
         cell_pairs = cell_pairs.selectExpr("concat(node, component) AS node", "concat(other, other_component) AS other")
         by_cell = Lookup.of_stored(members.selectExpr("node AS member", "concat(group, component) AS node"))

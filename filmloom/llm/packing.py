@@ -128,8 +128,8 @@ def _cut_at_blocks(queued: DataFrame, schedule: RoundRobin, dtype: np.dtype, win
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent_before = lru_cache(maxsize=4096)(lambda block: schedule.sent_before(block * windows_per_block))
         for batch in in_slices(batches, "ids"):
-            parts = []
-            for row, (queue, first, ids) in enumerate(zip(*batch.select(["queue", "position", "ids"]).to_pydict().values())):
+            parts, columns = [], batch.select(["queue", "position", "ids"]).to_pydict().values()
+            for row, (queue, first, ids) in enumerate(zip(*columns)):
                 position, end = first, first + len(ids) // dtype.itemsize
                 while position < end:
                     block = bisect_right(blocks, position, key=lambda block: sent_before(block)[queue]) - 1

@@ -78,7 +78,11 @@ GENERATORS = (
     ),
     Generator("card_number", r"[0-9](?:[ .-]?[0-9]){12,18}", "card|visa|mastercard|amex|karte|carte|tarjeta"),
     Generator("national_id", r"[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}", "ssn|social security|tax id|passport|national id"),
-    Generator("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?", "iban|account|konto|compte|cuenta"),
+    Generator(
+        "iban",
+        r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?",
+        "iban|account|konto|compte|cuenta",
+    ),
     Generator("ipv6", r"(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}", "ip|ipv6|address|host|client"),
     Generator("birth_date", r"[0-9]{1,4}[./-][0-9]{1,2}[./-][0-9]{2,4}", "born|birth|birthday|dob|geboren|naissance"),
 )

@@ -39,28 +39,30 @@ class _Form(NamedTuple):
     checksum: bool = False
 
 
-_CLEAR_PHONES = ("(%##) %##-####", "%##-%##-####", "%##.%##.####", "0# ## ## ## ##", "(0##) #### ####", "1-%##-%##-####")
+_PHONES = ("(%##) %##-####", "%##-%##-####", "%##.%##.####", "0# ## ## ## ##", "(0##) #### ####", "1-%##-%##-####")
 _BARE_NUMBERS = ("%##-####", "%#########", "0### ######", "0###/#######", "%## ### ###", "%########", "%## %## ####")
 _CARDS = ("4###############", "5### #### #### ####", "4###-####-####-####", "5###.####.####.####", "4############")
-_IBANS = ("DE00 #### #### #### #### ##", "FR00#######################", "GB00 ^^^^ #### #### #### ##", "NL00^^^^##########")
+_IBANS = ("DE00 #### #### #### #### ##", "FR00" + "#" * 23, "GB00 ^^^^ #### #### #### ##", "NL00^^^^##########")
+_BRACKETED_EMAILS = ("????? [at] ?????? [dot] com", "???.?????(at)?????.de", "?????? @ ????.org", "???{at}???.??")
 _DATES = ("19##-0%-1#", "1#/0%/19##", "2#.0%.200#", "0%/2#/19##", "%/1#/##", "201#-0%-2#")
+_ID_LEADS = ("SSN ", "social security number ", "Passport: ")
 _OTHER_LEADS = ("order ", "Invoice no. ", "serial: ", "ticket ", "tracking code ", "build ", "SKU ", "total ")
 _FORMS = (
-    _Form("spelled_email", ("????? [at] ?????? [dot] com", "???.?????(at)?????.de", "?????? @ ????.org", "???{at}???.??")),
+    _Form("spelled_email", _BRACKETED_EMAILS),
     _Form("spelled_email", ("?????? at ????? dot com", "????.???## at ???? dot co dot uk", "???? AT ?????? DOT org")),
     _Form("spelled_email", ("????? at ??????.com", "????.?? at ????.net"), ("Email: ", "write to ", "contact ")),
     _Form(None, ("more at ??????.com", "online at www.?????.org", "?? at ????.??????", "??? at ??? dot ???????")),
-    _Form("local_phone", _CLEAR_PHONES),
-    _Form("local_phone", _CLEAR_PHONES + _BARE_NUMBERS, ("Tel. ", "phone: ", "call me on ", "Fax ", "mobile number is ")),
+    _Form("local_phone", _PHONES),
+    _Form("local_phone", _PHONES + _BARE_NUMBERS, ("Tel. ", "phone: ", "call me on ", "Fax ", "mobile number is ")),
     _Form(None, _BARE_NUMBERS + ("19##-20##", "%# %# %# %#", "#.#######", "%.#.#.####", "1##.%#.1##.%#")),
-    _Form(None, _CLEAR_PHONES[1:3] + _BARE_NUMBERS + _CARDS + ("%##-##-####",), _OTHER_LEADS),
+    _Form(None, _PHONES[1:3] + _BARE_NUMBERS + _CARDS + ("%##-##-####",), _OTHER_LEADS),
     _Form(None, ("% ### ###", "%#.###.###", "%######", "%## ### ###"), tails=(" people", " USD", " bytes", " views")),
     _Form(None, ("978-#-###-#####-#", "978##########", "#.##.#.####"), ("ISBN ", "version ", "see ", "")),
     _Form("card_number", _CARDS, checksum=True),
     _Form("card_number", _CARDS, ("card ", "Visa: ", "my card number is ", "Mastercard no. ")),
     _Form(None, _CARDS + ("%###############", "1############", "%#################")),
     _Form("national_id", ("%##-##-####",)),
-    _Form("national_id", ("%##-##-####", "%## ## ####", "%########"), ("SSN ", "social security number ", "Passport: ")),
+    _Form("national_id", ("%##-##-####", "%## ## ####", "%########"), _ID_LEADS),
     _Form("iban", _IBANS, (*_PLAIN_LEADS, "IBAN ", "account: "), checksum=True),
     _Form(None, _IBANS + ("^^##^^^^####", "^^## #### ####"), _PLAIN_LEADS + _OTHER_LEADS),
     _Form("ipv6", ("2~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~", "2~~~:~~~::~~~~:~~", "fe80::~~~:~~~~:~~~~:~~~~")),
@@ -72,8 +74,8 @@ _FORMS = (
 
 def labelled_examples(spark: SparkSession, count: int = 8_000) -> DataFrame:
     """``count`` rows of ``text`` and the ``spans`` of personal data in it; always the same rows."""
-    schema = "array<struct<kind string, formats array<string>, leads array<string>, tails array<string>, checksum boolean>>"
-    forms = F.from_json(F.lit(json.dumps([form._asdict() for form in _FORMS])), schema)
+    fields = "kind string, formats array<string>, leads array<string>, tails array<string>, checksum boolean"
+    forms = F.from_json(F.lit(json.dumps([form._asdict() for form in _FORMS])), f"array<struct<{fields}>>")
     rows = with_computed(spark.range(count, numPartitions=4), form=forms[(F.col("id") % len(_FORMS)).cast("int")])
     drawn = with_computed(
         rows.select("id", "form.*"),

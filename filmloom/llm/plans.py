@@ -33,7 +33,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and whether it is kept, under cutoffs certified per language on ``labels``."""
     documents = read_corpus_table(spark, data_dir, "documents")
     judged = judge_quality(documents, choose_cutoffs(documents, read_corpus_table(spark, data_dir, "labels")))
-    return judged.select("doc_id", *COUNTS, "base_failed", "kept", F.array_join("broken_rules", ",").alias("broken_rules"))
+    broken_rules = F.array_join("broken_rules", ",").alias("broken_rules")
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", broken_rules)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of those that fixed patterns find."""
-    found = find_personal_data(read_corpus_table(spark, data_dir, "documents"), train_detector(labelled_examples(spark)))
+    detector = train_detector(labelled_examples(spark))
+    found = find_personal_data(read_corpus_table(spark, data_dir, "documents"), detector)
     return _span_report(found, pii_candidates.BASE_PATTERNS)
 
 

@@ -25,7 +25,7 @@ BASE_PATTERNS = (
 # hashes, placeholders, and runs of the alphabet.
 ALLOW_LIST = (
     r"^[0-9/_+-]+=*$",
-    r"^(?:[A-Z]?+[a-z]{2,}+|[A-Z]{2,}(?![a-z])|[/_+-]|[0-9]{1,4}+(?![A-Za-z0-9]))++=*$",
+    r"^(?:[A-Z]?+[a-z]{2,}+|[A-Z]{2,}(?![a-z])|[/_+-]|v?[0-9]{1,4}+(?![A-Za-z0-9]))++=*$",
     r"(?i)[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}",
     r"^sha(?:256|384|512)-",
     r"(?i)example|placeholder|changeme|redacted",
@@ -55,7 +55,7 @@ class CharacterClass:
 
         def counted(state: Column, symbol: Column, change: int) -> Column:
             old = state["counts"][symbol]
-            counts = F.transform(state["counts"], lambda count, at: F.when(at == symbol, count + change).otherwise(count))
+            counts = F.transform(state["counts"], lambda count, at: F.when(at == symbol, old + change).otherwise(count))
             return state.withField("counts", counts).withField("sum", state["sum"] + terms[old + change] - terms[old])
 
         def slide(symbols: Column) -> Column:
