@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ MAX_HOT_KEYS = 2_000
 # A hot key is cut into slices of at most this share of a partition, so that partitions come out even.
 _SLICE_OF_PARTITION = 1 / 128
 _MIN_SLICE_ROWS = 10
+_PUSHED_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,11 @@ class Lookup:
         """Measure a table that is cheap to read again."""
         return cls(table, table.selectExpr(f"sum({row_bytes(table)})").first()[0] or 0)
 
+    @classmethod
+    def large(cls, table: DataFrame) -> Lookup:
+        """A stored table that grows with the data, and is therefore neither measured nor ever broadcast."""
+        return cls(table, sys.maxsize)
+
     @property
     def is_small(self) -> bool:
         """Whether the table may be sent to every executor."""
@@ -85,6 +92,22 @@ def look_up(
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def rows_with_ids(table: DataFrame, ids: Lookup) -> DataFrame:
+    """The rows of a stored table whose whole-number id is among ``ids``, a lookup of that one column.
+
+    The ids are pushed into the scan as a few ranges. If the table's files are sorted by id, their other parts are
+    skipped, so that a small batch reads little of a large table.
+    """
+    [key] = ids.rows.columns
+    low, high = ids.rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return table.limit(0)
+    stretch = F.shiftright(key, ((high - low) // _PUSHED_RANGES).bit_length())
+    ranges = ids.rows.groupBy(stretch).agg(F.min(key), F.max(key)).collect()
+    nearby = table.where(" OR ".join(f"{key} >= {first} AND {key} <= {last}" for _, first, last in sorted(ranges)))
+    return nearby.join(ids.hinted(), key, "left_semi")
+
+
 def _slices(key: Sequence[str], hot: Mapping[int, int]) -> Column:
     """The number of slices of a row's key. The set test spares ordinary rows the search through the map."""
     if not hot:
