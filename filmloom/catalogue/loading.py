@@ -17,7 +17,7 @@ from filmloom.schema import FILM_FIELDS
 from filmloom.sources.film_files import malformed_records, read_csv_folder
 from filmloom.sources.tables import open_known_table
 from filmloom.sources.versions import VersionedTable
-from filmloom.sources.workspace import stage
+from filmloom.sources.workspace import scratch_tables
 
 # The tables that a load keeps in its output folder.
 MOVIES_TABLE = "movies"
@@ -34,18 +34,20 @@ def load_csv_folder(
 def load_records(parsed: DataFrame, output: str) -> DataFrame:
     """Replace ``output``/movies by the distinct cleaned films, numbered from 1, and return them as stored.
 
-    Malformed records go to ``output``/quarantine with their file.
+    Malformed records go to ``output``/quarantine with their file. The input is read and parsed once for both.
     """
     spark = parsed.sparkSession
     catalogue = Catalogue(spark, f"{output}/{MOVIES_TABLE}")
-    films = clean_parsed_records(_well_formed(parsed)).select(*FILM_FIELDS).distinct()
-    run_together(
-        spark,
-        [
-            lambda: catalogue.replace(number_rows(films, "movie_id")),
-            lambda: VersionedTable(spark, f"{output}/{QUARANTINE_TABLE}").replace(malformed_records(parsed)),
-        ],
-    )
+    with scratch_tables(spark) as stage:
+        records = stage(parsed.withColumn("record", F.when(F.col("problem").isNotNull(), F.col("record"))))
+        films = clean_parsed_records(records.where("problem IS NULL")).select(*FILM_FIELDS).distinct()
+        run_together(
+            spark,
+            [
+                lambda: catalogue.replace(number_rows(films, "movie_id")),
+                lambda: VersionedTable(spark, f"{output}/{QUARANTINE_TABLE}").replace(malformed_records(records)),
+            ],
+        )
     return catalogue.read().select(*MOVIE_COLUMNS)
 
 
@@ -62,8 +64,9 @@ def read_raw_films(
     if file_format != "csv":
         raise ValueError(f"Unknown format {file_format!r}; expected 'parquet' or 'csv'.")
     records = _well_formed(read_csv_folder(spark, path, renames)).select(*FILM_FIELDS).distinct()
-    digests = stage(records.withColumn("_digest", fingerprint(*FILM_FIELDS)))
-    return number_rows(digests, "row_id", order=["_digest"]).drop("_digest")
+    with scratch_tables(spark) as stage:
+        digests = stage(records.withColumn("_digest", fingerprint(*FILM_FIELDS)))
+        return number_rows(digests, "row_id", order=["_digest"]).drop("_digest")
 
 
 def _well_formed(parsed: DataFrame) -> DataFrame:

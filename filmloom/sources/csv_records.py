@@ -11,7 +11,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from filmloom.operators.lookup import Lookup, look_up
-from filmloom.sources.workspace import stage
+from filmloom.sources.workspace import pin
+
+# A quote that is never closed makes one record of all the rest of its file, which may be too much for one value.
+# Malformed records are therefore kept in numbered pieces of this length.
+PIECE_CHARS = 2**20
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -43,20 +47,46 @@ def ends_inside_quotes(text: Column) -> Column:
     return text.rlike(_ENDS_INSIDE_QUOTES)
 
 
+def in_pieces(text: Column, before: Column) -> Column:
+    """Rows of (``piece``, ``text``) for a non-empty stretch of a record that has ``before`` characters before it."""
+
+    def share(piece: Column) -> Column:
+        start = F.greatest(piece * PIECE_CHARS - before, F.lit(0))
+        length = (piece + 1) * PIECE_CHARS - before - start
+        part = F.substring(text, start.cast("int") + 1, length.cast("int"))
+        return F.struct(piece.cast("int").alias("piece"), part.alias("text"))
+
+    first, last = (F.floor(place / PIECE_CHARS) for place in (before, before + F.length(text) - 1))
+    return F.inline(F.transform(F.sequence(first, last), share))
+
+
 def records_from_lines(lines: DataFrame) -> DataFrame:
     """Rebuild the records of files that were read as lines, block by block in many tasks.
 
-    Takes ``file``, ``block``, ``line_no`` (rising within a block) and ``line``; returns ``file``, ``block``,
-    ``line_no`` and ``record``. No window or group is larger than one block or the list of a file's blocks.
+    Takes ``file``, ``file_size``, ``block``, ``line_no`` (rising within a block) and ``line``. Returns ``file``,
+    ``record_no`` from 0, ``record``, and ``piece``, which is null except for a record whose quote is never closed.
+    No window is larger than one block or the list of a file's blocks.
     """
-    pieces = stage(_pieces_within_blocks(lines))
-    is_whole = ~F.col("continued") & ~F.col("unfinished")
-    records = pieces.where(is_whole).unionByName(_join_across_blocks(pieces.where(~is_whole)), allowMissingColumns=True)
-    record = F.regexp_replace("text", r"\r\z", "")
-    return records.select("file", "block", "line_no", record.alias("record")).where(F.col("record") != "")
-
-
-def _pieces_within_blocks(lines: DataFrame) -> DataFrame:
+    parts = pin(_parts_within_blocks(lines))
+    is_whole, place = ~F.col("continued") & ~F.col("unfinished"), ["file", "block", "line_no"]
+    records = parts.where(is_whole).select(*place, F.lit(None).cast("int").alias("piece"), "text")
+    records = records.unionByName(pin(_join_across_blocks(parts.where(~is_whole))))
+    record = F.when(F.col("piece").isNull(), F.regexp_replace("text", r"\r\z", "")).otherwise(F.col("text"))
+    return _numbered(records.select(*place, "piece", record.alias("record")).where(F.col("record") != ""))
+
+
+def _numbered(records: DataFrame) -> DataFrame:
+    """Number records within their blocks, and add those that begin in the file's earlier blocks."""
+    begins = F.count_if(F.zeroifnull("piece") == 0)
+    counts = records.groupBy("file", "block").agg(begins.alias("begun"))
+    earlier = F.sum("begun").over(Window.partitionBy("file").orderBy("block")) - F.col("begun")
+    offsets = Lookup.of(counts.select("file", "block", earlier.alias("earlier")))
+    within = begins.over(Window.partitionBy("file", "block").orderBy("line_no"))
+    placed = look_up(records, offsets, ["file", "block"], "inner", hot={})
+    return placed.select("file", (F.col("earlier") + within - 1).alias("record_no"), "piece", "record")
+
+
+def _parts_within_blocks(lines: DataFrame) -> DataFrame:
     """Join the lines of each record as far as they lie in one block.
 
     A block cannot know whether it starts inside quotes, so both cases are followed through it. Chaining the
@@ -69,43 +99,54 @@ def _pieces_within_blocks(lines: DataFrame) -> DataFrame:
         "open_if_open": ends_inside_quotes(F.concat(F.lit('"'), "line")),
     }
     lines = _chain_effects(lines.withColumns(effects), along_block)
-    blocks = lines.groupBy("file", "block").agg(*[F.max_by(name, "line_no").alias(name) for name in effects])
+    blocks = lines.groupBy("file", "file_size", "block").agg(
+        F.sum(F.octet_length("line") + 1).alias("bytes"), *[F.max_by(name, "line_no").alias(name) for name in effects]
+    )
+    # The line reader hides whether the last line had a line feed, and a byte-order mark of three bytes.
+    unaccounted = F.col("file_size") - F.sum("bytes").over(Window.partitionBy("file"))
     entries = _chain_effects(blocks, along_file).select(
-        "file", "block", F.lag("open_if_closed", default=False).over(along_file).alias("starts_open")
+        "file",
+        "block",
+        F.lag("open_if_closed", default=False).over(along_file).alias("starts_open"),
+        unaccounted.isin(0, 3).alias("final_line_feed"),
     )
     return (
         look_up(lines, Lookup.of(entries), ["file", "block"], "inner", hot={})
         .withColumn("unfinished", F.expr("if(starts_open, open_if_open, open_if_closed)"))
         .withColumn("continued", F.coalesce(F.lag("unfinished").over(along_block), "starts_open"))
-        .withColumn("piece", F.count_if(~F.col("continued")).over(along_block))
-        .groupBy("file", "block", "piece")
+        .withColumn("part", F.count_if(~F.col("continued")).over(along_block))
+        .groupBy("file", "final_line_feed", "block", "part")
         .agg(
             F.min("line_no").alias("line_no"),
             F.bool_and("continued").alias("continued"),
             F.bool_and("unfinished").alias("unfinished"),
-            _joined("line_no", "line"),
+            _joined("line_no", "line", "\n"),
         )
     )
 
 
-def _join_across_blocks(pieces: DataFrame) -> DataFrame:
-    """Put together the records that cross the end of a block.
-
-    A quote that is never closed makes one malformed record of all the rest of its file, which may be too much
-    for one value. Such a record is represented by the piece in which it starts.
-    """
+def _join_across_blocks(parts: DataFrame) -> DataFrame:
+    """Put together the records that cross the end of a block: whole if their quote closes, else piece by piece."""
     place = ["file", "block", "line_no"]
     along_file = Window.partitionBy("file").orderBy("block", "line_no")
+    record = Window.partitionBy("file", "crossing")
+    has_line_feed = F.lead("block").over(along_file).isNotNull() | F.col("final_line_feed")
     members = (
-        pieces.drop("text")
-        .withColumn("record_no", F.count_if(~F.col("continued")).over(along_file))
-        .withColumn("never_closed", F.bool_and("unfinished").over(Window.partitionBy("file", "record_no")))
-        .where("NOT (never_closed AND continued)")
+        parts.withColumn("chars", F.length("text"))
+        .withColumn("ending", F.when(F.col("unfinished") & has_line_feed, "\n").otherwise(""))
+        .withColumn("crossing", F.count_if(~F.col("continued")).over(along_file))
+        .withColumn("never_closed", F.bool_and("unfinished").over(record))
+        .withColumn("before", F.sum(F.col("chars") + 1).over(record.orderBy("block")) - F.col("chars") - 1)
+        .select(*place, "ending", "crossing", "never_closed", "before")
+    )
+    shares = members.join(parts.select(*place, "text"), place).select(
+        *place, "crossing", "never_closed", in_pieces(F.concat("text", "ending"), F.col("before"))
     )
     return (
-        members.join(pieces.select(*place, "text"), place)
-        .groupBy("file", "record_no")
-        .agg(F.min("block").alias("block"), F.min_by("line_no", "block").alias("line_no"), _joined("block", "text"))
+        shares.withColumn("order", F.struct("block", "piece"))
+        .groupBy("file", "crossing", F.when(F.col("never_closed"), F.col("piece")).alias("piece"))
+        .agg(F.min("block").alias("block"), F.min_by("line_no", "block").alias("line_no"), _joined("order", "text", ""))
+        .drop("crossing")
     )
 
 
@@ -125,5 +166,5 @@ def _chain_effects(steps: DataFrame, along: WindowSpec) -> DataFrame:
     )
 
 
-def _joined(order: str, text: str) -> Column:
-    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], "\n").alias("text")
+def _joined(order: str, text: str, separator: str) -> Column:
+    return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], separator).alias("text")

@@ -2,12 +2,13 @@
 
 Both readers return *parsed records*: the file's key, ``record_no``, the ``record`` as written, its
 ``problem`` (null, 'too_many_fields' or 'unclosed_quote'), ``has_certificate`` (whether the file has that
-column) and the fifteen film fields as text, which are null for a record with a problem.
+column) and the fifteen film fields as text, which are null for a record with a problem. ``piece`` is 0, except
+in the further rows that hold the rest of a very long unclosed quote in a file that was read in blocks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,14 @@ from filmloom.functions.text import trimmed
 from filmloom.operators.lookup import Lookup, look_up
 from filmloom.operators.reshape import computed_once
 from filmloom.schema import FILM_FIELDS
-from filmloom.sources.csv_records import ends_inside_quotes, records_from_lines, split_fields, split_records, unquoted
+from filmloom.sources.csv_records import (
+    ends_inside_quotes,
+    in_pieces,
+    records_from_lines,
+    split_fields,
+    split_records,
+    unquoted,
+)
 
 # Field values that spreadsheet and data-frame exports write for "no value".
 MISSING_MARKERS = (
@@ -49,44 +57,45 @@ INDEX_COLUMNS = ("", "id", "unnamed: 0")
 WHOLE_FILE_BYTES = 32 * 2**20
 
 
-def parse_files(
-    files: DataFrame,
-    key: str = "file_id",
-    renames: Mapping[str, str] | None = None,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
-    """Parse a table or stream with one whole file per row in ``content``.
+def parse_files(files: DataFrame, key: str = "file_id", renames: Mapping[str, str] | None = None) -> DataFrame:
+    """Parse a table or stream with one whole file per row in ``content``, in one scan and without a shuffle.
 
-    ``renames`` maps other header names to film fields. Files are parsed where they are read, except that the
-    records of one above ``whole_file_bytes`` are first dealt out to many tasks.
+    ``renames`` maps other header names to film fields.
     """
-    is_large = F.octet_length("content") > whole_file_bytes
-    ordinary, large = (_numbered_records(files.where(side), key, renames) for side in (~is_large, is_large))
-    return _parse_records(ordinary.unionByName(large.repartition(key, "record_no")), key)
+    body = F.slice("records", 2, F.size("records"))
+    records = (
+        _split_files(files, key, renames)
+        .select(key, *_layout(F.col("header")), "records")
+        .select(key, "width", "positions", F.posexplode(body).alias("record_no", "record"))
+        .withColumns({"record_no": F.col("record_no").cast("long") + 1, "piece": F.lit(None).cast("int")})
+    )
+    return _parse_records(records, key)
 
 
 def read_csv_folder(
     spark: SparkSession,
-    path: str,
+    path: str | Sequence[str],
     renames: Mapping[str, str] | None = None,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """Parse the UTF-8 CSV files at ``path``, keyed by ``file``.
+    """Parse the UTF-8 CSV files at one or several paths, keyed by ``file``.
 
-    A file above ``whole_file_bytes`` is read block by block in many tasks; its records are not numbered.
+    A file above ``whole_file_bytes`` is read block by block in many tasks, with the same result.
     """
+    paths = list(map(str, path)) if isinstance(path, (list, tuple)) else str(path)
     try:
-        whole = spark.read.text(str(path), wholetext=True, recursiveFileLookup=True)
-        by_line = spark.read.text(str(path), lineSep="\n", recursiveFileLookup=True)
+        whole = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
+        by_line = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
     except AnalysisException as error:
         raise TableError(f"Cannot read CSV files at {path}: {error}") from error
     file, is_large = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size") > whole_file_bytes
     files = whole.where(~is_large).select(file, F.col("value").alias("content"))
-    parsed = _parse_records(_numbered_records(files, "file", renames), "file")
+    parsed = parse_files(files, "file", renames)
     if by_line.where(is_large).isEmpty():
         return parsed
     lines = by_line.where(is_large).select(
         file,
+        "_metadata.file_size",
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
@@ -96,13 +105,19 @@ def read_csv_folder(
 
 def film_text(parsed: DataFrame) -> DataFrame:
     """Each record's file, whether it is ``malformed``, and its fifteen fields as text."""
-    return parsed.select(parsed.columns[0], F.col("problem").isNotNull().alias("malformed"), *FILM_FIELDS)
+    records = parsed.where("piece = 0")
+    return records.select(parsed.columns[0], F.col("problem").isNotNull().alias("malformed"), *FILM_FIELDS)
 
 
 def malformed_records(parsed: DataFrame) -> DataFrame:
-    """The records that cannot be loaded, as written, with their file and what is wrong with them."""
-    checked = computed_once(parsed.select(parsed.columns[0], "record_no", "problem", "record"))
-    return checked.where(F.col("problem").isNotNull())
+    """The records that cannot be loaded, as written, with their file, their number and what is wrong with them.
+
+    One of over a million characters takes several rows, numbered by ``piece`` from 0.
+    """
+    about = [parsed.columns[0], "record_no", "problem"]
+    checked = computed_once(parsed.select(*about, F.col("piece").alias("first_piece"), "record"))
+    pieces = checked.where(F.col("problem").isNotNull()).select("*", in_pieces(F.col("record"), F.lit(0)))
+    return pieces.selectExpr(*about, "first_piece + piece AS piece", "text AS record")
 
 
 def audit_headers(files: DataFrame, key: str = "file_id", renames: Mapping[str, str] | None = None) -> DataFrame:
@@ -124,26 +139,10 @@ def _split_files(files: DataFrame, key: str, renames: Mapping[str, str] | None)
     return split.withColumn("header", _header_names(F.coalesce(F.get("records", 0), F.lit("")), renames))
 
 
-def _numbered_records(files: DataFrame, key: str, renames: Mapping[str, str] | None) -> DataFrame:
-    """One row per record after the header, with its file's layout."""
-    body = F.slice("records", 2, F.size("records"))
-    return (
-        _split_files(files, key, renames)
-        .select(key, *_layout(F.col("header")), "records")
-        .select(key, "width", "positions", F.posexplode(body).alias("record_no", "record"))
-        .withColumn("record_no", F.col("record_no") + 1)
-    )
-
-
 def _parse_large_files(records: DataFrame, renames: Mapping[str, str] | None) -> DataFrame:
-    place = F.struct("block", "line_no")
-    layouts = (
-        records.groupBy("file")
-        .agg(F.min(place).alias("header_place"), F.min_by("record", place).alias("header"))
-        .select("file", "header_place", *_layout(_header_names(F.col("header"), renames)))
-    )
-    body = look_up(records, Lookup.of(layouts), ["file"], "inner").where(place != F.col("header_place"))
-    return _parse_records(body.withColumn("record_no", F.lit(None).cast("int")), "file")
+    headers = records.where("record_no = 0 AND piece IS NULL")
+    layouts = Lookup.of(headers.select("file", *_layout(_header_names(F.col("record"), renames))))
+    return _parse_records(look_up(records.where("record_no > 0"), layouts, ["file"], "inner"), "file")
 
 
 def _header_names(record: Column, renames: Mapping[str, str] | None) -> Column:
@@ -168,13 +167,15 @@ def _problem(fields: Column, width: Column) -> Column:
 def _parse_records(records: DataFrame, key: str) -> DataFrame:
     picked = F.transform(F.transform("positions", lambda position: F.get("fields", position)), unquoted)
     values = F.transform(picked, lambda text: F.when(~text.isin(*MISSING_MARKERS), text))
+    problem = _problem(F.col("fields"), F.col("width"))
     return (
         records.withColumn("fields", split_fields(F.col("record")))
-        .withColumn("problem", _problem(F.col("fields"), F.col("width")))
+        .withColumn("problem", F.when(F.col("piece").isNull(), problem).otherwise("unclosed_quote"))
         .withColumn("values", F.when(F.col("problem").isNull(), values))
         .select(
             key,
             "record_no",
+            F.zeroifnull("piece").alias("piece"),
             "record",
             "problem",
             (F.get("positions", FILM_FIELDS.index("certificate")) >= 0).alias("has_certificate"),

@@ -10,7 +10,15 @@ import pytest
 
 from filmloom.plans import catalogue
 from filmloom.schema import FILM_FIELDS
-from filmloom.sources.film_files import INDEX_COLUMNS, MISSING_MARKERS, film_text, parse_files, read_csv_folder
+from filmloom.sources import csv_records
+from filmloom.sources.film_files import (
+    INDEX_COLUMNS,
+    MISSING_MARKERS,
+    film_text,
+    malformed_records,
+    parse_files,
+    read_csv_folder,
+)
 from filmloom.sources.tables import table_path
 from tests import made_up
 from tests.support import assert_same_rows, records
@@ -70,14 +78,14 @@ def test_reading_and_auditing_deliveries(request, spark, tables):
 
 def test_malformed_records_are_kept_as_written(spark, odd_dir):
     found = sorted(map(tuple, catalogue.malformed_film_records(spark, odd_dir).where("file_id < 3").collect()))
-    too_long = [(1, number, "too_many_fields", "1,2,3,4") for number in (3, 4)]
-    assert found == [*too_long, (2, 2, "unclosed_quote", '6,"cut off, here')]
+    too_long = [(1, number, "too_many_fields", 0, "1,2,3,4") for number in (3, 4)]
+    assert found == [*too_long, (2, 2, "unclosed_quote", 0, '6,"cut off, here')]
 
 
 def test_random_text_is_cut_like_the_csv_module_cuts_it(spark):
     draw = random.Random(3)
     files = [{"file_id": key, "content": random_file(draw, draw.randrange(40))} for key in range(600)]
-    parsed = parse_files(made_up.frame(spark, "film_files", files), whole_file_bytes=60)
+    parsed = parse_files(made_up.frame(spark, "film_files", files))
     assert_same_rows(film_text(parsed), expected_records(files))
 
 
@@ -88,10 +96,12 @@ def test_long_fields_are_read_whole(spark):
     assert film["overview"] == overview
 
 
-def test_large_files_are_read_in_blocks(spark, tmp_path):
+def test_large_files_are_read_in_blocks_with_the_same_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "PIECE_CHARS", 333)
     draw = random.Random(5)
     over_many_blocks = 'Overview,Genre\r\n"' + "line\r\n" * 400 + '",War\r\nlast,"never closed\n' + "more\n" * 200
-    contents = [random_file(draw, 2500), BYTE_ORDER_MARK + over_many_blocks, *filter(None, made_up.CSV_FILES)]
+    contents = [BYTE_ORDER_MARK + over_many_blocks, over_many_blocks + "\r\n\né", *filter(None, made_up.CSV_FILES)]
+    contents += [random_file(draw, pieces) for pieces in (2500, *range(100, 900, 40))]
     for number, content in enumerate(contents):
         (tmp_path / f"{number}.csv").write_bytes(content.encode())
     session = spark.newSession()
@@ -99,6 +109,10 @@ def test_large_files_are_read_in_blocks(spark, tmp_path):
     parsed = read_csv_folder(session, tmp_path, whole_file_bytes=80)
     expected = [film for content in contents for film in read_plainly(content)[1]]
     assert_same_rows(film_text(parsed).drop("file"), expected)
+    quarantined = records(malformed_records(parsed))
+    assert_same_rows(quarantined, malformed_records(read_csv_folder(session, tmp_path)))
+    pieces = sorted((row["piece"], row["record"]) for row in quarantined if row["file"].endswith("/0.csv"))
+    assert "".join(text for _, text in pieces) == 'last,"never closed\n' + "more\n" * 200 and len(pieces) == 4
 
 
 def test_other_header_names(spark):

@@ -4,13 +4,13 @@ import re
 
 import pytest
 
+from filmloom.operators.lookup import Lookup, rows_with_ids
 from filmloom.plans.index import find_plan
-from filmloom.sources.film_files import WHOLE_FILE_BYTES
 from tests.support import physical_plan
 
 # For each plan, the most shuffles that it may take and the columns that it may read.
 SHAPES = {
-    "read_film_files": (1, "file_id content"),
+    "read_film_files": (0, "file_id content"),
     "file_header_audit": (0, "file_id content"),
     "revenue_bands": (0, "movie_id released_year genre rating gross"),
     "overview_keywords": (0, "movie_id overview"),
@@ -42,9 +42,17 @@ def test_shuffles_and_columns(plan_of, name):
     assert not re.search("Cartesian|NestedLoop|EvalPython", plan)
 
 
-def test_only_oversized_files_are_shuffled(plan_of):
-    ordinary, shuffled = plan_of("read_film_files").split("Exchange ")
-    assert f"<= {WHOLE_FILE_BYTES}" in ordinary and f"> {WHOLE_FILE_BYTES}" in shuffled
+@pytest.mark.parametrize("name", ["read_film_files", "malformed_film_records"])
+def test_files_are_scanned_once(plan_of, name):
+    assert plan_of(name).count("FileScan") == 1
+
+
+def test_a_batch_pushes_its_ids_into_the_scan(spark, tmp_path):
+    spark.range(-1000, 1000).write.parquet(str(tmp_path / "table"))
+    ids = Lookup.of(spark.range(-1000, 2000).where("id IN (-900, -898, 700, 1500)"))
+    found = rows_with_ids(spark.read.parquet(str(tmp_path / "table")), ids)
+    assert sorted(row.id for row in found.collect()) == [-900, -898, 700]
+    assert "And(GreaterThanOrEqual(id,-900),LessThanOrEqual(id,-898))" in physical_plan(found)
 
 
 def test_thresholds_reach_the_scan(plan_of):
