@@ -15,7 +15,7 @@ from filmloom.operators.ranking import number_rows
 from filmloom.schema import DOUBLE, FILM_TYPES, LONG, TABLE_SCHEMAS, struct_of
 from filmloom.sources.tables import conform, open_known_table
 from filmloom.sources.versions import VersionedTable
-from filmloom.sources.workspace import stage
+from filmloom.sources.workspace import pin
 
 MOVIE_COLUMNS = TABLE_SCHEMAS["movies"].names
 _CATALOGUE_SCHEMA = struct_of({"movie_id": LONG, **FILM_TYPES, **REVISION_TYPES})
@@ -41,7 +41,7 @@ class Catalogue:
 
         Only the catalogue's digests are shuffled, and for a small batch only those that occur in it.
         """
-        batch = stage(films.withColumn("digest", film_fingerprint()))
+        batch = pin(films.withColumn("digest", film_fingerprint()))
         wanted, known = Lookup.of_stored(batch.select("digest")), self._in_force().select("digest")
         if wanted.is_small:
             known = F.broadcast(known.join(wanted.hinted(), "digest", "left_semi").distinct())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmloom.operators.lookup import Lookup
+from filmloom.operators.lookup import Lookup, rows_with_ids
 from filmloom.schema import LONG, TIME
 from filmloom.sources.workspace import pin
 
@@ -27,11 +27,10 @@ def latest_per_film(versions: DataFrame) -> DataFrame:
 def superseding(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Those ``candidates`` (one per film) that are newer than all ``stored`` versions of their film.
 
-    The struct ``replaced`` holds the stored row that each one supersedes, null for a new film. Unless the
-    candidates are very many, ``stored`` is only scanned, not shuffled.
+    The struct ``replaced`` holds the stored row that each one supersedes, null for a new film. Only those parts
+    of ``stored`` are read that can hold the candidates' ids.
     """
     candidates = pin(candidates)
-    ids = Lookup.of_stored(candidates.select("movie_id"))
-    in_force = latest_per_film(stored.join(ids.hinted(), "movie_id", "left_semi"))
+    in_force = latest_per_film(rows_with_ids(stored, Lookup.of_stored(candidates.select("movie_id"))))
     replaced = in_force.select("movie_id", F.struct(*stored.columns).alias("replaced"))
     return candidates.join(replaced, "movie_id", "left").where(revision() > revision("replaced."))

@@ -55,6 +55,5 @@ OPTIONS: dict[str, dict] = {
     "narrow_trials": _count("trials of the search's second phase"),
     "rounds_scale": {"type": float, "help": "factor on the numbers of trees searched (default: %(default)s)"},
     "interval": {"help": "keep running with this trigger, such as '30 seconds'; by default stop when caught up"},
-    "salts": _count("state partitions that share one request's reports; keep it the same when resuming"),
     "files_per_batch": _count("most files in one batch"),
 }

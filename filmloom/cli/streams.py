@@ -9,7 +9,7 @@ from filmloom.catalogue.store import read_catalogue
 from filmloom.cli.batch import Pairs
 from filmloom.models.rating_model import load_models
 from filmloom.streaming.catalogue import start_keyword_counting, start_loading, start_updating
-from filmloom.streaming.feedback import SALTS, start_error_tracking, start_labelling
+from filmloom.streaming.feedback import start_error_tracking, start_labelling
 from filmloom.streaming.revenue import start_revenue_tracking
 from filmloom.streaming.runner import StreamOptions, read_csv_feed, read_feed
 from filmloom.streaming.serving import start_form_checking, start_request_counting, start_scoring
@@ -26,8 +26,8 @@ def stream_load(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Add the new films in arriving CSV files to OUTPUT/movies."""
-    files = read_csv_feed(spark, csv, files_per_batch)
-    start_loading(files, output, StreamOptions(interval), "file", dict(rename)).awaitTermination()
+    files, large_files = read_csv_feed(spark, csv, files_per_batch)
+    start_loading(files, output, StreamOptions(interval), "file", dict(rename), large_files).awaitTermination()
 
 
 def stream_upsert(
@@ -104,11 +104,10 @@ def stream_labels(
     output: str,
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    salts: int = SALTS,
 ) -> None:
     """Match arriving rating reports with their requests."""
     feeds = _requests_and_reports(spark, requests, reports, files_per_batch)
-    start_labelling(*feeds, output, StreamOptions(interval), salts).awaitTermination()
+    start_labelling(*feeds, output, StreamOptions(interval)).awaitTermination()
 
 
 def stream_errors(
@@ -119,11 +118,10 @@ def stream_errors(
     output: str,
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    salts: int = SALTS,
 ) -> None:
     """Keep each model's daily errors against reported ratings current in OUTPUT/errors."""
     feeds, loaded = _requests_and_reports(spark, requests, reports, files_per_batch), load_models(spark, dict(models))
-    start_error_tracking(*feeds, loaded, output, StreamOptions(interval), salts).awaitTermination()
+    start_error_tracking(*feeds, loaded, output, StreamOptions(interval)).awaitTermination()
 
 
 def _requests_and_reports(spark: SparkSession, requests: str, reports: str, files: int) -> tuple[DataFrame, DataFrame]:

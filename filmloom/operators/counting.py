@@ -12,7 +12,7 @@ from filmloom.operators.lookup import Lookup, hot_keys, look_up
 from filmloom.operators.reshape import melt
 from filmloom.operators.sizing import row_bytes
 from filmloom.sources.tables import literal_table
-from filmloom.sources.workspace import pin, stage
+from filmloom.sources.workspace import pin
 
 
 def cross_count(frame: DataFrame, labels: Mapping[str, Sequence[str]], name: str) -> DataFrame:
@@ -56,7 +56,7 @@ def encode(frame: DataFrame, codes: Lookup, targets: Mapping[str, str]) -> DataF
     shuffled; each text column is then dropped once it has been looked up, so rows get narrower with every join.
     """
     if not codes.is_small:
-        frame = stage(frame)
+        frame = pin(frame)
         used = Lookup.of_stored(melt(frame, list(targets), "field_name", "subject"))
         if used.is_small:
             codes = Lookup.of(codes.rows.join(used.hinted(), ["field_name", "subject"], "left_semi"))

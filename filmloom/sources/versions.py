@@ -112,6 +112,12 @@ class VersionedTable(VersionedFolder):
         """Add ``rows`` to the table and return them as read back."""
         return self._write(rows, False, tag)
 
+    def append_batch(self, rows: DataFrame, tag: str) -> None:
+        """Add a stream's batch, and fold the versions into one when that is due."""
+        self.append(rows, tag)
+        if self.is_fragmented():
+            self.replace(self.read())
+
     def read(self, versions: Sequence[Version] | None = None) -> DataFrame:
         """The rows of the given versions; by default, of those in force."""
         versions = self.current() if versions is None else versions

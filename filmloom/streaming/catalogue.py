@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,9 @@ from filmloom.concurrency import run_together
 from filmloom.functions.text import fingerprint
 from filmloom.operators.repeats import once_per_key
 from filmloom.schema import FILM_FIELDS
-from filmloom.sources.film_files import malformed_records, parse_files
+from filmloom.sources.film_files import malformed_records, parse_files, read_csv_folder
 from filmloom.sources.versions import VersionedTable
+from filmloom.sources.workspace import pin
 from filmloom.streaming.runner import StreamOptions, same_stream, start_stream
 from filmloom.streaming.totals import RunningTotals
 
@@ -29,11 +31,13 @@ def start_loading(
     options: StreamOptions = StreamOptions(),
     key: str = "file_id",
     renames: Mapping[str, str] | None = None,
+    large_files: DataFrame | None = None,
 ) -> StreamingQuery:
     """Add each distinct film in the arriving CSV ``files`` to ``output``/movies, and quarantine malformed records.
 
     The stream remembers a digest of every film that it has seen. Only if other jobs have written to the
-    catalogue as well does a batch have to be checked against the stored digests.
+    catalogue as well does a batch have to be checked against the stored digests. ``large_files`` gives the ``path``
+    of files to be read in blocks instead; they count as another job's.
     """
     spark = files.sparkSession
     catalogue = Catalogue(spark, f"{output}/{MOVIES_TABLE}")
@@ -46,16 +50,23 @@ def start_loading(
         }
     )
 
+    arrivals = once_per_key(records, "digest")
+    if large_files is not None:
+        arrivals = arrivals.unionByName(large_files, allowMissingColumns=True)
+
+    def store(cleaned: DataFrame, films: DataFrame, tag: str) -> None:
+        faulty = malformed_records(cleaned)
+        run_together(spark, [lambda: quarantine.append_batch(faulty, tag), lambda: _add_films(catalogue, films, tag)])
+
     def handle(batch: DataFrame, tag: str) -> None:
-        run_together(
-            spark,
-            [
-                lambda: quarantine.append(malformed_records(batch), tag),
-                lambda: _add_films(catalogue, batch.where(is_film).select(*FILM_FIELDS), tag),
-            ],
-        )
-
-    return start_stream(once_per_key(records, "digest"), "loading", output, handle, options)
+        store(batch, batch.where(is_film & F.col("record_no").isNotNull()).select(*FILM_FIELDS), tag)
+        # At most one path per file of the batch, with the characters escaped that a reader takes for wildcards.
+        rows = [] if large_files is None else batch.select("path").dropna().collect()
+        if paths := [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in rows]:
+            cleaned = pin(clean_parsed_records(read_csv_folder(spark, paths, renames)))
+            store(cleaned, cleaned.where(is_film).select(*FILM_FIELDS).distinct(), f"blocks{tag}")
+
+    return start_stream(arrivals, "loading", output, handle, options)
 
 
 def _add_films(catalogue: Catalogue, films: DataFrame, tag: str) -> None:

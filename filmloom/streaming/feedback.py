@@ -2,54 +2,83 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filmloom.functions.numbers import finite
 from filmloom.models.rating_model import RatingModel
+from filmloom.operators.lookup import Lookup, look_up, rows_with_ids
 from filmloom.operators.repeats import once_per_key
 from filmloom.scoring.answers import predict_as_asked
 from filmloom.scoring.requests import requested_films
 from filmloom.sources.versions import VersionedTable
+from filmloom.sources.workspace import pin
 from filmloom.streaming.runner import StreamOptions, start_stream
 from filmloom.streaming.totals import RunningTotals
 
 ERRORS_TABLE = "errors"
 REPORT_WINDOW_HOURS = 168
-SALTS = 4
+_REPORT_FIELDS = ("report_id", "reported_at", "rating")
 
 
-def match_reports(
-    requests: DataFrame, reports: DataFrame, window_hours: int = REPORT_WINDOW_HOURS, salts: int = SALTS
-) -> DataFrame:
-    """Join distinct ``requests`` with each distinct, finite rating reported within ``window_hours`` of them.
+class ReportMatcher:
+    """Matches each finite rating with its request if it was reported within a week, whichever arrives first.
 
-    Works on tables and streams; either side may arrive first. One request may draw a large share of all
-    reports, so its reports are dealt to ``salts`` state partitions, each of which keeps a copy of the request.
+    Every request is stored once, sorted by id, and only reports whose request is still unknown are kept
+    ``pending``. A batch looks up just its own ids in the two tables, and a request that draws a large share of the
+    reports is spread in proportion. No match is ever given up for being late.
     """
-    ratings = once_per_key(reports.where(finite("rating").isNotNull()), "report_id")
-    salted = ratings.withColumn("salt", F.pmod(F.hash("report_id"), F.lit(salts)))
-    copies = requests.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    delay = F.col("reported_at") - F.col("sent_at")
-    return (
-        salted.join(copies, ["request_id", "salt"])
-        .where(delay.between(F.make_dt_interval(), F.make_dt_interval(hours=F.lit(window_hours))))
-        .withColumn("delay_seconds", delay.cast("long"))
-        .drop("salt")
-    )
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.requests = VersionedTable(spark, f"{output}/_matching/requests")
+        self.pending = VersionedTable(spark, f"{output}/_matching/pending")
+
+    @staticmethod
+    def arrivals(requests: DataFrame, reports: DataFrame) -> DataFrame:
+        """One stream of the already distinct ``requests`` and of each usable report, once."""
+        ratings = once_per_key(reports.where(finite("rating").isNotNull()), "report_id")
+        return requests.unionByName(ratings, allowMissingColumns=True)
+
+    def match(self, batch: DataFrame, tag: str, deliver: Callable[[DataFrame, str], None]) -> None:
+        """Call ``deliver`` with the matches that a batch of arrivals completes; they are the same if it runs again."""
+        arrived = batch.where("report_id IS NULL").drop(*_REPORT_FIELDS)
+        arrived = self.requests.append(arrived.sortWithinPartitions("request_id"), tag)
+        reports = batch.where("report_id IS NOT NULL").select("request_id", *_REPORT_FIELDS)
+        candidates = reports
+        if self.pending.exists():
+            awaited = rows_with_ids(self.pending.read(), Lookup.of_stored(arrived.select("request_id")))
+            candidates = pin(reports.unionByName(awaited))
+        known = Lookup.of(rows_with_ids(self.requests.read(), Lookup.of(candidates.select("request_id").distinct())))
+
+        delay = F.col("reported_at") - F.col("sent_at")
+        in_time = delay.between(F.make_dt_interval(), F.make_dt_interval(hours=F.lit(REPORT_WINDOW_HOURS)))
+        matches = look_up(candidates, known, ["request_id"], "inner").where(in_time)
+        deliver(matches.withColumn("delay_seconds", delay.cast("long")), tag)
+        self.pending.append(look_up(reports, known, ["request_id"], "left_anti"), tag)
+        self._compact()
+
+    def _compact(self) -> None:
+        """A request arrives only once, so a pending report that it has met can stay until now without harm."""
+        if self.requests.is_fragmented():
+            ids = self.requests.replace(self.requests.read().orderBy("request_id")).select("request_id")
+            waiting = look_up(self.pending.read(), Lookup.of_stored(ids), ["request_id"], "left_anti")
+            self.pending.replace(waiting.orderBy("request_id", "report_id"))
 
 
 def start_labelling(
-    requests: DataFrame, reports: DataFrame, output: str, options: StreamOptions = StreamOptions(), salts: int = SALTS
+    requests: DataFrame, reports: DataFrame, output: str, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Append every report that matches a request to the table ``output``, once."""
-    labels = VersionedTable(requests.sparkSession, output)
-    matches = match_reports(once_per_key(requests.drop("payload"), "request_id"), reports, salts=salts)
-    columns = ["report_id", "request_id", "model_name", "rating", "delay_seconds"]
-    return start_stream(matches.select(*columns), "labels", output, labels.append, options)
+    labels, matcher = VersionedTable(requests.sparkSession, output), ReportMatcher(requests.sparkSession, output)
+
+    def deliver(matches: DataFrame, tag: str) -> None:
+        labels.append_batch(matches.select("report_id", "request_id", "model_name", "rating", "delay_seconds"), tag)
+
+    arrivals = matcher.arrivals(once_per_key(requests.drop("payload"), "request_id"), reports)
+    return start_stream(arrivals, "labels", output, lambda batch, tag: matcher.match(batch, tag, deliver), options)
 
 
 def start_error_tracking(
@@ -58,7 +87,6 @@ def start_error_tracking(
     models: Mapping[str, RatingModel],
     output: str,
     options: StreamOptions = StreamOptions(),
-    salts: int = SALTS,
 ) -> StreamingQuery:
     """Keep each model's bias, MAE and RMSE per day of request in ``output``/errors.
 
@@ -66,14 +94,14 @@ def start_error_tracking(
     """
     spark = requests.sparkSession
     totals = RunningTotals(spark, f"{output}/totals", ["request_day", "model_name"])
-    errors = VersionedTable(spark, f"{output}/{ERRORS_TABLE}")
+    errors, matcher = VersionedTable(spark, f"{output}/{ERRORS_TABLE}"), ReportMatcher(spark, output)
 
-    def handle(batch: DataFrame, tag: str) -> None:
-        totals.add(_error_amounts(predict_as_asked(batch, models, keep=["sent_at", "rating"])), tag)
+    def deliver(matches: DataFrame, tag: str) -> None:
+        totals.add(_error_amounts(predict_as_asked(matches, models, keep=["sent_at", "rating"])), tag)
         errors.replace(_mean_errors(totals.read()), tag)
 
-    served = requested_films(requests.where(F.col("model_name").isin(*models)))
-    return start_stream(match_reports(served, reports, salts=salts), "errors", output, handle, options)
+    arrivals = matcher.arrivals(requested_films(requests.where(F.col("model_name").isin(*models))), reports)
+    return start_stream(arrivals, "errors", output, lambda batch, tag: matcher.match(batch, tag, deliver), options)
 
 
 def _error_amounts(scored: DataFrame) -> DataFrame:

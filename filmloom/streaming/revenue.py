@@ -31,8 +31,8 @@ def start_revenue_tracking(
 ) -> StreamingQuery:
     """Keep the films, total and mean gross per decade in ``output``/summary, starting from ``movies``.
 
-    A narrow ledger records each film's year and gross. A batch adds the versions that it puts in force to the
-    totals and takes out those that they replace.
+    A narrow ledger records each film's year and gross, sorted by id so that a batch reads only the parts around its
+    own films. A batch adds the versions that it puts in force to the totals and takes out those that they replace.
     """
     ledger, totals = open_ledger(movies, output)
     summary = VersionedTable(updates.sparkSession, f"{output}/{SUMMARY_TABLE}")
@@ -41,10 +41,10 @@ def start_revenue_tracking(
 
     def handle(batch: DataFrame, tag: str) -> None:
         entries = superseding(latest_per_film(batch), ledger.read().drop("replaced"))
-        totals.add(_amounts(ledger.append(entries, tag)), tag)
+        totals.add(_amounts(ledger.append(entries.sortWithinPartitions("movie_id"), tag)), tag)
         summary.replace(_summarise(totals.read()), tag)
         if ledger.is_fragmented():
-            ledger.replace(latest_per_film(ledger.read()))
+            ledger.replace(latest_per_film(ledger.read()).orderBy("movie_id"))
 
     versions = clean_fields(updates.withColumnRenamed("update_id", "last_update_id"), ["released_year", "gross"])
     return start_stream(versions.select(*_ENTRY_TYPES), "revenue", output, handle, options)
@@ -55,7 +55,8 @@ def open_ledger(movies: DataFrame, output: str) -> tuple[VersionedTable, Running
     ledger = VersionedTable(movies.sparkSession, f"{output}/ledger")
     totals = RunningTotals(movies.sparkSession, f"{output}/totals", ["decade", "exponent"])
     if not totals.table.exists():
-        totals.add(_amounts(ledger.replace(conform(movies, _LEDGER_SCHEMA), _OPENING)), _OPENING)
+        entries = ledger.replace(conform(movies, _LEDGER_SCHEMA).orderBy("movie_id"), _OPENING)
+        totals.add(_amounts(entries), _OPENING)
     return ledger, totals
 
 

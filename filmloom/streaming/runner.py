@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filmloom.schema import TABLE_SCHEMAS
 from filmloom.sources.files import Location
+from filmloom.sources.film_files import WHOLE_FILE_BYTES
 
 # State without a watermark only grows, so it is kept on disk and checkpointed by its changes.
 _STATE_SETTINGS = {
@@ -25,6 +26,7 @@ _STATE_SETTINGS = {
 }
 # Keeps a small batch from being written as one tiny file per state partition.
 _MIN_TASK_ROWS = 5_000
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _STARTING = threading.Lock()
 
 
@@ -45,10 +47,14 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return spark.readStream.schema(TABLE_SCHEMAS[table]).options(**_batch_size(files_per_batch)).parquet(str(folder))
 
 
-def read_csv_feed(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the CSV files that arrive in ``folder`` as rows of ``file`` and ``content``."""
-    files = spark.readStream.options(**_batch_size(files_per_batch)).text(str(folder), wholetext=True)
-    return files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("content"))
+def read_csv_feed(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """Stream the CSV files that arrive in ``folder``: ``file`` and ``content``, or only the ``path`` of large ones."""
+    reader = spark.readStream.schema(_BINARY_FILE_SCHEMA).format("binaryFile")
+    files, is_large = reader.load(str(folder), **_batch_size(files_per_batch)), F.col("length") > whole_file_bytes
+    whole = files.where(~is_large).selectExpr("_metadata.file_path AS file", "string(content) AS content")
+    return whole, files.where(is_large).select("path")
 
 
 def start_stream(

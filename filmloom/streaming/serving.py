@@ -33,7 +33,7 @@ def start_scoring(
     answers = VersionedTable(requests.sparkSession, output)
 
     def handle(batch: DataFrame, tag: str) -> None:
-        answers.append(answer(batch, "request_id", models), tag)
+        answers.append_batch(answer(batch, "request_id", models), tag)
 
     return start_stream(parse_requests(requests.drop("sent_at"), MODEL_FIELDS), "scoring", output, handle, options)
 
@@ -74,8 +74,8 @@ def start_form_checking(entries: DataFrame, output: str, options: StreamOptions
         run_together(
             spark,
             [
-                lambda: valid.append(batch.where(~is_rejected).drop("broken_rules"), tag),
-                lambda: rejected.append(batch.where(is_rejected), tag),
+                lambda: valid.append_batch(batch.where(~is_rejected).drop("broken_rules"), tag),
+                lambda: rejected.append_batch(batch.where(is_rejected), tag),
                 lambda: totals.add(amounts, tag),
             ],
         )

@@ -1,12 +1,17 @@
-"""The Spark session and the data folders that the tests share."""
+"""The Spark session, data folders and stream disturbances that the tests share."""
 
+import itertools
 import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from filmloom.operators.lookup import BROADCAST_SETTING
 from filmloom.session import build_session
+from filmloom.sources.files import Location
+from filmloom.sources.versions import VersionedTable
+from filmloom.streaming import totals
 from tests import made_up
 
 TEST_SETTINGS = {
@@ -40,6 +45,8 @@ def shuffling_spark(spark):
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -51,3 +58,38 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def with_stops(monkeypatch):
+    """Run a stream that dies just after its second write counts, and just before its third would."""
+
+    def run(start):
+        create, writes = Location.create, itertools.count(1)
+
+        def unreliable(location, text=""):
+            number = next(writes) if location.name == "_COMPLETE" else 0
+            if number != 3:
+                create(location, text)
+            if number in (2, 3):
+                raise OSError("stopped by the test")
+
+        monkeypatch.setattr(Location, "create", unreliable)
+        for stops in range(3):
+            try:
+                start().awaitTermination()
+            except StreamingQueryException as error:
+                assert "stopped by the test" in str(error)
+            else:
+                assert stops > 0
+                return
+        pytest.fail("the stream did not recover")
+
+    return run
+
+
+@pytest.fixture
+def eager_compaction(monkeypatch):
+    """Treat tables as large, and rewrite them after every addition."""
+    monkeypatch.setattr(VersionedTable, "is_fragmented", lambda table: len(table.current()) == 2)
+    monkeypatch.setattr(totals, "MAX_REWRITE_BYTES", 0)

@@ -1,63 +1,24 @@
 """Streams that are stopped in the middle of a batch and resumed leave the same tables as an undisturbed run."""
 
-import itertools
 from collections import Counter
 from datetime import timedelta
 
 import pyarrow.parquet as pq
-import pytest
-from pyspark.errors import StreamingQueryException
 
 from filmloom.catalogue.loading import load_csv_folder
 from filmloom.catalogue.store import read_catalogue
 from filmloom.plans import scoring_sql, streams, streams_sql
 from filmloom.plans.catalogue import load_catalogue
 from filmloom.plans.inputs import copy_catalogue, read_stop_words
-from filmloom.sources.files import Location
 from filmloom.sources.tables import open_table, read_table, table_path
 from filmloom.sources.versions import VersionedTable
-from filmloom.streaming import catalogue, feedback, revenue, serving, totals
+from filmloom.streaming import catalogue, feedback, revenue, serving
 from filmloom.streaming.replay import Replay
 from filmloom.streaming.runner import StreamOptions, read_csv_feed, read_feed
 from tests import made_up
 from tests.support import assert_same_rows, by_key, records, run_sql
 
 
-@pytest.fixture
-def with_stops(monkeypatch):
-    """Run a stream that dies just after its second write counts, and just before its third would."""
-
-    def run(start):
-        create, writes = Location.create, itertools.count(1)
-
-        def unreliable(location, text=""):
-            number = next(writes) if location.name == "_COMPLETE" else 0
-            if number != 3:
-                create(location, text)
-            if number in (2, 3):
-                raise OSError("stopped by the test")
-
-        monkeypatch.setattr(Location, "create", unreliable)
-        for stops in range(3):
-            try:
-                start().awaitTermination()
-            except StreamingQueryException as error:
-                assert "stopped by the test" in str(error)
-            else:
-                assert stops > 0
-                return
-        pytest.fail("the stream did not recover")
-
-    return run
-
-
-@pytest.fixture
-def eager_compaction(monkeypatch):
-    """Treat tables as large, and rewrite them after every addition."""
-    monkeypatch.setattr(VersionedTable, "is_fragmented", lambda table: len(table.current()) == 2)
-    monkeypatch.setattr(totals, "MAX_REWRITE_BYTES", 0)
-
-
 def test_loading(spark, odd_dir, with_stops):
     replay = Replay.of(spark, odd_dir, "film_files")
     with_stops(lambda: catalogue.start_loading(*replay.feeds, replay.output, replay.options))
@@ -80,12 +41,25 @@ def test_loading_continues_a_catalogue_that_a_batch_job_made(spark, tmp_path):
     load_csv_folder(spark, folder, output)
     for number, titles in enumerate(["Ember\nTide", "Ember\nAsh"], 2):
         (folder / f"{number}.csv").write_text(f"Series_Title\n{titles}\n")
-        files = read_csv_feed(spark, folder)
+        files, _ = read_csv_feed(spark, folder)
         catalogue.start_loading(files, output, StreamOptions(state_partitions=1), "file").awaitTermination()
     stored = read_catalogue(spark, output / "movies").select("movie_id", "series_title")
     assert sorted(map(tuple, stored.collect())) == [(1, "Tide"), (2, "Ember"), (3, "Ash")]
 
 
+def test_large_arriving_files_are_read_in_blocks(spark, tmp_path, with_stops):
+    folder, output = tmp_path / "csv", tmp_path / "store"
+    folder.mkdir()
+    (folder / "small.csv").write_text("Series_Title\nTide\n")
+    (folder / "large [1].csv").write_text("Series_Title\n" + "Tide\nEmber\n" * 20 + "too,many\n")
+    files, large_files = read_csv_feed(spark, folder, whole_file_bytes=50)
+    options = StreamOptions(state_partitions=1)
+    with_stops(lambda: catalogue.start_loading(files, output, options, "file", large_files=large_files))
+    stored = read_catalogue(spark, output / "movies").select("movie_id", "series_title")
+    assert sorted(map(tuple, stored.collect())) == [(1, "Tide"), (2, "Ember")]
+    assert open_table(spark, output / "quarantine").select("record_no", "record").collect() == [(41, "too,many")]
+
+
 def test_updating(spark, odd_dir, with_stops, eager_compaction):
     replay, stored = Replay.of(spark, odd_dir, "film_updates"), copy_catalogue(spark, odd_dir)
     with_stops(lambda: catalogue.start_updating(*replay.feeds, stored.table.path, replay.options))
@@ -141,10 +115,15 @@ def test_form_checking(spark, odd_dir, with_stops):
     assert_same_rows(violations, run_sql(odd_dir, streams_sql.STREAM_FORM_VIOLATIONS))
 
 
-def test_labelling(spark, odd_dir, with_stops):
+def test_labelling(spark, odd_dir, with_stops, eager_compaction):
     replay = Replay.of(spark, odd_dir, "score_requests", "rating_reports")
     with_stops(lambda: feedback.start_labelling(*replay.feeds, replay.output, replay.options))
     assert_same_rows(open_table(spark, replay.output), run_sql(odd_dir, streams_sql.STREAM_LABEL_REQUESTS))
+    matcher = feedback.ReportMatcher(spark, replay.output)
+    requests = set(by_key(matcher.requests.read(), "request_id"))
+    assert requests == set(run_sql(odd_dir, "FROM score_requests")["request_id"].to_pylist())
+    assert requests.isdisjoint(report["request_id"] for report in records(matcher.pending.read()))
+    assert len(VersionedTable(spark, replay.output).current()) == 1
 
 
 def test_copies_are_thinned_out_before_they_reach_the_state(spark, tmp_path):
