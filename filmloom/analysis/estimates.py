@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,12 +18,16 @@ from filmloom.schema import CATEGORY_FIELDS, CREDIT_FIELDS, NUMERIC_FIELDS
 from filmloom.sources.tables import literal_table
 from filmloom.sources.workspace import pin
 
+log = logging.getLogger(__name__)
+
 # A quantile estimate misses by at most one in this many ranks.
 QUANTILE_ACCURACY = 4_000
 # 2**14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_PRECISION = 14
 # Fills a frequent-items table of 2**15 slots, whose counts are off by at most 3.5 / 2**15 = 0.011% of the rows.
 TRACKED_ITEMS = 24_000
+# Spark tracks no more than this.
+MAX_TRACKED_ITEMS = 1_000_000
 
 
 def column_percentiles(
@@ -79,6 +85,7 @@ def frequent_keywords(occurrences: DataFrame, k: int = 20) -> DataFrame:
     found = pin(_heavy_hitters(occurrences, "keyword", k))
     listed, covered, total = found.agg(F.count("keyword"), F.sum("estimate"), F.max("present")).first()
     if listed < k and (covered or 0) < total:
+        log.warning("Only %d of %d keywords stand out in the sketch; counting the whole vocabulary exactly", listed, k)
         found = occurrences.groupBy("keyword").agg(F.count("*").alias("estimate"))
     ranked = top(found.where(F.col("keyword").isNotNull()), k, [F.desc("estimate"), "keyword"])
     return ranked.select("keyword", "place", "estimate")
@@ -87,17 +94,21 @@ def frequent_keywords(occurrences: DataFrame, k: int = 20) -> DataFrame:
 def prolific_people(movies: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Every name that fills ``min_share`` of a credit column, and perhaps some that come close.
 
-    The cut lies a quarter below ``min_share``, which leaves room for the sketch's error on both sides.
+    The cut lies a quarter below ``min_share``, and the sketch is sized so that its error stays within that quarter.
     """
-    cut = 0.75 * min_share
+    cut, tracked = 0.75 * min_share, max(TRACKED_ITEMS, math.ceil(3.5 / (0.25 * min_share)))
+    if tracked > MAX_TRACKED_ITEMS:
+        raise ValueError(f"A share of {min_share} is too small for a sketch; count the names exactly instead.")
     credits = melt(movies, CREDIT_FIELDS, "field_name", "person").where(F.col("person").isNotNull())
-    found = _heavy_hitters(credits, "person", min(TRACKED_ITEMS, round(2 / cut)), ["field_name"])
+    found = _heavy_hitters(credits, "person", math.ceil(2 / cut), ["field_name"], tracked)
     prolific = found.where(F.col("estimate") >= cut * F.col("present"))
     return prolific.select("field_name", "person", "present", "estimate")
 
 
-def _heavy_hitters(frame: DataFrame, column: str, k: int, by: Sequence[str] = ()) -> DataFrame:
+def _heavy_hitters(
+    frame: DataFrame, column: str, k: int, by: Sequence[str] = (), tracked: int = TRACKED_ITEMS
+) -> DataFrame:
     """Up to ``k`` frequent values per group with their ``estimate``, and the group's rows as ``present``."""
-    items = F.expr(f"approx_top_k({column}, {k}, {TRACKED_ITEMS})")
+    items = F.expr(f"approx_top_k({column}, {k}, {tracked})")
     sketches = for_sketching(frame).groupBy(*by).agg(F.count("*").alias("present"), items.alias("items"))
     return sketches.select(*by, "present", F.inline_outer("items").alias(column, "estimate"))
