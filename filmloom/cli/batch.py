@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 from collections.abc import Sequence
 
@@ -11,11 +12,12 @@ from filmloom.analysis.report import write_report
 from filmloom.catalogue.cleaning import distinct_films
 from filmloom.catalogue.loading import load_csv_folder, read_raw_films
 from filmloom.catalogue.store import Catalogue, read_catalogue
+from filmloom.errors import FilmloomError
 from filmloom.features.engineering import AS_OF_YEAR, feature_table
 from filmloom.features.splits import TrainingSet
 from filmloom.models import evaluation, explanation, feedback, validation
-from filmloom.models.rating_model import RatingModel, load_models
-from filmloom.models.registry import Recipe, list_models, train_models
+from filmloom.models.rating_model import RatingModel, load_models, promote_candidate
+from filmloom.models.registry import Recipe, describe_models, train_models
 from filmloom.models.search import SearchSettings, search, trial_log
 from filmloom.models.settings import BOOSTED, FOREST, BoostingSettings, ForestSettings
 from filmloom.plans.index import find_plan
@@ -92,21 +94,23 @@ def train(
     budget = SearchSettings(broad_trials, narrow_trials, rounds_scale)
     recipe = Recipe(ForestSettings(trees, depth), BoostingSettings(rounds), budget, as_of_year)
     train_models(_training_set(spark, raw, raw_format, rename), dict(models), recipe)
-    return list_models(spark, dict(models))
+    return describe_models(spark, dict(models))
 
 
 def tune(
     spark: SparkSession,
     raw: str,
+    output: str,
     raw_format: str = "parquet",
     rename: Pairs = (),
     broad_trials: int = SearchSettings.broad_trials,
     narrow_trials: int = SearchSettings.narrow_trials,
     rounds_scale: float = SearchSettings.rounds_scale,
 ) -> DataFrame:
-    """Search boosting settings in two phases and list the trials, without saving a model."""
+    """Search boosting settings in two phases and write every trial, without saving a model."""
     budget = SearchSettings(broad_trials, narrow_trials, rounds_scale)
-    return trial_log(spark, search(_training_set(spark, raw, raw_format, rename), budget))
+    trials = search(_training_set(spark, raw, raw_format, rename), budget)
+    return VersionedTable(spark, output).replace(trial_log(spark, trials))
 
 
 def cross_validate(
@@ -123,14 +127,15 @@ def cross_validate(
 def evaluate(
     spark: SparkSession, raw: str, models: Pairs, raw_format: str = "parquet", rename: Pairs = ()
 ) -> DataFrame:
-    """Compare saved models by their hold-out errors and most important features."""
+    """Compare saved models by hold-out errors and top features, on the raw records that they were trained from."""
     loaded = load_models(spark, dict(models))
-    return evaluation.compare_models(_training_set(spark, raw, raw_format, rename).test, loaded)
+    test = evaluation.unseen_films(_training_set(spark, raw, raw_format, rename), loaded.values())
+    return evaluation.compare_models(test, loaded)
 
 
 def describe(spark: SparkSession, models: Pairs) -> DataFrame:
-    """Show which models are available and how they were made."""
-    return list_models(spark, dict(models))
+    """Show the available models with their stored hold-out errors, top features and settings."""
+    return describe_models(spark, dict(models))
 
 
 def experiment(
@@ -138,15 +143,17 @@ def experiment(
     raw: str,
     requests: str,
     reports: str,
+    output: str,
     raw_format: str = "parquet",
     rename: Pairs = (),
     trees: int = ForestSettings.trees,
     rounds: int = BoostingSettings.rounds,
 ) -> DataFrame:
-    """Fit a forest and boosted trees without saving them, and show their errors on films with reported ratings."""
+    """Fit a forest and boosted trees without saving them, and write their errors on films with reported ratings."""
     learners = {FOREST: ForestSettings(trees), BOOSTED: BoostingSettings(rounds)}
     training = _training_set(spark, raw, raw_format, rename)
-    return feedback.run_experiment(training, _known_films(spark, requests, reports), learners)
+    errors = feedback.run_experiment(training, _known_films(spark, requests, reports), learners)
+    return VersionedTable(spark, output).replace(errors)
 
 
 def retrain(
@@ -155,20 +162,25 @@ def retrain(
     requests: str,
     reports: str,
     model: str,
-    output: str,
     raw_format: str = "parquet",
     rename: Pairs = (),
 ) -> DataFrame:
-    """Refit a model with the reported films added, save it as a new version in OUTPUT, and compare the two."""
-    current = RatingModel.load(spark, model)
+    """Refit a model with the reported films added, save it as a candidate in its folder, and compare the two."""
     training, known = _training_set(spark, raw, raw_format, rename), _known_films(spark, requests, reports)
-    retrained = feedback.retrain(training, known, current.card.settings, current.card.as_of_year)
-    return feedback.compare_versions(training.test, current, retrained.save(output))
+    return feedback.retrain(training, known, model)
+
+
+def promote(spark: SparkSession, model: str) -> None:
+    """Serve the newest retrained candidate of a model from now on."""
+    print(promote_candidate(spark, model).path)
 
 
 def predict(spark: SparkSession, model: str, film: str) -> None:
-    """Print the predicted rating and verdict of one film."""
-    print(json.dumps(answers.answer_one(RatingModel.load(spark, model), film).asDict()))
+    """Print the predicted rating and verdict of one film, or fail with the reason why there is none."""
+    answer = answers.answer_one(RatingModel.load(spark, model), film)
+    if answer.prediction is None:
+        raise FilmloomError(answer.message)
+    print(json.dumps(answer.asDict()))
 
 
 def score_requests(spark: SparkSession, requests: str, models: Pairs, output: str) -> DataFrame:
@@ -195,9 +207,21 @@ def explain(spark: SparkSession, catalogue: str, model: str, output: str) -> Non
     VersionedTable(spark, output).replace(effects)
 
 
-def run(spark: SparkSession, plan: str, data: str, output: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession,
+    plan: str,
+    data: str,
+    output: str | None = None,
+    trees: int = ForestSettings.trees,
+    rounds: int = BoostingSettings.rounds,
+    broad_trials: int = SearchSettings.broad_trials,
+    narrow_trials: int = SearchSettings.narrow_trials,
+    rounds_scale: float = SearchSettings.rounds_scale,
+) -> DataFrame:
     """Run a ready-made plan over a data folder, and write its result if OUTPUT is given."""
-    result = find_plan(plan)(spark, data)
+    function, budget = find_plan(plan), SearchSettings(broad_trials, narrow_trials, rounds_scale)
+    sizes = {"recipe": Recipe(ForestSettings(trees), BoostingSettings(rounds), budget)}
+    result = function(spark, data, **(sizes if "recipe" in inspect.signature(function).parameters else {}))
     return VersionedTable(spark, output).replace(result) if output else result
 
 
@@ -225,6 +249,7 @@ COMMANDS = (
     describe,
     experiment,
     retrain,
+    promote,
     predict,
     score_requests,
     score_forms,

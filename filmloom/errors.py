@@ -15,3 +15,7 @@ class ModelNotFoundError(FilmloomError, FileNotFoundError):
 
 class NoTrainingFilmsError(FilmloomError):
     """Too few films are left to fit or to judge a model."""
+
+
+class ChangedInputError(FilmloomError):
+    """The raw records are not those that a model was trained from."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -63,6 +64,12 @@ class TrainingSet:
         """The number of train films."""
         return sum(self.fold_sizes)
 
+    @cached_property
+    def digest(self) -> str:
+        """Equal for training sets with the same films in the same folds, in whatever order."""
+        total = F.sum(F.xxhash64(F.to_json(F.struct(*sorted(self.films.columns)))).cast("decimal(38,0)"))
+        return f"{int(self.films.agg(total).first()[0] or 0) % 2**64:016x}"
+
     def holdout_table(self) -> DataFrame:
         """Each film's subset, with the sizes of both subsets."""
         sizes = {"train_films": self.train_size, "test_films": self.test_size}

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from filmloom.errors import ChangedInputError
+from filmloom.features.splits import TrainingSet
 from filmloom.functions.aggregates import bias, mae, regression_metrics, rmse
 from filmloom.functions.bands import VERDICTS, decade, verdict
 from filmloom.functions.numbers import finite
 from filmloom.functions.text import main_genre
+from filmloom.models.card import HoldoutFigures
 from filmloom.models.rating_model import RatingModel, predict
 from filmloom.operators.counting import cross_count
 from filmloom.operators.lookup import Lookup, look_up
@@ -48,6 +52,23 @@ def compare_models(test: DataFrame, models: Mapping[str, RatingModel], top_featu
     return holdout_metrics(test, models).join(lists, "model_name")
 
 
+def with_holdout_figures(model: RatingModel, training: TrainingSet) -> RatingModel:
+    """The model with a card that names the training set and says how the model does on its test films."""
+    figures = HoldoutFigures(**compare_models(training.test, {"model": model}).drop("model_name").first().asDict())
+    return replace(model, card=replace(model.card, input_digest=training.digest, holdout=figures))
+
+
+def unseen_films(training: TrainingSet, models: Iterable[RatingModel]) -> DataFrame:
+    """The test films, after making sure that these are the ones held out when the saved ``models`` were trained."""
+    for model in models:
+        if model.card.input_digest != training.digest:
+            raise ChangedInputError(
+                f"The raw records are not those that {model.path} was trained from, so their test films may be among "
+                "its train films. Give the original records, or train the model again."
+            )
+    return training.test
+
+
 def segment_errors(movies: DataFrame, model: RatingModel) -> DataFrame:
     """A model's errors on the rated catalogue films per main genre and decade; null is a segment of its own."""
     rating, prediction = F.col("rating"), F.col("prediction")

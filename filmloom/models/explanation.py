@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from filmloom.features.engineering import SCALAR_FEATURES, feature_vectors
 from filmloom.models import shapley
 from filmloom.models.rating_model import ENSEMBLE_FOLDER, RatingModel
-from filmloom.models.shapley import Condition, Leaf, contributions
+from filmloom.models.shapley import Condition, Leaf, contributions, prepare
 from filmloom.schema import DOUBLE, struct_of
 
 # Sends the helper along with the tasks, so executors need not have this package installed.
@@ -33,12 +33,14 @@ def explain(films: DataFrame, model: RatingModel, key: str = "movie_id") -> Data
     feature with the largest effect in either direction.
     """
     leaves = model_leaves(model)
+    tables = films.sparkSession.sparkContext.broadcast(prepare(leaves))
     effects = [f"{name}_effect" for name in EXPLAINED_FEATURES]
 
     def explain_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             features = np.array([column.to_numpy() for column in batch.columns[2:]], dtype=np.float64)
-            yield pa.record_batch([*batch.columns[:2], *contributions(leaves, features)], [key, "prediction", *effects])
+            columns = [*batch.columns[:2], *contributions(tables.value, features)]
+            yield pa.record_batch(columns, [key, "prediction", *effects])
 
     scored = model.ensemble.transform(feature_vectors(films, model.statistics, [key], model.card.as_of_year))
     inputs = scored.select(key, "prediction", *SCALAR_FEATURES, "genre_slot").fillna(-1, ["genre_slot"])
@@ -68,7 +70,7 @@ def model_leaves(model: RatingModel) -> list[Leaf]:
             share = tightened.share * child.impurityStats[0] / node.impurityStats[0]
             yield from descend(tree, weight, child, {**conditions, position: replace(tightened, share=share)})
 
-    weights = model.card.settings.tree_weights(model.ensemble)
+    weights = model.ensemble.treeWeights
     return [leaf for tree, weight in enumerate(weights) for leaf in descend(tree, weight, nodes[tree, 0], {})]
 
 

@@ -10,10 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.concurrency import run_together
-from filmloom.features.engineering import AS_OF_YEAR
+from filmloom.features.engineering import AS_OF_YEAR, SCALAR_FEATURES
 from filmloom.features.splits import TrainingSet
 from filmloom.functions.numbers import finite
-from filmloom.models.evaluation import compare_models, holdout_metrics, predictions_by_model
+from filmloom.models.evaluation import (
+    compare_models,
+    holdout_metrics,
+    predictions_by_model,
+    unseen_films,
+    with_holdout_figures,
+)
 from filmloom.models.rating_model import RatingModel
 from filmloom.models.settings import Settings
 from filmloom.models.training import DesignMatrix
@@ -38,7 +44,8 @@ def run_experiment(
     design = DesignMatrix.of(training.train, as_of_year)
     fitted = run_together(known.sparkSession, [partial(design.fit, settings) for settings in learners.values()])
     models = dict(zip(learners, fitted, strict=True))
-    log.info("%d films, %d features", training.train_size + training.test_size, fitted[0].ensemble.numFeatures)
+    features = len(SCALAR_FEATURES) + design.statistics.genre_slots
+    log.info("%d films, %d features", training.train_size + training.test_size, features)
     for row in compare_models(training.test, models).collect():
         log.info("%s on the hold-out: RMSE %s, MAE %s, R2 %s", row.model_name, row.rmse, row.mae, row.r2)
         log.info("%s relies most on %s", row.model_name, dict(zip(row.top_features, row.top_importances, strict=True)))
@@ -47,12 +54,20 @@ def run_experiment(
     return scored.select("request_id", "model_name", "true_rating", "prediction", error)
 
 
-def retrain(training: TrainingSet, known: DataFrame, settings: Settings, as_of_year: int = AS_OF_YEAR) -> RatingModel:
-    """Fit statistics and trees on the train films and all ``known`` ones, whatever fields those lack."""
+def retrain(training: TrainingSet, known: DataFrame, folder: str) -> DataFrame:
+    """Refit the model served from ``folder``, save the result there as a candidate, and compare the two.
+
+    Statistics and trees are fitted on the train films and all ``known`` ones, whatever fields those lack.
+    """
+    current = RatingModel.load(known.sparkSession, folder)
+    test = unseen_films(training, [current])
     learned = training.train.select(F.lit(False).alias("reported"), "row_id", "rating", *MODEL_FIELDS)
     reported = known.select(F.lit(True), "request_id", "true_rating", *MODEL_FIELDS).toDF(*learned.columns)
     films = learned.unionByName(stage(reported.fillna(UNKNOWN, list(CATEGORY_FIELDS))))
-    return DesignMatrix.of(films, as_of_year, key=("reported", "row_id")).fit(settings)
+    model = DesignMatrix.of(films, current.card.as_of_year, key=("reported", "row_id")).fit(current.card.settings)
+    retrained = with_holdout_figures(model, training).save(folder, serve=False)
+    log.info("Saved the retrained model in %s; %s is served until it is promoted", retrained.path, current.path)
+    return compare_versions(test, current, retrained)
 
 
 def compare_versions(test: DataFrame, current: RatingModel, retrained: RatingModel) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,43 +15,20 @@ from filmloom.concurrency import run_together
 from filmloom.errors import ModelNotFoundError
 from filmloom.features.engineering import SCALAR_FEATURES, feature_vectors, genre_feature_names
 from filmloom.features.statistics import STATISTICS_SCHEMA, FeatureStatistics
-from filmloom.models.settings import SETTINGS_BY_LEARNER, Settings
-from filmloom.sources.files import Location
+from filmloom.models.card import ModelCard
 from filmloom.sources.tables import literal_table
-from filmloom.sources.versions import VersionedFolder
+from filmloom.sources.versions import Version, VersionedFolder
 
-# The parts of a saved model.
-CARD_FILE = "card.json"
+# The parts of a saved model, besides its card.
 STATISTICS_FOLDER = "statistics"
 ENSEMBLE_FOLDER = "ensemble"
 
 
-@dataclass(frozen=True)
-class ModelCard:
-    """How a model was made. ``cv_rmse`` is known only for a model whose settings were searched for."""
-
-    settings: Settings
-    as_of_year: int
-    fit_films: int
-    cv_rmse: float | None = None
-
-    def to_json(self) -> str:
-        """The card as it is saved."""
-        return json.dumps({"learner": self.settings.learner, **asdict(self)}, indent=2)
-
-    @classmethod
-    def from_json(cls, text: str) -> ModelCard:
-        """Read what :meth:`to_json` wrote."""
-        fields = json.loads(text)
-        settings = SETTINGS_BY_LEARNER[fields.pop("learner")](**fields.pop("settings"))
-        return cls(settings, **fields)
-
-
 @dataclass(frozen=True)
 class RatingModel:
     """A tree ensemble with its feature statistics and card. ``path`` is set once it has been loaded."""
 
-    ensemble: RandomForestRegressionModel | GBTRegressionModel
+    ensemble: GBTRegressionModel
     statistics: FeatureStatistics
     card: ModelCard
     path: str | None = None
@@ -62,11 +38,19 @@ class RatingModel:
         """The session that the model was fitted or loaded in."""
         return self.statistics.table.sparkSession
 
-    def save(self, folder: str) -> RatingModel:
-        """Save the model as the next version in ``folder``, keeping earlier ones, and return it as reloaded."""
+    @property
+    def trees(self) -> int:
+        """The number of trees grown, which leaves out the leaf for the mean."""
+        return self.ensemble.getNumTrees - 1
+
+    def save(self, folder: str, serve: bool = True) -> RatingModel:
+        """Save the model as the next version in ``folder``, keeping earlier ones, and return it as reloaded.
+
+        Without ``serve`` it is a candidate: :meth:`load` goes on giving the version before until it is promoted.
+        """
         spark = self.spark
-        with VersionedFolder(spark, folder).new_version() as version:
-            Location(spark, f"{version.path}/{CARD_FILE}").create(self.card.to_json())
+        with VersionedFolder(spark, folder).new_version(full=serve) as version:
+            self.card.write(spark, version.path)
             run_together(
                 spark,
                 [
@@ -78,21 +62,18 @@ class RatingModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RatingModel:
-        """Load the newest complete version in ``folder``."""
-        versions = VersionedFolder(spark, folder)
-        if not versions.exists():
-            raise ModelNotFoundError(f"No saved model in {folder}; train one first.")
-        return cls.load_version(spark, versions.latest().path)
+        """Load the version in ``folder`` that is being served."""
+        return cls.load_version(spark, served_version(spark, folder).path)
 
     @classmethod
     def load_version(cls, spark: SparkSession, path: str) -> RatingModel:
         """Load one particular version."""
-        card = ModelCard.from_json(Location(spark, f"{path}/{CARD_FILE}").read_text())
+        card = ModelCard.read(spark, path)
         table = spark.read.schema(STATISTICS_SCHEMA).parquet(f"{path}/{STATISTICS_FOLDER}")
         ensemble, statistics = run_together(
             spark,
             [
-                lambda: card.settings.model_type.read().session(spark).load(f"{path}/{ENSEMBLE_FOLDER}"),
+                lambda: GBTRegressionModel.read().session(spark).load(f"{path}/{ENSEMBLE_FOLDER}"),
                 lambda: FeatureStatistics.from_table(table),
             ],
         )
@@ -100,9 +81,10 @@ class RatingModel:
 
     def importances(self) -> DataFrame:
         """Every ``feature_name`` with its ``importance``, its share of the gain of all splits."""
-        spark, shares, first_slot = self.spark, self.ensemble.featureImportances, len(SCALAR_FEATURES)
-        scalars = [(name, shares[index]) for index, name in enumerate(SCALAR_FEATURES)]
-        used = [(index - first_slot, shares[index]) for index in shares.indices.tolist() if index >= first_slot]
+        spark, vector, first_slot = self.spark, self.ensemble.featureImportances, len(SCALAR_FEATURES)
+        shares = dict(zip(vector.indices.tolist(), vector.values.tolist(), strict=True))
+        scalars = [(name, shares.get(index, 0.0)) for index, name in enumerate(SCALAR_FEATURES)]
+        used = [(index - first_slot, share) for index, share in shares.items() if index >= first_slot]
         genres = genre_feature_names(self.statistics).join(
             literal_table(spark, used, "genre_slot int, importance double"), "genre_slot", "left"
         )
@@ -110,6 +92,22 @@ class RatingModel:
         return named.unionByName(genres.drop("genre_slot").fillna(0.0))
 
 
+def served_version(spark: SparkSession, folder: str) -> Version:
+    """The last version in ``folder`` that was saved to be served."""
+    versions = VersionedFolder(spark, folder).current()
+    if not versions:
+        raise ModelNotFoundError(f"No saved model in {folder}; train one first.")
+    return versions[0]
+
+
+def promote_candidate(spark: SparkSession, folder: str) -> RatingModel:
+    """Serve the newest candidate in ``folder`` from now on, by saving it again as the next version."""
+    candidates = VersionedFolder(spark, folder).current()[1:]
+    if not candidates:
+        raise ModelNotFoundError(f"No candidate is waiting in {folder}; retrain the model first.")
+    return RatingModel.load_version(spark, candidates[-1].path).save(folder)
+
+
 def load_models(spark: SparkSession, folders: Mapping[str, str]) -> dict[str, RatingModel]:
     """Load each named model from its folder."""
     models = run_together(spark, [partial(RatingModel.load, spark, folder) for folder in folders.values()])

@@ -1,28 +1,34 @@
-"""The training job: fit the served models from raw records and save each in its folder."""
+"""The training job, which fits the served models and saves each in its folder, and the list of saved models."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.concurrency import run_together
-from filmloom.errors import FilmloomError
+from filmloom.errors import FilmloomError, ModelNotFoundError
 from filmloom.features.engineering import AS_OF_YEAR
 from filmloom.features.splits import TrainingSet
-from filmloom.models.rating_model import CARD_FILE, ModelCard, RatingModel
+from filmloom.models.card import ModelCard
+from filmloom.models.evaluation import with_holdout_figures
+from filmloom.models.rating_model import RatingModel, served_version
 from filmloom.models.search import SearchSettings, best_trial, search
 from filmloom.models.settings import BOOSTED, FOREST, MODEL_NAMES, TUNED, BoostingSettings, ForestSettings
 from filmloom.models.training import DesignMatrix
-from filmloom.sources.files import Location
 from filmloom.sources.tables import literal_table
 from filmloom.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
+_DESCRIPTION_SCHEMA = (
+    "model_name string, train_films bigint, test_films bigint, rmse double, mae double, r2 double, "
+    "top_features array<string>, top_importances array<double>, version int, as_of_year int, settings string"
+)
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -37,19 +43,19 @@ class Recipe:
 def train_models(
     training: TrainingSet, folders: Mapping[str, str], recipe: Recipe = Recipe()
 ) -> dict[str, RatingModel]:
-    """Fit the named models on the train films, save each in its folder, and return them as reloaded."""
+    """Fit the named models on the train films, save each with its hold-out figures, and return them as reloaded."""
     unknown = sorted(set(folders) - set(MODEL_NAMES))
     if unknown:
         raise FilmloomError(f"Unknown models {unknown}; expected some of {list(MODEL_NAMES)}.")
+    chosen = {FOREST: (recipe.forest, None), BOOSTED: (recipe.boosted, None)}
+    if TUNED in folders:
+        # The search comes first, so that its folds can be released before the whole design is built.
+        winner = best_trial(search(training, recipe.search, recipe.as_of_year), phase=2)
+        chosen[TUNED] = (winner.settings, winner.cv_rmse)
     design = DesignMatrix.of(training.train, recipe.as_of_year)
 
     def train(name: str) -> RatingModel:
-        if name == TUNED:
-            winner = best_trial(search(training, recipe.search, recipe.as_of_year), phase=2)
-            model = design.fit(winner.settings, winner.cv_rmse)
-        else:
-            model = design.fit({FOREST: recipe.forest, BOOSTED: recipe.boosted}[name])
-        saved = model.save(folders[name])
+        saved = with_holdout_figures(design.fit(*chosen[name]), training).save(folders[name])
         log.info("Saved %s, fitted on %d films, in %s", name, saved.card.fit_films, saved.path)
         return saved
 
@@ -57,16 +63,18 @@ def train_models(
     return dict(zip(folders, models, strict=True))
 
 
-def list_models(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """Which of the named models are available, and how each was made. No trees are loaded."""
+def describe_models(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """The hold-out errors, top features and settings of each served model, from its card alone.
+
+    A folder without a model is left out.
+    """
     rows = []
     for name, folder in folders.items():
-        versions = VersionedFolder(spark, folder)
-        if versions.exists():
-            version = versions.latest()
-            card = ModelCard.from_json(Location(spark, f"{version.path}/{CARD_FILE}").read_text())
-            rows.append((name, True, version.number, card.fit_films, card.as_of_year, str(card.settings)))
-        else:
-            rows.append((name, False, None, None, None, None))
-    schema = "model_name string, available boolean, version int, fit_films bigint, as_of_year int, settings string"
-    return literal_table(spark, rows, schema)
+        if VersionedFolder(spark, folder).exists():
+            version = served_version(spark, folder)
+            card = ModelCard.read(spark, version.path)
+            figures = astuple(card.holdout) if card.holdout else [None] * 6
+            rows.append((name, card.fit_films, *figures, version.number, card.as_of_year, str(card.settings)))
+    if not rows:
+        raise ModelNotFoundError(f"No saved model in {', '.join(map(str, folders.values()))}; train one first.")
+    return literal_table(spark, rows, _DESCRIPTION_SCHEMA)

@@ -141,14 +141,15 @@ def _draw(space: dict[str, Range], trials: int, draws: random.Random) -> list[Bo
 def _run_phase(
     phase: int, candidates: list[BoostingSettings], folds: list[DesignMatrix], wave_size: int
 ) -> list[Trial]:
-    """Judge candidates in waves. One that trails the finished trials' median on the first fold stops there."""
+    """Judge candidates in waves. After any fold, one whose errors so far trail the finished trials' median stops."""
     finished: dict[BoostingSettings, list[float]] = _fold_errors(candidates[:wave_size], folds)
     for start in range(wave_size, len(candidates), wave_size):
-        bar = median(errors[0] for errors in finished.values())
-        opening = _fold_errors(candidates[start : start + wave_size], folds[:1])
-        promising = [settings for settings, [error] in opening.items() if error <= bar]
-        for settings, rest in _fold_errors(promising, folds[1:]).items():
-            finished[settings] = opening[settings] + rest
+        running = _fold_errors(candidates[start : start + wave_size], folds[:1])
+        for done, fold in enumerate(folds[1:], 1):
+            bar = median(sum(errors[:done]) for errors in finished.values())
+            promising = [settings for settings, errors in running.items() if sum(errors) <= bar]
+            running = {settings: running[settings] + more for settings, more in _fold_errors(promising, [fold]).items()}
+        finished |= running
     trials = [
         Trial(phase, number, settings, fmean(finished[settings]) if settings in finished else None)
         for number, settings in enumerate(candidates, 1)

@@ -1,25 +1,18 @@
-"""The settings of the two learners, and how they map to Spark ML."""
+"""The settings of the two learners."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
-
 from filmloom.features.splits import SEED
 
 FOREST, BOOSTED, TUNED = MODEL_NAMES = ("forest", "boosted", "tuned")
 
-# Candidate thresholds per numeric feature.
-_BINS = 64
-# Spark samples each row on its own, so a tree could draw none of fewer films, and would then predict 0.
-_MIN_FILMS_TO_SAMPLE = 20
-
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """A random forest with squared error in which every feature is eligible at each split."""
+    """A random forest with squared error: a bootstrap sample per tree, and every feature eligible at each split."""
 
     trees: int = 300
     depth: int = 10
@@ -27,33 +20,14 @@ class ForestSettings:
     seed: int = SEED
 
     learner: ClassVar[str] = "random_forest"
-    model_type: ClassVar[type] = RandomForestRegressionModel
-
-    def estimator(self, films: int) -> RandomForestRegressor:
-        """The Spark ML estimator for fitting this many ``films``."""
-        return RandomForestRegressor(
-            labelCol="rating",
-            numTrees=self.trees,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_leaf,
-            bootstrap=films >= _MIN_FILMS_TO_SAMPLE,
-            featureSubsetStrategy="all",
-            maxBins=_BINS,
-            seed=self.seed,
-        )
-
-    @staticmethod
-    def tree_weights(ensemble: RandomForestRegressionModel) -> list[float]:
-        """What each tree counts for in a prediction: a forest averages them."""
-        return [1 / ensemble.getNumTrees] * ensemble.getNumTrees
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Gradient-boosted trees with squared error.
+    """Gradient-boosted trees with squared error, starting from the mean.
 
-    Spark's learner has no leaf penalties, draws ``feature_share`` per split rather than per tree, and starts
-    from a full first tree rather than from the mean.
+    Each round draws ``row_share`` of the films. Spark's tree learner has no leaf penalties, and draws
+    ``feature_share`` per split rather than per tree.
     """
 
     rounds: int = 600
@@ -65,28 +39,6 @@ class BoostingSettings:
     seed: int = SEED
 
     learner: ClassVar[str] = "gradient_boosting"
-    model_type: ClassVar[type] = GBTRegressionModel
-
-    def estimator(self, films: int) -> GBTRegressor:
-        """The Spark ML estimator for fitting this many ``films``."""
-        return GBTRegressor(
-            labelCol="rating",
-            lossType="squared",
-            maxIter=self.rounds,
-            # Spark fits each tree to twice the residual, so half the step corrects ``learning_rate`` of it.
-            stepSize=self.learning_rate / 2,
-            maxDepth=self.depth,
-            minInstancesPerNode=self.min_leaf,
-            subsamplingRate=self.row_share if films >= _MIN_FILMS_TO_SAMPLE else 1.0,
-            featureSubsetStrategy="all" if self.feature_share >= 1 else str(self.feature_share),
-            maxBins=_BINS,
-            seed=self.seed,
-        )
-
-    @staticmethod
-    def tree_weights(ensemble: GBTRegressionModel) -> list[float]:
-        """What each tree counts for in a prediction."""
-        return ensemble.treeWeights
 
 
 Settings = ForestSettings | BoostingSettings

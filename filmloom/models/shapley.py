@@ -9,9 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 
+# A leaf's table doubles with each feature on its path. Leaves beyond this total are worked out per batch instead.
+MAX_TABLE_BYTES = 128 * 2**20
+_REMEMBERED_TESTS = 2_048
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -36,19 +41,37 @@ class Leaf:
     conditions: dict[int, Condition]
 
 
-def contributions(leaves: Sequence[Leaf], features: np.ndarray) -> np.ndarray:
-    """Each feature's contribution to each row's prediction; both arrays are features by rows."""
-    result = np.zeros(features.shape)
+def prepare(leaves: Sequence[Leaf]) -> list[tuple]:
+    """Plain data to broadcast: each leaf's value, tests, shares, and its contributions for every outcome of them."""
+    prepared, room = [], MAX_TABLE_BYTES
     for leaf in leaves:
-        outcomes = np.zeros(features.shape[1], dtype=np.intp)
-        for bit, (position, condition) in enumerate(leaf.conditions.items()):
-            outcomes += condition.holds(features[position]) * (1 << bit)
-        patterns = np.flatnonzero(np.bincount(outcomes))
-        shares = np.array([condition.share for condition in leaf.conditions.values()])
-        table = np.zeros(2 ** len(shares))
-        for position, values in zip(leaf.conditions, _reach_values(patterns, shares).T, strict=True):
-            table[patterns] = leaf.value * values
-            result[position] += table[outcomes]
+        tests = [(position, c.above, c.at_most, c.excluded) for position, c in leaf.conditions.items()]
+        shares, table = np.array([condition.share for condition in leaf.conditions.values()]), None
+        if (size := shares.nbytes << len(tests)) <= room:
+            table, room = leaf.value * _reach_values(np.arange(2 ** len(tests)), shares).T.copy(), room - size
+        prepared.append((leaf.value, tests, shares, table))
+    return prepared
+
+
+def contributions(prepared: Sequence[tuple], features: np.ndarray) -> np.ndarray:
+    """Each feature's contribution to each row's prediction; both arrays are features by rows.
+
+    Neighbouring leaves share most of their tests, and trees many thresholds, so a test is made once and remembered.
+    """
+
+    @lru_cache(_REMEMBERED_TESTS)
+    def passed(bit: int, position: int, *condition) -> np.ndarray:
+        return Condition(*condition).holds(features[position]).astype(np.min_scalar_type(1 << bit)) << bit
+
+    result = np.zeros(features.shape)
+    for value, tests, shares, table in prepared:
+        outcomes = np.asarray(sum(passed(bit, *test) for bit, test in enumerate(tests)), np.intp)
+        if table is None:
+            patterns = np.flatnonzero(np.bincount(outcomes))
+            table = np.zeros((len(tests), patterns.max(initial=0) + 1))
+            table[:, patterns] = value * _reach_values(patterns, shares).T
+        for test, effects in zip(tests, table, strict=True):
+            result[test[0]] += effects.take(outcomes)
     return result
 
 

@@ -12,14 +12,16 @@ from filmloom.errors import NoTrainingFilmsError
 from filmloom.features.engineering import AS_OF_YEAR, SCALAR_FEATURES, feature_vectors
 from filmloom.features.splits import TrainingSet, subset
 from filmloom.features.statistics import FeatureStatistics
-from filmloom.models.rating_model import ModelCard, RatingModel, predict
+from filmloom.models.card import ModelCard
+from filmloom.models.ensembles import grow
+from filmloom.models.rating_model import RatingModel, predict
 from filmloom.models.settings import Settings
 from filmloom.sources.workspace import pin
 
-# Spark's tree learners cache four bytes per row and feature, so a partition takes from 8 to 128 MB.
-_MIN_PARTITION_CELLS = 2 * 2**20
+# Spark's tree learner caches four bytes per row and feature, so a partition takes at most 128 MB.
 _MAX_PARTITION_CELLS = 32 * 2**20
-_USUAL_CORES = 8
+# About the cells that a task works through in the time that starting one takes.
+_TASK_START_CELLS = 2**18
 
 
 @dataclass(frozen=True)
@@ -53,16 +55,17 @@ class DesignMatrix:
             raise NoTrainingFilmsError("No film is left to train on: at least two complete, rated records are needed.")
         keep = [*key, "held_out", "rating"]
         vectors = feature_vectors(marked, statistics, keep, as_of_year).select(*keep, "features")
-        partitions = _partitions(statistics.films * (len(SCALAR_FEATURES) + statistics.genre_slots))
+        if statistics.genre_slots == 1:
+            # A lone genre is a constant. Spark refuses a feature that is declared to have more values than rows.
+            vectors = vectors.withMetadata("features", {"ml_attr": {"num_attrs": len(SCALAR_FEATURES) + 1}})
+        partitions = partitions_for(statistics.films * (len(SCALAR_FEATURES) + statistics.genre_slots))
         laid_out = pin(vectors.repartition(partitions, *key).sortWithinPartitions(*key))
         return cls(laid_out.where("NOT held_out"), laid_out.where("held_out"), statistics, as_of_year)
 
     def fit(self, settings: Settings, cv_rmse: float | None = None) -> RatingModel:
         """Grow the trees."""
         card = ModelCard(settings, self.as_of_year, self.statistics.films, cv_rmse)
-        # Spark's learners refuse a single row; the same row twice gives the same trees.
-        rows = self.rows if card.fit_films > 1 else self.rows.union(self.rows)
-        return RatingModel(settings.estimator(card.fit_films).fit(rows), self.statistics, card)
+        return RatingModel(grow(self.rows, settings), self.statistics, card)
 
 
 def training_predictions(training: TrainingSet, model: RatingModel) -> DataFrame:
@@ -70,5 +73,6 @@ def training_predictions(training: TrainingSet, model: RatingModel) -> DataFrame
     return predict(training.films.select("*", subset()), {"prediction": model}, keep=["row_id", "subset", "rating"])
 
 
-def _partitions(cells: int) -> int:
-    return max(min(_USUAL_CORES, math.ceil(cells / _MIN_PARTITION_CELLS)), math.ceil(cells / _MAX_PARTITION_CELLS))
+def partitions_for(cells: int) -> int:
+    """The number of tasks that balances the time to start them against the work of each, within the memory limit."""
+    return max(math.ceil(math.sqrt(cells / _TASK_START_CELLS)), math.ceil(cells / _MAX_PARTITION_CELLS))

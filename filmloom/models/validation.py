@@ -59,9 +59,9 @@ def error_curve(training: TrainingSet, settings: BoostingSettings, as_of_year: i
     With no tree yet, the prediction is the mean rating. Each side is read once for the whole curve.
     """
     design = fold_design(training, 1, as_of_year)
-    ensemble, mean = design.fit(settings).ensemble, _mean_rating(design)
+    ensemble = design.fit(settings).ensemble
     fitted, valid = (
-        [_rmse(vectors, mean), *map(math.sqrt, ensemble.evaluateEachIteration(vectors, "squared"))]
+        list(map(math.sqrt, ensemble.evaluateEachIteration(vectors.withColumnRenamed("rating", "label"), "squared")))
         for vectors in (design.rows, design.held_out)
     )
     best = valid.index(min(valid))

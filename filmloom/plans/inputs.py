@@ -11,23 +11,14 @@ from filmloom.analysis.overviews import described_films
 from filmloom.analysis.stop_words import StopWords
 from filmloom.catalogue.store import Catalogue
 from filmloom.features.splits import TrainingSet
-from filmloom.models.rating_model import RatingModel, load_models
 from filmloom.models.registry import Recipe, train_models
-from filmloom.models.search import SearchSettings
-from filmloom.models.settings import MODEL_NAMES, BoostingSettings, ForestSettings
+from filmloom.models.settings import MODEL_NAMES
 from filmloom.scoring.requests import requested_films
 from filmloom.sources.files import Location
 from filmloom.sources.tables import read_table, table_path
 from filmloom.sources.versions import VersionedFolder
 from filmloom.sources.workspace import application_folder, new_folder
 
-# Few trees and trials, fitted on all the films. Every level of every boosted tree is one Spark job.
-QUICK_RECIPE = Recipe(
-    forest=ForestSettings(trees=20, depth=7),
-    boosted=BoostingSettings(rounds=20),
-    search=SearchSettings(broad_trials=2, narrow_trials=2, rounds_scale=0.005),
-)
-
 
 def copy_catalogue(spark: SparkSession, data_dir: str) -> Catalogue:
     """A written copy of the catalogue, which jobs may change."""
@@ -61,15 +52,15 @@ def read_requested_films(spark: SparkSession, data_dir: str) -> DataFrame:
     return requested_films(read_table(spark, data_dir, "score_requests", spread=True))
 
 
-def saved_models(
-    spark: SparkSession, data_dir: str, recipe: Recipe = QUICK_RECIPE, names: Sequence[str] = MODEL_NAMES
-) -> dict[str, RatingModel]:
-    """Load the models that this Spark application saved for these raw records, training any that are missing."""
+def train_missing_models(
+    spark: SparkSession, data_dir: str, recipe: Recipe, names: Sequence[str] = MODEL_NAMES
+) -> dict[str, str]:
+    """Train those models that this Spark application has not yet saved for these raw records; return all folders."""
     folders = model_folders(spark, data_dir, recipe, names)
     missing = {name: folder for name, folder in folders.items() if not VersionedFolder(spark, folder).exists()}
-    models = train_models(read_training_set(spark, data_dir), missing, recipe) if missing else {}
-    models |= load_models(spark, {name: folder for name, folder in folders.items() if name not in missing})
-    return {name: models[name] for name in names}
+    if missing:
+        train_models(read_training_set(spark, data_dir), missing, recipe)
+    return folders
 
 
 def model_folders(spark: SparkSession, data_dir: str, recipe: Recipe, names: Sequence[str]) -> dict[str, str]:

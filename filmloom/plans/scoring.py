@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filmloom.models.rating_model import load_models
 from filmloom.models.registry import Recipe
-from filmloom.plans.inputs import QUICK_RECIPE, saved_models
-from filmloom.scoring import answers, forms, requests
+from filmloom.plans.inputs import train_missing_models
+from filmloom.scoring import answers, failures, forms, requests
 from filmloom.sources.tables import read_table
 from filmloom.sources.versions import VersionedTable
 from filmloom.sources.workspace import new_folder
@@ -18,27 +19,35 @@ def parse_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.parse_requests(received.select("request_id", "payload"))
 
 
+def request_failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each request that gets no prediction failed, where its text breaks, and a message for its sender."""
+    return failures.failure_reasons(read_table(spark, data_dir, "score_requests", spread=True))
+
+
 def validate_form_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule of the form that each distinct entry breaks."""
     return forms.violations(read_table(spark, data_dir, "form_entries"))
 
 
-def score_json_requests(spark: SparkSession, data_dir: str, recipe: Recipe = QUICK_RECIPE) -> DataFrame:
+def score_json_requests(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Write a prediction and verdict, or an error status, for every JSON request, and read them back."""
     received = read_table(spark, data_dir, "score_requests", spread=True)
-    return _written(answers.answer_requests(received, saved_models(spark, data_dir, recipe)))
+    models = load_models(spark, train_missing_models(spark, data_dir, recipe))
+    return _written(answers.answer_requests(received, models))
 
 
-def score_form_entries(spark: SparkSession, data_dir: str, recipe: Recipe = QUICK_RECIPE) -> DataFrame:
+def score_form_entries(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Write a prediction and verdict, or an error status, for every form entry, and read them back."""
     entries = read_table(spark, data_dir, "form_entries", spread=True)
-    return _written(answers.answer_form_entries(entries, saved_models(spark, data_dir, recipe)))
+    models = load_models(spark, train_missing_models(spark, data_dir, recipe))
+    return _written(answers.answer_form_entries(entries, models))
 
 
-def score_catalogue(spark: SparkSession, data_dir: str, recipe: Recipe = QUICK_RECIPE) -> DataFrame:
+def score_catalogue(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Write all three models' predictions for every catalogue film, and read them back."""
     movies = read_table(spark, data_dir, "movies", spread=True)
-    return _written(answers.catalogue_predictions(movies, saved_models(spark, data_dir, recipe)))
+    models = load_models(spark, train_missing_models(spark, data_dir, recipe))
+    return _written(answers.catalogue_predictions(movies, models))
 
 
 def _written(results: DataFrame) -> DataFrame:

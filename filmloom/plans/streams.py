@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.catalogue.loading import MOVIES_TABLE
 from filmloom.catalogue.store import read_catalogue
+from filmloom.models.rating_model import load_models
 from filmloom.models.registry import Recipe
-from filmloom.plans.inputs import QUICK_RECIPE, copy_catalogue, read_stop_words, saved_models
+from filmloom.plans.inputs import copy_catalogue, read_stop_words, train_missing_models
 from filmloom.sources.tables import open_table, read_table
 from filmloom.streaming import catalogue, feedback, revenue, serving
 from filmloom.streaming.replay import Replay
@@ -41,9 +42,10 @@ def stream_keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.keyword_totals(spark, replay.output).read()
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str, recipe: Recipe = QUICK_RECIPE) -> DataFrame:
+def stream_score_requests(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """One answer per request, given as the requests arrive."""
-    replay, models = Replay.of(spark, data_dir, "score_requests"), saved_models(spark, data_dir, recipe)
+    replay = Replay.of(spark, data_dir, "score_requests")
+    models = load_models(spark, train_missing_models(spark, data_dir, recipe))
     serving.start_scoring(*replay.feeds, models, replay.output, replay.options).awaitTermination()
     return open_table(spark, replay.output)
 
@@ -69,9 +71,9 @@ def stream_label_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_table(spark, replay.output)
 
 
-def stream_model_errors(spark: SparkSession, data_dir: str, recipe: Recipe = QUICK_RECIPE) -> DataFrame:
+def stream_model_errors(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """Each model's errors against those ratings, per day of request."""
     replay = Replay.of(spark, data_dir, "score_requests", "rating_reports")
-    models = saved_models(spark, data_dir, recipe)
+    models = load_models(spark, train_missing_models(spark, data_dir, recipe))
     feedback.start_error_tracking(*replay.feeds, models, replay.output, replay.options).awaitTermination()
     return open_table(spark, f"{replay.output}/{feedback.ERRORS_TABLE}")

@@ -13,12 +13,13 @@ from filmloom.functions.bands import verdict
 from filmloom.functions.numbers import finite
 from filmloom.models.rating_model import RatingModel, predict
 from filmloom.schema import CATEGORY_FIELDS, MODEL_FIELDS
+from filmloom.scoring.failures import failure_reasons
 from filmloom.scoring.forms import form_problems
-from filmloom.scoring.requests import parse_requests
+from filmloom.scoring.requests import UNKNOWN_MODEL, parse_requests
 from filmloom.sources.json_objects import OK
 from filmloom.sources.tables import literal_table
 
-UNKNOWN_MODEL, INVALID = "unknown_model", "invalid"
+INVALID = "invalid"
 # A prediction is shown with its distance from this middling rating.
 NEUTRAL_RATING = 5.0
 
@@ -36,10 +37,16 @@ def answer_form_entries(entries: DataFrame, models: Mapping[str, RatingModel]) -
 
 
 def answer_one(model: RatingModel, film: str | Mapping[str, object]) -> Row:
-    """The ``status``, ``prediction``, ``delta`` and ``verdict`` for one film, given as JSON text or as a dict."""
+    """The ``status``, ``prediction``, ``delta`` and ``verdict`` for one film, given as JSON text or as a dict.
+
+    An answer without a prediction also has a ``message`` that says why.
+    """
     payload = film if isinstance(film, str) else json.dumps(dict(film))
     request = literal_table(model.spark, [(1, "model", payload)], "request_id int, model_name string, payload string")
-    return answer_requests(request, {"model": model}).drop("request_id", "model_name").first()
+    result = answer_requests(request, {"model": model}).drop("request_id", "model_name").first()
+    if result.status == OK:
+        return result
+    return Row(**result.asDict(), message=failure_reasons(request, ["model"]).first().message)
 
 
 def answer(films: DataFrame, key: str, models: Mapping[str, RatingModel]) -> DataFrame:

@@ -12,6 +12,8 @@ from filmloom.operators.repeats import once_per_key
 from filmloom.schema import MODEL_FIELDS, REQUEST_FIELDS
 from filmloom.sources.json_objects import OK, read_json_objects
 
+UNKNOWN_MODEL = "unknown_model"
+
 # The key that a payload uses for each film field.
 PAYLOAD_KEYS = {
     "series_title": "Series_Title",

@@ -3,13 +3,21 @@
 import math
 import statistics
 from collections.abc import Iterable
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from filmloom.schema import TABLE_SCHEMAS
-from filmloom.sources.tables import table_path
+from filmloom.models.registry import Recipe
+from filmloom.models.search import SearchSettings
+from filmloom.models.settings import BoostingSettings, ForestSettings
+
+SMALL_RECIPE = Recipe(
+    forest=ForestSettings(trees=20, depth=7),
+    boosted=BoostingSettings(rounds=30),
+    search=SearchSettings(broad_trials=2, narrow_trials=2, rounds_scale=0.01),
+)
 
 
 def records(result) -> list[dict]:
@@ -30,8 +38,8 @@ def by_key(result, key: str) -> dict:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run DuckDB SQL over a data folder's tables."""
     with duckdb.connect(config={"threads": 1}) as connection:
-        for name in TABLE_SCHEMAS:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from filmloom.catalogue.store import read_catalogue
 from filmloom.cli import main
+from filmloom.models.rating_model import RatingModel
 from filmloom.schema import TABLE_SCHEMAS
 from filmloom.sources.tables import open_table, table_path
 from tests import made_up
@@ -34,6 +35,8 @@ def test_from_csv_files_to_a_prediction(spark, csv_folder, tmp_path, capsys):
     capsys.readouterr()
     assert filmloom(f"predict --model {tmp_path}/forest --film", '{"Meta_score": 88, "Genre": "Never seen"}') == 0
     assert json.loads(capsys.readouterr().out) == {"status": "ok", "prediction": 9, "delta": 4, "verdict": "excellent"}
+    assert filmloom(f"predict --model {tmp_path}/forest --film", '{"Meta_score": 8') == 1
+    assert "ends before its JSON is complete, at offset 16" in capsys.readouterr().err
     assert filmloom(f"features {raw} --output {tmp_path}/out --as-of-year 2031") == 0
     assert open_table(spark, tmp_path / "out" / "features").where("movie_age = 30 AND is_classic = 1").count() == 40
 
@@ -61,13 +64,13 @@ FEEDBACK = "--requests {score_requests} --reports {rating_reports}"
 # Commands that show a result, each with a column of it.
 SHOWING = {
     "evaluate --raw {raw_films} --models mine={model}": "top_features",
-    "describe --models forest={model}": "available",
-    "experiment --raw {raw_films} --trees 1 --rounds 1 " + FEEDBACK: "abs_error",
-    "retrain --raw {raw_films} --model {model} --output {out} " + FEEDBACK: "is_better",
+    "describe --models forest={model}": "top_importances",
 }
 
 # Commands that write, each with a table below its output folder.
 WRITING = {
+    "experiment --raw {raw_films} --trees 1 --rounds 1 " + FEEDBACK: "",
+    "tune --raw {raw_films} --broad-trials 1 --narrow-trials 1 --rounds-scale 0.0005": "",
     "score-requests --requests {score_requests} --models forest={model}": "",
     "score-forms --entries {form_entries} --models forest={model}": "",
     "score-catalogue --catalogue {movies} --models forest={model}": "",
@@ -77,14 +80,14 @@ WRITING = {
     "stream-scores --requests {score_requests} --models forest={model}": "",
     "stream-traffic --requests {score_requests}": "",
     "stream-forms --entries {form_entries}": "rejected",
-    "stream-labels --salts 2 " + FEEDBACK: "",
+    "stream-labels " + FEEDBACK: "",
     "stream-errors --models forest={model} " + FEEDBACK: "errors",
 }
 
 
 @pytest.mark.parametrize("command", SHOWING, ids=lambda command: command.split()[0])
-def test_commands_that_show_a_result(paths, tmp_path, capsys, command):
-    assert filmloom(command.format(out=tmp_path, **paths)) == 0
+def test_commands_that_show_a_result(paths, capsys, command):
+    assert filmloom(command.format(**paths)) == 0
     assert SHOWING[command] in capsys.readouterr().out
 
 
@@ -94,6 +97,27 @@ def test_commands_that_write_a_table(spark, paths, tmp_path, command):
     assert open_table(spark, tmp_path / WRITING[command]).count() > 0
 
 
+def test_a_retrained_model_is_served_only_once_it_is_promoted(spark, paths, tmp_path, capsys):
+    model = shutil.copytree(paths["model"], tmp_path / "model")
+    assert filmloom(f"promote --model {model}") == 1
+    assert filmloom(f"retrain --raw {{raw_films}} --model {model} {FEEDBACK}".format(**paths)) == 0
+    assert "is_better" in capsys.readouterr().out
+    before = RatingModel.load(spark, model).card
+    assert filmloom(f"promote --model {model}") == 0
+    assert before == RatingModel.load(spark, paths["model"]).card
+    assert RatingModel.load(spark, model).card.fit_films > before.fit_films
+
+
+def test_a_model_is_not_judged_on_changed_records(paths, csv_folder, tmp_path, capsys):
+    raw, model = f"--raw {csv_folder} --raw-format csv --rename Site_Rating=rating", tmp_path / "forest"
+    assert filmloom(f"train {raw} --models forest={model} --trees 1") == 0
+    assert filmloom(f"evaluate {raw} --models forest={model}") == 0
+    header, *rows = (csv_folder / "films.csv").read_text().splitlines()
+    (csv_folder / "more.csv").write_text("\n".join([header, *(row.replace("Drama", "War") for row in rows[:5])]))
+    for command in (f"evaluate {raw} --models forest={model}", f"retrain {raw} --model {model} {FEEDBACK}"):
+        assert filmloom(command.format(**paths)) == 1 and "not those that" in capsys.readouterr().err
+
+
 def test_adopting_updating_and_compacting(spark, paths, tmp_path, capsys):
     steps = ["adopt --movies {movies}", "upsert --updates {film_updates}", "stream-upsert --updates {film_updates}"]
     for command in (*steps, "compact"):
@@ -105,6 +129,8 @@ def test_adopting_updating_and_compacting(spark, paths, tmp_path, capsys):
 def test_running_a_plan(spark, odd_dir, tmp_path):
     assert filmloom(f"run --plan gross_band_mix --data {odd_dir} --output {tmp_path}") == 0
     assert open_table(spark, tmp_path).count() == 12
+    assert filmloom(f"run --plan train_boosted --rounds 2 --data {odd_dir} --output {tmp_path}") == 0
+    assert open_table(spark, tmp_path).first().rounds == 2
 
 
 def test_mistakes_end_with_a_message(spark, odd_dir, tmp_path, capsys):

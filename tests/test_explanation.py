@@ -7,13 +7,14 @@ import numpy as np
 import pytest
 
 from filmloom.features.splits import TrainingSet
+from filmloom.models import shapley
 from filmloom.models.explanation import EXPLAINED_FEATURES, explain
 from filmloom.models.settings import ForestSettings
-from filmloom.models.shapley import Condition, Leaf, contributions
+from filmloom.models.shapley import Condition, Leaf, contributions, prepare
 from filmloom.models.training import DesignMatrix
 from filmloom.plans.models import explain_predictions
 from tests import made_up
-from tests.support import run_sql
+from tests.support import SMALL_RECIPE, run_sql
 
 EFFECTS = [f"{name}_effect" for name in EXPLAINED_FEATURES]
 
@@ -38,7 +39,9 @@ def by_definition(leaves: list[Leaf], row: np.ndarray) -> list[float]:
     ]
 
 
-def test_contributions_equal_the_sum_over_all_coalitions():
+@pytest.mark.parametrize("table_bytes", [100, 2**20])
+def test_contributions_equal_the_sum_over_all_coalitions(monkeypatch, table_bytes):
+    monkeypatch.setattr(shapley, "MAX_TABLE_BYTES", table_bytes)
     draw = np.random.default_rng(0)
 
     def condition():
@@ -49,11 +52,11 @@ def test_contributions_equal_the_sum_over_all_coalitions():
     leaves = [Leaf(draw.normal(), {feature: condition() for feature in path}) for path in paths]
     features = draw.integers(0, 6, (6, 8)).astype(float)
     expected = np.array([by_definition(leaves, row) for row in features.T]).T
-    assert contributions(leaves, features) == pytest.approx(expected, abs=1e-12)
+    assert contributions(prepare(leaves), features) == pytest.approx(expected, abs=1e-12)
 
 
 def test_effects_add_up_to_every_prediction(spark, data_dir):
-    table = explain_predictions(spark, data_dir).toPandas()
+    table = explain_predictions(spark, data_dir, SMALL_RECIPE).toPandas()
     assert table.movie_id.is_unique and len(table) == run_sql(data_dir, "FROM movies").num_rows
     assert list(table.base_value + table[EFFECTS].sum(axis=1)) == pytest.approx(list(table.prediction), abs=1e-9)
     assert list(table.main_feature + "_effect") == list(table[EFFECTS].abs().idxmax(axis=1))

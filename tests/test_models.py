@@ -12,14 +12,15 @@ from filmloom.features.splits import TrainingSet
 from filmloom.models import search
 from filmloom.models.evaluation import compare_models
 from filmloom.models.rating_model import RatingModel, predict
-from filmloom.models.registry import list_models
+from filmloom.models.registry import describe_models
 from filmloom.models.settings import BoostingSettings, ForestSettings
-from filmloom.models.training import DesignMatrix
+from filmloom.models.training import DesignMatrix, partitions_for
 from filmloom.plans import models, scoring
-from filmloom.plans.inputs import QUICK_RECIPE
+from filmloom.plans.inputs import model_folders
 from filmloom.plans.scoring_sql import REQUEST_STATUSES
+from filmloom.sources.versions import VersionedFolder
 from tests import made_up
-from tests.support import assert_same_rows, by_key, error_figures, plain_verdict, records, run_sql
+from tests.support import SMALL_RECIPE, assert_same_rows, by_key, error_figures, plain_verdict, records, run_sql
 
 KNOWN_RATINGS = f"""
 SELECT request_id, last(rating ORDER BY reported_at, report_id) AS rating
@@ -31,12 +32,12 @@ WHERE isfinite(rating) AND status = 'ok' GROUP BY request_id
 @pytest.fixture(scope="module")
 def trained(spark, data_dir):
     jobs = {"forest": models.train_forest, "boosted": models.train_boosted, "tuned": models.train_tuned_boosted}
-    return {name: job(spark, data_dir).toPandas() for name, job in jobs.items()}
+    return {name: job(spark, data_dir, SMALL_RECIPE).toPandas() for name, job in jobs.items()}
 
 
 @pytest.fixture(scope="module")
 def catalogue_scores(spark, data_dir, trained):
-    return by_key(scoring.score_catalogue(spark, data_dir), "movie_id")
+    return by_key(scoring.score_catalogue(spark, data_dir, SMALL_RECIPE), "movie_id")
 
 
 def sides(predictions):
@@ -61,15 +62,17 @@ def test_models_beat_the_mean_on_the_hold_out(trained):
         assert rmse(test.prediction - test.rating) <= 0.85 * rmse(train.rating.mean() - test.rating)
     forest, tuned = trained["forest"], sides(trained["tuned"])[1]
     assert forest.prediction.between(sides(forest)[0].rating.min(), sides(forest)[0].rating.max()).all()
-    assert set(forest.trees) == {QUICK_RECIPE.forest.trees}
-    assert set(trained["boosted"].rounds) == {QUICK_RECIPE.boosted.rounds}
+    assert set(forest.trees) == {SMALL_RECIPE.forest.trees}
+    assert set(trained["boosted"].rounds) == {SMALL_RECIPE.boosted.rounds}
     assert rmse(tuned.prediction - tuned.rating) == pytest.approx(tuned.cv_rmse.unique().item(), rel=0.3)
 
 
 def test_evaluation_agrees_with_the_training_jobs(spark, data_dir, trained):
-    found = by_key(models.evaluate_models(spark, data_dir), "model_name")
-    importances = models.feature_importances(spark, data_dir).toPandas()
-    assert set(found) == set(trained)
+    found = by_key(models.evaluate_models(spark, data_dir, SMALL_RECIPE), "model_name")
+    importances = models.feature_importances(spark, data_dir, SMALL_RECIPE).toPandas()
+    assert set(found) == set(trained) and found["boosted"]["r2"] >= 0.63
+    described = [row | {"train_films": len(sides(trained[name])[0])} for name, row in found.items()]
+    assert_same_rows(models.describe_saved_models(spark, data_dir, SMALL_RECIPE), described)
     for name, row in found.items():
         test = sides(trained[name])[1]
         errors = test.prediction - test.rating
@@ -101,8 +104,8 @@ def test_segments_and_verdicts_follow_from_the_catalogue_scores(spark, data_dir,
         {"main_genre": genre, "decade": decade, "films": len(pairs), **error_figures(pairs)}
         for (genre, decade), pairs in segments.items()
     ]
-    assert_same_rows(models.errors_by_segment(spark, data_dir), expected)
-    matrix = records(models.verdict_confusion(spark, data_dir))
+    assert_same_rows(models.errors_by_segment(spark, data_dir, SMALL_RECIPE), expected)
+    matrix = records(models.verdict_confusion(spark, data_dir, SMALL_RECIPE))
     assert len(matrix) == 16
     for cell in matrix:
         assert cell["films"] == verdicts[cell["true_verdict"], cell["predicted_verdict"]]
@@ -111,21 +114,22 @@ def test_segments_and_verdicts_follow_from_the_catalogue_scores(spark, data_dir,
 
 
 def test_cross_validation_and_the_error_curve(spark, data_dir, trained):
-    folds = by_key(models.cross_validate_boosted(spark, data_dir), "fold")
+    folds = by_key(models.cross_validate_boosted(spark, data_dir, SMALL_RECIPE), "fold")
     assert set(folds) == {1, 2, 3, 4, 5}
     for row in folds.values():
         assert row["fit_films"] + row["valid_films"] == len(sides(trained["boosted"])[0])
         assert row["rmse"] <= 0.9 * row["baseline_rmse"]
         assert row["mean_rmse"] == pytest.approx(np.mean([other["rmse"] for other in folds.values()]))
-    curve = by_key(models.boosting_curve(spark, data_dir), "round_no")
-    last = curve[QUICK_RECIPE.boosted.rounds]
+    curve = by_key(models.boosting_curve(spark, data_dir, SMALL_RECIPE), "round_no")
+    last = curve[SMALL_RECIPE.boosted.rounds]
     assert len(curve) == last["round_no"] + 1 and last["fit_rmse"] <= 0.9 * curve[0]["fit_rmse"]
+    assert last["valid_rmse"] <= 0.75 * curve[1]["valid_rmse"]
     assert [curve[0]["valid_rmse"], last["valid_rmse"]] == pytest.approx([folds[1]["baseline_rmse"], folds[1]["rmse"]])
     assert [row for row in curve.values() if row["is_best"]] == [min(curve.values(), key=lambda row: row["valid_rmse"])]
 
 
 def test_the_search_repeats_itself_and_narrows(spark, data_dir, trained):
-    trials = records(models.two_phase_search(spark, data_dir))
+    trials = records(models.two_phase_search(spark, data_dir, SMALL_RECIPE))
     broad, narrow = (min((t for t in trials if t["phase"] == phase), key=lambda t: t["cv_rmse"]) for phase in (1, 2))
     assert [trial for trial in trials if trial["is_best"]] == [broad, narrow]
     assert narrow["cv_rmse"] == pytest.approx(trained["tuned"].cv_rmse[0], rel=1e-12)
@@ -149,22 +153,46 @@ def test_a_full_size_search_stays_in_range_and_stops_weak_trials(spark, monkeypa
         assert abs(near.feature_share - best.feature_share) <= 0.1 and near.feature_share <= 1
 
 
+def test_a_trial_can_stop_after_any_fold(spark, monkeypatch):
+    """After the first wave, trials are made to do well on two folds and badly on the third."""
+    folds = {number: DesignMatrix(spark.range(1), spark.range(1), None, number) for number in range(1, 6)}
+    fits = []
+
+    def fold_error(fold, settings):
+        fits.append(settings)
+        is_later_broad_trial = 1 <= list(dict.fromkeys(fits)).index(settings) < 4
+        return 9 if is_later_broad_trial and fold is folds[3] else 1
+
+    monkeypatch.setattr(search, "fold_designs", lambda *_: folds)
+    monkeypatch.setattr(search, "fold_error", fold_error)
+    search.search(None, search.SearchSettings(broad_trials=4, narrow_trials=1, wave=1))
+    assert list(Counter(fits).values()) == [5, 3, 3, 3, 5]
+
+
+def test_partitions_keep_growing_with_the_design():
+    counts = [partitions_for(10**power) for power in range(5, 15)]
+    assert counts == sorted(set(counts)) and counts[0] == 1 and counts[4] > 50
+
+
 def test_experiment_and_retraining_use_the_latest_reports(spark, data_dir, trained, caplog):
     known = {row["request_id"]: row["rating"] for row in records(run_sql(data_dir, KNOWN_RATINGS))}
     train, test = sides(trained["boosted"])
     with caplog.at_level(logging.INFO, "filmloom"):
-        results = models.known_film_experiment(spark, data_dir).toPandas()
+        results = models.known_film_experiment(spark, data_dir, SMALL_RECIPE).toPandas()
     assert caplog.text.count("RMSE") == caplog.text.count("relies most on") == 2
     for name in ("forest", "boosted"):
         own = results[results.model_name == name]
         assert len(own) == len(known) and dict(zip(own.request_id, own.true_rating)) == known
         assert list(own.abs_error) == list((own.prediction - own.true_rating).abs())
         assert own.abs_error.mean() <= 0.9 * (own.true_rating - train.rating.mean()).abs().mean()
-    versions = by_key(models.retrain_with_reports(spark, data_dir), "model_version")
+    versions = by_key(models.retrain_with_reports(spark, data_dir, SMALL_RECIPE), "model_version")
     current, retrained = versions["current"], versions["retrained"]
     assert (current["fit_films"], retrained["fit_films"]) == (len(train), len(train) + len(known))
     assert current["rmse"] == pytest.approx(rmse(test.prediction - test.rating)) and retrained["r2"] >= 0.25
     assert retrained["is_better"] == (retrained["rmse"] < current["rmse"]) != current["is_better"]
+    folder = model_folders(spark, data_dir, SMALL_RECIPE, ["boosted"])["boosted"]
+    served, candidate = VersionedFolder(spark, folder).current()
+    assert candidate.number == served.number + 1 and RatingModel.load(spark, folder).path == served.path
 
 
 def test_neither_test_films_nor_row_order_influence_a_model(spark):
@@ -189,10 +217,12 @@ def test_each_tree_corrects_the_learning_rate_of_the_residual(spark):
         settings = BoostingSettings(rounds, learning_rate, depth=1, row_share=1.0)
         return design.fit(settings).ensemble.transform(design.rows).select("rating", "prediction").toPandas()
 
-    first, second = fitted(1, 0.3), fitted(2, 0.3)
-    steps = (second.prediction - first.prediction).round(9)
-    assert list(steps) == pytest.approx(list(0.3 * (first.rating - first.prediction).groupby(steps).transform("mean")))
-    assert steps.abs().min() > 0
+    after = [fitted(rounds, 0.3) for rounds in range(3)]
+    assert list(after[0].prediction.unique()) == pytest.approx([after[0].rating.mean()])
+    for earlier, later in zip(after, after[1:]):
+        steps, residuals = (later.prediction - earlier.prediction).round(9), earlier.rating - earlier.prediction
+        assert list(steps) == pytest.approx(list(0.3 * residuals.groupby(steps).transform("mean")))
+        assert steps.abs().min() > 0
 
 
 def test_saved_versions_keep_their_own_statistics(spark, tmp_path):
@@ -210,9 +240,8 @@ def test_saved_versions_keep_their_own_statistics(spark, tmp_path):
     [judged] = records(compare_models(constant.test, {"second": second}))
     assert (judged["rmse"], judged["r2"], judged["top_importances"]) == (0, None, [0] * 5)
     assert judged["top_features"] == ["decade", "director_freq", "genre_Drama", "gross", "has_gross"]
-    listed = records(list_models(spark, {"here": tmp_path / "model", "absent": tmp_path / "other"}))
-    states = [(row["available"], row["version"], row["fit_films"]) for row in listed]
-    assert states == [(True, 2, 7), (False, None, None)]
+    [listed] = records(describe_models(spark, {"here": tmp_path / "model", "absent": tmp_path / "other"}))
+    assert (listed["model_name"], listed["version"], listed["train_films"]) == ("here", 2, 7)
 
 
 def test_a_single_train_film_is_enough(spark):
@@ -229,3 +258,9 @@ def test_clear_errors(spark, empty_dir, tmp_path):
         models.two_phase_search(spark, empty_dir)
     with pytest.raises(ModelNotFoundError, match="train one first"):
         RatingModel.load(spark, tmp_path)
+    with pytest.raises(ModelNotFoundError, match="train one first"):
+        describe_models(spark, {"absent": tmp_path})
+    with VersionedFolder(spark, tmp_path).new_version():
+        pass
+    with pytest.raises(ModelNotFoundError, match="cannot be read"):
+        describe_models(spark, {"without a card": tmp_path})

@@ -6,26 +6,38 @@ from collections import defaultdict
 
 import pytest
 
+from filmloom.models.rating_model import load_models
 from filmloom.models.settings import MODEL_NAMES
 from filmloom.plans import scoring, streams
-from filmloom.plans.inputs import saved_models
+from filmloom.plans.inputs import train_missing_models
 from filmloom.plans.scoring_sql import REQUEST_STATUSES, VALIDATE_FORM_ENTRIES
 from filmloom.plans.streams_sql import STREAM_LABEL_REQUESTS
 from filmloom.scoring.answers import answer_form_entries, answer_one, answer_requests, catalogue_predictions
 from filmloom.scoring.requests import PAYLOAD_KEYS
-from filmloom.sources.tables import read_table
+from filmloom.sources.tables import open_table, read_table
+from filmloom.streaming import feedback, serving
+from filmloom.streaming.replay import Replay
 from tests import made_up
-from tests.support import assert_same_rows, by_key, correlation, error_figures, plain_verdict, records, run_sql
+from tests.support import (
+    SMALL_RECIPE,
+    assert_same_rows,
+    by_key,
+    correlation,
+    error_figures,
+    plain_verdict,
+    records,
+    run_sql,
+)
 
 
 @pytest.fixture(scope="module")
 def models(spark, data_dir):
-    return saved_models(spark, data_dir)
+    return load_models(spark, train_missing_models(spark, data_dir, SMALL_RECIPE))
 
 
 @pytest.fixture(scope="module")
 def answers(spark, data_dir):
-    return by_key(scoring.score_json_requests(spark, data_dir), "request_id")
+    return by_key(scoring.score_json_requests(spark, data_dir, SMALL_RECIPE), "request_id")
 
 
 def payload_of(entry: dict) -> dict:
@@ -80,16 +92,30 @@ def test_gaps_never_drop_a_catalogue_film(spark, odd_dir, models):
 def test_predictions_follow_reported_ratings_and_critics(spark, data_dir, answers):
     reports = records(run_sql(data_dir, "FROM rating_reports SEMI JOIN score_requests USING (request_id)"))
     assert correlation((row["rating"], answers[row["request_id"]]["prediction"]) for row in reports) >= 0.5
-    forms = by_key(scoring.score_form_entries(spark, data_dir), "entry_id")
+    forms = by_key(scoring.score_form_entries(spark, data_dir, SMALL_RECIPE), "entry_id")
     entries = records(run_sql(data_dir, "FROM form_entries"))
     assert correlation((row["meta_score"], forms[row["entry_id"]]["prediction"]) for row in entries) >= 0.5
 
 
-def test_the_stream_gives_the_same_answers(spark, data_dir, answers):
-    assert_same_rows(streams.stream_score_requests(spark, data_dir), answers.values())
+def test_every_request_without_a_prediction_gets_a_reason(spark, data_dir, answers):
+    failures = by_key(scoring.request_failure_reasons(spark, data_dir), "request_id")
+    assert set(failures) == {key for key, answer in answers.items() if answer["status"] != "ok"}
+    for key, failure in failures.items():
+        has_place = failure["reason"] in ("cut_off", "trailing_text", "bad_syntax")
+        is_invalid = has_place or failure["reason"] == "not_an_object"
+        assert answers[key]["status"] == ("invalid_json" if is_invalid else failure["reason"])
+        assert (f"offset {failure['error_offset']}." in failure["message"]) == has_place
+        assert all(name in failure["message"] for name in MODEL_NAMES) == (failure["reason"] == "unknown_model")
 
 
-def test_streamed_errors_follow_from_answers_and_matches(spark, data_dir, answers):
+def test_the_stream_gives_the_same_answers_even_if_stopped(spark, data_dir, models, answers, with_stops):
+    assert_same_rows(streams.stream_score_requests(spark, data_dir, SMALL_RECIPE), answers.values())
+    replay = Replay.of(spark, data_dir, "score_requests")
+    with_stops(lambda: serving.start_scoring(*replay.feeds, models, replay.output, replay.options))
+    assert_same_rows(open_table(spark, replay.output), answers.values())
+
+
+def test_streamed_errors_follow_from_answers_and_matches_even_if_stopped(spark, data_dir, models, answers, with_stops):
     requests = by_key(run_sql(data_dir, REQUEST_STATUSES), "request_id")
     groups = defaultdict(list)
     for match in records(run_sql(data_dir, STREAM_LABEL_REQUESTS)):
@@ -101,4 +127,7 @@ def test_streamed_errors_follow_from_answers_and_matches(spark, data_dir, answer
         {"request_day": day, "model_name": name, "reports": len(pairs), **error_figures(pairs)}
         for (day, name), pairs in groups.items()
     ]
-    assert_same_rows(streams.stream_model_errors(spark, data_dir), expected)
+    assert_same_rows(streams.stream_model_errors(spark, data_dir, SMALL_RECIPE), expected)
+    replay = Replay.of(spark, data_dir, "score_requests", "rating_reports")
+    with_stops(lambda: feedback.start_error_tracking(*replay.feeds, models, replay.output, replay.options))
+    assert_same_rows(open_table(spark, f"{replay.output}/errors"), expected)
