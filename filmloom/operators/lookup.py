@@ -87,7 +87,8 @@ def look_up(
         return frame.join(F.broadcast(lookup.rows), list(on), how)
     slices = _slices(on, hot_keys(frame, on)[0] if hot is None else hot)
     # Row content and partition number are both the same when a lost task is run again; a random salt is not.
-    salted = frame.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *frame.columns), slices))
+    hashable = [name for name, kind in frame.dtypes if "map<" not in kind]
+    salted = frame.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *hashable), slices))
     repeated = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(repeated, [*on, "_salt"], how).drop("_salt")
 
