@@ -6,6 +6,8 @@ the last return the columns of ``documents``; any others are dropped. An empty t
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from filmloom.llm.plans import PACKING_TOKENIZER
 from filmloom.llm.quality import choose_cutoffs, judge_quality
 from filmloom.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
 from filmloom.llm.tokenizing import tokenizer_file
+from filmloom.session import build_session
 from filmloom.sources.workspace import scratch_tables
 
 
@@ -69,5 +72,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return last(spark, docs, sf_dir)
 
 
+def main() -> None:
+    """Run the pipeline from the command line and write the sequences."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    arguments = parser.parse_args()
+    run(build_session("filmloom corpus"), arguments.data).write.parquet(arguments.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
