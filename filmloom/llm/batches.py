@@ -46,7 +46,10 @@ class WordMemo:
         """The values of distinct ``words``, in their order."""
         if self._words is None or self._words.nbytes + self._values.nbytes > MEMO_BYTES:
             self._words, self._values = words[:0], self._compute([])
-        places = pc.fill_null(pc.index_in(words, self._words), -1).to_numpy().copy()
+        # The hash table is built from the few words asked for, not from the many remembered.
+        asked = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
         missing = np.flatnonzero(places < 0)
         places[missing] = len(self._words) + np.arange(len(missing))
         new = words.take(missing)

@@ -102,10 +102,11 @@ def _weights(lengths: list[int], proportions: Mapping[str, float] | None) -> lis
 
 def _encoded(texts: DataFrame, tokenizer, dtype: np.dtype, sources: list[str], packing: Packing) -> DataFrame:
     """Each document's ``ids``, its ``queue``, and its ``position`` there among the documents of its partition."""
-    shared = texts.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = texts.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = DocumentEncoder(shared.value, packing.end_id, dtype)
+        # A Python worker keeps a broadcast value between tasks, and with it the words that it has encoded.
+        encoder = shared.value.setdefault("encoder", DocumentEncoder(shared.value["tokenizer"], packing.end_id, dtype))
         queued = np.zeros(len(sources) + 1, np.int64)
         for batch in in_slices(batches, "text"):
             ids = encoder(batch["text"])
