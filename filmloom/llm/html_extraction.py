@@ -1,14 +1,17 @@
 """Extracting the main text of web pages by text-to-tag ratios (after Weninger, Hsu and Han, 2010).
 
 Every line gets the ratio of its text to its tags, the ratios are smoothed with a Gaussian, and two-means clustering
-finds the threshold between content and the rest. Lines above it select the regions that they lie in. A region is
-kept whole, so that headings and short paragraphs are not lost.
+finds the threshold between content and the rest. Lines above it select the regions that they lie in; of those, the
+richest and the ones laid out like it make the story. A region is kept whole, so that short paragraphs are not lost.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
+from itertools import compress
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -51,10 +54,11 @@ def main_text(html: str, sigma: float = SMOOTHING_LINES) -> str:
     # Smoothing may sink a lone long line, but must not lift an advert merely because it borders on the article.
     density = np.minimum(ratios, smoothed)
     threshold = two_means_threshold(density)
-    regions = {_region(line) for line, value in zip(lines, density) if value >= threshold}
-    inside = _covered_by(regions, lines)
+    inside = _covered_by(_story_regions(lines, density >= threshold), lines)
     first, last = np.flatnonzero(inside)[[0, -1]]
     inside[first:last] |= smoothed[first:last] >= threshold
+    if first and lines[first - 1].block_tag == "h1" != lines[first].block_tag:
+        inside[first - 1] = True
     return "\n".join(line.text for line, kept in zip(lines, inside) if kept and line.text and not _is_menu(line))
 
 
@@ -83,6 +87,21 @@ def _eligible(lines: list[Line]) -> list[Line]:
     return lines
 
 
+def _story_regions(lines: list[Line], is_content: np.ndarray) -> set[int]:
+    """The region with the most content, and other regions with content that are laid out like, in or around it.
+
+    Reader comments and notices are as dense as a story, but laid out differently.
+    """
+    chars, paths = Counter(), {}
+    for line in compress(lines, is_content):
+        chars[_region(line)] += len(line.text)
+        paths[_region(line)] = line.path
+    titled = {_region(line) for line in lines if line.block_tag == "h1"}
+    titled &= {_region(line) for line in compress(lines, is_content) if line.block_tag != "h1"}
+    story = paths[max(chars, key=lambda region: (region in titled, chars[region]))]
+    return {region for region, path in paths.items() if bool(path) == bool(story) and all(map(eq, path, story))}
+
+
 def _covered_by(regions: set[int], lines: list[Line]) -> np.ndarray:
     """Whether each line lies between the first and last text of one of the regions, as nested tables and lists do."""
     extents = {}
@@ -96,11 +115,11 @@ def _covered_by(regions: set[int], lines: list[Line]) -> np.ndarray:
 
 
 def _region(line: Line) -> int:
-    return line.article or (-1 if line.in_main else line.container)
+    return line.article or line.container
 
 
 def _is_menu(line: Line) -> bool:
-    return _mostly_links(line) and (line.in_list or not (line.article or line.in_main))
+    return _mostly_links(line) and (line.block_tag == "li" or not (line.article or line.in_main))
 
 
 def _mostly_links(line: Line) -> bool:

@@ -25,20 +25,22 @@ _NOT_TEXT = frozenset(
 )
 _NOT_TEXT_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _NOT_TEXT_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright disclaimer footer gdpr masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment "
+    "comments consent cookie cookies copyright disclaimer disqus foot footer gdpr masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo related replies reply responses share sharing "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 # "has-sidebar" or "tag-social" describe an element's surroundings or its topic, not the element.
 _DESCRIPTION = re.compile(r"(?<![a-z])(?:category|has|no|tag|with|without)[-_]\S*")
+_PATH_DEPTH = 32
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Line(NamedTuple):
     """A block's text, which is empty if the markup rules it out, and the ``tags`` since the line before.
 
-    ``container`` and ``article`` number the enclosing elements; ``article`` is 0 outside any.
+    ``container`` and ``article`` number the enclosing elements; ``article`` is 0 outside any. ``path`` has the tag
+    and class of the outermost containers, and is thus equal for regions that the page lays out alike.
     """
 
     text: str
@@ -47,7 +49,8 @@ class Line(NamedTuple):
     container: int
     article: int
     in_main: bool
-    in_list: bool
+    path: tuple
+    block_tag: str
 
 
 class _Skip(IntEnum):
@@ -69,6 +72,7 @@ class _Element(NamedTuple):
     article: int = 0
     in_main: bool = False
     in_link: bool = False
+    path: tuple = ()
 
 
 def read_lines(html: str) -> list[Line]:
@@ -129,6 +133,7 @@ class _LineReader(HTMLParser):
         is_main = "main" in (tag, role)
         is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
         overrules = _Skip.NAME if is_main else _Skip.FORM if is_article else _Skip.NO
+        is_region = tag in _CONTAINERS and tag != "body" and not parent.article
         self._elements += 1
         return _Element(
             tag,
@@ -138,6 +143,7 @@ class _LineReader(HTMLParser):
             parent.article or (self._elements if is_article else 0),
             parent.in_main or is_main,
             parent.in_link or (tag == "a" and "href" in attributes),
+            (*parent.path, (tag, attributes.get("class")))[:_PATH_DEPTH] if is_region else parent.path,
         )
 
     def _close(self, tag: str) -> None:
@@ -150,7 +156,7 @@ class _LineReader(HTMLParser):
     def _end_line(self) -> None:
         if self._has_text:
             text, block = " ".join("".join(self._pieces).split()), self._block
-            place = (block.container, block.article, block.in_main, block.tag == "li")
+            place = (block.container, block.article, block.in_main, block.path, block.tag)
             self.lines.append(Line(text, self._tags, self._link_chars, *place))
             self._tags = 0
         self._pieces, self._link_chars, self._has_text = [], 0, False

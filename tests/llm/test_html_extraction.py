@@ -43,6 +43,13 @@ def test_ratios_alone_find_the_story_in_a_page_without_marks(tag):
     assert main_text("".join(f"<{tag}>{region}</{tag}>" for region in regions)) == "\n".join(BLOCKS)
 
 
+def test_unmarked_comments_and_notices_are_told_by_their_layout():
+    comments = '<div class="x2">' + f'<div class="x3"><b>Sam</b>{CHATTER}</div>' * 4 + "</div>"
+    title, body = STORY.split("</h1>")
+    for story in (STORY, f'{title}</h1><div class="x4">{body}</div>'):
+        assert main_text(f'<body>{CHATTER}{LINKS}<div class="x1">{story}</div>{comments}') == "\n".join(BLOCKS)
+
+
 def test_a_story_in_several_regions_stays_whole():
     sections = "".join(f"<div><p>{block}</p></div>" for block in BLOCKS[1:5])
     assert main_text(f"<div>{LINKS}</div>{sections}<div>{LINKS}</div>") == "\n".join(BLOCKS[1:5])
