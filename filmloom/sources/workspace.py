@@ -72,5 +72,6 @@ def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
 
 
 def _written(frame: DataFrame, folder: str) -> DataFrame:
-    frame.write.parquet(folder)
+    # Intermediate tables are mostly hashes and free text, for which trying a dictionary is wasted work.
+    frame.write.option("parquet.enable.dictionary", "false").parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
