@@ -34,8 +34,8 @@ _FINDINGS = pa.schema(
 class ContaminationRule:
     """A word is hit if it lies in ``window`` consecutive words of an item, or in the whole of a shorter item.
 
-    A document with ``max_hit_percent`` or more of its words hit is contaminated. Items are matched in blocks of at
-    most ``block_bytes`` of text, one pass over the documents each; an automaton takes about a hundred times that.
+    A document with ``max_hit_percent`` or more of its words hit is contaminated. Items are matched in blocks of
+    about ``block_bytes`` of text, one pass over the documents each; an automaton takes about a hundred times that.
     """
 
     window: int = 13
@@ -81,13 +81,13 @@ def decontaminate(
 
 
 def _item_blocks(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[str | None, list[bytes]]]]:
-    """The distinct items in at least one block, each measured to be within ``limit`` or to be a single item."""
+    """The distinct items in at least one block, each measured to be within ``limit`` apart from its largest item."""
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).dropna(subset="text")
     items = pin(items.distinct().withColumn("size", F.length("text") + _ITEM_OVERHEAD_BYTES))
     blocks = (items.agg(F.sum("size")).first()[0] or 0) // limit + 1
     while True:
         dealt = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)))
-        sizes = dealt.groupBy("block").agg(F.expr(f"sum(size) > {limit} AND count(*) > 1 AS too_large")).collect()
+        sizes = dealt.groupBy("block").agg(F.expr(f"sum(size) - max(size) > {limit} AS too_large")).collect()
         if not any(size.too_large for size in sizes):
             break
         blocks += blocks // 2 + 1
