@@ -27,10 +27,12 @@ class Replay:
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str, *tables: str, batches: int = BATCHES) -> Replay:
-        """Prepare to replay all rows of the named tables, unchanged."""
+        """Prepare to replay all rows of the named tables, unchanged, in at least ``batches`` batches."""
         size = sum(Location(spark, table_path(data_dir, table)).size() for table in tables)
         cores = spark.sparkContext.defaultParallelism
         tasks = max(1, min(cores, math.ceil(size / _MIN_TASK_BYTES)), math.ceil(size / _MAX_TASK_BYTES))
+        # A batch is cached while it is handled, so it brings at most one largest task per core.
+        batches = max(batches, math.ceil(size / (cores * _MAX_TASK_BYTES)))
         feeds = [_as_feed(spark, data_dir, table, batches, tasks) for table in tables]
         return cls(feeds, StreamOptions(state_partitions=tasks), new_folder(spark, "replay"))
 
