@@ -11,6 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmloom.llm.columns import WORD
 from filmloom.llm.decontamination import decontaminate
 from filmloom.llm.jaccard_join import drop_near_duplicates
 from filmloom.llm.line_dedup import remove_repeated_lines
@@ -32,7 +33,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of similar lines. A document that loses all its lines goes; one that had none stays."""
     shortened = remove_repeated_lines(docs.select(*DOCUMENT_COLUMNS))
-    return _recounted(shortened.where("n_removed = 0 OR n_removed < n_lines"))
+    return _recounted(shortened.where((F.col("n_removed") == 0) | F.col("text").rlike(WORD)))
 
 
 def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = " \t\n\v\f\r"
 BYTES_PER_CHARACTER = 4
 
 
@@ -17,14 +18,24 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
-def fingerprint(value: Column | str) -> Column:
-    """128 bits that stand for a text in joins and groups."""
-    return F.unhex(F.md5(value))
+def hash_pair(*values: Column | str) -> list[Column]:
+    """Two independent 64-bit hashes."""
+    return [F.xxhash64(F.lit(seed), *values) for seed in range(2)]
 
 
-def document_key(doc_id: Column, text: Column) -> Column:
-    """A key that is never null and that rows share only if they agree in id and text."""
-    return fingerprint(F.concat_ws(":", doc_id, F.md5(text)))
+def as_bytes(*numbers: Column | str) -> Column:
+    """Some 64-bit numbers as one binary value."""
+    return F.unhex(F.concat(*[F.lpad(F.hex(number), 16, "0") for number in numbers]))
+
+
+def fingerprint(*values: Column | str) -> Column:
+    """128 bits that stand for some values in joins and groups; never null."""
+    return as_bytes(*hash_pair(*values))
+
+
+def document_key() -> Column:
+    """A key that rows share only if they agree in ``doc_id`` and ``text``."""
+    return fingerprint("doc_id", "text")
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -34,7 +45,8 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that the optimiser cannot copy their expressions into later filters and projections."""
-    return frame.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+    computed = frame.withColumns(columns)
+    return computed.select(*frame.columns, F.inline(F.array(F.struct(*columns))))
 
 
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:

@@ -82,8 +82,7 @@ def with_both(pairs: DataFrame, values: Lookup, name: str) -> DataFrame:
 
 def reaches(common: Column, size: Column, other_size: Column, percent: int) -> Column:
     """Whether two sets with ``common`` shared elements have a Jaccard similarity of ``percent`` or more."""
-    common = common.cast("long")
-    return 100 * common >= percent * (size + other_size - common)
+    return (100 + percent) * common.cast("long") >= percent * (size.cast("long") + other_size)
 
 
 def _downward(frame: DataFrame, one: Column, other: Column) -> DataFrame:

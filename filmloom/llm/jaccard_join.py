@@ -61,7 +61,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """
     verdicts = _placed(documents, similarity).groupBy("document", "is_first").count()
     doubtful = Lookup.of(verdicts.where("NOT is_first OR count > 1").drop("count"))
-    rows = documents.select(F.struct("*").alias("row"), _document().alias("document"))
+    rows = documents.select(F.struct("*").alias("row"), document_key().alias("document"))
     kept = look_up(rows, doubtful, ["document"], "left_anti")
     repeated = Lookup.of_stored(doubtful.rows.where("is_first"))
     if repeated.size:
@@ -119,12 +119,8 @@ def _hash_shingles(words: Words, width: int) -> list[np.ndarray]:
     return [np.unique(shingles[first:end]) for first, end in zip(firsts.tolist(), ends.tolist())]
 
 
-def _document() -> Column:
-    return document_key(F.col("doc_id"), or_empty("text"))
-
-
 def _texts(documents: DataFrame) -> DataFrame:
-    texts = documents.select("doc_id", _document().alias("document"), or_empty("text").alias("text"))
+    texts = documents.select("doc_id", document_key().alias("document"), or_empty("text").alias("text"))
     return texts.withColumn("node", fingerprint("text"))
 
 

@@ -9,14 +9,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.llm import graph
-from filmloom.llm.columns import BYTES_PER_CHARACTER, WORD, document_key, fingerprint, indexed, or_empty, with_computed
+from filmloom.llm.columns import (
+    BYTES_PER_CHARACTER,
+    WHITE_SPACE,
+    as_bytes,
+    bind,
+    fingerprint,
+    hash_pair,
+    indexed,
+    with_computed,
+)
 from filmloom.operators.lookup import Lookup, look_up
 from filmloom.sources.workspace import Stage, pin, scratch_tables
 
-_OCCURRENCE = ("doc_id", "document", "line_no", "node")
+# Two hashes of a document's id and text.
+_DOCUMENT = ["document", "document_check"]
 # Shingles per row on the way into the signature: updating an aggregate costs far more than hashing one of them.
 _STRIDE = 16
-_EMPTY_BIN = 2**31 - 1
+_HASH_BITS = 31
 _PARITY_WORDS = 16
 
 
@@ -41,110 +51,119 @@ class LineSimilarity:
 def remove_repeated_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Keep one line of each component of linked lines: the first in the document with the smallest ``doc_id``.
 
-    Returns every row, with ``text`` rewritten and with ``n_lines`` and ``n_removed``, which replace columns of
-    those names. Lines end at line feeds. Those without a word are neither counted nor removed, so null and empty
-    texts stay as they are. A null id ranks last, and different texts under one id rank by a hash. Rows that agree
-    in id and text are one document, and each gets its result. Lines of any length are compared whole.
+    Returns every row, with ``text`` rewritten and with the number of lines ``n_removed``, which replaces a column of
+    that name. Lines end at line feeds. Those without a word are never removed, so null and empty texts stay as they
+    are. A null id ranks last, and different texts under one id rank by a hash. Rows that agree in id and text are
+    one document, and each gets its result. Lines of any length are compared whole.
     """
-    rows = documents.select(F.struct("*").alias("row"), _document().alias("document"))
-    found = look_up(rows, _repeated_lines(documents, similarity), ["document"])
-    found = with_computed(found, lines=F.split(or_empty("row.text"), "\n"))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    shortened = F.array_join(F.transform(kept, lambda line_no: F.col("lines")[line_no]), "\n")
-    row = (
-        F.col("row")
-        .withField("text", F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(shortened))
-        .withField("n_lines", F.size(F.filter("lines", lambda line: line.rlike(WORD))).cast("long"))
-        .withField("n_removed", F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"))
-    )
-    return found.select(F.inline(F.array(row)))
+    rows = documents.select(F.struct("*").alias("row"), *_document())
+    found = look_up(rows, _repeated_lines(documents, similarity), _DOCUMENT)
+
+    def without_removed(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "removed")
+        return F.transform(kept, lambda line_no: lines[line_no])
+
+    shortened = F.concat_ws("\n", bind(F.split("row.text", "\n"), without_removed))
+    row = F.col("row").withField("text", F.when(F.isnull("removed"), F.col("row.text")).otherwise(shortened))
+    row = row.withField("n_removed", F.zeroifnull(F.array_size("removed")).cast("long"))
+    return with_computed(found, result=row).select("result.*")
 
 
-def _document() -> Column:
-    return document_key(F.col("doc_id"), or_empty("text"))
+def _document() -> list[Column]:
+    return [number.alias(name) for name, number in zip(_DOCUMENT, hash_pair("doc_id", "text"), strict=True)]
 
 
 def _repeated_lines(documents: DataFrame, similarity: LineSimilarity) -> Lookup:
     """For each document that loses lines, the numbers of those ``removed``."""
-    keyed = documents.select("doc_id", _document().alias("document"), "text")
-    lines = keyed.select("doc_id", "document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(WORD)).withColumn("node", fingerprint("line"))
     with scratch_tables(documents.sparkSession) as stage:
-        signed = stage(_with_bands(lines, similarity))
-        occurrences = graph.with_component(signed.drop("bands"), _components(lines, signed, similarity, stage))
-        first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "document", "line_no"))
-        groups = occurrences.groupBy("component").agg(first.alias("first"), F.count("*").alias("copies"))
-        keepers = groups.where("copies > 1").selectExpr("component", "first.document keeper", "first.line_no kept_no")
-        repeats = look_up(occurrences, Lookup.of(keepers), ["component"], "inner")
-        removed = repeats.where("document != keeper OR line_no != kept_no")
-        return Lookup.of(removed.groupBy("document").agg(F.collect_set("line_no").alias("removed")))
+        signed = stage(_signed_lines(documents, similarity))
+        occurrences = graph.with_component(signed.drop("bands"), _components(documents, signed, similarity, stage))
+        # Counting by a plain number is cheap, and leaves few lines to be ordered.
+        occurrences = occurrences.withColumn("tally", F.xxhash64("component"))
+        recurring = Lookup.of(occurrences.groupBy("tally").count().where("count > 1").drop("count"))
+        repeats = stage(look_up(occurrences, recurring, ["tally"], "left_semi").drop("tally", "node"))
 
+        first = F.min(F.struct(F.isnull("doc_id"), "doc_id", *_DOCUMENT, "line_no")).alias("first")
+        firsts = repeats.groupBy("component").agg(first)
+        keepers = Lookup.of(firsts.selectExpr("component", "first.document AS keeper", "first.line_no AS kept_no"))
+        removed = look_up(repeats, keepers, ["component"], "inner").where("document != keeper OR line_no != kept_no")
+        return Lookup.of(removed.groupBy(*_DOCUMENT).agg(F.collect_set("line_no").alias("removed")))
 
-def _components(lines: DataFrame, signed: DataFrame, similarity: LineSimilarity, stage: Stage) -> Lookup:
+
+def _components(documents: DataFrame, signed: DataFrame, similarity: LineSimilarity, stage: Stage) -> Lookup:
     """The components of the distinct lines. Only the text of lines that share a bucket is ever moved."""
-    banded = signed.select("node", F.explode("bands").alias("bucket"))
-    mixed = (F.min(F.hash("node")) != F.max(F.hash("node"))).alias("mixed")
+    banded = signed.withColumn("mark", F.hash("node")).select("node", "mark", F.explode("bands").alias("bucket"))
+    mixed = (F.min("mark") != F.max("mark")).alias("mixed")
     shared = Lookup.of(banded.groupBy("bucket").agg(mixed).where("mixed").select("bucket"))
-    postings = pin(look_up(banded, shared, ["bucket"], "left_semi").groupBy("bucket", "node").count())
+    postings = stage(look_up(banded, shared, ["bucket"], "left_semi").groupBy("bucket", "node").count())
     wanted = Lookup.of(postings.select("node").distinct())
-    texts = Lookup.of_stored(stage(look_up(lines.select("node", "line"), wanted, ["node"], "left_semi").distinct()))
+    lines = documents.select(F.explode(F.split("text", "\n")).alias("line")).withColumn("node", fingerprint("line"))
+    texts = Lookup.large(stage(look_up(lines, wanted, ["node"], "left_semi").distinct()))
 
     # The most frequent line of a bucket is most likely the one from which the others were made.
-    pivots = postings.groupBy("bucket").agg(F.max(F.struct("count", "node"))["node"].alias("other"))
-    stars = look_up(postings, Lookup.of(pivots), ["bucket"], "inner").where("node != other")
+    pivot = F.max(F.struct("count", "node"))["node"].alias("other")
+    pivots = Lookup.of(postings.groupBy("bucket").agg(pivot, F.count("*").alias("members")))
+    stars = look_up(postings, pivots, ["bucket"], "inner").where("node != other")
     components = graph.union_find(_verified(stars.select("node", "other").distinct(), texts, similarity))
 
-    unsettled = pin(graph.open_buckets(graph.with_component(stars.select("bucket", "node"), components)))
+    uncompared = graph.with_component(stars.where("members > 2").select("bucket", "node"), components)
+    unsettled = pin(graph.open_buckets(pin(uncompared)))
     concerned = look_up(texts.rows, Lookup.of(unsettled.select("node").distinct()), ["node"], "left_semi")
     described = stage(look_up(unsettled, Lookup.of(_parities(concerned, similarity)), ["node"], "inner"))
     remaining = graph.open_pairs(described, _may_link(similarity))
     return graph.extended(components, _verified(remaining, texts, similarity))
 
 
-def _with_bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line's bucket keys, from a one-permutation MinHash signature.
+def _signed_lines(documents: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each line's place, its text as ``node``, and its ``bands`` from a one-permutation MinHash signature.
 
-    A shingle is hashed once and competes for the minimum of one bin. An empty bin borrows from the first filled
-    one in an order of its own (Shrivastava, 2017), so that every bin agrees as often as the lines are similar.
+    A shingle is hashed once and competes for the minimum of the bin that its top bits name. An empty bin borrows
+    from the first filled one in an order of its own (Shrivastava, 2017), so that every bin agrees as often as the
+    lines are similar.
     """
-    bins = range(similarity.bands * similarity.rows)
-    wide = lines.select(*_OCCURRENCE, indexed("line").alias("characters"))
+    bins = range(1 << (similarity.bands * similarity.rows - 1).bit_length())
+    bin_width = 2**_HASH_BITS // len(bins)
+    keyed = documents.select("doc_id", *_document(), "text")
+    lines = keyed.select("doc_id", *_DOCUMENT, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = lines.where(F.ltrim("line", F.lit(WHITE_SPACE)) != "")
+    # Grouping is much faster on plain numbers, so the line's fingerprint is put together only afterwards.
+    lines = lines.withColumns(dict(zip(("high", "low"), hash_pair("line"), strict=True)))
+    key = lines.drop("line").columns
+    wide = lines.select(*key, indexed("line").alias("characters"))
     wide = wide.withColumn("last", _last_start(F.col("characters"), similarity))
     strides = wide.withColumn("at", F.explode(F.sequence(F.lit(1), "last", F.lit(_STRIDE * BYTES_PER_CHARACTER))))
     starts = [F.least(F.col("at") + step * BYTES_PER_CHARACTER, "last") for step in range(_STRIDE)]
-    values = [F.shiftrightunsigned(_shingle(F.col("characters"), start, similarity), 33) for start in starts]
-    hashed = strides.select(*_OCCURRENCE, *[value.cast("int").alias(f"h{step}") for step, value in enumerate(values)])
-    binned = hashed.selectExpr("*", *[f"h{step} % {len(bins)} AS b{step}" for step in range(_STRIDE)])
+    values = [F.shiftrightunsigned(_shingle(F.col("characters"), at, similarity), 64 - _HASH_BITS) for at in starts]
+    hashed = strides.select(*key, *[value.alias(f"h{step}") for step, value in enumerate(values)])
 
     def minimum(bin_no: int) -> Column:
-        offers = ", ".join(f"if(b{step} = {bin_no}, h{step}, {_EMPTY_BIN})" for step in range(_STRIDE))
-        return F.expr(f"min(least({offers})) AS m{bin_no}")
+        """Only the bin's own hashes fall below its width once its number is cancelled from their top bits."""
+        offers = ", ".join(f"h{step} ^ {bin_no * bin_width}L" for step in range(_STRIDE))
+        return F.expr(f"nullif(min(least({bin_width}L, {offers})), {bin_width}L) ^ {bin_no * bin_width}L AS m{bin_no}")
 
     def filled(bin_no: int) -> str:
         donors = [bin_no, *random.Random(bin_no).sample(bins, len(bins))]
         return f"coalesce({', '.join(f'm{donor}' for donor in donors)})"
 
-    minima = binned.groupBy(*_OCCURRENCE).agg(*map(minimum, bins))
-    minima = minima.selectExpr(*_OCCURRENCE, *[f"nullif(m{bin_no}, {_EMPTY_BIN}) AS m{bin_no}" for bin_no in bins])
-    members = [", ".join(map(filled, bins[band :: similarity.bands])) for band in range(similarity.bands)]
-    keys = ", ".join(f"xxhash64({band}, {values})" for band, values in enumerate(members))
-    return minima.selectExpr(*_OCCURRENCE, f"array({keys}) AS bands")
+    members = [bins[band :: similarity.bands][: similarity.rows] for band in range(similarity.bands)]
+    keys = ", ".join(f"xxhash64({', '.join(map(filled, band))})" for band in members)
+    bands = F.expr(f"transform(array({keys}), (key, band) -> key ^ band) AS bands")
+    minima = hashed.groupBy(*key).agg(*map(minimum, bins))
+    return minima.select("doc_id", *_DOCUMENT, "line_no", as_bytes("high", "low").alias("node"), bands)
 
 
 def _verified(pairs: DataFrame, texts: Lookup, similarity: LineSimilarity) -> DataFrame:
     """The pairs whose whole shingle sets are similar enough."""
     both = graph.with_both(pin(pairs), texts, "line")
-    both = with_computed(both, own=indexed("line"), theirs=indexed("other_line"))
-    both = with_computed(both, a=_shingles(F.col("own"), similarity), b=_shingles(F.col("theirs"), similarity))
-    both = with_computed(both, common=F.size(F.array_intersect("a", "b")))
-    linked = graph.reaches(F.col("common"), F.size("a"), F.size("b"), similarity.percent)
+    both = with_computed(both, a=_shingles("line", similarity), b=_shingles("other_line", similarity))
+    linked = 100.0 * F.size(F.array_intersect("a", "b")) >= float(similarity.percent) * F.size(F.array_union("a", "b"))
     return both.where(linked).select("node", "other")
 
 
 def _parities(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line's number of shingles, and a bitmap in which every shingle flips one bit."""
-    wide = with_computed(texts, characters=indexed("line"))
-    shingles = wide.select("node", F.explode(_shingles(F.col("characters"), similarity)).alias("shingle"))
+    sets = texts.select("node", F.array_distinct(_shingles("line", similarity)).alias("shingles"))
+    shingles = sets.select("node", F.explode_outer("shingles").alias("shingle"))
     flips = shingles.selectExpr(
         "node", f"pmod(shiftright(shingle, 6), {_PARITY_WORDS}) AS word", "shiftleft(1L, int(shingle & 63)) AS bit"
     )
@@ -160,9 +179,12 @@ def _may_link(similarity: LineSimilarity) -> Column:
     return graph.reaches(most_common, size, other_size, similarity.percent)
 
 
-def _shingles(characters: Column, similarity: LineSimilarity) -> Column:
-    starts = F.sequence(F.lit(1), _last_start(characters, similarity), F.lit(BYTES_PER_CHARACTER))
-    return F.array_distinct(F.transform(starts, lambda start: _shingle(characters, start, similarity)))
+def _shingles(line: str, similarity: LineSimilarity) -> Column:
+    def hashed(characters: Column) -> Column:
+        starts = F.sequence(F.lit(1), _last_start(characters, similarity), F.lit(BYTES_PER_CHARACTER))
+        return F.transform(starts, lambda start: _shingle(characters, start, similarity))
+
+    return bind(indexed(line), hashed)
 
 
 def _shingle(characters: Column, start: Column, similarity: LineSimilarity) -> Column:

@@ -65,7 +65,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that repeat earlier ones, and how many those were."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return remove_repeated_lines(documents).select("doc_id", "n_lines", "n_removed", "text")
+    return remove_repeated_lines(documents).select("doc_id", "n_removed", "text")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

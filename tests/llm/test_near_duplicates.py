@@ -1,5 +1,4 @@
 import random
-import re
 
 import pytest
 
@@ -86,7 +85,7 @@ def test_kept_lines_equal_those_of_comparing_all_pairs(shuffling_spark):
     found = by_key(remove_repeated_lines(documents(shuffling_spark, rows), sure_to_compare), "doc_id")
     for start, row in found.items():
         kept = [lines[at] for at in range(start, start + 6) if first_of[at] == at]
-        assert (row["text"], row["n_lines"], row["n_removed"]) == ("\n".join(kept), 6, 6 - len(kept))
+        assert (row["text"], row["n_removed"]) == ("\n".join(kept), 6 - len(kept))
 
 
 def test_the_default_bands_find_nearly_all_links_and_no_false_ones(spark):
@@ -105,8 +104,7 @@ def test_odd_rows_in_line_removal(spark):
     expected = [*enumerate(ODD_TEXTS), (20, long), (21, "\n \nnew"), (None, ""), (30, "x"), (30, "x")]
     assert sorted(((row["doc_id"], row["text"]) for row in found), key=repr) == sorted(expected, key=repr)
     for row in found:
-        left = [line for line in (row["text"] or "").split("\n") if re.search(r"[^ \t-\r]", line)]
-        assert row["n_lines"] - row["n_removed"] == len(left)
+        assert row["n_removed"] == {21: 2, None: 1}.get(row["doc_id"], 0)
         assert {row[name] for name in CLASHING} == {"extra"}
 
 
