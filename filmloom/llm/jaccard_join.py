@@ -174,22 +174,25 @@ class _PrefixIndex:
 
         prefixes = stage(self._prefixes(stage))
         self.members = prefixes.select("node", "group")
-        self._groups = stage(prefixes.groupBy("group", "size", "private", "prefix").agg(F.min("node").alias("leader")))
+        groups = prefixes.groupBy("group", "size", "private", "prefix", "support")
+        self._groups = stage(groups.agg(F.min("node").alias("leader"), F.count("*").alias("members")))
 
     def sizes(self) -> Lookup:
         """The ``size`` of every distinct text, by owner."""
         return Lookup.of_stored(self._loners.unionByName(_with_owner(self._sets).select(*_OWNER, "size")))
 
     def pivot_pairs(self) -> DataFrame:
-        """Each member with its group's leader, and each leader with the most typical one that shares a shingle."""
-        leaders = Lookup.of_stored(self._close_groups().select("group", F.col("leader").alias("other")))
-        within = look_up(self.members, leaders, ["group"], "inner").drop("group")
+        """Each member with the best supported text of each of its prefix shingles, if their groups pass the filter.
+
+        Every edit brings rare shingles, so that is most likely the text from which the others were made.
+        """
         postings = self._postings(self._groups)
-        typical = F.max(F.struct(F.col("room") / F.col("size"), "size", "room", "leader")).alias("pivot")
-        pivots = postings.groupBy("bucket").agg(typical, F.count("*").alias("groups")).where("groups > 1")
+        typical = F.max(F.struct("support", -F.col("private"), "size", "room", "leader")).alias("pivot")
+        pivots = postings.groupBy("bucket").agg(typical, F.sum("members").alias("members")).where("members > 1")
         pivots = pivots.selectExpr("bucket", "pivot.leader other", "pivot.size other_size", "pivot.room other_room")
-        across = look_up(postings, Lookup.of(pivots), ["bucket"], "inner").where(self._enough_room())
-        return within.unionByName(across.selectExpr("leader AS node", "other")).where("node != other").distinct()
+        near = look_up(postings, Lookup.of(pivots), ["bucket"], "inner").where(self._enough_room())
+        pairs = look_up(self.members, Lookup.of(near.select("group", "other").distinct()), ["group"], "inner")
+        return pairs.where("node != other").select("node", "other")
 
     def open_pairs(self, members: DataFrame) -> DataFrame:
         """All pairs of ``members`` (node, group, component) that pass the filters and are not yet connected."""
@@ -239,14 +242,18 @@ class _PrefixIndex:
         return private.where(F.col("count") >= self._prefix_length()).drop("count")
 
     def _prefixes(self, stage: Stage) -> DataFrame:
-        """Each text's ``group``. Its ``private`` shingles come first in the order and are left out of ``prefix``."""
+        """Each text's ``group``, and as ``support`` the number of texts that have its rarest shingle.
+
+        Its ``private`` shingles come first in the order and are left out of ``prefix``.
+        """
         shingles = self._sets.select("node", "size", F.explode("shingles").alias("shingle"))
         shared = Lookup.of_stored(stage(shingles.groupBy("shingle").count().where("count > 1")))
-        by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared")
+        by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("shared")
         ordered = look_up(shingles, shared, ["shingle"], "inner").groupBy("node", "size").agg(by_rarity)
         ordered = ordered.withColumn("private", F.col("size") - F.size("shared"))
         length = (self._prefix_length() - F.col("private")).cast("int")
-        prefixes = ordered.where(length > 0).withColumn("prefix", F.slice("shared", 1, length)).drop("shared")
+        prefix, support = F.slice("shared.shingle", 1, length), F.expr("if(private > 0, 1, shared[0].count)")
+        prefixes = ordered.where(length > 0).withColumns({"prefix": prefix, "support": support}).drop("shared")
         return prefixes.withColumn("group", fingerprint(F.concat_ws(":", "size", F.col("prefix").cast("string"))))
 
     def _prefix_length(self) -> Column:
