@@ -168,7 +168,7 @@ class _PrefixIndex:
     def __init__(self, texts: DataFrame, similarity: Similarity, stage: Stage):
         self._percent = similarity.percent
         self._loners = stage(self._proven_loners(shingle_sets(texts, similarity.shingle_words)))
-        proven = Lookup.of_stored(self._loners.select(*_OWNER))
+        proven = Lookup.large(self._loners.select(*_OWNER))
         others = look_up(_with_owner(texts.select("node", "text")), proven, _OWNER, "left_anti")
         self._sets = stage(shingle_sets(others.select("node", "text").distinct(), similarity.shingle_words))
 
@@ -179,7 +179,7 @@ class _PrefixIndex:
 
     def sizes(self) -> Lookup:
         """The ``size`` of every distinct text, by owner."""
-        return Lookup.of_stored(self._loners.unionByName(_with_owner(self._sets).select(*_OWNER, "size")))
+        return Lookup.large(self._loners.unionByName(_with_owner(self._sets).select(*_OWNER, "size")))
 
     def pivot_pairs(self) -> DataFrame:
         """Each member with the best supported text of each of its prefix shingles, if their groups pass the filter.
@@ -217,7 +217,7 @@ class _PrefixIndex:
         """The pairs whose whole sets are similar enough, with their ``jaccard``."""
         pairs = pin(pairs)
         wanted = Lookup.of(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct())
-        sets = Lookup.of_stored(look_up(self._sets.select("node", "shingles"), wanted, ["node"], "left_semi", hot={}))
+        sets = Lookup.large(look_up(self._sets.select("node", "shingles"), wanted, ["node"], "left_semi", hot={}))
         both = graph.with_both(pairs, sets, "shingles").select(
             "node",
             "other",
@@ -247,7 +247,7 @@ class _PrefixIndex:
         Its ``private`` shingles come first in the order and are left out of ``prefix``.
         """
         shingles = self._sets.select("node", "size", F.explode("shingles").alias("shingle"))
-        shared = Lookup.of_stored(stage(shingles.groupBy("shingle").count().where("count > 1")))
+        shared = Lookup.large(stage(shingles.groupBy("shingle").count().where("count > 1")))
         by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("shared")
         ordered = look_up(shingles, shared, ["shingle"], "inner").groupBy("node", "size").agg(by_rarity)
         ordered = ordered.withColumn("private", F.col("size") - F.size("shared"))
