@@ -71,7 +71,7 @@ def open_pairs(postings: DataFrame, possible: Column) -> DataFrame:
     outsiders = Lookup.of_stored(postings.where("is_outsider").select("bucket", *others))
     once = ~F.col("is_outsider") | (F.col("component") < F.col("other_component"))
     pairs = look_up(postings, outsiders, ["bucket"], "inner").where(once & possible)
-    return pairs.select("node", F.col("other_node").alias("other")).distinct()
+    return _downward(pairs, F.col("node"), F.col("other_node")).distinct()
 
 
 def with_both(pairs: DataFrame, values: Lookup, name: str) -> DataFrame:

@@ -53,20 +53,23 @@ FROM docs LEFT JOIN hits USING (doc_id)
 """
 
 NEAR_DUPLICATE_COMPONENTS = rf"""
-WITH RECURSIVE sets AS (
-    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words,
-        list_distinct(list_transform(range(1, greatest(len(words) - 4, least(len(words), 1)) + 1),
-            lambda i: array_to_string(words[i : i + 4], ' '))) AS shingles
-    FROM documents
-), postings AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
-), links AS (
-    SELECT a.doc_id, b.doc_id AS other_id FROM postings a JOIN postings b USING (shingle)
-    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
-), reached(doc_id, other_id) AS (
-    SELECT doc_id, doc_id FROM sets
-    UNION SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id
+WITH RECURSIVE split AS MATERIALIZED (
+    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents
+), postings AS MATERIALIZED (
+    SELECT DISTINCT doc_id,
+        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING) AS run
+    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place FROM split)
+    QUALIFY place = 0 OR place + 5 <= n
+), sizes AS MATERIALIZED (
+    SELECT doc_id, count(run) AS size FROM documents LEFT JOIN postings USING (doc_id) GROUP BY doc_id
+), shared AS MATERIALIZED (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+    FROM postings a JOIN postings b USING (run) GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * common >= 80 * (a.size + b.size - common)
+), reached(doc_id, last_id) AS (
+    SELECT doc_id, doc_id FROM sizes UNION SELECT doc_id, other FROM reached JOIN links ON one = last_id
 )
-SELECT doc_id, len(shingles) AS n_shingles, min(other_id) AS component_id
-FROM sets JOIN reached USING (doc_id) GROUP BY ALL
+SELECT doc_id, size AS n_shingles, min(last_id) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """

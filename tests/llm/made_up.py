@@ -35,7 +35,7 @@ def edited(draws: random.Random, text: str, edits: int) -> str:
     """The text with some words replaced, left out or added."""
     parts = text.split(" ")
     for _ in range(edits):
-        place = draws.randrange(len(parts))
+        place = draws.randrange(len(parts) or 1)
         parts[place : place + 1] = words(draws, draws.choice((0, 1, 1, 2)))
     return " ".join(parts)
 
