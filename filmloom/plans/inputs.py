@@ -55,17 +55,17 @@ def read_requested_films(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_missing_models(
     spark: SparkSession, data_dir: str, recipe: Recipe, names: Sequence[str] = MODEL_NAMES
 ) -> dict[str, str]:
-    """Train those models that this Spark application has not yet saved for these raw records; return all folders."""
-    folders = model_folders(spark, data_dir, recipe, names)
+    """The models' folders, after training by ``recipe`` any that this application has not saved for these records."""
+    folders = model_folders(spark, data_dir, names)
     missing = {name: folder for name, folder in folders.items() if not VersionedFolder(spark, folder).exists()}
     if missing:
         train_models(read_training_set(spark, data_dir), missing, recipe)
     return folders
 
 
-def model_folders(spark: SparkSession, data_dir: str, recipe: Recipe, names: Sequence[str]) -> dict[str, str]:
-    """Where the named models are saved. Other settings or newly written raw records lead to other folders."""
+def model_folders(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, str]:
+    """Where the named models are saved. Newly written raw records lead to other folders."""
     path = table_path(data_dir, "raw_films")
     raw = Location(spark, path)
-    source = hashlib.sha256(repr((path, raw.size(), raw.modified(), recipe)).encode()).hexdigest()
+    source = hashlib.sha256(repr((path, raw.size(), raw.modified())).encode()).hexdigest()
     return {name: f"{application_folder(spark)}/models-{source}/{name}" for name in names}

@@ -190,7 +190,7 @@ def test_experiment_and_retraining_use_the_latest_reports(spark, data_dir, train
     assert (current["fit_films"], retrained["fit_films"]) == (len(train), len(train) + len(known))
     assert current["rmse"] == pytest.approx(rmse(test.prediction - test.rating)) and retrained["r2"] >= 0.25
     assert retrained["is_better"] == (retrained["rmse"] < current["rmse"]) != current["is_better"]
-    folder = model_folders(spark, data_dir, SMALL_RECIPE, ["boosted"])["boosted"]
+    folder = model_folders(spark, data_dir, ["boosted"])["boosted"]
     served, candidate = VersionedFolder(spark, folder).current()
     assert candidate.number == served.number + 1 and RatingModel.load(spark, folder).path == served.path
 
