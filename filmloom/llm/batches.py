@@ -70,6 +70,9 @@ def in_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Rec
         firsts = np.flatnonzero(np.diff(starts // SLICE_BYTES, prepend=-1)).tolist()
         for first, end in zip(firsts, [*firsts[1:], len(batch)]):
             yield batch[first:end]
+            # A worker outlives its tasks, and would otherwise hold on to the most memory that any slice has needed.
+            pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
