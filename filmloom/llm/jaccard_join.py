@@ -190,7 +190,7 @@ class _PrefixIndex:
         typical = F.max(F.struct("support", -F.col("private"), "size", "room", "leader")).alias("pivot")
         pivots = postings.groupBy("bucket").agg(typical, F.sum("members").alias("members")).where("members > 1")
         pivots = pivots.selectExpr("bucket", "pivot.leader other", "pivot.size other_size", "pivot.room other_room")
-        near = look_up(postings, Lookup.of(pivots), ["bucket"], "inner").where(self._enough_room())
+        near = look_up(postings, Lookup.large(pivots), ["bucket"], "inner").where(self._enough_room())
         pairs = look_up(self.members, Lookup.of(near.select("group", "other").distinct()), ["group"], "inner")
         return pairs.where("node != other").select("node", "other")
 
