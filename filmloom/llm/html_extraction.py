@@ -16,7 +16,6 @@ from operator import eq
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from filmloom.llm.batches import in_slices
 from filmloom.llm.columns import or_empty

@@ -69,8 +69,9 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         (None, nameless := prose(draws, 60)),
         *enumerate(ODD_TEXTS, 10),
     ]
-    packed = defaultdict(list)
-    for sequence in sorted(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, [item])).collect()):
+    packed, sequences = defaultdict(list), corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, [item]))
+    assert len(sequences.collect()) == sequences.count()
+    for sequence in sorted(sequences.collect()):
         ids = np.frombuffer(sequence.input_ids, "<u4").tolist()
         for piece in sequence.pieces:
             packed[piece.doc_id] += ids[piece.offset : piece.offset + piece.length]
