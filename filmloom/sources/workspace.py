@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from filmloom.errors import FilmloomError
+from filmloom.session import session_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -61,12 +62,10 @@ def scratch_tables(spark: SparkSession) -> Iterator[Stage]:
     then needs the disk of its largest step rather than of all.
     """
     folder = new_folder(spark, "scratch")
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
+        with session_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+            yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
         path = spark._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filmloom.schema import TABLE_SCHEMAS
+from filmloom.session import session_settings
 from filmloom.sources.files import Location
 from filmloom.sources.film_files import WHOLE_FILE_BYTES
 
@@ -82,7 +82,8 @@ def start_stream(
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     partitions = {"spark.sql.shuffle.partitions": str(options.state_partitions)} if options.state_partitions else {}
-    with _STARTING, _session_settings(spark, _STATE_SETTINGS | partitions):
+    # A stream copies the session's settings when it starts, so the caller's can be restored right away.
+    with _STARTING, session_settings(spark, _STATE_SETTINGS | partitions):
         return stream.writeStream.foreachBatch(run_batch).trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
@@ -93,19 +94,3 @@ def same_stream(tag: str | None, other: str) -> bool:
 
 def _batch_size(files_per_batch: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so the caller's can be restored right away."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

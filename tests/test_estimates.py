@@ -120,3 +120,12 @@ def test_prolific_people_among_more_names_than_the_sketch_holds(spark):
 def test_keywords_that_never_stand_out_are_counted_exactly(spark):
     flat = spark.range(5 * TRACKED_ITEMS, numPartitions=2).selectExpr("string(id) AS keyword")
     assert [row["estimate"] for row in records(frequent_keywords(flat))] == [1] * 20
+
+
+def test_the_sketch_grows_for_a_smaller_share(spark):
+    names = "if(id % 100 = 0, concat('often', id div 100 % 250), string(id))"
+    movies = spark.range(200_000).selectExpr(f"{names} AS director", *[f"string(NULL) {n}" for n in CREDIT_FIELDS[1:]])
+    found = {row.person for row in prolific_people(movies, min_share=8 / 200_000).collect()}
+    assert found == {f"often{number}" for number in range(250)}
+    with pytest.raises(ValueError, match="too small"):
+        prolific_people(movies, min_share=1e-6)

@@ -6,8 +6,9 @@ import pytest
 
 from filmloom.errors import FilmloomError
 from filmloom.operators.ranking import number_rows
+from filmloom.sources.files import Location
 from filmloom.sources.versions import VersionedTable
-from filmloom.sources.workspace import SHARED_FOLDER_SETTING, new_folder, shared_folder, stage
+from filmloom.sources.workspace import SHARED_FOLDER_SETTING, new_folder, pin, scratch_tables, shared_folder, stage
 
 
 def session_on(master: str, settings: dict):
@@ -50,3 +51,12 @@ def test_a_rewrite_waits_for_enough_additions(spark, tmp_path):
     table.append(spark.range(10_000, numPartitions=1))
     assert table.is_fragmented(every=3) and not table.is_fragmented(every=2)
     assert table.read().count() == 30_010
+
+
+def test_only_scratch_tables_go_when_their_block_ends(spark):
+    settings, lasting = spark.conf.getAll, stage(spark.range(3))
+    with scratch_tables(spark) as scratch:
+        table = scratch(spark.range(10).repartition(2))
+        result, files = pin(table.groupBy().count()), table.inputFiles()
+    assert files and not any(Location(spark, file).exists() for file in files)
+    assert result.first()[0] == 10 and lasting.count() == 3 and spark.conf.getAll == settings
