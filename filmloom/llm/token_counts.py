@@ -49,20 +49,21 @@ def count_tokens(documents: DataFrame, scores: Mapping[str, float]) -> DataFrame
     zeros. Rows are independent, so null and repeated ids pass through, and nothing is shuffled. Other columns are
     ignored. Texts and words of any length are counted whole.
     """
-    vocabulary = documents.sparkSession.sparkContext.broadcast(_piece_trie(scores))
+    shared = documents.sparkSession.sparkContext.broadcast({"pieces": _piece_trie(scores)})
     byte_cost = _cost(min(scores.values(), default=0.0) - UNKNOWN_PENALTY)
 
     def segmented(words: list[str]) -> pa.Array:
         costs = {}
         # Sorted words share their prefixes with their neighbours, so small tries lose next to nothing.
         for neighbours in batched(sorted(words), _WORDS_PER_TRIE):
-            trie = PrefixTrie(vocabulary.value, byte_cost)
+            trie = PrefixTrie(shared.value["pieces"], byte_cost)
             costs.update((word, trie.insert(WORD_START + word)) for word in neighbours)
         terminals = [divmod(costs[word], 1 << _COUNT_BITS) for word in words]
         return pa.array(terminals, pa.struct({"loss": pa.int64(), "tokens": pa.int64()}))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = WordMemo(segmented)
+        # A Python worker keeps a broadcast value between tasks, and with it the words that it has segmented.
+        memo = shared.value.setdefault("memo", WordMemo(segmented))
         for batch in in_slices(batches, "text"):
             words = Words.of(batch["text"])
             losses, tokens = (words.totals(column.to_numpy()) for column in memo(words.distinct).flatten())
