@@ -6,22 +6,22 @@ import logging
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmloom.analysis.numeric import numeric_values
 from filmloom.analysis.recommendations import MIN_RATING, VOTE_QUANTILE, highly_rated, with_enough_votes
+from filmloom.operators import sketches
 from filmloom.operators.ranking import top
 from filmloom.operators.reshape import melt
-from filmloom.operators.sizing import for_sketching
 from filmloom.schema import CATEGORY_FIELDS, CREDIT_FIELDS, NUMERIC_FIELDS
 from filmloom.sources.tables import literal_table
 from filmloom.sources.workspace import pin
 
 log = logging.getLogger(__name__)
 
-# A quantile estimate misses by at most one in this many ranks.
-QUANTILE_ACCURACY = 4_000
+# A quantile sketch of this size misses by less than 0.04% of the ranks in 99 cases of 100. Its draws are random.
+QUANTILE_SIZE = 8_192
 # 2**14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_PRECISION = 14
 # Fills a frequent-items table of 2**15 slots, whose counts are off by at most 3.5 / 2**15 = 0.011% of the rows.
@@ -34,17 +34,12 @@ def column_percentiles(
     frame: DataFrame, columns: Sequence[str] = NUMERIC_FIELDS, percents: Sequence[int] = (25, 50, 70, 75)
 ) -> DataFrame:
     """An ``estimate`` of each percentile of each column, with the exact number of values ``present``."""
-    sketches = (
-        for_sketching(numeric_values(frame, columns))
-        .groupBy("column_name")
-        .agg(
-            F.count("value").alias("present"),
-            F.percentile_approx("value", [percent / 100 for percent in percents], QUANTILE_ACCURACY).alias("estimates"),
-        )
-    )
+    estimates = sketches.quantiles("value", [percent / 100 for percent in percents], QUANTILE_SIZE)
+    wanted = {"present": sketches.count("value"), "estimates": estimates}
+    found = sketches.summarise(numeric_values(frame, columns), wanted, ["column_name"])
     cells = [(name, percent, index) for name in columns for index, percent in enumerate(percents)]
     grid = literal_table(frame.sparkSession, cells, "column_name string, pct int, index int")
-    return grid.join(sketches, "column_name", "left").select(
+    return grid.join(found, "column_name", "left").select(
         "column_name", "pct", F.zeroifnull("present").alias("present"), F.get("estimates", "index").alias("estimate")
     )
 
@@ -52,28 +47,23 @@ def column_percentiles(
 def popular(movies: DataFrame, min_rating: float = MIN_RATING, quantile: float = VOTE_QUANTILE) -> DataFrame:
     """The highly rated films that reach an estimated vote threshold."""
     films = highly_rated(movies, min_rating).select("movie_id", "series_title", "rating", "no_of_votes")
-    [threshold] = for_sketching(films).agg(F.percentile_approx("no_of_votes", quantile, QUANTILE_ACCURACY)).first()
-    return with_enough_votes(films, threshold)
+    [votes] = sketches.summarise(films, {"votes": sketches.quantiles("no_of_votes", [quantile], QUANTILE_SIZE)}).first()
+    return with_enough_votes(films, votes[0] if votes else None)
 
 
 def gross_quartiles(films: DataFrame, by: Sequence[str] = ("main_genre", "decade")) -> DataFrame:
     """Estimated quartiles of gross per group of :func:`filmloom.analysis.revenue.earning_films`."""
-    quartiles = F.percentile_approx("gross", [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
-    named = [quartiles[index].alias(name) for index, name in enumerate(("q1", "median_gross", "q3"))]
-    return for_sketching(films.dropna(subset=list(by))).groupBy(*by).agg(F.count("*").alias("films"), *named)
+    wanted = {"films": sketches.count(), "quartiles": sketches.quantiles("gross", [0.25, 0.5, 0.75], QUANTILE_SIZE)}
+    named = [F.col("quartiles")[index].alias(name) for index, name in enumerate(("q1", "median_gross", "q3"))]
+    return sketches.summarise(films.dropna(subset=list(by)), wanted, by).select(*by, "films", *named)
 
 
 def distinct_values(frame: DataFrame, columns: Sequence[str] = CATEGORY_FIELDS) -> DataFrame:
     """An ``estimate`` of the number of distinct non-null values of each text column."""
-
-    def tally(name: str) -> Column:
-        # The sketch skips empty text, so it is fed hashes, for which empty text is a value like any other.
-        sketch = F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), DISTINCT_PRECISION)
-        # After a union the estimate rests on the registers alone, not on the order in which values came.
-        estimate = F.hll_sketch_estimate(F.hll_union(sketch, sketch))
-        return F.struct(F.count(name).alias("present"), estimate.alias("estimate")).alias(name)
-
-    totals = for_sketching(frame).agg(*map(tally, columns))
+    present = {f"{name}_present": sketches.count(name) for name in columns}
+    distinct = {name: sketches.distinct_count(name, DISTINCT_PRECISION) for name in columns}
+    tallies = [f"struct({name}_present AS present, {name} AS estimate) AS {name}" for name in columns]
+    totals = sketches.summarise(frame, present | distinct).selectExpr(*tallies)
     return melt(totals, columns, "field_name", "tally").select("field_name", "tally.*")
 
 
@@ -109,6 +99,6 @@ def _heavy_hitters(
     frame: DataFrame, column: str, k: int, by: Sequence[str] = (), tracked: int = TRACKED_ITEMS
 ) -> DataFrame:
     """Up to ``k`` frequent values per group with their ``estimate``, and the group's rows as ``present``."""
-    items = F.expr(f"approx_top_k({column}, {k}, {tracked})")
-    sketches = for_sketching(frame).groupBy(*by).agg(F.count("*").alias("present"), items.alias("items"))
-    return sketches.select(*by, "present", F.inline_outer("items").alias(column, "estimate"))
+    wanted = {"present": sketches.count(), "items": sketches.frequent_items(column, k, tracked)}
+    found = sketches.summarise(frame, wanted, by)
+    return found.select(*by, "present", F.inline_outer("items").alias(column, "estimate"))

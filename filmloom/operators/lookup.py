@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmloom.operators.sizing import for_sketching, row_bytes
+from filmloom.operators import sketches
+from filmloom.operators.sizing import row_bytes
 from filmloom.sources.workspace import pin
 
 BROADCAST_SETTING = "spark.filmloom.broadcastBytes"
@@ -65,11 +66,11 @@ def hot_keys(frame: DataFrame, *keys: Sequence[str]) -> list[dict[int, int]]:
 
     All keys are sketched in one pass with bounded memory.
     """
-    sketches = [
-        f"approx_top_k(xxhash64({', '.join(key)}), {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS}) AS key{index}"
+    frequent = {
+        f"key{index}": sketches.frequent_items(f"xxhash64({', '.join(key)})", MAX_HOT_KEYS, 10 * MAX_HOT_KEYS)
         for index, key in enumerate(keys)
-    ]
-    rows, *found = for_sketching(frame).selectExpr("count(*)", *sketches).first()
+    }
+    rows, *found = sketches.summarise(frame, {"rows": sketches.count(), **frequent}).first()
     slice_rows = max(_MIN_SLICE_ROWS, rows / _shuffle_partitions(frame.sparkSession) * _SLICE_OF_PARTITION)
     return [{item: math.ceil(count / slice_rows) for item, count in items if count > slice_rows} for items in found]
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
-MAX_PARTIAL_SKETCHES = 2_000
 _FIELD_BYTES = 16
 
 
@@ -25,11 +24,3 @@ def row_bytes(frame: DataFrame) -> str:
 def has_at_most(frame: DataFrame, rows: int) -> bool:
     """Whether ``frame`` is no longer than ``rows``. Reading stops as soon as it turns out to be."""
     return not frame.select().offset(rows).take(1)
-
-
-def for_sketching(frame: DataFrame) -> DataFrame:
-    """The same rows in a bounded number of partitions, at least one per core, without a shuffle.
-
-    Each partition yields a partial sketch and one task merges them, so their number must not grow with the data.
-    """
-    return frame.coalesce(max(frame.sparkSession.sparkContext.defaultParallelism, MAX_PARTIAL_SKETCHES))

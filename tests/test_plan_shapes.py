@@ -21,6 +21,7 @@ SHAPES = {
     "holdout_split": (0, "row_id rating"),
     "strongest_correlations": (1, "released_year runtime rating meta_score no_of_votes gross"),
     "top_keywords": (1, "overview"),
+    "approx_distinct_values": (3, "genre director star1 star2 star3 star4"),
     "parse_score_requests": (1, "request_id payload"),
     "validate_form_entries": (1, "entry_id released_year certificate runtime meta_score no_of_votes"),
 }
