@@ -7,6 +7,7 @@ token straddles the edge of a turn's text and the mask covers that text exactly.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -150,9 +151,9 @@ class _Renderer:
                 spans.append((start, length if self._chat.learn_turn_end else start + len(said)))
         formatted = "".join(pieces)
         encoding = self._tokenizer.encode(formatted, add_special_tokens=False)
-        token_starts = np.array([start for start, _ in encoding.offsets])
-        mask = np.zeros(len(token_starts), bool)
-        for first, end in np.searchsorted(token_starts, spans):
+        mask = np.zeros(len(encoding), bool)
+        for span in spans:
+            first, end = (bisect_left(range(len(encoding)), (edge,), key=encoding.token_to_chars) for edge in span)
             mask[first:end] = True
         return formatted, np.array(encoding.ids, np.int32), mask
 
