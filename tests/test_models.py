@@ -1,6 +1,7 @@
 """Training, tuning and judging, by held-out accuracy and by recomputing the figures."""
 
 import logging
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -15,6 +16,7 @@ from filmloom.models.rating_model import RatingModel, predict
 from filmloom.models.registry import describe_models
 from filmloom.models.settings import BoostingSettings, ForestSettings
 from filmloom.models.training import DesignMatrix, partitions_for
+from filmloom.models.validation import fold_designs
 from filmloom.plans import models, scoring
 from filmloom.plans.inputs import model_folders
 from filmloom.plans.scoring_sql import REQUEST_STATUSES
@@ -174,6 +176,14 @@ def test_partitions_keep_growing_with_the_design():
     assert counts == sorted(set(counts)) and counts[0] == 1 and counts[4] > 50
 
 
+def test_folds_share_the_cores(spark, monkeypatch):
+    monkeypatch.setattr("filmloom.models.training._TASK_START_CELLS", 1e-6)
+    films = TrainingSet.from_raw(made_up.frame(spark, "raw_films", small_raw_table())).films
+    designs = fold_designs(TrainingSet.divide(films, folds=2)).values()
+    half = math.ceil(spark.sparkContext.defaultParallelism / 2)
+    assert [design.binned.blocks.getNumPartitions() for design in designs] == [half, half]
+
+
 def test_experiment_and_retraining_use_the_latest_reports(spark, data_dir, trained, caplog):
     known = {row["request_id"]: row["rating"] for row in records(run_sql(data_dir, KNOWN_RATINGS))}
     train, test = sides(trained["boosted"])
