@@ -3,6 +3,7 @@
 import logging
 import math
 import random
+import threading
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 
 from filmloom.errors import ModelNotFoundError, NoTrainingFilmsError
 from filmloom.features.splits import TrainingSet
-from filmloom.models import search
+from filmloom.models import registry, search
 from filmloom.models.evaluation import compare_models
 from filmloom.models.rating_model import RatingModel, predict
 from filmloom.models.registry import describe_models
@@ -184,6 +185,21 @@ def test_folds_share_the_cores(spark, monkeypatch):
     assert [design.binned.blocks.getNumPartitions() for design in designs] == [half, half]
 
 
+def test_other_fits_do_not_wait_for_the_search_nor_outlive_its_failure(spark, monkeypatch, tmp_path):
+    fitted = threading.Event()
+
+    def failing_search(*_):
+        assert fitted.wait(120)
+        raise NoTrainingFilmsError("stopped by the test")
+
+    monkeypatch.setattr(registry, "search", failing_search)
+    monkeypatch.setattr(registry, "with_holdout_figures", lambda model, _: fitted.set() or model)
+    training = TrainingSet.from_raw(made_up.frame(spark, "raw_films", small_raw_table()))
+    with pytest.raises(NoTrainingFilmsError, match="stopped by the test"):
+        registry.train_models(training, {name: tmp_path / name for name in ("forest", "tuned")}, SMALL_RECIPE)
+    assert not VersionedFolder(spark, tmp_path / "forest").exists()
+
+
 def test_experiment_and_retraining_use_the_latest_reports(spark, data_dir, trained, caplog):
     known = {row["request_id"]: row["rating"] for row in records(run_sql(data_dir, KNOWN_RATINGS))}
     train, test = sides(trained["boosted"])
