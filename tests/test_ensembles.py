@@ -1,5 +1,6 @@
 """Grown trees against Spark's own learner, and the work that growing them takes."""
 
+import gc
 import uuid
 from contextlib import contextmanager
 
@@ -106,3 +107,15 @@ def test_many_values_are_cut_into_even_bins(spark):
     found = dict(zip(SCALAR_FEATURES, split_thresholds(spark.range(640).selectExpr(*columns)), strict=True))
     assert list(np.bincount(np.searchsorted(found.pop("gross"), np.arange(640) ** 3 - 5000))) == [10] * 64
     assert not any(found.values())
+
+
+def test_summing_tasks_leave_their_workers_little_to_collect(spark, binned, monkeypatch):
+    add_up, limit = histograms.histogram, 25_000
+
+    def checked(*args, **kwargs):
+        if len(gc.get_objects()) > limit:
+            raise RuntimeError("The worker would go through its libraries after this task.")
+        return add_up(*args, **kwargs)
+
+    monkeypatch.setattr(ensembles, "histogram", checked)
+    assert grow(spark, binned[3], BoostingSettings(rounds=2, depth=2)).getNumTrees == 3
