@@ -119,3 +119,15 @@ def test_summing_tasks_leave_their_workers_little_to_collect(spark, binned, monk
 
     monkeypatch.setattr(ensembles, "histogram", checked)
     assert grow(spark, binned[3], BoostingSettings(rounds=2, depth=2)).getNumTrees == 3
+
+
+@pytest.mark.parametrize(("partitions", "min_leaf"), [(1, 1), (3, 1), (3, 20)])
+def test_a_forest_finished_by_branch_is_the_same_in_fewer_jobs(spark, binned, monkeypatch, partitions, min_leaf):
+    settings = ForestSettings(trees=4, min_leaf=min_leaf)
+    with counted_jobs(spark) as few:
+        by_branch = ensembles.grow_trees(spark, binned[partitions], settings).trees
+    monkeypatch.setattr(ensembles, "_CELLS_PER_FILM", np.inf)
+    with counted_jobs(spark) as many:
+        by_level = ensembles.grow_trees(spark, binned[partitions], settings).trees
+    assert [tree.tolist() for tree in by_branch] == [tree.tolist() for tree in by_level]
+    assert len(few) < len(many)
