@@ -11,13 +11,15 @@ from filmloom.features.engineering import feature_vectors
 from filmloom.features.splits import TrainingSet
 from filmloom.models.rating_model import ENSEMBLE_FOLDER, predict
 from filmloom.models.registry import Recipe, train_models
-from filmloom.models.settings import ForestSettings
+from filmloom.models.settings import BoostingSettings, ForestSettings
 from filmloom.models.training import DesignMatrix, training_predictions
 from filmloom.models.tree_sum import TreeSum
+from filmloom.models.validation import fold_design, fold_error
 from tests import made_up
 
 FILMS = 200
 FOREST = ForestSettings(trees=4, depth=6)
+BOOSTING = BoostingSettings(rounds=4, depth=3)
 
 
 def raw_records() -> list[dict]:
@@ -45,6 +47,18 @@ def vectors(training, forest):
     return feature_vectors(training.films.replace("G1", "never seen", "genre"), forest.statistics, ["rating"])
 
 
+@pytest.fixture(scope="module")
+def fold(training):
+    return fold_design(training, 1)
+
+
+@pytest.fixture(scope="module")
+def spark_ml_curves(fold):
+    ensemble = fold.fit(BOOSTING).ensemble
+    sides = [side.withColumnRenamed("rating", "label") for side in (fold.rows, fold.held_out)]
+    return np.sqrt([ensemble.evaluateEachIteration(side, "squared") for side in sides])
+
+
 @pytest.fixture
 def without_node_objects(monkeypatch):
     monkeypatch.setattr(GBTRegressionModel, "read", lambda: pytest.fail("an object was built for every tree node"))
@@ -80,3 +94,7 @@ def test_a_model_is_evaluated_only_where_it_is_wanted(training, forest):
     rows = predict(training.films, models, ["row_id"], {"even": even, "nowhere": F.lit(False)}).collect()
     assert len(rows) == FILMS and all(row.everywhere and row.nowhere is None for row in rows)
     assert all(row.even == (row.everywhere if row.row_id in range(2, FILMS, 2) else None) for row in rows)
+
+
+def test_a_fold_is_judged_without_writing_a_model(fold, spark_ml_curves, without_node_objects):
+    assert fold_error(fold, BOOSTING) == pytest.approx(spark_ml_curves[1, -1], rel=1e-12)
