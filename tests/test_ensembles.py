@@ -131,3 +131,10 @@ def test_a_forest_finished_by_branch_is_the_same_in_fewer_jobs(spark, binned, mo
         by_level = ensembles.grow_trees(spark, binned[partitions], settings).trees
     assert [tree.tolist() for tree in by_branch] == [tree.tolist() for tree in by_level]
     assert len(few) < len(many)
+
+
+def test_only_the_siblings_that_are_sent_count_towards_a_shuffle(spark, binned, monkeypatch):
+    monkeypatch.setattr(ensembles, "_MAX_COLLECTED_CELLS", 3 * 2 * binned[3].stride)
+    monkeypatch.setattr("pyspark.RDD.reduceByKey", lambda *_: pytest.fail("two nodes' sums were shuffled"))
+    [_, tree] = ensembles.grow_trees(spark, binned[3], BoostingSettings(rounds=1, depth=3)).trees
+    assert len(tree) == 15
