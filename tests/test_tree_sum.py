@@ -14,7 +14,7 @@ from filmloom.models.registry import Recipe, train_models
 from filmloom.models.settings import BoostingSettings, ForestSettings
 from filmloom.models.training import DesignMatrix, training_predictions
 from filmloom.models.tree_sum import TreeSum
-from filmloom.models.validation import fold_design, fold_error
+from filmloom.models.validation import error_curve, fold_design, fold_error
 from tests import made_up
 
 FILMS = 200
@@ -98,3 +98,8 @@ def test_a_model_is_evaluated_only_where_it_is_wanted(training, forest):
 
 def test_a_fold_is_judged_without_writing_a_model(fold, spark_ml_curves, without_node_objects):
     assert fold_error(fold, BOOSTING) == pytest.approx(spark_ml_curves[1, -1], rel=1e-12)
+
+
+def test_the_error_curve_equals_that_of_spark_ml(training, spark_ml_curves, without_node_objects):
+    curve = error_curve(training, BOOSTING).toPandas().sort_values("round_no")
+    assert curve[["fit_rmse", "valid_rmse"]].to_numpy().T == pytest.approx(spark_ml_curves, rel=1e-12)
