@@ -12,10 +12,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from filmloom.features.engineering import SCALAR_FEATURES, feature_vectors
+from filmloom.features.engineering import SCALAR_FEATURES, film_features
 from filmloom.models import shapley
 from filmloom.models.rating_model import ENSEMBLE_FOLDER, RatingModel
+from filmloom.models.routes import tree_outputs
 from filmloom.models.shapley import Condition, Leaf, contributions, prepare
+from filmloom.models.tree_sum import TREE_INPUTS
 from filmloom.schema import DOUBLE, struct_of
 
 # Sends the helper along with the tasks, so executors need not have this package installed.
@@ -33,17 +35,16 @@ def explain(films: DataFrame, model: RatingModel, key: str = "movie_id") -> Data
     feature with the largest effect in either direction.
     """
     leaves = model_leaves(model)
-    tables = films.sparkSession.sparkContext.broadcast(prepare(leaves))
+    tables, routes = films.sparkSession.sparkContext.broadcast(prepare(leaves)), model.tree_sum.routes
     effects = [f"{name}_effect" for name in EXPLAINED_FEATURES]
 
     def explain_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = np.array([column.to_numpy() for column in batch.columns[2:]], dtype=np.float64)
-            columns = [*batch.columns[:2], *contributions(tables.value, features)]
+            features = np.array([column.to_numpy() for column in batch.columns[1:]])
+            columns = [batch[0], sum(tree_outputs(routes.value, features)), *contributions(tables.value, features)]
             yield pa.record_batch(columns, [key, "prediction", *effects])
 
-    scored = model.ensemble.transform(feature_vectors(films, model.statistics, [key], model.card.as_of_year))
-    inputs = scored.select(key, "prediction", *SCALAR_FEATURES, "genre_slot").fillna(-1, ["genre_slot"])
+    inputs = film_features(films, model.statistics, [key], model.card.as_of_year).selectExpr(key, *TREE_INPUTS)
     schema = struct_of({key: films.schema[key].dataType, **dict.fromkeys(["prediction", *effects], DOUBLE)})
     base_value = math.fsum(leaf.value * math.prod(c.share for c in leaf.conditions.values()) for leaf in leaves)
     sizes = F.array(*map(F.abs, effects))
@@ -70,7 +71,7 @@ def model_leaves(model: RatingModel) -> list[Leaf]:
             share = tightened.share * child.impurityStats[0] / node.impurityStats[0]
             yield from descend(tree, weight, child, {**conditions, position: replace(tightened, share=share)})
 
-    weights = model.ensemble.treeWeights
+    weights = model.tree_sum.weights
     return [leaf for tree, weight in enumerate(weights) for leaf in descend(tree, weight, nodes[tree, 0], {})]
 
 

@@ -16,6 +16,11 @@ import numpy as np
 # A leaf's table doubles with each feature on its path. Leaves beyond this total are worked out per batch instead.
 MAX_TABLE_BYTES = 128 * 2**20
 _REMEMBERED_TESTS = 2_048
+# Neighbouring leaves share a table over at most so many splits; the first limit whose tables fit the total is taken.
+_SHARED_SPLITS = (10, 7)
+
+# A feature's position, and the ``above``, ``at_most`` and ``excluded`` of a condition on it.
+Test = tuple[int, float, float, tuple[int, ...]]
 
 
 @dataclass(frozen=True)
@@ -42,14 +47,21 @@ class Leaf:
 
 
 def prepare(leaves: Sequence[Leaf]) -> list[tuple]:
-    """Plain data to broadcast: each leaf's value, tests, shares, and its contributions for every outcome of them."""
+    """Plain data to broadcast: tests, the features that they concern, and those features' effects for every outcome.
+
+    Neighbouring leaves depend on the same few splits, so their effects are added up beforehand and looked up once.
+    """
+    for limit in _SHARED_SPLITS:
+        runs = _runs(leaves, limit)
+        if sum(8 * len({test[0] for test in splits}) << len(splits) for _, splits in runs) <= MAX_TABLE_BYTES:
+            return [_shared_table(run, sorted(splits)) for run, splits in runs]
     prepared, room = [], MAX_TABLE_BYTES
     for leaf in leaves:
         tests = [(position, c.above, c.at_most, c.excluded) for position, c in leaf.conditions.items()]
-        shares, table = np.array([condition.share for condition in leaf.conditions.values()]), None
+        shares, table = _shares(leaf), None
         if (size := shares.nbytes << len(tests)) <= room:
-            table, room = leaf.value * _reach_values(np.arange(2 ** len(tests)), shares).T.copy(), room - size
-        prepared.append((leaf.value, tests, shares, table))
+            table, room = _leaf_table(leaf), room - size
+        prepared.append((tests, list(leaf.conditions), table, leaf.value, shares))
     return prepared
 
 
@@ -60,21 +72,64 @@ def contributions(prepared: Sequence[tuple], features: np.ndarray) -> np.ndarray
     """
 
     @lru_cache(_REMEMBERED_TESTS)
-    def passed(bit: int, position: int, *condition) -> np.ndarray:
-        return Condition(*condition).holds(features[position]).astype(np.min_scalar_type(1 << bit)) << bit
+    def passed(position: int, *condition) -> np.ndarray:
+        return Condition(*condition).holds(features[position]).astype(np.uint16)
 
     result = np.zeros(features.shape)
-    for value, tests, shares, table in prepared:
-        outcomes = np.asarray(sum(passed(bit, *test) for bit, test in enumerate(tests)), np.intp)
+    for tests, positions, table, value, shares in prepared:
+        bits = np.zeros(features.shape[1], np.uint16 if len(tests) <= 16 else np.uint32)
+        for test in reversed(tests):
+            bits += bits
+            bits += passed(*test)
+        outcomes = bits.astype(np.intp)
         if table is None:
             patterns = np.flatnonzero(np.bincount(outcomes))
             table = np.zeros((len(tests), patterns.max(initial=0) + 1))
             table[:, patterns] = value * _reach_values(patterns, shares).T
-        for test, effects in zip(tests, table, strict=True):
-            result[test[0]] += effects.take(outcomes)
+        for position, effects in zip(positions, table, strict=True):
+            result[position] += effects.take(outcomes)
     return result
 
 
+def _splits(position: int, condition: Condition) -> list[tuple[Test, bool]]:
+    """The single splits that make up a condition, each with the outcome that it needs."""
+    bounds = [(condition.above, True), (condition.at_most, False)]
+    exceeds = [((position, bound, np.inf, ()), needed) for bound, needed in bounds if abs(bound) < np.inf]
+    return exceeds + [((position, -np.inf, np.inf, (value,)), True) for value in condition.excluded]
+
+
+def _runs(leaves: Sequence[Leaf], limit: int) -> list[tuple[list[Leaf], set[Test]]]:
+    """Consecutive leaves with their splits, of which only a lone leaf may have more than ``limit``."""
+    runs = []
+    for leaf in leaves:
+        splits = {test for item in leaf.conditions.items() for test, _ in _splits(*item)}
+        if not runs or len(runs[-1][1] | splits) > limit:
+            runs.append(([], set()))
+        runs[-1][0].append(leaf)
+        runs[-1][1].update(splits)
+    return runs
+
+
+def _shared_table(leaves: Sequence[Leaf], tests: list[Test]) -> tuple:
+    positions, outcomes = sorted({test[0] for test in tests}), np.arange(2 ** len(tests))
+    passed = {test: (outcomes >> bit) & 1 for bit, test in enumerate(tests)}
+    table = np.zeros((len(positions), len(outcomes)))
+    for leaf in leaves:
+        patterns = np.zeros_like(outcomes)
+        for bit, item in enumerate(leaf.conditions.items()):
+            patterns += np.all([passed[test] == needed for test, needed in _splits(*item)], axis=0) * 2**bit
+        table[list(map(positions.index, leaf.conditions))] += _leaf_table(leaf)[:, patterns]
+    return tests, positions, table, None, None
+
+
+def _leaf_table(leaf: Leaf) -> np.ndarray:
+    return leaf.value * _reach_values(np.arange(2 ** len(leaf.conditions)), _shares(leaf)).T.copy()
+
+
+def _shares(leaf: Leaf) -> np.ndarray:
+    return np.array([condition.share for condition in leaf.conditions.values()])
+
+
 def _reach_values(patterns: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """Shapley values of reaching a leaf, for each bit pattern of passed conditions.
 

@@ -1,7 +1,7 @@
 """Shapley contributions against their definition."""
 
 import math
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -55,6 +55,14 @@ def test_contributions_equal_the_sum_over_all_coalitions(monkeypatch, table_byte
     assert contributions(prepare(leaves), features) == pytest.approx(expected, abs=1e-12)
 
 
+def test_the_leaves_of_a_branch_are_looked_up_together():
+    sides = [Condition(at_most=0.5, share=0.3), Condition(above=0.5, share=0.7)]
+    leaves = [Leaf(value**2, dict(enumerate(path))) for value, path in enumerate(product(sides, repeat=3))]
+    rows = np.array(list(product([0.5, 1.0], repeat=3)))
+    [table] = prepare(leaves)
+    assert contributions([table], rows.T).T == pytest.approx(np.array([by_definition(leaves, row) for row in rows]))
+
+
 def test_effects_add_up_to_every_prediction(spark, data_dir):
     table = explain_predictions(spark, data_dir, SMALL_RECIPE).toPandas()
     assert table.movie_id.is_unique and len(table) == run_sql(data_dir, "FROM movies").num_rows
