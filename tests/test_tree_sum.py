@@ -11,10 +11,12 @@ from filmloom.features.engineering import feature_vectors
 from filmloom.features.splits import TrainingSet
 from filmloom.models.rating_model import ENSEMBLE_FOLDER, predict
 from filmloom.models.registry import Recipe, train_models
-from filmloom.models.settings import BoostingSettings, ForestSettings
+from filmloom.models.settings import MODEL_NAMES, BoostingSettings, ForestSettings
 from filmloom.models.training import DesignMatrix, training_predictions
 from filmloom.models.tree_sum import TreeSum
 from filmloom.models.validation import error_curve, fold_design, fold_error
+from filmloom.plans.index import find_plan
+from filmloom.plans.inputs import read_training_set
 from tests import made_up
 
 FILMS = 200
@@ -103,3 +105,22 @@ def test_a_fold_is_judged_without_writing_a_model(fold, spark_ml_curves, without
 def test_the_error_curve_equals_that_of_spark_ml(training, spark_ml_curves, without_node_objects):
     curve = error_curve(training, BOOSTING).toPandas().sort_values("round_no")
     assert curve[["fit_rmse", "valid_rmse"]].to_numpy().T == pytest.approx(spark_ml_curves, rel=1e-12)
+
+
+@pytest.fixture(scope="module")
+def served(spark, odd_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("served"))
+    train_models(read_training_set(spark, odd_dir), {"forest": folder}, Recipe(forest=FOREST))
+    return dict.fromkeys(MODEL_NAMES, folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "evaluate_models",
+    ],
+)
+def test_plans_apply_saved_models_as_arrays(spark, odd_dir, served, monkeypatch, without_node_objects, name):
+    plan = find_plan(name)
+    monkeypatch.setattr(f"{plan.__module__}.train_missing_models", lambda *_: served)
+    assert plan(spark, odd_dir).collect()
