@@ -118,6 +118,7 @@ def served(spark, odd_dir, tmp_path_factory):
     "name",
     [
         "evaluate_models",
+        "feature_importances",
     ],
 )
 def test_plans_apply_saved_models_as_arrays(spark, odd_dir, served, monkeypatch, without_node_objects, name):
