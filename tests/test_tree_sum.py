@@ -120,6 +120,7 @@ def served(spark, odd_dir, tmp_path_factory):
         "evaluate_models",
         "feature_importances",
         "score_catalogue",
+        "score_form_entries",
     ],
 )
 def test_plans_apply_saved_models_as_arrays(spark, odd_dir, served, monkeypatch, without_node_objects, name):
