@@ -123,6 +123,7 @@ def served(spark, odd_dir, tmp_path_factory):
         "score_form_entries",
         "score_json_requests",
         "stream_score_requests",
+        "stream_model_errors",
     ],
 )
 def test_plans_apply_saved_models_as_arrays(spark, odd_dir, served, monkeypatch, without_node_objects, name):
