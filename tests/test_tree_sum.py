@@ -124,6 +124,7 @@ def served(spark, odd_dir, tmp_path_factory):
         "score_json_requests",
         "stream_score_requests",
         "stream_model_errors",
+        "retrain_with_reports",
     ],
 )
 def test_plans_apply_saved_models_as_arrays(spark, odd_dir, served, monkeypatch, without_node_objects, name):
