@@ -104,6 +104,16 @@ def test_a_small_batch_is_encoded_without_shuffling_large_codes(spark):
     assert dict(encoded.collect()) == {1: 3, 2: None, 3: None}
 
 
+def test_the_broadcast_limit_holds_for_all_encoded_columns_together(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_SETTING, "10000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    frame = session.range(600).selectExpr("string(id % 150) AS a", "string(id % 100) AS b", "string(id % 120) AS c")
+    encoded = encode(frame, Lookup.of(value_counts(frame, frame.columns)), {"a": "x", "b": "y", "c": "z"})
+    assert physical_plan(encoded).count("BroadcastHashJoin") == 1
+    assert encoded.collect() == [(4, 6, 5)] * 600
+
+
 def test_numbers_are_consecutive_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
