@@ -54,18 +54,24 @@ def run_experiment(
     return scored.select("request_id", "model_name", "true_rating", "prediction", error)
 
 
-def retrain(training: TrainingSet, known: DataFrame, folder: str) -> DataFrame:
+def refit(training: TrainingSet, known: DataFrame, settings: Settings, as_of_year: int = AS_OF_YEAR) -> RatingModel:
+    """Fit statistics and trees on the train films and all ``known`` ones, whatever fields those lack."""
+    learned = training.train.select(F.lit(False).alias("reported"), "row_id", "rating", *MODEL_FIELDS)
+    reported = known.select(F.lit(True), "request_id", "true_rating", *MODEL_FIELDS).toDF(*learned.columns)
+    films = learned.unionByName(stage(reported.fillna(UNKNOWN, list(CATEGORY_FIELDS))))
+    return with_holdout_figures(DesignMatrix.of(films, as_of_year, key=("reported", "row_id")).fit(settings), training)
+
+
+def retrain(training: TrainingSet, known: DataFrame, folder: str, refitted: RatingModel | None = None) -> DataFrame:
     """Refit the model served from ``folder``, save the result there as a candidate, and compare the two.
 
-    Statistics and trees are fitted on the train films and all ``known`` ones, whatever fields those lack.
+    ``refitted`` is a result of :func:`refit` for the same films. It is used only if it has that model's settings.
     """
     current = RatingModel.load(known.sparkSession, folder)
-    test = unseen_films(training, [current])
-    learned = training.train.select(F.lit(False).alias("reported"), "row_id", "rating", *MODEL_FIELDS)
-    reported = known.select(F.lit(True), "request_id", "true_rating", *MODEL_FIELDS).toDF(*learned.columns)
-    films = learned.unionByName(stage(reported.fillna(UNKNOWN, list(CATEGORY_FIELDS))))
-    model = DesignMatrix.of(films, current.card.as_of_year, key=("reported", "row_id")).fit(current.card.settings)
-    retrained = with_holdout_figures(model, training).save(folder, serve=False)
+    test, wanted = unseen_films(training, [current]), (current.card.settings, current.card.as_of_year)
+    if refitted is None or (refitted.card.settings, refitted.card.as_of_year) != wanted:
+        refitted = refit(training, known, *wanted)
+    retrained = refitted.save(folder, serve=False)
     log.info("Saved the retrained model in %s; %s is served until it is promoted", retrained.path, current.path)
     return compare_versions(test, current, retrained)
 
